@@ -1,0 +1,53 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on the cluster's storage (HDFS, an object store or a mounted folder)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        relative = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = relative.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(relative)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self}/{name}")
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def last_child(self, pattern: str) -> str | None:
+        """The name that sorts last among the folder's entries that match a glob pattern."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create the file under another name and rename it, so that no reader sees half of it."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"{self} was written by another job")

@@ -1,0 +1,48 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share the application's JVM and disk."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not runs_in_one_process(spark):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="gradestar-")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_root(spark)}/gradestar/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, for results that several later steps read."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size Spark knows when it plans a join.
+
+    A staged side is broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold``, which spares the
+    other side its shuffle. A larger one is joined by shuffle.
+    """
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
