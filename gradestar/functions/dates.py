@@ -1,6 +1,5 @@
 """Dates typed in mixed formats. Nothing here depends on the session's time zone or ANSI mode."""
 
-import datetime
 import re
 from collections.abc import Sequence
 
@@ -36,12 +35,14 @@ DATE_FORMATS = (
 DAY_FIRST_FORMATS = ("d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "d/M/yy")
 
 # The days that a nanosecond timestamp can hold. Anything outside is a typing error or a placeholder.
-EARLIEST_DATE = datetime.date(1677, 9, 22)
-LATEST_DATE = datetime.date(2262, 4, 11)
+EARLIEST_DATE = "1677-09-22"
+LATEST_DATE = "2262-04-11"
 
 # Two-digit years below the pivot belong to the 2000s, the others to the 1900s.
 YEAR_PIVOT = 69
 
+_PLAIN_ISO = r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
+
 _MONTHS = "january february march april may june july august september october november december".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
 
@@ -60,11 +61,12 @@ _TOKEN = re.compile("(" + "|".join(map(re.escape, _TOKENS)) + ")")
 
 
 def parse_mixed_date(text: Column, formats: Sequence[str] = DATE_FORMATS, pivot: int = YEAR_PIVOT) -> Column:
-    """Parse a report date to ``timestamp_ntz``; junk and implausible years give null instead of an error."""
-    return bind(
-        read_date(text, formats, pivot),
-        lambda moment: F.when(moment.cast("date").between(EARLIEST_DATE, LATEST_DATE), moment),
-    )
+    """Parse a report date to ``timestamp_ntz``; junk and implausible years give null instead of an error.
+
+    Plain ISO dates, which is how spreadsheets export real date cells, are always understood.
+    """
+    parsed = F.when(text.rlike(_PLAIN_ISO), text.try_cast("timestamp_ntz")).otherwise(read_date(text, formats, pivot))
+    return bind(parsed, lambda moment: F.when(moment.cast("date").between(EARLIEST_DATE, LATEST_DATE), moment))
 
 
 def read_date(text: Column, formats: Sequence[str], pivot: int = YEAR_PIVOT) -> Column:

@@ -1,10 +1,11 @@
 """Small aids for writing column expressions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -17,6 +18,13 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows, such as a model's weights, as a DataFrame of one partition."""
+    names = StructType.fromDDL(schema).names
+    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply ``body`` to ``value``, which is computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -47,54 +47,55 @@ def factorize_key(rows: DataFrame, key: str, order: Column | str, id_column: str
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, output: str) -> DataFrame:
     """Add the ``value`` of the key's previous row, like ``lag``, also for keys too large for one task."""
     ordered = in_order(rows, key, *order)
-    stepped = with_preceding_max(ordered, key, [f"struct({POSITION}, {value})"], output)
+    stepped = with_preceding_max(ordered, key, F.array(F.struct(POSITION, value)), 1, output)
     return stepped.withColumn(output, F.col(output)[0][value]).drop(POSITION)
 
 
-def with_preceding_max(ordered: DataFrame, key: str, values: Sequence[str], output: str) -> DataFrame:
-    """Add an array with the maximum of each SQL expression in ``values`` over the key's earlier rows.
+def with_preceding_max(ordered: DataFrame, key: str, values: Column, width: int, output: str) -> DataFrame:
+    """Add the element-wise maximum of ``values``, an array of ``width`` entries, over the key's earlier rows.
 
-    ``ordered`` comes from :func:`in_order`, sorted by ``key`` first. Nulls are skipped, so an expression
-    that starts with the position yields the latest value that was present.
+    ``ordered`` comes from :func:`in_order`, sorted by ``key`` first. Nulls are skipped, so entries that
+    start with the position yield the latest value that was present.
     """
-    return _with_running_extreme(ordered, key, values, output, forwards=True)
+    return _with_running_extreme(ordered, key, values, width, output, forwards=True)
 
 
-def with_following_min(ordered: DataFrame, key: str, values: Sequence[str], output: str) -> DataFrame:
-    """The mirror image of :func:`with_preceding_max`: each minimum over the key's later rows."""
-    return _with_running_extreme(ordered, key, values, output, forwards=False)
+def with_following_min(ordered: DataFrame, key: str, values: Column, width: int, output: str) -> DataFrame:
+    """The mirror image of :func:`with_preceding_max`: the minimum over the key's later rows."""
+    return _with_running_extreme(ordered, key, values, width, output, forwards=False)
 
 
 def _with_running_extreme(
-    ordered: DataFrame, key: str, values: Sequence[str], output: str, forwards: bool
+    ordered: DataFrame, key: str, values: Column, width: int, output: str, forwards: bool
 ) -> DataFrame:
     extreme, combine, direction = ("max", F.greatest, "ASC") if forwards else ("min", F.least, "DESC")
 
-    def extremes(expressions: Sequence[str], window: str = "") -> Column:
-        return F.expr(f"array({', '.join(f'{extreme}({value}) {window}' for value in expressions)})")
-
-    def earlier_rows(partition: str, order: str) -> str:
+    def so_far(value: str, partition: str, order: str) -> str:
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"OVER (PARTITION BY {partition} ORDER BY {order} {direction} {frame})"
+        return f"{extreme}({value}) OVER (PARTITION BY {partition} ORDER BY {order} {direction} {frame})"
 
     sliced = ordered.withColumn("slice", F.expr(_SLICE))
-    # Shuffling and sorting first keeps the many derived values out of both steps.
-    arranged = sliced.repartition("slice", key).sortWithinPartitions(
-        "slice", key, POSITION, ascending=[True, True, forwards]
+    tasks = max(ordered.rdd.getNumPartitions(), ordered.sparkSession.sparkContext.defaultParallelism)
+    # Shuffling and sorting first keeps the wide array out of both steps.
+    arranged = sliced.repartition(tasks, key, "slice").sortWithinPartitions(
+        key, "slice", POSITION, ascending=[True, True, forwards]
     )
-    inside = arranged.withColumn(output, extremes(values, earlier_rows(f"slice, {key}", POSITION)))
+    running = ", ".join(so_far(f"{output}[{index}]", f"{key}, slice", POSITION) for index in range(width))
+    inside = arranged.withColumn(output, values).withColumn(output, F.expr(f"array({running})"))
 
     # Only the first and the last key of a slice can reach into another one: two rows per slice at most.
     edges = sliced.groupBy("slice").agg(F.explode(F.array(F.min(key), F.max(key))).alias(key))
     totals = (
         sliced.join(F.broadcast(edges), ["slice", key], "left_semi")
-        .groupBy("slice", key)
-        .agg(extremes(values).alias("totals"))
+        .select("slice", key, F.posexplode(values).alias("index", "value"))
+        .groupBy("slice", key, "index")
+        .agg(F.expr(f"{extreme}(value)").alias("value"))
     )
-    each_total = [f"totals[{index}]" for index in range(len(values))]
-    carried = totals.select("slice", key, extremes(each_total, earlier_rows(key, "slice")).alias("carried"))
-    return (
-        inside.join(F.broadcast(carried), ["slice", key], "left")
-        .withColumn(output, F.coalesce(F.zip_with("carried", output, lambda a, b: combine(a, b)), output))
-        .select(*ordered.columns, output)
+    carried = (
+        totals.repartition(key)
+        .withColumn("value", F.expr(so_far("value", f"{key}, index", "slice")))
+        .groupBy("slice", key)
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("carried"))
     )
+    combined = F.coalesce(F.zip_with("carried", output, lambda a, b: combine(a, b)), output)
+    return inside.join(F.broadcast(carried), ["slice", key], "left").select(*ordered.columns, combined.alias(output))

@@ -6,16 +6,14 @@ handle dozens of rows that each repeat the country and the date. Instead a score
 ``0o402``. Reports are shuffled in this form and unpivoted last, if at all.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant, quoted
+from gradestar.functions.expressions import constant, evaluate_once, quoted
 from gradestar.functions.grades import Family, Metric, fill_unrated, score_grade
 from gradestar.sinks.scratch import checkpoint
 
@@ -71,6 +69,11 @@ def nonzero_digits(word: str) -> str:
     return f"((({word}) | shiftright({word}, 1) | shiftright({word}, 2)) & {_ALL_ONES})"
 
 
+def digits_at_least(word: str, lowest: int) -> str:
+    """SQL for a word that has a 1 wherever ``word`` has a digit of ``lowest`` or more."""
+    return " & ".join(nonzero_digits(f"{word} ^ {digit * _ALL_ONES}") for digit in range(lowest))
+
+
 def count_scores(word_names: Sequence[str]) -> Column:
     """How many metrics are rated in these words."""
     return F.expr(" + ".join(f"bit_count({nonzero_digits(name)})" for name in word_names)).cast("long")
@@ -103,41 +106,40 @@ class PackedScores:
     def checkpoint(self) -> "PackedScores":
         return self.with_rows(checkpoint(self.rows))
 
-    def of_type(self, metric_type: str) -> "PackedScores | None":
-        """Only one family's scores, or None if no metric is of that type."""
-        words = tuple(word for word in self.words if word.family.type == metric_type)
-        others = [word.name for word in self.words if word not in words]
-        return PackedScores(self.rows.drop(*others), words) if words else None
+    def score_array(self) -> Column:
+        """The scores of all :attr:`metrics` as an array, with 0 for unrated ones."""
+        unpacked = (
+            f"transform(sequence({word.shifts[0]}, 0, -{DIGIT_BITS}), shift -> {_digit(word.name, 'shift')})"
+            for word in self.words
+        )
+        return F.expr(f"concat({', '.join(unpacked)})")
 
     def score_expressions(self) -> list[str]:
         """SQL for the score of each of :attr:`metrics`, 0 if it is unrated."""
-        return [
-            f"(shiftright({word.name}, {shift}) & {DIGIT_MASK})" for word in self.words for shift in word.shifts
-        ]
+        return [_digit(word.name, shift) for word in self.words for shift in word.shifts]
 
     def rated(self) -> "PackedScores":
         """Without the rows that hold no score."""
         return self.with_rows(self.rows.where(f"({' | '.join(self.word_names)}) != 0"))
 
-    def unpivot(self) -> DataFrame:
-        """One row per score, for all families in one pass.
+    def unpivot(self, only: Family | None = None) -> DataFrame:
+        """One row per score, for all families in one pass or for ``only`` one.
 
-        Replaces the words with ``metric_no`` (the index in :attr:`metrics`), ``metric_code``, ``type``
-        and ``score_numeric``.
+        Replaces the words concerned with ``metric_no`` (the index in :attr:`metrics`), ``metric_code``,
+        ``type`` and ``score_numeric``.
         """
+        words = [word for word in self.words if only in (None, word.family)]
+        numbers = {metric.column: number for number, metric in enumerate(self.metrics)}
         digits = [
-            {"metric_code": metric.code, "type": word.family.type, "word_no": word_no, "shift": shift}
-            for word_no, word in enumerate(self.words)
+            dict(metric_no=numbers[metric.column], metric_code=metric.code, type=word.family.type, word_no=word_no, shift=shift)
+            for word_no, word in enumerate(words)
             for metric, shift in zip(word.metrics, word.shifts)
         ]
-        layout = constant(
-            [digit | {"metric_no": number} for number, digit in enumerate(digits)],
-            "array<struct<metric_no: int, metric_code: string, type: string, word_no: int, shift: int>>",
-        )
-        word = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(self.word_names))
-        score = F.expr(f"double(shiftright(CASE word_no {word} END, shift) & {DIGIT_MASK})")
+        layout = constant(digits, "array<struct<metric_no int, metric_code string, type string, word_no int, shift int>>")
+        choices = "".join(f"if(word_no = {word_no}, {word.name}, NULL), " for word_no, word in enumerate(words))
+        score = F.expr(_digit(f"coalesce({choices}0)", "shift")).cast("double")
         cells = self.rows.select("*", F.inline(layout)).withColumn("score_numeric", score)
-        return drop_unrated(cells).drop("word_no", "shift", *self.word_names)
+        return drop_unrated(cells).drop("word_no", "shift", *(word.name for word in words))
 
     def totals(self) -> DataFrame:
         """One row per row and type it has scores of, computed without unpivoting.
@@ -189,7 +191,13 @@ class PackedScores:
 
 def pack_scores(rows: DataFrame, words: tuple[Word, ...]) -> PackedScores:
     """Score and pack rows that hold each word's :meth:`Word.cells`."""
-    return PackedScores(rows.withColumns({word.name: word.score() for word in words}), words)
+    packed = evaluate_once(F.struct(*(word.score().alias(word.name) for word in words)))
+    others = [name for name in rows.columns if name not in {word.name for word in words}]
+    return PackedScores(rows.withColumn("packed", packed).select(*others, "packed.*"), words)
+
+
+def _digit(word: str, shift: int | str) -> str:
+    return f"(shiftright({word}, {shift}) & {DIGIT_MASK})"
 
 
 def _count_digit(word: str, digit: int) -> str:

@@ -8,12 +8,13 @@ figures without building its rows, or from a published view through :func:`view_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradestar.functions.grades import COMPLIANCE
+from gradestar.functions.grades import COMPLIANCE, FAMILIES
 from gradestar.operators.packed import PackedScores
 from gradestar.operators.ranking import order_by_score, top_k
-from gradestar.plans.cleaning import read_scores
+from gradestar.plans.cleaning import read_scores, score_sheet
 from gradestar.plans.continents import continent_copies, enrich_lookup, read_lookup
 from gradestar.sinks.store import TableStore
+from gradestar.sources.tables import read_rating_sheet
 
 
 def view_totals(view: DataFrame) -> DataFrame:
@@ -99,10 +100,10 @@ def top_countries_by_max_score(spark: SparkSession, data_dir: str, k: int = 5) -
 
 def avg_compliance_score(spark: SparkSession, data_dir: str, metric_type: str = COMPLIANCE.type) -> DataFrame:
     """The headline figure: the mean of all scores of one type, as the dashboard view counts them."""
-    scores = read_scores(spark, data_dir)
-    # Leaving out the other family's words lets the scan skip its columns.
-    totals = continent_totals(scores.of_type(metric_type) or scores, read_lookup(spark, data_dir))
-    return avg_score_for_type(totals, metric_type)
+    # Naming just the one family lets the scan skip the columns of the other.
+    families = [family for family in FAMILIES if family.type == metric_type] or FAMILIES
+    scores = score_sheet(read_rating_sheet(spark, data_dir), families=families)
+    return avg_score_for_type(continent_totals(scores, read_lookup(spark, data_dir)), metric_type)
 
 
 def dashboard_summary_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ Reports of one country with the same date count as one assessment, in which the
 grades a metric wins. All metrics are followed side by side on packed rows, and only results are unpivoted.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,35 +16,35 @@ from gradestar.plans.cleaning import read_scores
 from gradestar.plans.standings import type_averages
 
 
-def with_previous_scores(ordered: PackedScores, precedence: str = POSITION) -> PackedScores:
-    """Add ``previous``: per metric, the score that stood before the row, or null if none did.
+def with_standing_scores(ordered: PackedScores, precedence: str = POSITION) -> PackedScores:
+    """Add ``standing``: per metric, the grade that stood before the row, or null if none did.
 
     The rows come from ``in_order``, sorted by country first. Among a country's earlier rows that grade a
-    metric, the one with the highest ``precedence`` stands.
+    metric, the one with the highest ``precedence`` stands. An entry is that number with the score as one
+    more digit; :func:`standing_score` and :func:`standing_precedence` read it after unpivoting.
     """
-    ranked_scores = [
-        f"if({score} > 0, shiftleft({precedence}, {DIGIT_BITS}) | {score}, NULL)"
-        for score in ordered.score_expressions()
-    ]
-    rows = with_preceding_max(ordered.rows, "country", ranked_scores, "previous")
-    bare_scores = F.expr(f"transform(previous, ranked -> tinyint(ranked & {DIGIT_MASK}))")
-    return ordered.with_rows(rows.withColumn("previous", bare_scores))
+    rank = F.shiftleft(precedence, DIGIT_BITS)
+    grades = F.transform(ordered.score_array(), lambda score: F.when(score > 0, rank.bitwiseOR(score)))
+    return ordered.with_rows(with_preceding_max(ordered.rows, "country", grades, len(ordered.metrics), "standing"))
+
 
+def standing_score() -> Column:
+    return F.col("standing")[F.col("metric_no")].bitwiseAND(DIGIT_MASK).cast("double")
 
-def previous_score() -> Column:
-    """The entry of ``previous`` that belongs to an unpivoted row."""
-    return F.col("previous")[F.col("metric_no")].cast("double")
+
+def standing_precedence() -> Column:
+    return F.shiftright(F.col("standing")[F.col("metric_no")], DIGIT_BITS)
 
 
 def assessments(scores: PackedScores) -> PackedScores:
-    """One row per country and report date, with the scores given then and the ``previous`` ones."""
+    """One row per country and report date, with the scores given then and those ``standing`` before."""
     dated = scores.merged("country", "report_date")
-    return with_previous_scores(dated.with_rows(in_order(dated.rows, "country", "report_date")))
+    return with_standing_scores(dated.with_rows(in_order(dated.rows, "country", "report_date")))
 
 
 def validity_periods(scores: PackedScores) -> DataFrame:
     """One row per run of equal scores of a country and metric; ``valid_to`` is exclusive, null if open."""
-    ratings = _with_next_date(scores, "{score} > 0 AND NOT {score} <=> {previous}")
+    ratings = _with_next_date(scores, lambda score, previous: (score > 0) & ~score.eqNullSafe(previous))
     changes = ratings.where(~F.col("score_numeric").eqNullSafe(F.col("previous_score")))
     return changes.select(
         "country",
@@ -58,7 +60,7 @@ def transition_counts(scores: PackedScores) -> DataFrame:
     """How often each metric went from one score to another, or kept it, at a reassessment."""
     steps = assessments(scores).unpivot().select(
         "metric_code",
-        previous_score().cast("int").alias("from_score"),
+        standing_score().cast("int").alias("from_score"),
         F.col("score_numeric").cast("int").alias("to_score"),
     )
     counts = steps.where(F.col("from_score").isNotNull()).groupBy(*steps.columns).agg(F.count("*").alias("transitions"))
@@ -68,7 +70,7 @@ def transition_counts(scores: PackedScores) -> DataFrame:
 
 def recovery_times(scores: PackedScores) -> DataFrame:
     """Per metric, the spells below the passing score, how many ended, and their exact median length."""
-    ratings = _with_next_date(scores, f"{{score}} >= {PASSING_SCORE}")
+    ratings = _with_next_date(scores, lambda score, previous: score >= PASSING_SCORE)
     was_deficient = F.coalesce(F.col("previous_score") < PASSING_SCORE, F.lit(False))
     spells = ratings.where((F.col("score_numeric") < PASSING_SCORE) & ~was_deficient)
     # The median is taken from a histogram, whose size the calendar bounds.
@@ -122,16 +124,20 @@ def deficiency_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery_times(read_scores(spark, data_dir))
 
 
-def _with_next_date(scores: PackedScores, condition: str) -> DataFrame:
+def _with_next_date(scores: PackedScores, condition: Callable[[Column, Column], Column]) -> DataFrame:
     """Unpivoted assessments with ``previous_score`` and ``next_date``.
 
-    That is the date of the next assessment of the same country and metric that meets the SQL
-    ``condition``, in which ``{score}`` and ``{previous}`` stand for that assessment's two scores.
+    That is the date of the next assessment of the same country and metric for which
+    ``condition(score, previous score)`` holds.
     """
-    steps = assessments(scores).checkpoint()
-    dates = [
-        f"if({condition.format(score=score, previous=f'previous[{number}]')}, report_date, NULL)"
-        for number, score in enumerate(steps.score_expressions())
-    ]
-    ratings = steps.with_rows(with_following_min(steps.rows, "country", dates, "next_dates")).unpivot()
-    return ratings.withColumns({"previous_score": previous_score(), "next_date": F.col("next_dates")[F.col("metric_no")]})
+    steps = assessments(scores)
+    bare_scores = F.expr(f"transform(standing, grade -> tinyint(grade & {DIGIT_MASK}))")
+    steps = steps.with_rows(steps.rows.withColumn("standing", bare_scores)).checkpoint()
+    dates = F.zip_with(
+        steps.score_array(),
+        "standing",
+        lambda score, previous: F.when(condition(score, previous), F.col("report_date")),
+    )
+    ahead = with_following_min(steps.rows, "country", dates, len(steps.metrics), "next_dates")
+    next_date = F.col("next_dates")[F.col("metric_no")]
+    return steps.with_rows(ahead).unpivot().withColumns({"previous_score": standing_score(), "next_date": next_date})

@@ -1,0 +1,118 @@
+"""Checking generated SQL without running it.
+
+Spark's own analyzer isn't available inside tasks, and would have to see every statement one by one in the
+application's process. DuckDB follows PostgreSQL's dialect, which the prompt asks for, and embeds in a task.
+Each task binds its share of the distinct statements against an empty copy of the view.
+"""
+
+import json
+import re
+from collections.abc import Iterator
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gradestar.plans.star import DASHBOARD_VIEW
+from gradestar.questions.replies import read_interpreted_calls, successful
+from gradestar.sinks.scratch import checkpoint
+from gradestar.sources.tables import Table
+
+# Statements come from a model, so the embedded database may touch no file, network or Python variable.
+_SANDBOX = {
+    "enable_external_access": False,
+    "autoinstall_known_extensions": False,
+    "autoload_known_extensions": False,
+    "python_enable_replacements": False,
+    "threads": 1,
+}
+
+# A query can hide a change of data in a common table expression.
+_CHANGES_DATA = re.compile("(INSERT|UPDATE|DELETE|MERGE|COPY)_QUERY_NODE")
+
+
+def check_statements(rows: DataFrame, view: Table = DASHBOARD_VIEW) -> DataFrame:
+    """Add ``is_valid``, a ``verdict`` and a ``detail`` for the text in ``sql``. Equal texts are checked once.
+
+    The verdict is ``ok`` or the first that applies of ``syntax_error``, ``empty``, ``multiple_statements``,
+    ``not_read_only``, ``other_relation`` and ``unresolved`` (an unknown column or function, or bad types).
+    """
+    view_name, view_schema = view.name, to_arrow_schema(StructType.fromDDL(view.schema))
+
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with duckdb.connect(config=_SANDBOX) as database:
+            database.from_arrow(view_schema.empty_table()).create(view_name)
+            for batch in batches:
+                verdicts, details = zip(*(_judge(database, sql, view_name) for sql in batch["sql"].to_pylist()))
+                yield pa.record_batch({"sql": batch["sql"], "verdict": verdicts, "detail": pa.array(details, pa.string())})
+
+    rows = checkpoint(rows)
+    # A statement is a few bytes but a millisecond of work, so tasks are counted by cores, not by bytes.
+    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    statements = rows.select("sql").dropna().distinct().repartition(tasks)
+    verdicts = statements.mapInArrow(judge_all, "sql string, verdict string, detail string")
+    is_valid = (F.col("verdict") == "ok").alias("is_valid")
+    return rows.join(verdicts, "sql", "left").select(*rows.columns, is_valid, "verdict", "detail")
+
+
+def generated_sql_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each generated statement is one read-only query that parses and resolves against the view."""
+    return check_statements(successful(read_interpreted_calls(spark, data_dir)).select("call_id", "request_id", "sql"))
+
+
+def _judge(database: duckdb.DuckDBPyConnection, sql: str, view_name: str) -> tuple[str, str | None]:
+    try:
+        statements = database.extract_statements(sql)
+    except duckdb.Error as error:
+        return "syntax_error", _first_line(error)
+    if len(statements) != 1:
+        return ("multiple_statements" if statements else "empty"), None
+    if statements[0].type != duckdb.StatementType.SELECT:
+        return "not_read_only", statements[0].type.name
+    try:
+        tree = json.loads(database.execute("SELECT json_serialize_sql(?)", [sql]).fetchone()[0])
+        nodes = list(_objects(tree))
+        changes = [node["type"] for node in nodes if _CHANGES_DATA.fullmatch(str(node.get("type")))]
+        if changes:
+            return "not_read_only", changes[0].partition("_")[0]
+        relations = _relations(nodes)
+        if relations != {view_name}:
+            return "other_relation", ", ".join(sorted(relations - {view_name})) or "reads no table"
+        # Building the relation resolves names and types. No row is ever fetched from it.
+        database.sql(sql)
+    except (duckdb.Error, RecursionError) as error:
+        return "unresolved", _first_line(error)
+    return "ok", None
+
+
+def _relations(nodes: list[dict]) -> set[str]:
+    """The tables and table functions that a syntax tree reads, without its own common table expressions."""
+    read, defined = set(), set()
+    for node in nodes:
+        if node.get("type") == "BASE_TABLE":
+            read.add(node["table_name"].lower())
+        elif node.get("type") == "TABLE_FUNCTION":
+            read.add(node["function"]["function_name"] + "()")
+        elif node.get("type") == "SHOW_REF":
+            read.add("the catalog")
+        elif "cte_map" in node:
+            defined.update(entry["key"].lower() for entry in node["cte_map"]["map"])
+    return read - defined
+
+
+def _objects(tree: object) -> Iterator[dict]:
+    pending = [tree]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, dict):
+            yield node
+            pending += node.values()
+        elif isinstance(node, list):
+            pending += node
+
+
+def _first_line(error: Exception) -> str:
+    return str(error).partition("\n")[0]

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,12 +38,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose true size Spark knows when it plans a join.
 
     A staged side is broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold``, which spares the
     other side its shuffle. A larger one is joined by shuffle.
     """
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

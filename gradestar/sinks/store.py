@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from gradestar.sinks.files import SharedPath
 from gradestar.sinks.scratch import checkpoint, new_folder
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 _PART = "part"
 
 
@@ -55,6 +57,16 @@ class TableStore:
         with self.release() as release:
             return release.replace(table, rows)
 
+    def apply_once(self, job: str, batch_no: int, write: Callable[["Release"], None]) -> bool:
+        """Publish a numbered batch's writes, unless the job has got that far before. Says whether it did."""
+        done = self.current().batches
+        if job in done and batch_no <= done[job]:
+            return False
+        with self.release() as release:
+            write(release)
+            release.batches[job] = batch_no
+        return True
+
 
 class Release:
     """One state of a store: each table's schema and folders, and the last batch that each job applied."""
@@ -68,9 +80,8 @@ class Release:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def has_applied(self, job: str, batch_no: int) -> bool:
-        """Whether the tables already include this batch, in which case a replay must be skipped."""
-        return job in self.batches and batch_no <= self.batches[job]
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.tables[table]["schema"])
 
     def folders(self, table: str) -> list[str]:
         if table not in self:
@@ -78,7 +89,7 @@ class Release:
         return self._absolute(self.tables[table]["folders"].values())
 
     def read(self, table: str) -> DataFrame:
-        return self._read(self.folders(table), StructType.fromJson(self.tables[table]["schema"]))
+        return self._read(self.folders(table), self.schema(table))
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The table's rows, or no rows if a job's first run has yet to create it."""
@@ -97,9 +108,11 @@ class Release:
         self._folders_of(table, rows.schema)[write_id] = folder
         return self._read(self._absolute([folder]), rows.schema)
 
-    def upsert(
-        self, table: str, changes: DataFrame, part: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def clear(self, table: str) -> None:
+        """Leave the table without rows."""
+        self.tables[table]["folders"] = {}
+
+    def upsert(self, table: str, changes: DataFrame, part: Column, merge: Merge) -> None:
         """Merge changes into a table, rewriting only the parts that they touch.
 
         ``part`` is an integer with a bounded number of values that follows from a row's key, such as a
@@ -126,3 +139,8 @@ class Release:
             # The false filter tells the optimizer that the side is empty, so joins with it cost nothing.
             return spark.createDataFrame([], schema).where("false")
         return spark.read.schema(schema).parquet(*folders)
+
+
+def overwrite_by(*key: str) -> Merge:
+    """The usual merge for an upsert: a change replaces the stored row with the same key."""
+    return lambda stored, changes: stored.join(changes.hint("merge"), list(key), "left_anti").unionByName(changes)
