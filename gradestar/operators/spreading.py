@@ -1,5 +1,7 @@
 """Parallelism for inputs that are small on disk but costly to process."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from gradestar.sinks.files import SharedPath
@@ -17,7 +19,7 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
     if files:
-        sizes = (SharedPath(spark, file).size() for file in files)
+        sizes = (SharedPath(spark, unquote(file)).size() for file in files)
         small = len(files) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
     else:
         small = rows.rdd.getNumPartitions() <= cores
