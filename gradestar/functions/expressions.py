@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The SQL window frame of all rows before the current one.
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def quoted(name: str) -> str:
     """Quote a name for Spark SQL; unquoted, a header such as ``r.1`` means a field of ``r``."""
@@ -15,7 +18,7 @@ def quoted(name: str) -> str:
 
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one literal, which is much faster to build than a ``lit`` per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -25,6 +28,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
+def either(condition: Column, if_true: Column, otherwise: Column) -> Column:
+    """SQL's ``if``. Inside array functions, which Spark interprets, it is cheaper than ``when``."""
+    return F.call_function("if", condition, if_true, otherwise)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply ``body`` to ``value``, which is computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,22 +1,24 @@
 """Families of metrics and the scales that turn their letter grades into scores."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant
+from gradestar.functions.expressions import either
 from gradestar.functions.text import normalize_label
 
 
 @dataclass(frozen=True)
 class Family:
-    """Metrics that share a scale. A sheet column belongs to the family whose prefix starts its header."""
+    """Metrics that share a scale. A sheet column belongs to the family whose prefix starts its header.
+
+    The scale lists the upper-case grades from worst to best, and they score 1, 2, 3 and so on.
+    """
 
     type: str
     prefix: str
-    scale: Mapping[str, int]
+    scale: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,9 @@ class Metric:
     family: Family
 
 
-# The published grading scales: technical compliance and effectiveness, each from best to worst.
-COMPLIANCE = Family("TC", "r.", {"C": 4, "LC": 3, "PC": 2, "NC": 1})
-EFFECTIVENESS = Family("EFF", "io", {"HE": 4, "SE": 3, "ME": 2, "LE": 1})
+# The published grading scales: technical compliance and effectiveness.
+COMPLIANCE = Family("TC", "r.", ("NC", "PC", "LC", "C"))
+EFFECTIVENESS = Family("EFF", "io", ("LE", "ME", "SE", "HE"))
 
 # Metric ids follow this order.
 FAMILIES = (COMPLIANCE, EFFECTIVENESS)
@@ -40,13 +42,12 @@ PASSING_SCORE = 3
 
 
 def score_grade(cell: Column, family: Family) -> Column:
-    """A cell's score on the family's scale; null for blanks, junk and grades of another family."""
-    scale = constant(dict(family.scale), "map<string, bigint>")
-    # Most cells are typed exactly, and trying them first saves stripping and upper-casing.
-    score = F.coalesce(F.try_element_at(scale, cell), F.try_element_at(scale, normalize_label(cell)))
-    return F.when(cell.isNotNull(), score)
-
-
-def fill_unrated(score: Column) -> Column:
-    """Write a missing score as 0. It marks a gap in a wide row and must never enter an average."""
-    return F.coalesce(score, F.lit(0))
+    """A cell's score on the family's scale, or 0 for null, blanks, junk and grades of another family.
+
+    That 0 marks an unrated cell and must never enter an average.
+    """
+    scale = F.lit(",".join(family.scale))
+    # Most cells are typed exactly, and trying them as they are saves stripping and upper-casing.
+    as_typed = F.find_in_set(cell, scale)
+    score = either(as_typed == 0, F.find_in_set(normalize_label(cell), scale), as_typed)
+    return either(cell.isNull(), F.lit(0), score)

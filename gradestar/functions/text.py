@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradestar.functions.expressions import either
+
 # Unicode white space and the separators U+001C to U+001F. Spark's own ``trim`` knows only the space.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
 
 
 def strip_text(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    # ``btrim`` searches its characters one by one, so plain ASCII text is given the short list.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, either(is_ascii, F.lit(_ASCII_WHITESPACE), F.lit(WHITESPACE)))
 
 
 def normalize_key(name: Column) -> Column:

@@ -10,20 +10,22 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.functions.expressions import constant
 from gradestar.operators.packed import PackedScores
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.continents import read_lookup
+from gradestar.plans.history import assessments
 from gradestar.plans.star import (
     DIM_COUNTRY,
     DIM_METRIC,
     FACT_RATINGS,
     distinct_countries,
-    link_metric,
     number_countries,
     number_metrics,
     scored_metrics,
 )
-from gradestar.sinks.store import Release, TableStore, overwrite_by
+from gradestar.sinks.scratch import stage
+from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import read_rating_sheet
 
 FACT_KEY = ("country_id", "metric_id", "report_date")
@@ -41,13 +43,15 @@ def merge_batch(store: TableStore, sheet: DataFrame, lookup: DataFrame, batch_no
     def merge(release: Release) -> None:
         scores = score_sheet(sheet).checkpoint()
         country_ids = _add_new_countries(release, scores, lookup)
-        dim_metric = _add_new_metrics(release, scores)
-        dated = scores.merged("country", "report_date")
-        ratings = dated.with_rows(dated.rows.join(country_ids, "country", "left")).unpivot()
-        # The metric dimension has at most one row per column that the sheet has had.
-        facts = link_metric(ratings, F.broadcast(dim_metric))
-        changes = facts.select(*FACT_RATINGS.columns, F.lit(batch_no).alias("batch_no"))
-        release.upsert(FACT_RATINGS.name, changes, F.year("report_date"), overwrite_by(*FACT_KEY))
+        metric_ids = constant(_add_new_metrics(release, scores), "array<bigint>")
+        batch = scores.with_rows(stage(assessments(scores).rows.join(country_ids, "country", "left").drop("country")))
+        facts = batch.unpivot().withColumn("metric_id", metric_ids[F.col("metric_no")])
+        release.upsert(
+            FACT_RATINGS.name,
+            facts.select(*FACT_RATINGS.columns, F.lit(batch_no).alias("batch_no")),
+            F.year("report_date"),
+            lambda stored, changes: _not_regraded(stored, batch, metric_ids).unionByName(changes),
+        )
 
     store.apply_once(_JOB, batch_no, merge)
 
@@ -92,22 +96,34 @@ def _received_between(start: str | None, end: str | None) -> Column:
 
 
 def _add_new_countries(release: Release, scores: PackedScores, lookup: DataFrame) -> DataFrame:
+    """Extend the country dimension, and return all countries with their ids."""
     known = release.read_or_empty(DIM_COUNTRY.name, DIM_COUNTRY.schema)
-    new_ids = number_countries(scores.rows.join(known, "country", "left_anti"), start=_next_id(known, "country_id"))
+    highest_id = known.agg(F.max("country_id")).first()[0] or 0
+    new_ids = number_countries(scores.rows.join(known, "country", "left_anti"), start=highest_id + 1)
     release.append(DIM_COUNTRY.name, distinct_countries(new_ids, lookup))
     return _country_ids(release)
 
 
-def _add_new_metrics(release: Release, scores: PackedScores) -> DataFrame:
+def _add_new_metrics(release: Release, scores: PackedScores) -> list[int | None]:
+    """Extend the metric dimension, which has a row per sheet column at most, and return each column's id."""
     known = release.read_or_empty(DIM_METRIC.name, DIM_METRIC.schema)
-    new_metrics = scored_metrics(scores).join(known, "metric_code", "left_anti")
-    release.append(DIM_METRIC.name, number_metrics(new_metrics, start=_next_id(known, "metric_id")))
-    return release.read(DIM_METRIC.name)
+    ids = {row.metric_code: row.metric_id for row in known.collect()}
+    new_metrics = scored_metrics(scores).where(~F.col("metric_code").isin(list(ids)))
+    added = release.append(DIM_METRIC.name, number_metrics(new_metrics, start=len(ids) + 1))
+    ids |= {row.metric_code: row.metric_id for row in added.collect()}
+    return [ids.get(metric.code) for metric in scores.metrics]
 
 
-def _country_ids(release: Release) -> DataFrame:
-    return release.read(DIM_COUNTRY.name).select("country", "country_id").distinct()
+def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) -> DataFrame:
+    """The stored facts that the batch gives no new score for.
+
+    They are matched against the packed batch, which is usually small enough for Spark to broadcast.
+    """
+    rated_ids = F.zip_with(batch.score_array(), metric_ids, lambda score, metric_id: F.when(score > 0, metric_id))
+    regraded = batch.rows.select("country_id", "report_date", rated_ids).toDF("new_country_id", "new_date", "rated_ids")
+    same_key = "country_id = new_country_id AND report_date = new_date AND array_contains(rated_ids, metric_id)"
+    return stored.join(regraded, F.expr(same_key), "left_anti")
 
 
-def _next_id(dimension: DataFrame, id_column: str) -> int:
-    return (dimension.agg(F.max(id_column)).first()[0] or 0) + 1
+def _country_ids(release: Release) -> DataFrame:
+    return release.read(DIM_COUNTRY.name).select("country", "country_id").distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradestar.functions.expressions import constant
+from gradestar.operators.spreading import spread
 from gradestar.sinks.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -33,7 +34,8 @@ def one_edit_links(names: DataFrame, node: str, name: str) -> DataFrame:
     them is enough. Such a group is no larger than the alphabet.
     """
     blocks = (
-        names.select(F.col(node).alias("high"), F.col(name).alias("name"), F.expr("explode(array(0, 1)) AS gap"))
+        spread(names, node)
+        .select(F.col(node).alias("high"), F.col(name).alias("name"), F.expr("explode(array(0, 1)) AS gap"))
         .where("length(name) >= gap")
         .selectExpr("*", f"explode(sequence(0, length(name) - gap, {_BLOCK})) AS start")
     )
@@ -54,7 +56,7 @@ def within_two_edits(probes: DataFrame, keys: DataFrame) -> DataFrame:
     once. Names that agree outside two segments share a bucket. Where many do, as with a long common
     prefix, the search starts over on just those two segments, so no large bucket is ever paired up.
     """
-    sides = [side.toDF("name").selectExpr("name", "name AS rest", "0L AS bucket") for side in (probes, keys)]
+    sides = [spread(side.toDF("name"), "name").selectExpr("name", "name AS rest", "0L AS bucket") for side in (probes, keys)]
     candidates = []
     while True:
         probe_buckets, key_buckets = _buckets(sides[0], MAX_EDITS), _buckets(sides[1], 0)

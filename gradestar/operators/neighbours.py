@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gradestar.operators.matrices import to_matrix
 from gradestar.operators.ordering import sequence_rows
 from gradestar.operators.ranking import top_k_per_group
+from gradestar.operators.spreading import task_count
 from gradestar.sinks.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
@@ -86,8 +87,7 @@ def _candidates(points: DataFrame, count: int, sample: np.ndarray, block_size: i
     # Each curve holds every point once, so blocks of this exact size never straddle two curves.
     block = F.expr(f"CAST(number AS DECIMAL(20)) * {math.ceil(count / block_size)} DIV {count}")
     blocks = sequence_rows(located, ["spot", "name"], "number", start=0).withColumn("block", block)
-    tasks = max(blocks.rdd.getNumPartitions(), points.sparkSession.sparkContext.defaultParallelism)
-    return blocks.repartition(tasks, "block").groupBy("block").applyInArrow(search, _PAIRS)
+    return blocks.repartition(task_count(blocks), "block").groupBy("block").applyInArrow(search, _PAIRS)
 
 
 def _z_order(unit_cube: np.ndarray, curve: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Order-dependent operators without a window that holds all rows, or all rows of one key.
 
 A global sort cuts the rows into slices of about equal size, however the keys are distributed; a key with
-a third of the rows simply spans a third of the slices. Each operator works inside the slices and then
-corrects for the slices before, which takes one summary row per slice.
+a third of the rows simply spans a third of the slices. Rows are counted inside their slice, and the sizes
+of the slices before are added.
 """
 
 from collections.abc import Sequence
@@ -14,28 +14,22 @@ from pyspark.sql import functions as F
 from gradestar.functions.expressions import constant
 from gradestar.sinks.scratch import checkpoint
 
-POSITION = "position"
-
-# A position holds the slice in its upper bits and the row's number within the slice in the lower 33.
+# ``monotonically_increasing_id`` holds the partition in its upper bits and the row's number in the lower 33.
 _ROW_BITS = 33
-_SLICE = f"shiftright({POSITION}, {_ROW_BITS})"
 
 
-def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add a ``position`` that grows, with gaps, along ``order``, which must leave no ties.
+def sequence_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str, start: int = 1) -> DataFrame:
+    """Number the rows from ``start`` without gaps, like ``row_number`` over the whole table.
 
-    The result is checkpointed, so positions stay the same for every reader and after a lost executor.
+    ``order`` must leave no ties. The sorted rows are checkpointed, so the numbers are the same for every
+    reader and after a lost executor.
     """
-    return checkpoint(rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id()))
-
-
-def sequence_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str, start: int = 1) -> DataFrame:
-    """Number the rows from ``start`` without gaps, like ``row_number`` over the whole table."""
-    ordered = in_order(rows, *order)
-    sizes = dict(ordered.groupBy(F.expr(_SLICE)).count().collect())
+    ordered = checkpoint(rows.orderBy(*order).withColumn(id_column, F.monotonically_increasing_id()))
+    slice_no, row_in_slice = F.shiftright(id_column, _ROW_BITS), F.col(id_column) % (1 << _ROW_BITS)
+    sizes = dict(ordered.groupBy(slice_no).count().collect())
     first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    first_id = constant(list(first_ids), "array<bigint>")[F.expr(_SLICE)]
-    return ordered.withColumn(id_column, first_id + F.col(POSITION) % (1 << _ROW_BITS)).drop(POSITION)
+    first_id = constant(list(first_ids), "array<bigint>")[slice_no]
+    return ordered.withColumn(id_column, first_id + row_in_slice)
 
 
 def factorize_key(rows: DataFrame, key: str, order: Column | str, id_column: str, start: int = 1) -> DataFrame:
@@ -46,56 +40,6 @@ def factorize_key(rows: DataFrame, key: str, order: Column | str, id_column: str
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, output: str) -> DataFrame:
     """Add the ``value`` of the key's previous row, like ``lag``, also for keys too large for one task."""
-    ordered = in_order(rows, key, *order)
-    stepped = with_preceding_max(ordered, key, F.array(F.struct(POSITION, value)), 1, output)
-    return stepped.withColumn(output, F.col(output)[0][value]).drop(POSITION)
-
-
-def with_preceding_max(ordered: DataFrame, key: str, values: Column, width: int, output: str) -> DataFrame:
-    """Add the element-wise maximum of ``values``, an array of ``width`` entries, over the key's earlier rows.
-
-    ``ordered`` comes from :func:`in_order`, sorted by ``key`` first. Nulls are skipped, so entries that
-    start with the position yield the latest value that was present.
-    """
-    return _with_running_extreme(ordered, key, values, width, output, forwards=True)
-
-
-def with_following_min(ordered: DataFrame, key: str, values: Column, width: int, output: str) -> DataFrame:
-    """The mirror image of :func:`with_preceding_max`: the minimum over the key's later rows."""
-    return _with_running_extreme(ordered, key, values, width, output, forwards=False)
-
-
-def _with_running_extreme(
-    ordered: DataFrame, key: str, values: Column, width: int, output: str, forwards: bool
-) -> DataFrame:
-    extreme, combine, direction = ("max", F.greatest, "ASC") if forwards else ("min", F.least, "DESC")
-
-    def so_far(value: str, partition: str, order: str) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{extreme}({value}) OVER (PARTITION BY {partition} ORDER BY {order} {direction} {frame})"
-
-    sliced = ordered.withColumn("slice", F.expr(_SLICE))
-    tasks = max(ordered.rdd.getNumPartitions(), ordered.sparkSession.sparkContext.defaultParallelism)
-    # Shuffling and sorting first keeps the wide array out of both steps.
-    arranged = sliced.repartition(tasks, key, "slice").sortWithinPartitions(
-        key, "slice", POSITION, ascending=[True, True, forwards]
-    )
-    running = ", ".join(so_far(f"{output}[{index}]", f"{key}, slice", POSITION) for index in range(width))
-    inside = arranged.withColumn(output, values).withColumn(output, F.expr(f"array({running})"))
-
-    # Only the first and the last key of a slice can reach into another one: two rows per slice at most.
-    edges = sliced.groupBy("slice").agg(F.explode(F.array(F.min(key), F.max(key))).alias(key))
-    totals = (
-        sliced.join(F.broadcast(edges), ["slice", key], "left_semi")
-        .select("slice", key, F.posexplode(values).alias("index", "value"))
-        .groupBy("slice", key, "index")
-        .agg(F.expr(f"{extreme}(value)").alias("value"))
-    )
-    carried = (
-        totals.repartition(key)
-        .withColumn("value", F.expr(so_far("value", f"{key}, index", "slice")))
-        .groupBy("slice", key)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("carried"))
-    )
-    combined = F.coalesce(F.zip_with("carried", output, lambda a, b: combine(a, b)), output)
-    return inside.join(F.broadcast(carried), ["slice", key], "left").select(*ordered.columns, combined.alias(output))
+    numbered = sequence_rows(rows, [key, *order], "number")
+    predecessors = numbered.select(key, (F.col("number") + 1).alias("number"), F.col(value).alias(output))
+    return numbered.join(predecessors, [key, "number"], "left").select(*rows.columns, output)

@@ -8,13 +8,16 @@ handle dozens of rows that each repeat the country and the date. Instead a score
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import batched, groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant, evaluate_once, quoted
-from gradestar.functions.grades import Family, Metric, fill_unrated, score_grade
+from gradestar.functions.expressions import EARLIER_ROWS, constant, evaluate_once, quoted
+from gradestar.functions.grades import Family, Metric, score_grade
 from gradestar.sinks.scratch import checkpoint
 
 DIGIT_BITS = 3
@@ -48,7 +51,7 @@ class Word:
         """The packed word for the array that :meth:`cells` selected."""
 
         def append_digit(word: Column, cell: Column) -> Column:
-            return F.shiftleft(word, DIGIT_BITS).bitwiseOR(fill_unrated(score_grade(cell, self.family)))
+            return F.shiftleft(word, DIGIT_BITS).bitwiseOR(score_grade(cell, self.family))
 
         return F.aggregate(F.col(self.name), F.lit(0).cast("long"), append_digit)
 
@@ -57,8 +60,8 @@ def assign_words(metrics: Sequence[Metric]) -> tuple[Word, ...]:
     """Divide metrics, which are listed family by family, among as few words as possible."""
     words = []
     for family, members in groupby(metrics, key=lambda metric: metric.family):
-        if not all(score in range(1, DIGIT_MASK + 1) for score in family.scale.values()):
-            raise ValueError(f"scores of {family.type} must be whole numbers from 1 to {DIGIT_MASK}")
+        if len(family.scale) > DIGIT_MASK:
+            raise ValueError(f"the scale of {family.type} has more than {DIGIT_MASK} grades")
         for chunk in batched(members, _DIGITS_PER_WORD):
             words.append(Word(f"scores_{len(words)}", family, chunk))
     return tuple(words)
@@ -71,7 +74,7 @@ def nonzero_digits(word: str) -> str:
 
 def digits_at_least(word: str, lowest: int) -> str:
     """SQL for a word that has a 1 wherever ``word`` has a digit of ``lowest`` or more."""
-    return " & ".join(nonzero_digits(f"{word} ^ {digit * _ALL_ONES}") for digit in range(lowest))
+    return "(" + " & ".join(_digits_other_than(word, digit) for digit in range(lowest)) + ")"
 
 
 def count_scores(word_names: Sequence[str]) -> Column:
@@ -106,6 +109,11 @@ class PackedScores:
     def checkpoint(self) -> "PackedScores":
         return self.with_rows(checkpoint(self.rows))
 
+    def metric_code(self) -> Column:
+        """The code of the metric whose index in :attr:`metrics` is in the column ``metric_no``."""
+        codes = constant([metric.code for metric in self.metrics], "array<string>")
+        return codes[F.col("metric_no")].alias("metric_code")
+
     def score_array(self) -> Column:
         """The scores of all :attr:`metrics` as an array, with 0 for unrated ones."""
         unpacked = (
@@ -151,7 +159,7 @@ class PackedScores:
             names = [word.name for word in members]
             counts = {
                 score: " + ".join(_count_digit(name, score) for name in names)
-                for score in sorted(set(family.scale.values()), reverse=True)
+                for score in range(len(family.scale), 0, -1)
             }
             score_sum = " + ".join(f"{score} * ({count})" for score, count in counts.items())
             max_score = " ".join(f"WHEN {count} > 0 THEN {score}D" for score, count in counts.items())
@@ -171,17 +179,19 @@ class PackedScores:
         At most one row per metric survives in a group. That is first done in many salted pieces of each
         group, so the final window sees a bounded number of rows even for a very large group.
         """
-        rows = self.rated().rows.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(_SALTS)))
-        for partition in ([*group, "salt"], group):
-            newest_first = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
-            later_rows = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-            later = {f"later_{name}": F.bit_or(name).over(later_rows) for name in self.word_names}
-            kept = {
-                name: F.expr(f"{name} & ~({nonzero_digits(f'coalesce(later_{name}, 0)')} * {DIGIT_MASK})")
-                for name in self.word_names
-            }
-            rows = self.with_rows(rows.withColumns(later).withColumns(kept).drop(*later)).rated().rows
-        return self.with_rows(rows.drop("salt"))
+        keys, newest_first = ", ".join(group), ", ".join(f"{column} DESC" for column in order)
+        salt = f"pmod(xxhash64({', '.join(order)}), {_SALTS})"
+        kept = {
+            name: F.expr(f"{name} & ~({nonzero_digits(f'coalesce(later.{name}, 0)')} * {DIGIT_MASK})")
+            for name in self.word_names
+        }
+        survivors = self
+        for partition in (f"{keys}, {salt}", keys):
+            window = f"PARTITION BY {partition} ORDER BY {newest_first} {EARLIER_ROWS}"
+            later = ", ".join(f"bit_or({name}) OVER ({window}) AS {name}" for name in self.word_names)
+            rows = survivors.rows.withColumn("later", F.expr(f"struct({later})"))
+            survivors = self.with_rows(rows.withColumns(kept).drop("later")).rated()
+        return survivors
 
     def merged(self, *group: str) -> "PackedScores":
         """One row per group that has scores, holding the latest score of each metric."""
@@ -191,9 +201,19 @@ class PackedScores:
 
 def pack_scores(rows: DataFrame, words: tuple[Word, ...]) -> PackedScores:
     """Score and pack rows that hold each word's :meth:`Word.cells`."""
-    packed = evaluate_once(F.struct(*(word.score().alias(word.name) for word in words)))
     others = [name for name in rows.columns if name not in {word.name for word in words}]
-    return PackedScores(rows.withColumn("packed", packed).select(*others, "packed.*"), words)
+    return PackedScores(rows.withColumn("packed", _packed(words)).select(*others, "packed.*"), words)
+
+
+def score_matrix(batch: pa.RecordBatch, words: Sequence[Word]) -> np.ndarray:
+    """Unpack an Arrow batch inside a task: one column per metric, with 0 for unrated."""
+    digits = [batch[word.name].to_numpy()[:, None] >> np.array(word.shifts) & DIGIT_MASK for word in words]
+    return np.hstack(digits).astype(np.int32)
+
+
+@cache
+def _packed(words: tuple[Word, ...]) -> Column:
+    return evaluate_once(F.struct(*(word.score().alias(word.name) for word in words)))
 
 
 def _digit(word: str, shift: int | str) -> str:
@@ -202,4 +222,8 @@ def _digit(word: str, shift: int | str) -> str:
 
 def _count_digit(word: str, digit: int) -> str:
     """SQL for the number of digits in ``word`` that equal ``digit``."""
-    return f"({_DIGITS_PER_WORD} - bit_count({nonzero_digits(f'{word} ^ {digit * _ALL_ONES}')}))"
+    return f"({_DIGITS_PER_WORD} - bit_count({_digits_other_than(word, digit)}))"
+
+
+def _digits_other_than(word: str, digit: int) -> str:
+    return nonzero_digits(f"{word} ^ {digit * _ALL_ONES}")

@@ -24,3 +24,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     else:
         small = rows.rdd.getNumPartitions() <= cores
     return rows.repartition(cores, *unique_key) if small else rows
+
+
+def task_count(checkpointed: DataFrame) -> int:
+    """How many tasks to give a costly step on these rows: one per partition, but at least one per core."""
+    return max(checkpointed.rdd.getNumPartitions(), checkpointed.sparkSession.sparkContext.defaultParallelism)

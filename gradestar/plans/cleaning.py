@@ -5,6 +5,7 @@ other column, a date column and one column per metric.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def cell(column: str) -> Column:
     return F.col(quoted(column)).cast("string")
 
 
+@cache
+def date_in(column: str) -> Column:
+    """The date that a sheet column holds, or null. The expression is long, so it is built only once."""
+    return parse_mixed_date(cell(column))
+
+
 def drop_missing_key(rows: DataFrame) -> DataFrame:
     """Drop rows without a ``country``, blank rows among them, and normalize the name of the others."""
     return rows.where(F.col("country").isNotNull()).withColumn("country", normalize_key(F.col("country")))
@@ -45,7 +52,7 @@ def drop_missing_key(rows: DataFrame) -> DataFrame:
 
 def drop_invalid_dates(rows: DataFrame) -> DataFrame:
     """Parse the text in ``report_date`` and drop the rows where it is no date."""
-    parsed = rows.withColumn("report_date", evaluate_once(parse_mixed_date(F.col("report_date"))))
+    parsed = rows.withColumn("report_date", evaluate_once(date_in("report_date")))
     return parsed.where(F.col("report_date").isNotNull())
 
 
@@ -72,7 +79,8 @@ def score_sheet(sheet: DataFrame, *carry: Column | str, families: Sequence[Famil
     layout = layout_of(sheet, families)
     words = assign_words(layout.metrics)
     cells = select_cells(sheet, layout, *carry, *(word.cells() for word in words))
-    return pack_scores(keep_reports(cells), words)
+    scores = pack_scores(cells, words)
+    return scores.with_rows(keep_reports(scores.rows))
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> PackedScores:
@@ -84,7 +92,7 @@ def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed date of every sheet row, null where the cell holds no valid date."""
     sheet = read_rating_sheet(spark, data_dir)
     texts = spread(sheet.select("row_ord", cell(layout_of(sheet).report_date).alias("text")), "row_ord")
-    return texts.select("row_ord", parse_mixed_date(F.col("text")).alias("report_date"))
+    return texts.select("row_ord", date_in("text").alias("report_date"))
 
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,80 +1,61 @@
 """How grades change over time.
 
 Reports of one country with the same date count as one assessment, in which the lowest sheet row that
-grades a metric wins. All metrics are followed side by side on packed rows, and only results are unpivoted.
+grades a metric wins.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradestar.functions.grades import PASSING_SCORE
-from gradestar.operators.ordering import POSITION, in_order, with_following_min, with_preceding_max
-from gradestar.operators.packed import DIGIT_BITS, DIGIT_MASK, PackedScores, nonzero_digits
+from gradestar.operators.packed import DIGIT_MASK, PackedScores, digits_at_least, nonzero_digits
+from gradestar.operators.runs import score_runs
 from gradestar.plans.cleaning import read_scores
 from gradestar.plans.standings import type_averages
 
 
-def with_standing_scores(ordered: PackedScores, precedence: str = POSITION) -> PackedScores:
-    """Add ``standing``: per metric, the grade that stood before the row, or null if none did.
-
-    The rows come from ``in_order``, sorted by country first. Among a country's earlier rows that grade a
-    metric, the one with the highest ``precedence`` stands. An entry is that number with the score as one
-    more digit; :func:`standing_score` and :func:`standing_precedence` read it after unpivoting.
-    """
-    rank = F.shiftleft(precedence, DIGIT_BITS)
-    grades = F.transform(ordered.score_array(), lambda score: F.when(score > 0, rank.bitwiseOR(score)))
-    return ordered.with_rows(with_preceding_max(ordered.rows, "country", grades, len(ordered.metrics), "standing"))
-
-
-def standing_score() -> Column:
-    return F.col("standing")[F.col("metric_no")].bitwiseAND(DIGIT_MASK).cast("double")
-
-
-def standing_precedence() -> Column:
-    return F.shiftright(F.col("standing")[F.col("metric_no")], DIGIT_BITS)
-
-
 def assessments(scores: PackedScores) -> PackedScores:
-    """One row per country and report date, with the scores given then and those ``standing`` before."""
-    dated = scores.merged("country", "report_date")
-    return with_standing_scores(dated.with_rows(in_order(dated.rows, "country", "report_date")))
+    """One row per country and report date."""
+    return scores.merged("country", "report_date")
 
 
 def validity_periods(scores: PackedScores) -> DataFrame:
     """One row per run of equal scores of a country and metric; ``valid_to`` is exclusive, null if open."""
-    ratings = _with_next_date(scores, lambda score, previous: (score > 0) & ~score.eqNullSafe(previous))
-    changes = ratings.where(~F.col("score_numeric").eqNullSafe(F.col("previous_score")))
-    return changes.select(
+    return score_runs(assessments(scores)).select(
         "country",
-        "metric_code",
-        F.col("report_date").alias("valid_from"),
-        F.col("next_date").alias("valid_to"),
-        "score_numeric",
-        "previous_score",
+        scores.metric_code(),
+        "valid_from",
+        "valid_to",
+        F.col("score").cast("double").alias("score_numeric"),
+        F.col("previous_score").cast("double"),
     )
 
 
 def transition_counts(scores: PackedScores) -> DataFrame:
     """How often each metric went from one score to another, or kept it, at a reassessment."""
-    steps = assessments(scores).unpivot().select(
-        "metric_code",
-        standing_score().cast("int").alias("from_score"),
-        F.col("score_numeric").cast("int").alias("to_score"),
+    # A run begins with one move from the previous score, and each further rating in it keeps the score.
+    moves = F.stack(F.lit(2), "previous_score", F.lit(1).cast("long"), "score", F.col("ratings") - 1)
+    counts = (
+        score_runs(assessments(scores))
+        .select(scores.metric_code(), F.col("score").alias("to_score"), moves.alias("from_score", "times"))
+        .where(F.col("from_score").isNotNull() & (F.col("times") > 0))
+        .groupBy("metric_code", "from_score", "to_score")
+        .agg(F.sum("times").alias("transitions"))
     )
-    counts = steps.where(F.col("from_score").isNotNull()).groupBy(*steps.columns).agg(F.count("*").alias("transitions"))
     from_same_score = Window.partitionBy("metric_code", "from_score")
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(from_same_score))
 
 
 def recovery_times(scores: PackedScores) -> DataFrame:
     """Per metric, the spells below the passing score, how many ended, and their exact median length."""
-    ratings = _with_next_date(scores, lambda score, previous: score >= PASSING_SCORE)
-    was_deficient = F.coalesce(F.col("previous_score") < PASSING_SCORE, F.lit(False))
-    spells = ratings.where((F.col("score_numeric") < PASSING_SCORE) & ~was_deficient)
+    dated = assessments(scores)
+    # With 1 for any deficient score and 2 for any passing one, a spell is a run of ones.
+    verdicts = {
+        name: F.expr(f"{nonzero_digits(name)} + {digits_at_least(name, PASSING_SCORE)}") for name in dated.word_names
+    }
+    spells = score_runs(dated.with_rows(dated.rows.withColumns(verdicts))).where(F.col("score") == 1)
     # The median is taken from a histogram, whose size the calendar bounds.
-    lengths = spells.groupBy("metric_code", F.datediff("next_date", "report_date").alias("days")).count()
+    lengths = spells.groupBy(scores.metric_code(), F.datediff("valid_to", "valid_from").alias("days")).count()
     return lengths.groupBy("metric_code").agg(
         F.sum("count").alias("spells"),
         F.sum(F.when(F.col("days").isNotNull(), F.col("count")).otherwise(0)).alias("recovered"),
@@ -122,22 +103,3 @@ def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deficiency_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast countries fix a deficient grade, per metric."""
     return recovery_times(read_scores(spark, data_dir))
-
-
-def _with_next_date(scores: PackedScores, condition: Callable[[Column, Column], Column]) -> DataFrame:
-    """Unpivoted assessments with ``previous_score`` and ``next_date``.
-
-    That is the date of the next assessment of the same country and metric for which
-    ``condition(score, previous score)`` holds.
-    """
-    steps = assessments(scores)
-    bare_scores = F.expr(f"transform(standing, grade -> tinyint(grade & {DIGIT_MASK}))")
-    steps = steps.with_rows(steps.rows.withColumn("standing", bare_scores)).checkpoint()
-    dates = F.zip_with(
-        steps.score_array(),
-        "standing",
-        lambda score, previous: F.when(condition(score, previous), F.col("report_date")),
-    )
-    ahead = with_following_min(steps.rows, "country", dates, len(steps.metrics), "next_dates")
-    next_date = F.col("next_dates")[F.col("metric_no")]
-    return steps.with_rows(ahead).unpivot().withColumns({"previous_score": standing_score(), "next_date": next_date})

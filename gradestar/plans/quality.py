@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.functions.dates import DAY_FIRST_FORMATS, parse_mixed_date, read_date
+from gradestar.functions.dates import DAY_FIRST_FORMATS, read_date
 from gradestar.functions.expressions import constant, evaluate_once, quoted
 from gradestar.functions.grades import FAMILIES
 from gradestar.functions.text import normalize_key, normalize_label, strip_text
@@ -12,6 +12,7 @@ from gradestar.plans.cleaning import (
     cell,
     cell_columns,
     clean_sheet,
+    date_in,
     keep_reports,
     layout_of,
     read_scores,
@@ -41,7 +42,7 @@ def rejected_rows(sheet: DataFrame) -> DataFrame:
         .when(strip_text(date_text) != "", "invalid_date")
         .otherwise("missing_date")
     )
-    return sheet.where(country.isNull() | parse_mixed_date(date_text).isNull()).withColumn("reason", reason)
+    return sheet.where(country.isNull() | date_in(layout.report_date).isNull()).withColumn("reason", reason)
 
 
 def reconcile(sheet: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -52,11 +53,12 @@ def reconcile(sheet: DataFrame, lookup: DataFrame) -> DataFrame:
     fate = (
         F.when(F.col("blank"), "blank_rows")
         .when(F.col("country").isNull(), "nameless_rows")
-        .when(parse_mixed_date(F.col("report_date")).isNull(), "undated_rows")
+        .when(date_in("report_date").isNull(), "undated_rows")
         .otherwise("kept_rows")
     )
-    scores = pack_scores(cells.withColumn("fate", evaluate_once(fate)), words)
-    tallies = scores.rows.groupBy(normalize_key(F.col("country")).alias("country"), "fate").agg(
+    scores = pack_scores(cells, words)
+    judged = scores.rows.withColumn("fate", evaluate_once(fate))
+    tallies = judged.groupBy(normalize_key(F.col("country")).alias("country"), "fate").agg(
         F.count("*").alias("rows"),
         F.sum(F.when(F.col("fate") == "kept_rows", count_scores(scores.word_names))).alias("scored"),
     )
@@ -110,7 +112,7 @@ def ungraded_labels(sheet: DataFrame) -> DataFrame:
     layout = layout_of(sheet)
     words = assign_words(layout.metrics)
     codes = constant([metric.code for metric in layout.metrics], "array<string>")
-    grades = constant([list(metric.family.scale) for metric in layout.metrics], "array<array<string>>")
+    grades = constant([metric.family.scale for metric in layout.metrics], "array<array<string>>")
 
     def is_no_grade(text: str) -> Column:
         return ~F.array_contains(grades[F.col("metric_no")], F.col(text))

@@ -56,7 +56,7 @@ def score_rows(rows: DataFrame, sheet_key: str, families: Sequence[Family] = FAM
 
     texts = {"country": F.get("cells", 0), "report_date": F.get("cells", "date_col_no")}
     reports = keep_reports(rows.where(F.col("verdict") == "ok").withColumns(texts))
-    ratings = F.filter(F.transform("metrics", rate), lambda rating: rating["score_numeric"].isNotNull())
+    ratings = F.filter(F.transform("metrics", rate), lambda rating: rating["score_numeric"] > 0)
     return reports.select(sheet_key, "row_no", "country", "report_date", evaluate_once(ratings).alias("ratings"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.functions.expressions import bind
 from gradestar.functions.strict_json import as_string, is_object, member, with_json
 from gradestar.functions.text import strip_text
 from gradestar.questions.outcomes import status_of
@@ -19,7 +20,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     asked = member(document, "$.question")
-    text = strip_text(as_string(asked))
+    text = bind(as_string(asked), strip_text)
     holds_nothing = (is_object(document) & asked.isNull()) | F.to_json(document).isin(*_EMPTY_VALUES)
     error_kind = (
         F.when(text != "", F.lit(None))

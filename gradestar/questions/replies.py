@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.functions.expressions import bind
 from gradestar.functions.strict_json import as_string, is_object, member, with_json
 from gradestar.functions.text import strip_text
 from gradestar.operators.spreading import spread
@@ -51,7 +52,7 @@ def extract_sql(content: Column) -> Column:
     """Remove code fences, literally and wherever they stand, and strip the rest. Prose stays."""
     for fence in FENCES:
         content = F.replace(content, F.lit(fence))
-    return strip_text(content)
+    return bind(content, strip_text)
 
 
 def interpret(calls: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradestar.operators.spreading import task_count
 from gradestar.plans.star import DASHBOARD_VIEW
 from gradestar.questions.replies import read_interpreted_calls, successful
 from gradestar.sinks.scratch import checkpoint
@@ -50,9 +51,7 @@ def check_statements(rows: DataFrame, view: Table = DASHBOARD_VIEW) -> DataFrame
                 yield pa.record_batch({"sql": batch["sql"], "verdict": verdicts, "detail": pa.array(details, pa.string())})
 
     rows = checkpoint(rows)
-    # A statement is a few bytes but a millisecond of work, so tasks are counted by cores, not by bytes.
-    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    statements = rows.select("sql").dropna().distinct().repartition(tasks)
+    statements = rows.select("sql").dropna().distinct().repartition(task_count(rows))
     verdicts = statements.mapInArrow(judge_all, "sql string, verdict string, detail string")
     is_valid = (F.col("verdict") == "ok").alias("is_valid")
     return rows.join(verdicts, "sql", "left").select(*rows.columns, is_valid, "verdict", "detail")

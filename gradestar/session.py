@@ -6,6 +6,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark release a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Packed rows are tiny for the work they cause, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs that repeat their plans, batch after batch, keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

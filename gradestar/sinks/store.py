@@ -117,8 +117,8 @@ class Release:
 
         ``part`` is an integer with a bounded number of values that follows from a row's key, such as a
         year or a hash bucket. ``merge(stored, changes)`` returns the new rows of the touched parts.
+        The changes are read more than once.
         """
-        changes = checkpoint(changes)
         touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
         folders = self._folders_of(table, changes.schema)
         outdated = self._absolute(folders[value] for value in touched if value in folders)
@@ -143,4 +143,4 @@ class Release:
 
 def overwrite_by(*key: str) -> Merge:
     """The usual merge for an upsert: a change replaces the stored row with the same key."""
-    return lambda stored, changes: stored.join(changes.hint("merge"), list(key), "left_anti").unionByName(changes)
+    return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)

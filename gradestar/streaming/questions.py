@@ -133,7 +133,7 @@ def stream_quota_monitor(
 
     def upsert_usage(release: Release, updated: DataFrame) -> None:
         month = F.year("span_start") * 100 + F.month("span_start")
-        release.upsert("quota_usage", updated, month, overwrite_by("span", "span_start"))
+        release.upsert("quota_usage", checkpoint(updated), month, overwrite_by("span", "span_start"))
 
     store = TableStore(spark, output_dir)
     usage = quota_usage(MODEL_REPLIES.stream(spark, data_dir, files_per_batch))

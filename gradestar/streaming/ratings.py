@@ -10,12 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.operators.ordering import POSITION, in_order
-from gradestar.operators.packed import PackedScores
+from gradestar.operators.downgrades import find_downgrades
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.continents import read_lookup
 from gradestar.plans.dashboard import continent_totals, mean_score, summed_totals
-from gradestar.plans.history import standing_precedence, standing_score, with_standing_scores
 from gradestar.plans.sheets import unpivot_ratings
 from gradestar.plans.workbooks import RatingWorkbooks
 from gradestar.sinks.scratch import checkpoint
@@ -59,7 +57,7 @@ def upsert_standing_grades(release: Release, sheet: DataFrame) -> None:
     scores = score_sheet(sheet).checkpoint()
     counts = ", ".join(f"count_if({score} > 0)" for score in scores.score_expressions())
     times_rated = scores.rows.groupBy("country").agg(F.expr(f"array({counts})").alias("times_rated"))
-    latest = scores.with_rows(scores.latest("country").rows.join(times_rated, "country", "left"))
+    latest = scores.with_rows(scores.latest("country").rows.join(times_rated, "country", "left")).checkpoint()
     changes = latest.unpivot().select(
         "country",
         "metric_code",
@@ -75,18 +73,16 @@ def upsert_standing_grades(release: Release, sheet: DataFrame) -> None:
 def raise_downgrade_alerts(release: Release, sheet: DataFrame) -> None:
     """Append to ``downgrade_alerts`` every arriving grade that replaces a higher standing one.
 
-    The grade that stands when a row arrives is, of all those that arrived before, the one with the latest
-    report date and then the latest arrival. ``standing_reports`` carries these from batch to batch, as
-    packed rows that take their place ahead of the batch's own.
+    ``standing_reports`` carries the standing grades from batch to batch as packed rows. Having no time of
+    arrival, they are replayed ahead of the batch's own rows.
     """
-    arrived = score_sheet(sheet, "received_at")
-    standing_columns = ["country", "report_date", *arrived.word_names]
-    standing = release.read_or_empty("standing_reports", arrived.rows.select(*standing_columns).schema)
-    reports = checkpoint(arrived.rated().rows.unionByName(standing, allowMissingColumns=True))
+    arrived = score_sheet(sheet, "received_at").checkpoint()
+    kept = ["country", "report_date", *arrived.word_names]
+    standing = release.read_or_empty("standing_reports", arrived.rows.select(*kept).schema)
+    reports = arrived.with_rows(arrived.rows.unionByName(standing, allowMissingColumns=True))
     arrival = ["received_at", "row_ord"]
-    ranked = arrived.with_rows(in_order(reports, "report_date", *arrival).withColumnRenamed(POSITION, "recency"))
-    release.append("downgrade_alerts", _downgrades(ranked, arrival))
-    release.replace("standing_reports", ranked.latest("country", order=["recency"]).rows.select(*standing_columns))
+    release.append("downgrade_alerts", find_downgrades(reports, arrival))
+    release.replace("standing_reports", reports.latest("country", order=["report_date", *arrival]).rows.select(*kept))
 
 
 def stream_workbook_ingest(
@@ -167,17 +163,3 @@ def _most_recent_grades(stored: DataFrame, changes: DataFrame) -> DataFrame:
         F.sum("times_rated").alias("times_rated"),
     )
     return merged.select("*", "grade.*").select(*stored.columns)
-
-
-def _downgrades(ranked: PackedScores, arrival: list[str]) -> DataFrame:
-    arriving = ranked.with_rows(in_order(ranked.rows, "country", *arrival))
-    ratings = with_standing_scores(arriving, precedence="recency").unpivot()
-    replaces = F.col("recency") > standing_precedence()
-    return ratings.where(replaces & (F.col("score_numeric") < standing_score())).select(
-        "row_ord",
-        "metric_code",
-        "country",
-        "report_date",
-        standing_score().alias("old_score"),
-        F.col("score_numeric").alias("new_score"),
-    )

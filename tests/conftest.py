@@ -5,7 +5,7 @@ import pytest
 
 from gradestar.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import INPUT_TABLES, write_table
+from tests.support import INPUT_TABLES, session_setting, write_table
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -31,12 +30,11 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the paths of large data: many partitions and no automatic broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        yield
 
 
 @pytest.fixture(scope="session")

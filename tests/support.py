@@ -2,13 +2,14 @@
 
 import datetime
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gradestar.crosscheck import crosscheck_sql
 from gradestar.sources import tables
@@ -36,6 +37,15 @@ _ARROW_TYPES = {
 at = datetime.datetime.fromisoformat
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def write_table(data_dir: Path | str, table: tables.Table, rows: Iterable[dict | tuple], without=()) -> None:
     """Add one file to a table's folder. Rows are dicts, or tuples in column order; absent cells are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items() if name not in without})

@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradestar.functions.dates import parse_mixed_date
-from gradestar.functions.grades import COMPLIANCE, EFFECTIVENESS, fill_unrated, score_grade
+from gradestar.functions.grades import COMPLIANCE, EFFECTIVENESS, score_grade
 from gradestar.functions.headers import LayoutError, detect_layout, normalize_header, normalize_headers
 from gradestar.functions.text import WHITESPACE, fold_wording, normalize_key, normalize_label
-from tests.support import at, tuples
+from tests.support import at, session_setting, tuples
 
 
 @pytest.fixture
@@ -59,11 +59,8 @@ INVALID_DATES = [
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_dates(spark, evaluate, ansi):
     expected = {text: at(moment) for text, moment in VALID_DATES.items()} | dict.fromkeys(INVALID_DATES)
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
-    try:
+    with session_setting(spark, "spark.sql.ansi.enabled", ansi):
         assert evaluate(parse_mixed_date, expected) == expected
-    finally:
-        spark.conf.unset("spark.sql.ansi.enabled")
 
 
 def test_date_formats_and_pivot_are_parameters(evaluate):
@@ -81,8 +78,8 @@ def test_text_normalization_agrees_with_python(evaluate):
 def test_grades_score_only_on_their_own_scale(evaluate):
     texts = ["C", " lc ", "HE", "le\n", "N/A", "", None]
     compliance = evaluate(lambda cell: score_grade(cell, COMPLIANCE), texts)
-    effectiveness = evaluate(lambda cell: fill_unrated(score_grade(cell, EFFECTIVENESS)), texts)
-    assert [compliance[text] for text in texts] == [4, 3, None, None, None, None, None]
+    effectiveness = evaluate(lambda cell: score_grade(cell, EFFECTIVENESS), texts)
+    assert [compliance[text] for text in texts] == [4, 3, 0, 0, 0, 0, 0]
     assert [effectiveness[text] for text in texts] == [0, 0, 4, 1, 0, 0, 0]
 
 

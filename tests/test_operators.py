@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from gradestar.operators import edit_distance
 from gradestar.operators.components import connected_components
+from gradestar.operators.downgrades import find_downgrades
 from gradestar.operators.edit_distance import one_edit_links, within_two_edits
 from gradestar.operators.neighbours import nearest_neighbours
-from gradestar.operators.ordering import (
-    factorize_key,
-    in_order,
-    sequence_rows,
-    with_following_min,
-    with_preceding_max,
-    with_previous,
-)
-from tests.support import assert_same_rows, tuples
+from gradestar.operators.ordering import factorize_key, sequence_rows, with_previous
+from gradestar.plans.cleaning import score_sheet
+from gradestar.plans.history import deficiency_recovery_time, grade_transitions, rating_history
+from gradestar.sources.tables import read_rating_sheet
+from tests.support import assert_matches_sql, assert_same_rows, session_setting, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -58,14 +55,18 @@ def test_previous_values_cross_slices(events, event_rows):
     assert_same_rows(with_previous(event_rows, "key", ["step"], "rare", "previous"), expected)
 
 
-@pytest.mark.parametrize("operator, extreme, side", [(with_preceding_max, max, -1), (with_following_min, min, 1)])
-def test_running_extremes_cross_slices(events, event_rows, operator, extreme, side):
-    def expected(row):
-        others = [other for other in events if other[0] == row[0] and (other[1] - row[1]) * side > 0]
-        return [extreme((other[at] for other in others if other[at] is not None), default=None) for at in (2, 3)]
+@pytest.mark.parametrize("batch_rows", [1, 4])
+@pytest.mark.parametrize("job", [rating_history, grade_transitions, deficiency_recovery_time])
+def test_runs_are_joined_up_across_batches(spark, odd_dir, job, batch_rows):
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        assert_matches_sql(job(spark, odd_dir), job.__name__, odd_dir)
 
-    result = operator(in_order(event_rows, "key", "step"), "key", F.array("rare", "common"), 2, "extremes")
-    assert dict(tuples(result.select("step", "extremes"))) == {row[1]: expected(row) for row in events}
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_downgrades_are_found_across_batches(spark, odd_dir, batch_rows):
+    reports = score_sheet(read_rating_sheet(spark, odd_dir), "received_at")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        assert_matches_sql(find_downgrades(reports, ["received_at", "row_ord"]), "downgrade_alerts", odd_dir)
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):

@@ -70,7 +70,7 @@ def test_repeated_lookup_keys_multiply_rows(spark, continent, sizes):
 
 
 def test_other_families_and_many_metrics(spark):
-    family = Family("AUDIT", "q", {"PASS": 7, "FAIL": 1})
+    family = Family("AUDIT", "q", ("FAIL", "E", "D", "C", "B", "A", "PASS"))
     columns = ["row_ord", "Site", "Report date", *(f"Q`{number}" for number in range(70))]
     sheet = spark.createDataFrame([(1, "A", 2020, *["pass", "fail"] * 35)], columns)
     star = build_star(sheet, spark.createDataFrame([("a", "X")], ["country", "continent"]), [family])
