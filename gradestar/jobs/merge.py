@@ -24,7 +24,7 @@ from gradestar.plans.star import (
     number_metrics,
     scored_metrics,
 )
-from gradestar.sinks.scratch import stage
+from gradestar.scratch import stage
 from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import read_rating_sheet
 
@@ -99,7 +99,8 @@ def _add_new_countries(release: Release, scores: PackedScores, lookup: DataFrame
     """Extend the country dimension, and return all countries with their ids."""
     known = release.read_or_empty(DIM_COUNTRY.name, DIM_COUNTRY.schema)
     highest_id = known.agg(F.max("country_id")).first()[0] or 0
-    new_ids = number_countries(scores.rows.join(known, "country", "left_anti"), start=highest_id + 1)
+    first_rows = scores.rows.groupBy("country").agg(F.min("row_ord").alias("row_ord"))
+    new_ids = number_countries(first_rows.join(known, "country", "left_anti"), start=highest_id + 1)
     release.append(DIM_COUNTRY.name, distinct_countries(new_ids, lookup))
     return _country_ids(release)
 
@@ -120,7 +121,7 @@ def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) ->
     They are matched against the packed batch, which is usually small enough for Spark to broadcast.
     """
     rated_ids = F.zip_with(batch.score_array(), metric_ids, lambda score, metric_id: F.when(score > 0, metric_id))
-    regraded = batch.rows.select("country_id", "report_date", rated_ids).toDF("new_country_id", "new_date", "rated_ids")
+    regraded = batch.rows.select("country_id", "report_date", rated_ids.cast("array<smallint>")).toDF("new_country_id", "new_date", "rated_ids")
     same_key = "country_id = new_country_id AND report_date = new_date AND array_contains(rated_ids, metric_id)"
     return stored.join(regraded, F.expr(same_key), "left_anti")
 

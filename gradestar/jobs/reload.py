@@ -8,15 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.plans.downloads import LINK_CLASS, current_downloads
-from gradestar.plans.star import read_star
+from gradestar.plans.star import DASHBOARD_VIEW, Star, read_star, view_query
 from gradestar.plans.workbooks import RatingWorkbooks, build_workbook_star, open_lookup_workbooks
-from gradestar.sinks.catalog import publish_star
-from gradestar.sinks.scratch import stage
+from gradestar.scratch import stage
+from gradestar.sinks.catalog import Catalog
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import PUBLISHER_PAGES, RATING_WORKBOOKS
 from gradestar.sources.workbooks import rating_workbook_files
 
 
+def publish_star(star: Star, store: TableStore, database: str | None = None, **ledgers: DataFrame) -> DataFrame:
+    """Store the star, and any ledgers with it, then point the catalog at it. Returns the view's rows.
+
+    Everything is computed and written before the catalog is touched, so a load that fails leaves the
+    previous tables and view as they were.
+    """
+    release = store.write_tables(star._asdict() | ledgers)
+    catalog = Catalog(store.spark, database)
+    catalog.reset_schema(views=[DASHBOARD_VIEW.name], tables=reversed(Star._fields))
+    for table in Star._fields:
+        catalog.register_table(release, table)
+    return catalog.create_view(DASHBOARD_VIEW.name, view_query(catalog.qualify))
+
+
 def choose_workbooks(pages: DataFrame, files: DataFrame, link_class: str) -> tuple[RatingWorkbooks, DataFrame]:
     """The workbooks that publishers currently link to, each once, and a ledger with a row per publisher.
 

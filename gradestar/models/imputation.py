@@ -19,7 +19,7 @@ from gradestar.models.profiles import NEUTRAL_SCORE, Profiles
 from gradestar.operators.matrices import sum_over_rows, to_matrix
 from gradestar.operators.packed import DIGIT_MASK, PackedScores, Word
 from gradestar.plans.cleaning import read_scores
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
 
 FACTORS = 6
@@ -89,7 +89,9 @@ def fit_factors(profiles: Profiles, factors: int = FACTORS) -> FactorModel:
     # The added 1 pulls covariances that rest on few countries towards 0.
     variances, directions = np.linalg.eigh(centred / (pairs + 1))
     noise = max(variances[:-factors].mean() if width > factors else 0, _LEAST_NOISE)
-    loadings = directions[:, -factors:] * np.sqrt(np.maximum(variances[-factors:] - noise, 0))
+    # In a sample of this size, noise alone produces variances up to this edge (Marchenko and Pastur).
+    edge = noise * (1 + np.sqrt(width / (pairs.max() + 1))) ** 2
+    loadings = (directions * np.sqrt(np.where(variances > edge, variances - noise, 0)))[:, -factors:]
     return FactorModel(overall_mean, means, loadings, noise)
 
 
@@ -138,9 +140,8 @@ def missing_rating_estimates(
     estimates = estimate_unknown(profiles, model)
     parameters = [(*metric, model.noise) for metric in zip(profiles.codes, model.means, model.loadings.tolist())]
     schema = "metric_code string, mean double, loadings array<double>, noise double"
-    with TableStore(spark, output_dir).release() as release:
-        release.replace("imputation_model", small_table(spark, parameters, schema))
-        release.replace("imputation_errors", held_out_errors(estimates))
+    tables = {"imputation_model": small_table(spark, parameters, schema), "imputation_errors": held_out_errors(estimates)}
+    TableStore(spark, output_dir).write_tables(tables)
     return estimates.drop("baseline")
 
 

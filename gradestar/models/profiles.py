@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradestar.functions.grades import Family, Metric
 from gradestar.operators.packed import PackedScores
 from gradestar.plans.standings import read_standings
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 # The middle of the scale, which stands in for a missing score where a model needs a full vector.
 NEUTRAL_SCORE = 2.5

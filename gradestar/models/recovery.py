@@ -16,7 +16,7 @@ from gradestar.models.linear import INTERCEPT, Weights, weights_table
 from gradestar.models.profiles import rated_mean
 from gradestar.operators.packed import PackedScores, digits_at_least
 from gradestar.plans.cleaning import read_scores
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
 
 FEATURES = ("cutoff_score", "country_mean", "metric_mean", "is_compliance", "log_reports", "log_recent_reports")
@@ -102,7 +102,7 @@ def deficiency_recovery_forecast(
         "country", "metric_code", "cutoff_score", "recovered", recovery_probability(model).alias("probability")
     )
     areas = roc_areas(forecasts, ["probability", "cutoff_score"])
-    with TableStore(spark, output_dir).release() as release:
-        release.replace("recovery_model", weights_table(spark, model))
-        release.replace("recovery_evaluation", small_table(spark, areas.items(), "predictor string, roc_area double"))
+    evaluation = small_table(spark, areas.items(), "predictor string, roc_area double")
+    tables = {"recovery_model": weights_table(spark, model), "recovery_evaluation": evaluation}
+    TableStore(spark, output_dir).write_tables(tables)
     return forecasts

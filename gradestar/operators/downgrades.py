@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradestar.operators.packed import PackedScores, Word, score_matrix
 from gradestar.operators.runs import changes
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 _REPLACEMENTS = (
     "batch_no bigint, row_ord bigint, metric_no int, country string, report_date timestamp_ntz, new_score int,"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradestar.functions.expressions import constant
 from gradestar.operators.spreading import spread
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 MAX_EDITS = 2
 

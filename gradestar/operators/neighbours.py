@@ -20,7 +20,7 @@ from gradestar.operators.matrices import to_matrix
 from gradestar.operators.ordering import sequence_rows
 from gradestar.operators.ranking import top_k_per_group
 from gradestar.operators.spreading import task_count
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
 

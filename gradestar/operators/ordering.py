@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradestar.functions.expressions import constant
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 # ``monotonically_increasing_id`` holds the partition in its upper bits and the row's number in the lower 33.
 _ROW_BITS = 33

@@ -13,20 +13,20 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradestar.functions.expressions import EARLIER_ROWS, constant, evaluate_once, quoted
 from gradestar.functions.grades import Family, Metric, score_grade
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 DIGIT_BITS = 3
 DIGIT_MASK = 0o7
 _DIGITS_PER_WORD = 21
 _ALL_ONES = int("1" * _DIGITS_PER_WORD, 8)
 
-# The number of pieces into which ``latest`` first splits every group.
-_SALTS = 4096
+# ``latest`` first splits every group into this many pieces per shuffle partition.
+_SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -180,7 +180,8 @@ class PackedScores:
         group, so the final window sees a bounded number of rows even for a very large group.
         """
         keys, newest_first = ", ".join(group), ", ".join(f"{column} DESC" for column in order)
-        salt = f"pmod(xxhash64({', '.join(order)}), {_SALTS})"
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = f"pmod(xxhash64({', '.join(order)}), {partitions * _SALTS_PER_PARTITION})"
         kept = {
             name: F.expr(f"{name} & ~({nonzero_digits(f'coalesce(later.{name}, 0)')} * {DIGIT_MASK})")
             for name in self.word_names

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradestar.operators.packed import PackedScores, Word, score_matrix
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 _RUNS = (
     "country string, metric_no int, valid_from timestamp_ntz, valid_to timestamp_ntz,"

@@ -4,7 +4,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from gradestar.sinks.files import SharedPath
+from gradestar.files import SharedPath
 
 _SMALL_BYTES_PER_CORE = 32 << 20
 

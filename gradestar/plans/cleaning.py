@@ -18,7 +18,7 @@ from gradestar.functions.text import normalize_key
 from gradestar.operators.ordering import sequence_rows
 from gradestar.operators.packed import PackedScores, assign_words, pack_scores
 from gradestar.operators.spreading import spread
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sources.tables import read_rating_sheet
 
 # Columns that say where and when a row arrived. They are not cells of the sheet.

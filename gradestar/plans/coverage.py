@@ -4,10 +4,9 @@ Distinct counts of single years can't be added up. HyperLogLog sketches can be m
 any period reads a few stored rows instead of the ratings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant
 from gradestar.operators.packed import PackedScores
 from gradestar.plans.cleaning import read_scores
 from gradestar.sinks.store import TableStore
@@ -28,19 +27,23 @@ def coverage_sketches(scores: PackedScores) -> DataFrame:
     years = reports.groupBy(F.year("report_date").alias("report_year")).agg(
         F.posexplode(F.expr(f"array({summaries})")).alias("metric_no", "summary")
     )
-    code = constant([metric.code for metric in scores.metrics], "array<string>")[F.col("metric_no")]
-    return years.select(code.alias("metric_code"), "report_year", "summary.*").where(F.col("ratings") > 0)
+    return years.select(scores.metric_code(), "report_year", "summary.*").where(F.col("ratings") > 0)
 
 
 def combine_years(sketches: DataFrame) -> DataFrame:
     """Each metric's ratings and estimated countries over all the years in ``sketches``."""
     return sketches.groupBy("metric_code").agg(
-        F.sum("ratings").alias("ratings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("countries")
+        F.sum("ratings").alias("ratings"), _estimate(F.hll_union_agg("sketch")).alias("countries")
     )
 
 
 def approx_country_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``coverage_sketches`` and estimate each metric's countries per year and, as a null year, overall."""
     sketches = TableStore(spark, output_dir).publish("coverage_sketches", coverage_sketches(read_scores(spark, data_dir)))
-    yearly = sketches.withColumn("countries", F.hll_sketch_estimate("sketch")).drop("sketch")
+    yearly = sketches.withColumn("countries", _estimate(F.col("sketch"))).drop("sketch")
     return yearly.unionByName(combine_years(sketches), allowMissingColumns=True)
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order of its input; a merged one only from its content.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

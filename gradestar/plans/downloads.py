@@ -7,7 +7,7 @@ from gradestar.functions.expressions import evaluate_once
 from gradestar.functions.links import first_anchor_href, follow_link
 from gradestar.operators.ordering import with_previous
 from gradestar.operators.spreading import spread
-from gradestar.sinks.scratch import checkpoint, stage
+from gradestar.scratch import checkpoint, stage
 from gradestar.sources.tables import PUBLISHER_PAGES
 
 # The CSS class that publishers give their download button.
@@ -35,7 +35,7 @@ def current_downloads(pages: DataFrame, files: DataFrame, link_class: str = LINK
     latest fetches are picked on their ids alone, so only their HTML is searched.
     """
     latest_pages = pages.join(stage(_latest_fetches(pages, "page_id").drop("url")), "page_id", "left_semi")
-    latest_files = _latest_fetches(files, "file_id").withColumnRenamed("url", "download_url")
+    latest_files = stage(_latest_fetches(files, "file_id").withColumnRenamed("url", "download_url"))
     chosen = download_links(latest_pages, link_class).join(latest_files, "download_url", "left")
     return chosen.select("url", "page_id", "download_url", "file_id")
 

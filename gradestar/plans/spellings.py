@@ -7,7 +7,7 @@ from gradestar.operators.components import connected_components
 from gradestar.operators.edit_distance import one_edit_links, within_two_edits
 from gradestar.plans.cleaning import clean_sheet
 from gradestar.plans.continents import read_lookup
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sources.tables import read_rating_sheet
 
 
@@ -37,7 +37,7 @@ def group_aliases(reports: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("reports"), "country"))["country"].alias("canonical"),
         F.count("*").alias("group_size"),
     )
-    return members.join(groups, "component", "left").select("country", "reports", "canonical", "group_size")
+    return members.join(checkpoint(groups), "component", "left").select("country", "reports", "canonical", "group_size")
 
 
 def unmatched_country_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gradestar.operators.packed import PackedScores
 from gradestar.operators.ranking import top_k_per_group
 from gradestar.plans.cleaning import read_scores
 from gradestar.plans.continents import read_lookup, with_continents
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 
 def read_standings(spark: SparkSession, data_dir: str) -> PackedScores:

@@ -20,7 +20,7 @@ from gradestar.plans.star import (
     number_countries,
     project_fact,
 )
-from gradestar.sinks.scratch import checkpoint, stage
+from gradestar.scratch import checkpoint, stage
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import LOOKUP_WORKBOOKS, RATING_WORKBOOKS
 from gradestar.sources.workbooks import (

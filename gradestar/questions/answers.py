@@ -13,7 +13,7 @@ from gradestar.questions.intake import read_requests, valid_questions
 from gradestar.questions.outcomes import status_of
 from gradestar.questions.prompts import MODEL_NAME, chat_prompts
 from gradestar.questions.replies import interpret
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import MODEL_REPLIES
 

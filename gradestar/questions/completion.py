@@ -2,11 +2,15 @@
 
 Calls cost money and can't be taken back, whereas Spark recomputes a DataFrame whenever it is read. So
 replies are stored as they are made, in waves, and only stored replies are handed on. A stop costs the
-calls of one wave at most, and a lost executor those of its tasks in that wave.
+calls of one wave at most, and a lost executor those of its tasks in that wave. Leave
+``spark.speculation`` off, as it would repeat calls.
 """
 
 import math
+import signal
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradestar.questions.clients import Model, echo_model
 from gradestar.questions.prompts import build_prompts
-from gradestar.sinks.scratch import checkpoint, stage
+from gradestar.scratch import checkpoint, stage
 from gradestar.sinks.store import TableStore
 
 TIMEOUT_SECONDS = 30
 CONCURRENT_CALLS = 8
-PROMPTS_PER_WAVE = 100_000
+PROMPTS_PER_WAVE = 250_000
 
 _TABLE = "completions"
 _REPLY = pa.schema({"request_id": pa.int64(), "http_status": pa.int32(), "body": pa.string(), "failure": pa.string()})
@@ -66,7 +70,8 @@ def complete_prompts(
 def _call(model: Model, payload: str) -> dict:
     """Make one call, without a retry. Whatever the caller's model raises fails only this row."""
     try:
-        http_status, body = model(payload, TIMEOUT_SECONDS)
+        with _deadline(TIMEOUT_SECONDS):
+            http_status, body = model(payload, TIMEOUT_SECONDS)
     except TimeoutError:
         return {"failure": "timeout"}
     except ConnectionError:
@@ -76,6 +81,24 @@ def _call(model: Model, payload: str) -> dict:
     return {"http_status": http_status, "body": body}
 
 
+@contextmanager
+def _deadline(seconds: float) -> Iterator[None]:
+    """Interrupt a model that overruns the timeout it was given, where the platform allows it."""
+    if not hasattr(signal, "SIGALRM") or threading.current_thread() is not threading.main_thread():
+        yield
+        return
+
+    def expire(signal_number: int, frame: object) -> None:
+        raise TimeoutError
+
+    signal.signal(signal.SIGALRM, expire)
+    signal.setitimer(signal.ITIMER_REAL, seconds)
+    try:
+        yield
+    finally:
+        signal.setitimer(signal.ITIMER_REAL, 0)
+
+
 def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """Split the prompts into parts of about ``size``, each of which can be read without the others."""
     pending = checkpoint(pending)
@@ -84,6 +107,6 @@ def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
         yield pending
     elif waves > 1:
         assigned = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
-        staged = stage(assigned.hint("rebalance", "wave"), partition_by=["wave"])
+        staged = stage(assigned.repartition(waves, "wave"), partition_by=["wave"])
         for wave in range(waves):
             yield staged.where(F.col("wave") == wave).drop("wave")

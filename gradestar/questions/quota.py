@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradestar.operators.ordering import sequence_rows
 from gradestar.questions.intake import read_requests, valid_questions
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 
 _MINUTES_PER_DAY = 1440
 

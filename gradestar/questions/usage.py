@@ -8,7 +8,7 @@ from gradestar.functions.text import fold_wording
 from gradestar.questions.answers import first_calls, with_answers
 from gradestar.questions.intake import read_requests, valid_questions
 from gradestar.questions.outcomes import OK
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import MODEL_REPLIES
 

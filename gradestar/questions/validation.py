@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from gradestar.operators.spreading import task_count
 from gradestar.plans.star import DASHBOARD_VIEW
 from gradestar.questions.replies import read_interpreted_calls, successful
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sources.tables import Table
 
 # Statements come from a model, so the embedded database may touch no file, network or Python variable.

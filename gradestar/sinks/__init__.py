@@ -1 +1 @@
-"""Where results go: shared scratch space, published Parquet tables, the catalog and databases."""
+"""Where results go: published Parquet tables, the catalog and relational databases."""

@@ -1,54 +1,38 @@
-"""Publishing the star schema in Spark's catalog, where dashboards and ``spark.sql`` find it by name."""
+"""Naming stored tables in Spark's catalog, where dashboards and ``spark.sql`` find them."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradestar.functions.expressions import quoted
-from gradestar.plans.star import DASHBOARD_VIEW, Star, view_query
-from gradestar.sinks.store import Release, TableStore
+from gradestar.sinks.store import Release
 
 
-def publish_star(star: Star, store: TableStore, database: str | None = None, **ledgers: DataFrame) -> DataFrame:
-    """Store the star, and any ledgers with it, then point the catalog at it. Returns the view's rows.
+class Catalog:
+    """One database of the session's catalog, by default the current one. It is created if need be."""
 
-    Everything is computed and written before the catalog is touched, so a load that fails leaves the
-    previous tables and view as they were.
-    """
-    spark = store.spark
-    write_tables(store, star._asdict() | ledgers)
-    database = database or spark.catalog.currentDatabase()
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        self._spark = spark
+        self._database = database or spark.catalog.currentDatabase()
+        if not spark.catalog.databaseExists(self._database):
+            spark.sql(f"CREATE DATABASE {quoted(self._database)}")
 
-    def qualify(name: str) -> str:
-        return f"{quoted(database)}.{quoted(name)}"
+    def qualify(self, name: str) -> str:
+        return f"{quoted(self._database)}.{quoted(name)}"
 
-    if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE {quoted(database)}")
-    view = qualify(DASHBOARD_VIEW.name)
-    reset_schema(spark, views=[view], tables=map(qualify, reversed(Star._fields)))
-    release = store.current()
-    for table in Star._fields:
-        _register_table(spark, qualify(table), release, table)
-    spark.sql(f"CREATE VIEW {view} AS {view_query(qualify)}")
-    return spark.table(view)
+    def reset_schema(self, views: Iterable[str], tables: Iterable[str]) -> None:
+        """Drop the named views and then the named tables, where they exist."""
+        for view in views:
+            self._spark.sql(f"DROP VIEW IF EXISTS {self.qualify(view)}")
+        for table in tables:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self.qualify(table)}")
 
+    def register_table(self, release: Release, table: str) -> None:
+        """Name a table that was written in one piece. It is external, so dropping it later spares its files."""
+        (folder,) = release.folders(table)
+        self._spark.catalog.createTable(self.qualify(table), folder, source="parquet", schema=release.schema(table))
 
-def write_tables(store: TableStore, tables: dict[str, DataFrame]) -> None:
-    """Replace several tables in one release."""
-    with store.release() as release:
-        for name, rows in tables.items():
-            release.replace(name, rows)
-
-
-def reset_schema(spark: SparkSession, views: Iterable[str], tables: Iterable[str]) -> None:
-    """Drop the named views and then the named tables, where they exist."""
-    for view in views:
-        spark.sql(f"DROP VIEW IF EXISTS {view}")
-    for table in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def _register_table(spark: SparkSession, name: str, release: Release, table: str) -> None:
-    """Create an external table, so that dropping it later leaves the files to readers that still use them."""
-    (folder,) = release.folders(table)
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=release.schema(table))
+    def create_view(self, name: str, query: str) -> DataFrame:
+        """Define a view and return its rows."""
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
+        return self._spark.table(self.qualify(name))

@@ -14,13 +14,15 @@ One job writes to a root at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradestar.sinks.files import SharedPath
-from gradestar.sinks.scratch import checkpoint, new_folder
+from gradestar.files import SharedPath
+from gradestar.scratch import new_folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -57,6 +59,12 @@ class TableStore:
         with self.release() as release:
             return release.replace(table, rows)
 
+    def write_tables(self, tables: dict[str, DataFrame]) -> "Release":
+        """Replace several tables in one release. They are written side by side, as most are small."""
+        with self.release() as release, ThreadPoolExecutor(len(tables)) as threads:
+            list(threads.map(inheritable_thread_target(self.spark)(release.replace), tables, tables.values()))
+        return release
+
     def apply_once(self, job: str, batch_no: int, write: Callable[["Release"], None]) -> bool:
         """Publish a numbered batch's writes, unless the job has got that far before. Says whether it did."""
         done = self.current().batches

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from gradestar.files import SharedPath
 from gradestar.functions.expressions import quoted
 from gradestar.functions.headers import LayoutError
-from gradestar.sinks.files import SharedPath
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.functions.dates import milliseconds_between, start_of_day, start_of_minute
@@ -12,7 +12,7 @@ from gradestar.questions.intake import check_requests, valid_questions
 from gradestar.questions.outcomes import ERROR_STATUS
 from gradestar.questions.quota import Quota
 from gradestar.questions.replies import interpret
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sinks.store import Release, TableStore, overwrite_by
 from gradestar.sources.tables import MODEL_REPLIES, QUESTION_REQUESTS, Table
 from gradestar.streaming.runner import run_stream
@@ -52,7 +52,7 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
     waiting = release.read_or_empty(WAITING.name, WAITING.schema)
     known = stored_nearby(RESULTS, "received_at").select(*WAITING.columns).distinct().union(waiting)
     asked = events.where(F.col("call_id").isNull()).select(*WAITING.columns).distinct()
-    new_questions = asked.join(known, "request_id", "left_anti")
+    new_questions = checkpoint(asked.join(known, "request_id", "left_anti"))
     new_calls = events.where(F.col("call_id").isNotNull()).select(*UNCLAIMED.columns)
     earlier_calls = stored_nearby(UNCLAIMED, "finished_at").join(new_questions, "request_id")
     calls = checkpoint(new_calls.join(known.union(new_questions), "request_id", "left").unionByName(earlier_calls))

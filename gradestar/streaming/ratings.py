@@ -16,7 +16,7 @@ from gradestar.plans.continents import read_lookup
 from gradestar.plans.dashboard import continent_totals, mean_score, summed_totals
 from gradestar.plans.sheets import unpivot_ratings
 from gradestar.plans.workbooks import RatingWorkbooks
-from gradestar.sinks.scratch import checkpoint
+from gradestar.scratch import checkpoint
 from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import RATING_SHEET, RATING_WORKBOOKS
 from gradestar.sources.workbooks import watch_workbook_folder

@@ -3,6 +3,7 @@
 import datetime
 import json
 import random
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -87,6 +88,13 @@ def test_each_prompt_is_sent_once_even_across_a_stop(spark, data_dir, output_dir
     assert set(timeouts) == {"30"} and set(tasks) <= {"0", "1"}
 
 
+def test_a_model_that_hangs_is_timed_out(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("gradestar.questions.completion.TIMEOUT_SECONDS", 0.2)
+    ask(data_dir, {1: "anyone there?"})
+    replies = complete_prompts(spark, data_dir, model=lambda payload, timeout: time.sleep(60))
+    assert tuples(replies) == [(1, None, None, "timeout")]
+
+
 def test_a_restart_answers_only_the_remaining_requests(spark, data_dir, output_dir, tmp_path):
     ask(data_dir, {1: "logged", 2: ""})
     write_table(data_dir, MODEL_REPLIES, [(1, 1, NOON, NOON, 200, None, completion("SELECT 1"))])

@@ -6,7 +6,7 @@ from gradestar.plans.coverage import approx_country_coverage, combine_years
 from gradestar.plans.quality import RepeatedLookupKeyError, lookup_key_conflicts, rejected_reports
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import RATING_SHEET
-from tests.support import read_table, sql_result, tuples
+from tests.support import read_table, report, sql_result, tuples, write_table
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
@@ -29,6 +29,14 @@ def test_coverage_is_close_for_single_years_all_years_and_a_range(spark, request
     assert_close(tuples(combine_years(recent)), ratings[ratings.year > 2021].groupby(["metric_code"]))
 
 
+def test_repeats_and_row_order_do_not_change_coverage_estimates(spark, data_dir):
+    estimates = []
+    for direction in (1, -1):
+        write_table(data_dir, RATING_SHEET, [report(direction * n, f"land {n}", "2020", r_1="C") for n in range(1, 5001)])
+        estimates += [row.countries for row in approx_country_coverage(spark, data_dir).collect()]
+    assert len(set(estimates)) == 1 and abs(estimates[0] - 5000) < 150
+
+
 def test_the_quarantine_keeps_every_cell(spark, odd_dir, output_dir):
     reasons = dict(tuples(rejected_reports(spark, odd_dir, output_dir).select("row_ord", "reason")))
     sheet = {row["row_ord"]: row for row in read_table(odd_dir, RATING_SHEET)}

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gradestar.sinks import scratch
+from gradestar import scratch
 from gradestar.sinks.store import TableStore, overwrite_by
 from tests.support import assert_same_rows
 
