@@ -21,11 +21,15 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def constant_rows(rows: Iterable[Sequence], schema: str) -> Column:
+    """Tuples as a literal array of structs with the given fields."""
+    names = StructType.fromDDL(schema).names
+    return constant([dict(zip(names, row, strict=True)) for row in rows], f"array<struct<{schema}>>")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a model's weights, as a DataFrame of one partition."""
-    names = StructType.fromDDL(schema).names
-    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    return spark.range(1, numPartitions=1).select(F.inline(constant_rows(rows, schema)))
 
 
 def either(condition: Column, if_true: Column, otherwise: Column) -> Column:

@@ -121,7 +121,11 @@ def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) ->
     They are matched against the packed batch, which is usually small enough for Spark to broadcast.
     """
     rated_ids = F.zip_with(batch.score_array(), metric_ids, lambda score, metric_id: F.when(score > 0, metric_id))
-    regraded = batch.rows.select("country_id", "report_date", rated_ids.cast("array<smallint>")).toDF("new_country_id", "new_date", "rated_ids")
+    regraded = batch.rows.select(
+        F.col("country_id").alias("new_country_id"),
+        F.col("report_date").alias("new_date"),
+        rated_ids.cast("array<smallint>").alias("rated_ids"),
+    )
     same_key = "country_id = new_country_id AND report_date = new_date AND array_contains(rated_ids, metric_id)"
     return stored.join(regraded, F.expr(same_key), "left_anti")
 

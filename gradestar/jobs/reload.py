@@ -100,5 +100,6 @@ def published_ratings_refresh(
 
 def publisher_download_status(spark: SparkSession, data_dir: str, link_class: str = LINK_CLASS) -> DataFrame:
     """A dry run of the refresh: the page and file it would use for each publisher, or why there is none."""
-    _, ledger = choose_workbooks(PUBLISHER_PAGES.read(spark, data_dir), RATING_WORKBOOKS.read(spark, data_dir), link_class)
+    pages, files = PUBLISHER_PAGES.read(spark, data_dir), RATING_WORKBOOKS.read(spark, data_dir)
+    _, ledger = choose_workbooks(pages, files, link_class)
     return ledger

@@ -56,13 +56,16 @@ def assign_clusters(profiles: Profiles, clustering: Clustering) -> DataFrame:
             points = to_matrix(batch["profile"])
             clusters = _nearest(points, clustering.anchors)
             distances = np.linalg.norm(points - clustering.centres[clusters], axis=1)
-            yield batch.append_column("cluster_no", pa.array(clusters, pa.int32())).append_column("distance", pa.array(distances))
+            labelled = batch.append_column("cluster_no", pa.array(clusters, pa.int32()))
+            yield labelled.append_column("distance", pa.array(distances))
 
     points = profiles.rows.select("country", filled().alias("profile"))
     return points.mapInArrow(assign, "country string, profile array<double>, cluster_no int, distance double")
 
 
-def country_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 6) -> DataFrame:
+def country_profile_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 6
+) -> DataFrame:
     """Segment the rated countries by their grades; publishes the centres and sizes as ``cluster_centres``."""
     profiles = read_profiles(spark, data_dir)
     clustering = fit_clusters(profiles, k)

@@ -25,7 +25,8 @@ def family_correlations(standings: PackedScores) -> DataFrame:
         return (F.count("*") * sum_xy - sum_x * sum_y).cast("double")
 
     correlation = F.try_divide(comoment("tc", "eff"), F.sqrt(comoment("tc", "tc") * comoment("eff", "eff")))
-    return rows.groupBy("tc_metric", "eff_metric").agg(F.count("*").alias("countries"), correlation.alias("correlation"))
+    pairs = rows.groupBy("tc_metric", "eff_metric")
+    return pairs.agg(F.count("*").alias("countries"), correlation.alias("correlation"))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

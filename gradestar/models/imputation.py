@@ -140,7 +140,10 @@ def missing_rating_estimates(
     estimates = estimate_unknown(profiles, model)
     parameters = [(*metric, model.noise) for metric in zip(profiles.codes, model.means, model.loadings.tolist())]
     schema = "metric_code string, mean double, loadings array<double>, noise double"
-    tables = {"imputation_model": small_table(spark, parameters, schema), "imputation_errors": held_out_errors(estimates)}
+    tables = {
+        "imputation_model": small_table(spark, parameters, schema),
+        "imputation_errors": held_out_errors(estimates),
+    }
     TableStore(spark, output_dir).write_tables(tables)
     return estimates.drop("baseline")
 

@@ -114,7 +114,8 @@ def composite_rating_index(spark: SparkSession, data_dir: str, output_dir: str |
     weights, share = fit_index_weights(profiles)
     TableStore(spark, output_dir).publish("index_weights", weights_table(spark, weights))
     index = dot(filled(), _in_metric_order(profiles, weights)) if weights else F.lit(None).cast("double")
-    return profiles.rows.select("country", index.alias("index_value"), F.lit(share).cast("double").alias("explained_share"))
+    explained = F.lit(share).cast("double")
+    return profiles.rows.select("country", index.alias("index_value"), explained.alias("explained_share"))
 
 
 def effectiveness_from_compliance(

@@ -24,6 +24,7 @@ FEATURES = ("cutoff_score", "country_mean", "metric_mean", "is_compliance", "log
 # Used when the past offers nothing to learn from: the nearer to passing and the more active, the likelier.
 RULE_OF_THUMB = {INTERCEPT: -7.0, "cutoff_score": 0.5, "country_mean": 0.8, "metric_mean": 0.8, "log_reports": 0.3}
 
+_CASE = ["country", "cutoff_year"]
 _PENALTY = 1e-3
 
 # Probabilities are given to this many decimals, which also bounds the histogram behind the ROC curve.
@@ -36,27 +37,22 @@ def deficiency_cases(scores: PackedScores, cutoff_years: list[int], horizon_year
     The :data:`FEATURES` use only earlier reports. ``recovered`` tells whether a report within the horizon
     gave a passing score.
     """
-    year, cutoff = F.year("report_date"), F.col("cutoff_year")
-    reports = scores.rated().checkpoint().rows.withColumn("cutoff_year", F.explode(F.lit(cutoff_years)))
-    case = ["country", "cutoff_year"]
-    in_horizon = (year >= cutoff) & (year < cutoff + horizon_years)
-    passes = {name: F.when(in_horizon, F.expr(digits_at_least(name, PASSING_SCORE))).otherwise(0) for name in scores.word_names}
-    course = reports.groupBy(*case).agg(
-        F.log1p(F.count_if(year < cutoff)).alias("log_reports"),
-        F.log1p(F.count_if((year < cutoff) & (year >= cutoff - horizon_years))).alias("log_recent_reports"),
-        *(F.bit_or(passed).alias(name) for name, passed in passes.items()),
+    rated = scores.rated().checkpoint()
+    reports = rated.with_rows(rated.rows.withColumn("cutoff_year", F.explode(F.lit(cutoff_years))))
+    earlier = reports.with_rows(reports.rows.where(F.year("report_date") < F.col("cutoff_year")))
+    standings = earlier.merged(*_CASE).rows.withColumn("country_mean", rated_mean(scores.score_array()))
+    countries = scores.with_rows(standings.join(_activity(reports, horizon_years), _CASE, "left")).checkpoint()
+    grades = countries.unpivot().withColumns(
+        {
+            "cutoff_score": F.col("score_numeric"),
+            "is_compliance": (F.col("type") == COMPLIANCE.type).cast("double"),
+            "recovered": F.col("passes")[F.col("metric_no")],
+        }
     )
-    course = course.withColumn("passes", scores.score_array().cast("array<boolean>")).drop(*scores.word_names)
-    standings = scores.with_rows(reports.where(year < cutoff)).merged(*case).rows
-    countries = standings.join(course, case, "left").withColumn("country_mean", rated_mean(scores.score_array()))
-    grades = scores.with_rows(countries).checkpoint().unpivot().withColumnRenamed("score_numeric", "cutoff_score")
     # One row per metric and cut-off.
     metric_means = grades.groupBy("metric_no", "cutoff_year").agg(F.avg("cutoff_score").alias("metric_mean"))
-    deficient = grades.where(F.col("cutoff_score") < PASSING_SCORE).withColumns(
-        {"is_compliance": (F.col("type") == COMPLIANCE.type).cast("double"), "recovered": F.col("passes")[F.col("metric_no")]}
-    )
-    described = deficient.join(F.broadcast(metric_means), ["metric_no", "cutoff_year"])
-    return described.select(*case, "metric_code", *FEATURES, "recovered")
+    described = grades.join(F.broadcast(metric_means), ["metric_no", "cutoff_year"])
+    return described.where(F.col("cutoff_score") < PASSING_SCORE).select(*_CASE, "metric_code", *FEATURES, "recovered")
 
 
 def fit_recovery(cases: DataFrame) -> Weights:
@@ -106,3 +102,19 @@ def deficiency_recovery_forecast(
     tables = {"recovery_model": weights_table(spark, model), "recovery_evaluation": evaluation}
     TableStore(spark, output_dir).write_tables(tables)
     return forecasts
+
+
+def _activity(reports: PackedScores, horizon_years: int) -> DataFrame:
+    """Per country and cut-off: how often it was assessed before, and which metrics it ``passes`` after."""
+    years_after = F.year("report_date") - F.col("cutoff_year")
+    in_horizon = years_after.between(0, horizon_years - 1)
+    passed = [
+        F.bit_or(F.when(in_horizon, F.expr(digits_at_least(name, PASSING_SCORE))).otherwise(0)).alias(name)
+        for name in reports.word_names
+    ]
+    activity = reports.rows.groupBy(*_CASE).agg(
+        F.log1p(F.count_if(years_after < 0)).alias("log_reports"),
+        F.log1p(F.count_if(years_after.between(-horizon_years, -1))).alias("log_recent_reports"),
+        *passed,
+    )
+    return activity.withColumn("passes", reports.score_array().cast("array<boolean>")).drop(*reports.word_names)

@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant
+from gradestar.functions.expressions import constant_rows
 from gradestar.operators.spreading import spread
 from gradestar.scratch import checkpoint
 
@@ -56,7 +56,9 @@ def within_two_edits(probes: DataFrame, keys: DataFrame) -> DataFrame:
     once. Names that agree outside two segments share a bucket. Where many do, as with a long common
     prefix, the search starts over on just those two segments, so no large bucket is ever paired up.
     """
-    sides = [spread(side.toDF("name"), "name").selectExpr("name", "name AS rest", "0L AS bucket") for side in (probes, keys)]
+    sides = [
+        spread(side.toDF("name"), "name").selectExpr("name", "name AS rest", "0L AS bucket") for side in (probes, keys)
+    ]
     candidates = []
     while True:
         probe_buckets, key_buckets = _buckets(sides[0], MAX_EDITS), _buckets(sides[1], 0)
@@ -74,7 +76,7 @@ def _hash128(arguments: str) -> str:
     return f"struct(xxhash64(1, {arguments}) AS upper, xxhash64(2, {arguments}) AS lower)"
 
 
-def _maskings(edits: int) -> list[dict[str, int]]:
+def _maskings(edits: int) -> list[tuple[int, ...]]:
     """Every way to blank out two segments of a key, as seen from a name up to ``edits`` edits away.
 
     The blanks run between the segment borders ``a`` to ``b`` and ``c`` to ``d``; two adjacent segments are
@@ -84,19 +86,19 @@ def _maskings(edits: int) -> list[dict[str, int]]:
     maskings = []
     for first, second in combinations(range(_SEGMENTS), 2):
         if second == first + 1:
-            borders = {"a": first, "b": first, "c": first, "d": second + 1}
+            borders = (first, first, first, second + 1)
             moves = [(0, growth) for growth in range(-edits, edits + 1)]
         else:
-            borders = {"a": first, "b": first + 1, "c": second, "d": second + 1}
+            borders = (first, first + 1, second, second + 1)
             moves = [(shift, shift + further) for shift in one_edit for further in one_edit]
-        maskings += [borders | {"shift": shift, "growth": growth} for shift, growth in moves]
+        maskings += [borders + move for move in moves]
     return maskings
 
 
 def _buckets(names: DataFrame, edits: int) -> DataFrame:
     """One row per masking of ``rest``: the ``bucket`` of what is kept and the new ``rest``, what is blanked."""
-    fields = "a: int, b: int, c: int, d: int, shift: int, growth: int"
-    masked = names.select("*", F.inline(constant(_maskings(edits), f"array<struct<{fields}>>")))
+    maskings = constant_rows(_maskings(edits), "a int, b int, c int, d int, shift int, growth int")
+    masked = names.select("*", F.inline(maskings))
     key_length = "(length(rest) - growth)"
     cuts = {"a": "0", "b": "shift", "c": "shift", "d": "growth"}
     cut = masked.withColumns(
@@ -111,11 +113,12 @@ def _buckets(names: DataFrame, edits: int) -> DataFrame:
 
 
 def _crowded(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:
-    def large(buckets: DataFrame, can_split: Column) -> DataFrame:
-        return buckets.where(can_split).groupBy("bucket").count().where(F.col("count") > _CROWDED).drop("count")
+    def large(buckets: DataFrame) -> DataFrame:
+        return buckets.groupBy("bucket").count().where(F.col("count") > _CROWDED).drop("count")
 
     # Keys that differ in two characters at most can't be told apart further; the alphabet bounds them.
-    return large(key_buckets, F.length("rest") > MAX_EDITS).join(large(probe_buckets, F.lit(True)), "bucket", "left_semi")
+    divisible = key_buckets.where(F.length("rest") > MAX_EDITS)
+    return large(divisible).join(large(probe_buckets), "bucket", "left_semi")
 
 
 def _pair_up(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
 
     ``points`` has a unique text ``name`` and a ``vector`` of whole numbers, and is read several times.
     """
+    points = points.select("name", "vector")
     count = points.count()
     if count < 2:
         return points.sparkSession.createDataFrame([], "name string, place bigint, neighbour string, distance double")
@@ -83,7 +84,7 @@ def _candidates(points: DataFrame, count: int, sample: np.ndarray, block_size: i
     def search(block: pa.Table) -> pa.Table:
         return _closest(block, block, k)
 
-    located = points.select("name", "vector").mapInArrow(locate, f"{points.select('name', 'vector').schema.toDDL()}, spot bigint")
+    located = points.mapInArrow(locate, f"{points.schema.toDDL()}, spot bigint")
     # Each curve holds every point once, so blocks of this exact size never straddle two curves.
     block = F.expr(f"CAST(number AS DECIMAL(20)) * {math.ceil(count / block_size)} DIV {count}")
     blocks = sequence_rows(located, ["spot", "name"], "number", start=0).withColumn("block", block)
@@ -105,14 +106,12 @@ def _closest(queries: pa.Table, others: pa.Table, k: int) -> pa.Table:
     others = others.sort_by("name")
     asked, offered = to_matrix(queries["vector"]), to_matrix(others["vector"])
     size, keep = len(offered), min(k + 1, len(offered))
-    # Squared distances are whole numbers, so scaling them leaves room for the index as a tie-break.
-    own_part = (offered**2).sum(axis=1) * size + np.arange(size)
-    chosen = np.concatenate(
-        [
-            np.argpartition(own_part - (2 * size * asked[start : start + _STRIP]) @ offered.T, keep - 1)[:, :keep].ravel()
-            for start in range(0, len(asked), _STRIP)
-        ]
-    )
+    # |a - b|² ranks the others like |b|² - 2ab does. It is a whole number, so scaled by their count it
+    # leaves room for the index as a tie-break.
+    norms = (offered**2).sum(axis=1) * size + np.arange(size)
+    strips = np.array_split(asked, math.ceil(len(asked) / _STRIP))
+    ranks = (norms - (2 * size * strip) @ offered.T for strip in strips)
+    chosen = np.concatenate([np.argpartition(rank, keep - 1)[:, :keep].ravel() for rank in ranks])
     owners = np.repeat(np.arange(len(asked)), keep)
     pairs = pa.table(
         {
@@ -131,7 +130,7 @@ def _audited_share(found: DataFrame, points: DataFrame, sample: pa.Table, k: int
         for batch in batches:
             yield from _closest(sample, pa.table(batch), k).to_batches()
 
-    exact = top_k_per_group(points.select("name", "vector").mapInArrow(search, _PAIRS), ["name"], [F.asc("distance")], k)
+    exact = top_k_per_group(points.mapInArrow(search, _PAIRS), ["name"], [F.asc("distance")], k)
     limits = exact.groupBy("name").agg((F.max("distance") * _AUDIT_SLACK).alias("limit"))
     holds_up = (F.col("distance") <= F.col("limit")).cast("int")
     return found.join(F.broadcast(limits), "name").agg(F.avg(holds_up)).first()[0]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import EARLIER_ROWS, constant, evaluate_once, quoted
+from gradestar.functions.expressions import EARLIER_ROWS, constant, constant_rows, evaluate_once, quoted
 from gradestar.functions.grades import Family, Metric, score_grade
 from gradestar.scratch import checkpoint
 
@@ -139,11 +139,11 @@ class PackedScores:
         words = [word for word in self.words if only in (None, word.family)]
         numbers = {metric.column: number for number, metric in enumerate(self.metrics)}
         digits = [
-            dict(metric_no=numbers[metric.column], metric_code=metric.code, type=word.family.type, word_no=word_no, shift=shift)
+            (numbers[metric.column], metric.code, word.family.type, word_no, shift)
             for word_no, word in enumerate(words)
             for metric, shift in zip(word.metrics, word.shifts)
         ]
-        layout = constant(digits, "array<struct<metric_no int, metric_code string, type string, word_no int, shift int>>")
+        layout = constant_rows(digits, "metric_no int, metric_code string, type string, word_no int, shift int")
         choices = "".join(f"if(word_no = {word_no}, {word.name}, NULL), " for word_no, word in enumerate(words))
         score = F.expr(_digit(f"coalesce({choices}0)", "shift")).cast("double")
         cells = self.rows.select("*", F.inline(layout)).withColumn("score_numeric", score)

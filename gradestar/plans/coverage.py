@@ -39,7 +39,8 @@ def combine_years(sketches: DataFrame) -> DataFrame:
 
 def approx_country_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``coverage_sketches`` and estimate each metric's countries per year and, as a null year, overall."""
-    sketches = TableStore(spark, output_dir).publish("coverage_sketches", coverage_sketches(read_scores(spark, data_dir)))
+    scores = read_scores(spark, data_dir)
+    sketches = TableStore(spark, output_dir).publish("coverage_sketches", coverage_sketches(scores))
     yearly = sketches.withColumn("countries", _estimate(F.col("sketch"))).drop("sketch")
     return yearly.unionByName(combine_years(sketches), allowMissingColumns=True)
 

@@ -63,8 +63,8 @@ def rank_in_continent(standings: PackedScores, lookup: DataFrame) -> DataFrame:
         (F.sum(F.col("avg_score") * F.col("count")).over(group) / F.sum("count").over(group)).alias("continent_avg"),
     )
     # Structs compare null fields as equal, so the countries without a continent find their level too.
-    ranked = countries.select(level, "country").join(levels, "level", "left")
-    return ranked.select("level.continent", "level.type", "country", "level.avg_score", "place", "peers", "continent_avg")
+    ranked = countries.select("*", level).join(levels, "level", "left")
+    return ranked.select("continent", "type", "country", "avg_score", "place", "peers", "continent_avg")
 
 
 def scorecard(scores: PackedScores) -> DataFrame:

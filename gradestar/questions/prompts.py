@@ -61,6 +61,8 @@ def chat_prompts(questions: DataFrame, model_name: str = MODEL_NAME, context: st
     return prompts.withColumn("payload", F.to_json(payload))
 
 
-def build_prompts(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME, dialect: str = DIALECT) -> DataFrame:
+def build_prompts(
+    spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME, dialect: str = DIALECT
+) -> DataFrame:
     """The chat request for each valid question, with the view's schema and the answer rules as context."""
     return chat_prompts(valid_questions(read_requests(spark, data_dir)), model_name, system_message(dialect=dialect))

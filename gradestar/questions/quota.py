@@ -93,7 +93,8 @@ def _daily_progress(minutes: DataFrame, slots_per_day: int, per_day: int) -> Dat
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     at_full_speed = F.min(F.col("reachable") - (F.col("day") + 1) * per_day).over(earlier_days) + F.col("day") * per_day
     started = days.withColumn("sent_before", F.least("first", at_full_speed))
-    return started.select("day", "sent_before", F.least("reachable", F.col("sent_before") + per_day).alias("sent_through"))
+    sent_through = F.least("reachable", F.col("sent_before") + per_day)
+    return started.select("day", "sent_before", sent_through.alias("sent_through"))
 
 
 def _whole_part(dividend: Column, divisor: int) -> Column:

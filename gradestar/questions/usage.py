@@ -32,7 +32,8 @@ def outcomes_per_day(answers: DataFrame) -> DataFrame:
 
 def usual_answers(answers: DataFrame) -> DataFrame:
     """For each wording of a question, the SQL that it got most often; ties go to the first text."""
-    votes = answers.where(F.col("sql") != "").groupBy(fold_wording(F.col("question")).alias("question_key"), "sql").count()
+    key = fold_wording(F.col("question")).alias("question_key")
+    votes = answers.where(F.col("sql") != "").groupBy(key, "sql").count()
     return votes.groupBy("question_key").agg(
         F.min(F.struct(-F.col("count"), "sql"))["sql"].alias("sql"),
         F.max("count").alias("votes"),

@@ -48,7 +48,8 @@ def check_statements(rows: DataFrame, view: Table = DASHBOARD_VIEW) -> DataFrame
             database.from_arrow(view_schema.empty_table()).create(view_name)
             for batch in batches:
                 verdicts, details = zip(*(_judge(database, sql, view_name) for sql in batch["sql"].to_pylist()))
-                yield pa.record_batch({"sql": batch["sql"], "verdict": verdicts, "detail": pa.array(details, pa.string())})
+                columns = [batch["sql"], pa.array(verdicts), pa.array(details, pa.string())]
+                yield pa.record_batch(columns, ["sql", "verdict", "detail"])
 
     rows = checkpoint(rows)
     statements = rows.select("sql").dropna().distinct().repartition(task_count(rows))

@@ -39,9 +39,7 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
     question is timed out once the log has moved ``lateness_hours`` past it.
     """
     events = checkpoint(events)
-    moment = F.coalesce("received_at", "finished_at")
-    span = events.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
-    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in span)
+    earliest, latest = _time_span(events)
     timeout = F.make_dt_interval(secs=F.lit(TIMEOUT_SECONDS))
 
     def stored_nearby(table: Table, column: str) -> DataFrame:
@@ -59,7 +57,7 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
 
     wait = milliseconds_between(F.col("received_at"), F.col("finished_at"))
     answers = calls.where(wait.between(0, TIMEOUT_SECONDS * 1000)).withColumn("wait_ms", F.floor(wait).cast("long"))
-    unanswered = checkpoint(waiting.union(new_questions).join(answers.select("request_id").distinct(), "request_id", "left_anti"))
+    unanswered = checkpoint(_without_answer(waiting.union(new_questions), answers))
     deadline = F.col("received_at") + timeout + F.make_dt_interval(secs=F.lit(lateness_hours * 3600))
     overdue = F.coalesce(deadline < latest, F.lit(False))
 
@@ -79,7 +77,7 @@ def final_results(store: TableStore) -> DataFrame:
     """The stored results, without timeouts that a reply logged still later has proved wrong."""
     results = store.read(RESULTS.name).drop("received_at")
     answers, timeouts = results.where(F.col("call_id").isNotNull()), results.where(F.col("call_id").isNull())
-    return answers.union(timeouts.join(answers.select("request_id").distinct(), "request_id", "left_anti"))
+    return answers.union(_without_answer(timeouts, answers))
 
 
 def quota_usage(calls: DataFrame, quota: Quota = Quota()) -> DataFrame:
@@ -111,9 +109,8 @@ def stream_question_answers(
 ) -> DataFrame:
     """Pair questions with the model calls that finish within 30 seconds, and time out the others."""
     store = TableStore(spark, output_dir)
-    events = question_events(
-        QUESTION_REQUESTS.stream(spark, data_dir, files_per_batch), MODEL_REPLIES.stream(spark, data_dir, files_per_batch)
-    )
+    requests = QUESTION_REQUESTS.stream(spark, data_dir, files_per_batch)
+    events = question_events(requests, MODEL_REPLIES.stream(spark, data_dir, files_per_batch))
     run_stream(events, store, "question_results", partial(pair_events, lateness_hours=lateness_hours), poll_seconds)
     time_out_waiting(store)
     return final_results(store)
@@ -141,6 +138,16 @@ def stream_quota_monitor(
     return store.read("quota_usage")
 
 
+def _time_span(events: DataFrame) -> list[Column]:
+    moment = F.coalesce("received_at", "finished_at")
+    bounds = events.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
+    return [F.lit(bound).cast("timestamp_ntz") for bound in bounds]
+
+
+def _without_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    return questions.join(answers.select("request_id").distinct(), "request_id", "left_anti")
+
+
 def _timeouts(questions: DataFrame) -> DataFrame:
     outcome = {"status": ERROR_STATUS["timeout"]}
     rest = [

@@ -65,13 +65,18 @@ def report(row_ord: int, country: str | None, date: str | None, received: str =
 
 
 def sql_result(name: str, data_dir: Path | str) -> pa.Table:
-    """What the named cross-check statement returns on the tables in a folder; absent tables are empty."""
+    """What the named cross-check statement returns."""
+    return run_sql(crosscheck_sql(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
+    """Run a DuckDB query on the tables in a folder; absent tables are empty."""
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
             path = Path(table.path(str(data_dir)))
             empty = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}).empty_table()
             database.register(table.name, pq.read_table(path) if path.exists() else empty)
-        return pa.table(database.sql(crosscheck_sql(name)))
+        return pa.table(database.sql(sql))
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

@@ -31,13 +31,15 @@ PAGES = {
     "<script>" + RIGHT: None,
     "<a class=get>" + RIGHT: None,
     '<a class=get href="">': "",
-    '<a class=get href=" \n?a=1&amp;b=&#x41;&eacute;&region=2&copy=3&amp;amp;&nbsp;">': "?a=1&b=Aé&region=2&copy=3&amp;",
+    '<a class=get href=" \n?a=1&amp;b=&#x41;&eacute;&nbsp;">': "?a=1&b=Aé",
+    '<a class=get href="?a=1&region=2&copy=3&amp;amp;">': "?a=1&region=2&copy=3&amp;",
 }
 
 
 def test_only_the_first_real_anchor_counts(spark, data_dir):
-    write_table(data_dir, PUBLISHER_PAGES, [(n, "https://a.example/x/y", at("2024-01-01"), page) for n, page in enumerate(PAGES)])
-    expected = [(n, href, None if href is None else urljoin("https://a.example/x/y", href)) for n, href in enumerate(PAGES.values())]
+    url = "https://a.example/x/y"
+    write_table(data_dir, PUBLISHER_PAGES, [(n, url, at("2024-01-01"), page) for n, page in enumerate(PAGES)])
+    expected = [(n, href, None if href is None else urljoin(url, href)) for n, href in enumerate(PAGES.values())]
     assert_same_rows(first_download_link(spark, data_dir, "get"), expected)
 
 

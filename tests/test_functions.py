@@ -92,7 +92,8 @@ def test_both_forms_of_header_normalization_agree(evaluate):
 def test_layout_of_a_wide_sheet():
     layout = detect_layout(["io name", "Iota", "Report\nDate", "Next report date", "R1", "R.2", "r_1"])
     assert (layout.country, layout.report_date) == ("io name", "Report\nDate")
-    assert [(metric.column, metric.code) for metric in layout.metrics] == [("R.2", "R.2"), ("r_1", "R.1"), ("Iota", "IOTA")]
+    codes = [(metric.column, metric.code) for metric in layout.metrics]
+    assert codes == [("R.2", "R.2"), ("r_1", "R.1"), ("Iota", "IOTA")]
 
 
 @pytest.mark.parametrize(

@@ -139,7 +139,8 @@ def test_estimates_cover_the_unknown_grades_and_beat_the_baseline(spark, tables,
     baseline_error = np.sqrt((((sum(means) - overall).clip(1, 4) - held_out.score_numeric) ** 2).mean())
     model_error = np.sqrt(((estimates.estimate - estimates.actual_score) ** 2).mean())
     assert len(held_out) < 1000 or model_error < baseline_error
-    assert_same_rows(TableStore(spark, output_dir).read("imputation_errors"), [(len(held_out), model_error, baseline_error)])
+    reported = TableStore(spark, output_dir).read("imputation_errors")
+    assert_same_rows(reported, [(len(held_out), model_error, baseline_error)])
 
 
 def test_held_out_grades_do_not_affect_estimates(spark, small_dir, data_dir):
@@ -158,7 +159,8 @@ def test_the_forecast_beats_the_bare_score(spark, tables, output_dir):
     standing = history[year < 2024].groupby(key).score_numeric.last()
     passed = set(history[year.between(2024, 2025) & (history.score_numeric >= 3)].set_index(key).index)
     forecast = deficiency_recovery_forecast(spark, tables, output_dir)
-    assert_same_rows(forecast.drop("probability"), [(*pair, score, pair in passed) for pair, score in standing.items() if score <= 2])
+    expected = [(*pair, score, pair in passed) for pair, score in standing.items() if score <= 2]
+    assert_same_rows(forecast.drop("probability"), expected)
 
     rows = by_country(forecast)
     areas = {column: roc_area(rows[column], rows.recovered) for column in ("probability", "cutoff_score")}
@@ -168,7 +170,9 @@ def test_the_forecast_beats_the_bare_score(spark, tables, output_dir):
 
 
 def test_reports_after_the_cut_off_do_not_affect_the_forecast(spark, small_dir, data_dir):
-    later = {row_ord for row_ord, date in tuples(sql_result("parse_report_dates", small_dir)) if date and date.year >= 2024}
-    write_table(data_dir, RATING_SHEET, [row for row in read_table(small_dir, RATING_SHEET) if row["row_ord"] not in later])
+    dates = tuples(sql_result("parse_report_dates", small_dir))
+    later = {row_ord for row_ord, date in dates if date and date.year >= 2024}
+    earlier_rows = [row for row in read_table(small_dir, RATING_SHEET) if row["row_ord"] not in later]
+    write_table(data_dir, RATING_SHEET, earlier_rows)
     full, blind = (deficiency_recovery_forecast(spark, folder).drop("recovered") for folder in (small_dir, data_dir))
     assert_same_rows(blind, tuples(full))

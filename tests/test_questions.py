@@ -29,7 +29,8 @@ NOON = at("2026-03-02 12:00")
 
 
 def ask(data_dir: str, questions: dict[int, str]) -> None:
-    write_table(data_dir, QUESTION_REQUESTS, [(n, NOON, json.dumps({"question": text})) for n, text in questions.items()])
+    rows = [(request_id, NOON, json.dumps({"question": text})) for request_id, text in questions.items()]
+    write_table(data_dir, QUESTION_REQUESTS, rows)
 
 
 def logging_model(log: Path):
@@ -51,8 +52,9 @@ def test_prompts_carry_every_valid_question_unchanged(spark, odd_dir):
     prompts = build_prompts(spark, odd_dir, model_name="some-model").collect()
     assert_same_rows([(prompt.request_id, prompt.user_message) for prompt in prompts], questions.items())
     for prompt in prompts:
-        messages = [{"role": "system", "content": prompt.system_message}, {"role": "user", "content": prompt.user_message}]
-        assert json.loads(prompt.payload) == {"model": "some-model", "messages": messages, "temperature": 0.1, "max_tokens": 500}
+        messages = [{"role": role, "content": prompt[f"{role}_message"]} for role in ("system", "user")]
+        payload = {"model": "some-model", "messages": messages, "temperature": 0.1, "max_tokens": 500}
+        assert json.loads(prompt.payload) == payload
         assert (prompt.model, prompt.temperature, prompt.max_tokens) == ("some-model", 0.1, 500)
 
 
@@ -74,7 +76,8 @@ def test_each_prompt_is_sent_once_even_across_a_stop(spark, data_dir, output_dir
         return append(release, *arguments)
 
     def run():
-        return complete_prompts(spark, data_dir, output_dir, logging_model(log), concurrent_calls=2, prompts_per_wave=12)
+        model = logging_model(log)
+        return complete_prompts(spark, data_dir, output_dir, model, concurrent_calls=2, prompts_per_wave=12)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Release, "append", stop_before_second_wave)
@@ -113,7 +116,8 @@ def test_a_restart_answers_only_the_remaining_requests(spark, data_dir, output_d
 
 
 def test_the_hosted_model_posts_the_payload_and_hides_its_key(monkeypatch):
-    outcomes = [SimpleNamespace(status_code=429, content="é".encode()), requests.ReadTimeout(), requests.ConnectionError()]
+    response = SimpleNamespace(status_code=429, content="é".encode())
+    outcomes = [response, requests.ReadTimeout(), requests.ConnectionError()]
 
     def post(session, url, data, headers, timeout):
         assert (url, data, timeout) == ("https://model.example/chat", b"{}", 30)
@@ -139,7 +143,15 @@ def test_a_live_run_with_a_malformed_endpoint_fails_row_by_row(spark, data_dir,
 @pytest.mark.parametrize("quota", [Quota(), Quota(2, 150), Quota(1, 10_000), Quota(3, 700), Quota(5, 3)], ids=str)
 def test_the_schedule_equals_stepping_through_the_queue(spark, as_if_large, data_dir, quota):
     chance = random.Random(quota.calls_per_day)
-    bursts = {"03 09:00": 40, "03 23:50": 900, "04 00:20": 30, "04 23:59": 2000, "05 12:00": 1, "07 10:00": 200, "30 23:58": 70}
+    bursts = {
+        "03 09:00": 40,
+        "03 23:50": 900,
+        "04 00:20": 30,
+        "04 23:59": 2000,
+        "05 12:00": 1,
+        "07 10:00": 200,
+        "30 23:58": 70,
+    }
     arrivals = [
         at(f"2018-11-{start}") + datetime.timedelta(seconds=chance.randrange(0, 200, 7))
         for start, size in bursts.items()

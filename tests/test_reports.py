@@ -32,7 +32,8 @@ def test_coverage_is_close_for_single_years_all_years_and_a_range(spark, request
 def test_repeats_and_row_order_do_not_change_coverage_estimates(spark, data_dir):
     estimates = []
     for direction in (1, -1):
-        write_table(data_dir, RATING_SHEET, [report(direction * n, f"land {n}", "2020", r_1="C") for n in range(1, 5001)])
+        reports = [report(direction * number, f"land {number}", "2020", r_1="C") for number in range(1, 5001)]
+        write_table(data_dir, RATING_SHEET, reports)
         estimates += [row.countries for row in approx_country_coverage(spark, data_dir).collect()]
     assert len(set(estimates)) == 1 and abs(estimates[0] - 5000) < 150
 

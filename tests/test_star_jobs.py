@@ -40,7 +40,8 @@ def star(spark) -> Star:
 
 
 def test_a_hand_worked_star(star):
-    assert_same_rows(star.dim_country, [("zéta", "Europe", 1), ("alpha", "Afrique", 2), ("", None, 3), ("delta", "Asie", 4)])
+    countries = [("zéta", "Europe", 1), ("alpha", "Afrique", 2), ("", None, 3), ("delta", "Asie", 4)]
+    assert_same_rows(star.dim_country, countries)
     assert_same_rows(star.dim_metric, [("R.1", "TC", 1), ("R.10", "TC", 2), ("IO1", "EFF", 3), ("IO2", "EFF", 4)])
     facts = {
         (1, "2021-03-04"): {1: 4.0, 2: 3.0, 3: 4.0, 4: 3.0},
@@ -50,7 +51,11 @@ def test_a_hand_worked_star(star):
     }
     assert_same_rows(
         star.fact_ratings,
-        [(country, metric, at(date), score) for (country, date), scores in facts.items() for metric, score in scores.items()],
+        [
+            (country, metric, at(date), score)
+            for (country, date), scores in facts.items()
+            for metric, score in scores.items()
+        ],
     )
 
 
@@ -142,7 +147,8 @@ def test_a_merge_survives_a_stop_and_a_replay(spark, odd_dir, data_dir, output_d
     assert store.current().number == finished
 
     countries = set(tuples(store.read("dim_country")))
-    write_table(data_dir, RATING_SHEET, [report(1, "Brand New", "2026", r_1="C"), report(2, "Late Comer", "2025", r_3="NC")])
+    delivery = [report(1, "Brand New", "2026", r_1="C"), report(2, "Late Comer", "2025", r_3="NC")]
+    write_table(data_dir, RATING_SHEET, delivery)
     write_table(data_dir, CONTINENT_LOOKUP, [(1, "brand new", "West")])
     facts = incremental_star_merge(spark, data_dir, output_dir, batch_starts=[], first_batch_no=4)
     next_id = max(country_id for _, _, country_id in countries) + 1

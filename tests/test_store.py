@@ -36,7 +36,10 @@ def test_a_second_writer_is_noticed(spark, store):
 
 
 def test_a_batch_is_applied_once(spark, store):
-    applied = [store.apply_once("job", number, lambda release: release.append("a", spark.range(1))) for number in (0, 0, 1, 0)]
+    def add_a_row(release):
+        release.append("a", spark.range(1))
+
+    applied = [store.apply_once("job", number, add_a_row) for number in (0, 0, 1, 0)]
     assert applied == [True, False, True, False]
     assert store.read("a").count() == 2
 
@@ -44,7 +47,8 @@ def test_a_batch_is_applied_once(spark, store):
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
     def upsert(*rows):
         with store.release() as release:
-            release.upsert("a", spark.createDataFrame(rows, "id int, value string"), F.col("id") % 2, overwrite_by("id"))
+            changes = spark.createDataFrame(rows, "id int, value string")
+            release.upsert("a", changes, F.col("id") % 2, overwrite_by("id"))
         return set(store.current().folders("a"))
 
     before = upsert((1, "old"), (2, "old"), (3, "old"))

@@ -1,6 +1,11 @@
 """The workbook jobs, on files written from grids whose ratings are known from SQL."""
 
+import datetime
+import html
+import io
 import itertools
+import re
+import zipfile
 from collections import defaultdict
 from pathlib import Path
 
@@ -24,7 +29,7 @@ LONG_SHEET = {5: HEADER, **{row_no: [f"Land {row_no}", "2022", "SE"] for row_no
 DAMAGED_FILES = {-1: None, -2: b"<html>Please wait</html>"}
 
 LOOKUP_FILES = [
-    (1, "main.xlsx", workbook({1: ["No", " CONTINENT", "Pays ", "country"], 2: ["1", "North", " HOTLAND", "x"], 3: ["2"]})),
+    (1, "main.xlsx", workbook({1: ["No", " CONTINENT", "Pays ", "country"], 2: ["1", "North", " HOTLAND"], 3: ["2"]})),
     (2, "more.xlsx", workbook({1: ["Country", "Continent"], 2: ["a", "NA"], 4: ["A", "South "], 5: [None, "East"]})),
     (3, "draft.xlsx", workbook({1: ["Pays", "Zone"], 2: ["b", "West"]})),
     (4, "missing.xlsx", None),
@@ -59,7 +64,9 @@ def files(sheets) -> dict[int, bytes | None]:
 def books_dir(tmp_path_factory, files, grid) -> str:
     """All files as downloads from one address, a higher id being an earlier download."""
     folder = tmp_path_factory.mktemp("workbooks")
-    downloads = [(file_id, "https://a.example/f", at(f"{2000 - file_id}-01-01"), content) for file_id, content in files.items()]
+    downloads = [
+        (file_id, "https://a.example/f", at(f"{2000 - file_id}-01-01"), content) for file_id, content in files.items()
+    ]
     write_table(folder, RATING_WORKBOOKS, downloads)
     write_table(folder, LOOKUP_WORKBOOKS, LOOKUP_FILES)
     write_table(folder, SHEET_ROWS, grid)
@@ -94,7 +101,8 @@ def expected_view(reports, ratings, file_ids) -> list[tuple]:
     for file_id, _, _, country, *rating in ratings:
         listed = [continent for _, _, name, continent in LOOKUP_ROWS if name == country] or [None]
         if file_id in file_ids:
-            rows += [(countries.index(country) + 1, country, continent, *rating) for continent in set(listed)] * len(listed)
+            country_id = countries.index(country) + 1
+            rows += [(country_id, country, continent, *rating) for continent in set(listed)] * len(listed)
     return rows
 
 
@@ -110,6 +118,36 @@ def test_cells_are_read_back(spark, books_dir, grid, output_dir):
     assert {row.file_id for row in TableStore(spark, output_dir).read("unreadable_workbooks").collect()} == {-1, -2}
 
 
+def cells_by_plain_search(content: bytes) -> dict[tuple[int, int], str]:
+    """A second, simple-minded reader that knows just the XML of the sample workbooks."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def text_of(xml: str) -> str:
+        return html.unescape("".join(re.findall("<[tv](?: [^>]*)?>([^<]*)<", xml)))
+
+    strings = [text_of(item) for item in parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
+    epoch = at("1904-01-01" if 'date1904="1"' in parts["xl/workbook.xml"] else "1899-12-30")
+    sheet = parts["xl/" + re.search('Id="rId1"[^>]*Target="([^"]*)"', parts["xl/_rels/workbook.xml.rels"])[1]]
+    cells = {}
+    for letters, row_no, attributes, xml in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', sheet):
+        text = strings[int(text_of(xml))] if 't="s"' in attributes else text_of(xml)
+        if re.search('s="[1-4]"', attributes):
+            text = str(epoch + datetime.timedelta(seconds=round(float(text) * 86400)))
+        if 't="e"' not in attributes and text not in ("", *NULL_TEXTS):
+            cells[int(row_no), sum((ord(c) - 64) * 26**place for place, c in enumerate(letters[::-1])) - 1] = text
+    return cells
+
+
+def test_sample_workbooks_agree_with_a_second_reader(spark, medium_dir):
+    expected = []
+    for file in read_table(medium_dir, RATING_WORKBOOKS):
+        if zipfile.is_zipfile(io.BytesIO(file["file_bytes"])):
+            cells = cells_by_plain_search(file["file_bytes"])
+            expected += [(file["file_id"], *key, cells.get((5, key[1])), cells[key]) for key in cells if key[0] > 5]
+    assert_same_rows(read_rating_workbooks(spark, medium_dir), expected)
+
+
 def test_a_folder_with_another_preamble_and_other_null_texts(spark, tmp_path):
     (tmp_path / "My Book.XLSX").write_bytes(workbook({2: ["Name", "Grade"], 3: ["NA", "-"]}))
     (tmp_path / "notes.txt").write_text("not a workbook")
@@ -124,7 +162,9 @@ def test_lookup_workbooks(spark, books_dir, output_dir):
     assert_same_rows(rejected.drop("problem"), [(3, "no_continent_column"), (4, "unreadable")])
 
 
-def test_all_workbooks_load_into_the_star(spark, as_if_large, books_dir, output_dir, files, date_columns, reports, ratings):
+def test_all_workbooks_load_into_the_star(
+    spark, as_if_large, books_dir, output_dir, files, date_columns, reports, ratings
+):
     assert_same_rows(workbook_folder_to_star(spark, books_dir, output_dir), expected_view(reports, ratings, files))
     store = TableStore(spark, output_dir)
     verdicts = dict(tuples(store.read("rejected_workbooks").drop("problem")))
@@ -141,11 +181,11 @@ def test_folders_of_files_load_like_tables_of_bytes(spark, tmp_path, files, repo
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    view = workbook_folder_to_star(spark, "", workbook_dir=str(tmp_path / "books"), lookup_dir=str(tmp_path / "lookups"))
+    view = workbook_folder_to_star(spark, "", workbook_dir=f"{tmp_path}/books", lookup_dir=f"{tmp_path}/lookups")
     assert_same_rows(view, expected_view(reports, ratings, {101, 102}))
 
 
-def test_a_refresh_follows_only_the_latest_link_to_the_latest_file(spark, data_dir, output_dir, files, reports, ratings):
+def test_a_refresh_follows_the_latest_link_to_the_latest_file(spark, data_dir, output_dir, files, reports, ratings):
     old, new = at("2024-01-01"), at("2025-01-01")
     downloads = [(104, "one", old), (101, "one", new), (102, "two", new), (103, "two", new)]
     downloads += [(1, "bad", old), (-2, "bad", new), (3, "undated", new)]
@@ -154,7 +194,8 @@ def test_a_refresh_follows_only_the_latest_link_to_the_latest_file(spark, data_d
     pages += [(8, "p6", new, "bad"), (10, "p7", new, "undated")]
     site = "https://a.example/"
     write_table(data_dir, RATING_WORKBOOKS, [(n, site + name, time, files[n]) for n, name, time in downloads])
-    write_table(data_dir, PUBLISHER_PAGES, [(n, site + name, time, to and f"<a class=get href={to}>") for n, name, time, to in pages])
+    fetches = [(n, site + name, time, target and f"<a class=get href={target}>") for n, name, time, target in pages]
+    write_table(data_dir, PUBLISHER_PAGES, fetches)
     write_table(data_dir, LOOKUP_WORKBOOKS, LOOKUP_FILES)
 
     view = published_ratings_refresh(spark, data_dir, output_dir, link_class="get")
@@ -184,12 +225,15 @@ def test_editions_are_compared_in_download_order(spark, as_if_large, books_dir,
         for key in scores[earlier].keys() | scores[later].keys():
             old, new = scores[earlier].get(key), scores[later].get(key)
             if old != new:
-                expected.append((later, *key, earlier, "regraded" if old and new else "added" if new else "removed", old, new))
+                kind = "regraded" if old and new else "added" if new else "removed"
+                expected.append((later, *key, earlier, kind, old, new))
     assert (101, "a", at("2020-01-01"), "R.1", 102, "regraded", 3.0, 2.0) in expected
     assert_same_rows(workbook_edition_changes(spark, books_dir), expected)
 
 
-def test_workbooks_are_ingested_once_across_restarts(spark, books_dir, data_dir, output_dir, date_columns, reports, ratings):
+def test_workbooks_are_ingested_once_across_restarts(
+    spark, books_dir, data_dir, output_dir, date_columns, reports, ratings
+):
     downloads = read_table(books_dir, RATING_WORKBOOKS)
     for delivery in (downloads[::2], downloads[1::2]):
         write_table(data_dir, RATING_WORKBOOKS, delivery)
