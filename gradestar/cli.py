@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from gradestar.jobs import export, merge, reload
+from gradestar.jobs import export, merge, published, reload
 from gradestar.models import clusters, correlations, imputation, linear, peers, recovery
 from gradestar.plans import (
     cleaning,
@@ -36,6 +36,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     reload.publisher_download_status,
     merge.incremental_star_merge,
     export.star_database_export,
+    export.published_star_export,
+    published.dashboard_query,
     downloads.first_download_link,
     downloads.download_link_changes,
     workbooks.read_rating_workbooks,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.functions.expressions import constant
+from gradestar.operators.joins import broadcast_if_small, join_side
 from gradestar.operators.packed import PackedScores
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.continents import read_lookup
@@ -24,7 +25,6 @@ from gradestar.plans.star import (
     number_metrics,
     scored_metrics,
 )
-from gradestar.scratch import stage
 from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import read_rating_sheet
 
@@ -44,7 +44,8 @@ def merge_batch(store: TableStore, sheet: DataFrame, lookup: DataFrame, batch_no
         scores = score_sheet(sheet).checkpoint()
         country_ids = _add_new_countries(release, scores, lookup)
         metric_ids = constant(_add_new_metrics(release, scores), "array<bigint>")
-        batch = scores.with_rows(stage(assessments(scores).rows.join(country_ids, "country", "left").drop("country")))
+        linked = join_side(assessments(scores).rows, country_ids, ["country"], "inner", salt_by=["report_date"])
+        batch = scores.with_rows(linked.drop("country")).checkpoint()
         facts = batch.unpivot().withColumn("metric_id", metric_ids[F.col("metric_no")])
         release.upsert(
             FACT_RATINGS.name,
@@ -59,11 +60,8 @@ def merge_batch(store: TableStore, sheet: DataFrame, lookup: DataFrame, batch_no
 def named_facts(store: TableStore) -> DataFrame:
     """The stored facts, one row per key, with the names behind their ids."""
     release = store.current()
-    named = (
-        release.read(FACT_RATINGS.name)
-        .join(_country_ids(release), "country_id", "left")
-        .join(release.read(DIM_METRIC.name), "metric_id", "left")
-    )
+    facts = release.read(FACT_RATINGS.name).join(F.broadcast(release.read(DIM_METRIC.name)), "metric_id")
+    named = join_side(facts, _country_ids(release), ["country_id"], "inner", salt_by=FACT_KEY)
     return named.select(*FACT_KEY, "country", "metric_code", "score_numeric", "batch_no")
 
 
@@ -100,7 +98,7 @@ def _add_new_countries(release: Release, scores: PackedScores, lookup: DataFrame
     known = release.read_or_empty(DIM_COUNTRY.name, DIM_COUNTRY.schema)
     highest_id = known.agg(F.max("country_id")).first()[0] or 0
     first_rows = scores.rows.groupBy("country").agg(F.min("row_ord").alias("row_ord"))
-    new_ids = number_countries(first_rows.join(known, "country", "left_anti"), start=highest_id + 1)
+    new_ids = number_countries(first_rows.join(known, "country", "anti"), start=highest_id + 1)
     release.append(DIM_COUNTRY.name, distinct_countries(new_ids, lookup))
     return _country_ids(release)
 
@@ -118,7 +116,7 @@ def _add_new_metrics(release: Release, scores: PackedScores) -> list[int | None]
 def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) -> DataFrame:
     """The stored facts that the batch gives no new score for.
 
-    They are matched against the packed batch, which is usually small enough for Spark to broadcast.
+    They are matched against the packed batch, which is usually small enough to broadcast.
     """
     rated_ids = F.zip_with(batch.score_array(), metric_ids, lambda score, metric_id: F.when(score > 0, metric_id))
     regraded = batch.rows.select(
@@ -127,7 +125,7 @@ def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) ->
         rated_ids.cast("array<smallint>").alias("rated_ids"),
     )
     same_key = "country_id = new_country_id AND report_date = new_date AND array_contains(rated_ids, metric_id)"
-    return stored.join(regraded, F.expr(same_key), "left_anti")
+    return stored.join(broadcast_if_small(regraded), F.expr(same_key), "anti")
 
 
 def _country_ids(release: Release) -> DataFrame:

@@ -7,10 +7,11 @@ the current one. Running a job again, also after it was stopped, gives the same
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.operators.joins import broadcast_if_small
 from gradestar.plans.downloads import LINK_CLASS, current_downloads
 from gradestar.plans.star import DASHBOARD_VIEW, Star, read_star, view_query
 from gradestar.plans.workbooks import RatingWorkbooks, build_workbook_star, open_lookup_workbooks
-from gradestar.scratch import stage
+from gradestar.scratch import checkpoint
 from gradestar.sinks.catalog import Catalog
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import PUBLISHER_PAGES, RATING_WORKBOOKS
@@ -37,8 +38,8 @@ def choose_workbooks(pages: DataFrame, files: DataFrame, link_class: str) -> tup
     The ledger's ``status`` is ``ok``, or why the publisher adds nothing: ``no_link``, ``not_downloaded``,
     ``unreadable`` or a layout fault.
     """
-    chosen = stage(current_downloads(pages, files, link_class))
-    workbooks = RatingWorkbooks(files.join(chosen, "file_id", "left_semi"))
+    chosen = checkpoint(current_downloads(pages, files, link_class))
+    workbooks = RatingWorkbooks(files.join(broadcast_if_small(chosen.select("file_id").distinct()), "file_id", "semi"))
     status = F.when(F.col("download_url").isNull(), "no_link").otherwise(F.coalesce("verdict", F.lit("not_downloaded")))
     ledger = chosen.join(workbooks.verdicts(), "file_id", "left").select(*chosen.columns, status.alias("status"))
     return workbooks, ledger

@@ -7,6 +7,7 @@ the logarithm of a component's size, not with its diameter, and the number of ed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradestar.operators.joins import join_side
 from gradestar.scratch import checkpoint
 
 
@@ -27,8 +28,7 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that node's own lowest neighbour."""
-    # Many edges can share their lower end. The checkpoint lets adaptive execution split such a partition.
-    moved = edges.join(checkpoint(_lowest_neighbours(edges, "low")), "low", "left")
+    moved = join_side(edges, _lowest_neighbours(edges, "low"), ["low"], "left", salt_by=["high"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

@@ -66,8 +66,8 @@ def within_two_edits(probes: DataFrame, keys: DataFrame) -> DataFrame:
         if crowded.isEmpty():
             candidates.append(_pair_up(probe_buckets, key_buckets))
             break
-        candidates.append(_pair_up(probe_buckets.join(crowded, "bucket", "left_anti"), key_buckets))
-        sides = [checkpoint(side.join(crowded, "bucket", "left_semi")) for side in (probe_buckets, key_buckets)]
+        candidates.append(_pair_up(probe_buckets.join(crowded, "bucket", "anti"), key_buckets))
+        sides = [checkpoint(side.join(crowded, "bucket", "semi")) for side in (probe_buckets, key_buckets)]
     measured = reduce(DataFrame.union, candidates).withColumn("distance", F.levenshtein("probe", "key", MAX_EDITS))
     return measured.where(F.col("distance") >= 0)
 
@@ -118,7 +118,7 @@ def _crowded(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:
 
     # Keys that differ in two characters at most can't be told apart further; the alphabet bounds them.
     divisible = key_buckets.where(F.length("rest") > MAX_EDITS)
-    return large(divisible).join(large(probe_buckets), "bucket", "left_semi")
+    return large(divisible).join(large(probe_buckets), "bucket", "semi")
 
 
 def _pair_up(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:

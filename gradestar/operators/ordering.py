@@ -26,8 +26,9 @@ def sequence_rows(rows: DataFrame, order: Sequence[Column | str], id_column: str
     """
     ordered = checkpoint(rows.orderBy(*order).withColumn(id_column, F.monotonically_increasing_id()))
     slice_no, row_in_slice = F.shiftright(id_column, _ROW_BITS), F.col(id_column) % (1 << _ROW_BITS)
-    sizes = dict(ordered.groupBy(slice_no).count().collect())
-    first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    slices = ordered.rdd.getNumPartitions()
+    sizes = dict(ordered.groupBy(slice_no).count().collect()) if slices > 1 else {}
+    first_ids = accumulate((sizes.get(number, 0) for number in range(slices - 1)), initial=start)
     first_id = constant(list(first_ids), "array<bigint>")[slice_no]
     return ordered.withColumn(id_column, first_id + row_in_slice)
 

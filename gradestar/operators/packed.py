@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gradestar.functions.expressions import EARLIER_ROWS, constant, constant_rows, evaluate_once, quoted
 from gradestar.functions.grades import Family, Metric, score_grade
 from gradestar.scratch import checkpoint
+from gradestar.session import shuffle_partitions
 
 DIGIT_BITS = 3
 DIGIT_MASK = 0o7
@@ -180,8 +181,8 @@ class PackedScores:
         group, so the final window sees a bounded number of rows even for a very large group.
         """
         keys, newest_first = ", ".join(group), ", ".join(f"{column} DESC" for column in order)
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = f"pmod(xxhash64({', '.join(order)}), {partitions * _SALTS_PER_PARTITION})"
+        salts = shuffle_partitions(self.rows.sparkSession) * _SALTS_PER_PARTITION
+        salt = f"pmod(xxhash64({', '.join(order)}), {salts})"
         kept = {
             name: F.expr(f"{name} & ~({nonzero_digits(f'coalesce(later.{name}, 0)')} * {DIGIT_MASK})")
             for name in self.word_names

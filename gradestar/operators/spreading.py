@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame
 
 from gradestar.files import SharedPath
 
-_SMALL_BYTES_PER_CORE = 32 << 20
+# An input with more files than this is taken to be well split, without asking for their sizes.
+_FEW_FILES = 64
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a small input out to all cores; leave a large one as it is read.
+def spread(rows: DataFrame, *unique_key: str, megabytes_per_core: int = 32) -> DataFrame:
+    """Deal a small, lumpy input out to all cores; leave any other as it is read.
 
     Parquet can't be split inside a row group, so one well-compressed file would be parsed by one task.
-    An input with many files or many bytes has splits enough and is spared the shuffle.
+    Evenly sized files, and files over ``megabytes_per_core``, have splits enough and are spared the shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
+    if len(files) > _FEW_FILES:
+        return rows
     if files:
-        sizes = (SharedPath(spark, unquote(file)).size() for file in files)
-        small = len(files) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
+        sizes = [SharedPath(spark, unquote(file)).size() for file in files]
+        lumpy = 1.5 * sum(sizes) / cores < max(sizes) < cores * megabytes_per_core * 2**20
     else:
-        small = rows.rdd.getNumPartitions() <= cores
-    return rows.repartition(cores, *unique_key) if small else rows
+        lumpy = rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores, *unique_key) if lumpy else rows
 
 
 def task_count(checkpointed: DataFrame) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradestar.functions.headers import LayoutError
 from gradestar.functions.text import normalize_key
+from gradestar.operators.joins import join_side
 from gradestar.plans.cleaning import cell, clean_sheet
 from gradestar.sources.tables import CONTINENT_LOOKUP, read_rating_sheet
 
@@ -37,8 +38,7 @@ def read_lookup(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
 def enrich_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Join each row with every lookup row of its country; without one, its continent is null.
 
-    The lookup grows with the number of countries, so there is no broadcast hint. Spark broadcasts it
-    while it is small, and otherwise splits the partitions of frequent countries.
+    This plain join is for rows that were aggregated to a few per country.
     """
     return rows.join(lookup, "country", "left")
 
@@ -63,5 +63,6 @@ def listings_per_country(lookup: DataFrame) -> DataFrame:
 def reports_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean report with each matching lookup row; countries that the lookup lacks are kept."""
     lookup = read_lookup(spark, data_dir, "row_ord").withColumnRenamed("row_ord", "lookup_row_ord")
-    enriched = enrich_lookup(clean_sheet(read_rating_sheet(spark, data_dir)), lookup)
+    reports = clean_sheet(read_rating_sheet(spark, data_dir))
+    enriched = join_side(reports, lookup, ["country"], "left", salt_by=["row_ord"])
     return enriched.select("row_ord", "lookup_row_ord", "country", "report_date", "continent")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gradestar.functions.expressions import evaluate_once
 from gradestar.functions.links import first_anchor_href, follow_link
+from gradestar.operators.joins import broadcast_if_small, join_side
 from gradestar.operators.ordering import with_previous
 from gradestar.operators.spreading import spread
-from gradestar.scratch import checkpoint, stage
+from gradestar.scratch import checkpoint
 from gradestar.sources.tables import PUBLISHER_PAGES
 
 # The CSS class that publishers give their download button.
@@ -34,9 +35,10 @@ def current_downloads(pages: DataFrame, files: DataFrame, link_class: str = LINK
     The last two are null where there is no link or no such download; older ones are no fallback. The
     latest fetches are picked on their ids alone, so only their HTML is searched.
     """
-    latest_pages = pages.join(stage(_latest_fetches(pages, "page_id").drop("url")), "page_id", "left_semi")
-    latest_files = stage(_latest_fetches(files, "file_id").withColumnRenamed("url", "download_url"))
-    chosen = download_links(latest_pages, link_class).join(latest_files, "download_url", "left")
+    latest_pages = pages.join(broadcast_if_small(_latest_fetches(pages, "page_id").drop("url")), "page_id", "semi")
+    latest_files = _latest_fetches(files, "file_id").withColumnRenamed("url", "download_url")
+    links = download_links(latest_pages, link_class)
+    chosen = join_side(links, latest_files, ["download_url"], "left", salt_by=["page_id"])
     return chosen.select("url", "page_id", "download_url", "file_id")
 
 

@@ -7,6 +7,7 @@ from gradestar.functions.dates import DAY_FIRST_FORMATS, read_date
 from gradestar.functions.expressions import constant, evaluate_once, quoted
 from gradestar.functions.grades import FAMILIES
 from gradestar.functions.text import normalize_key, normalize_label, strip_text
+from gradestar.operators.joins import join_side
 from gradestar.operators.packed import PackedScores, assign_words, count_scores, pack_scores
 from gradestar.plans.cleaning import (
     cell,
@@ -19,7 +20,6 @@ from gradestar.plans.cleaning import (
     select_cells,
 )
 from gradestar.plans.continents import continent_copies, enrich_lookup, listings_per_country, read_lookup
-from gradestar.scratch import stage
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import read_rating_sheet
 
@@ -38,17 +38,17 @@ def rejected_rows(sheet: DataFrame) -> DataFrame:
     layout = layout_of(sheet)
     country, date_text = cell(layout.country), cell(layout.report_date)
     # Date texts repeat a lot. Parsing each once leaves the pass over the wide rows nothing but a lookup.
-    texts = sheet.select(date_text.alias("bad_date")).distinct()
-    bad_dates = stage(texts.withColumn("date", evaluate_once(date_in("bad_date"))).where("date IS NULL").drop("date"))
+    texts = sheet.select(date_text.alias("date_text")).distinct()
+    invalid = texts.withColumn("invalid", evaluate_once(date_in("date_text").isNull())).where("invalid")
+    marked = join_side(sheet.withColumn("date_text", date_text), invalid, ["date_text"], "left", salt_by=["row_ord"])
     reason = (
         F.when(is_blank_row(sheet), "blank_row")
         .when(country.isNull(), "missing_country")
         .when(strip_text(date_text) != "", "invalid_date")
         .otherwise("missing_date")
     )
-    marked = sheet.join(bad_dates, date_text == F.col("bad_date"), "left")
-    rejected = marked.where(country.isNull() | date_text.eqNullSafe(F.col("bad_date")))
-    return rejected.drop("bad_date").withColumn("reason", reason)
+    rejected = marked.where(country.isNull() | date_text.isNull() | F.col("invalid"))
+    return rejected.drop("date_text", "invalid").withColumn("reason", reason)
 
 
 def reconcile(sheet: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -148,12 +148,12 @@ def ambiguous_dates(sheet: DataFrame) -> DataFrame:
 
 def same_day_conflicts(scores: PackedScores) -> DataFrame:
     """The metrics that reports of one country and date grade differently, and the grade that wins."""
+    scores = scores.rated().checkpoint()
     assessment = ["country", "report_date"]
-    scores = scores.with_rows(scores.rated().rows.withColumn("assessment_hash", F.xxhash64(*assessment))).checkpoint()
     # Only assessments whose reports differ in some bit can hold a conflict, and only they are unpivoted.
     differ = F.expr(" OR ".join(f"bit_or({name}) != bit_and({name})" for name in scores.word_names))
-    contested = scores.rows.groupBy("assessment_hash").agg(differ.alias("differ")).where("differ")
-    ratings = scores.with_rows(scores.rows.join(stage(contested), "assessment_hash", "left_semi")).unpivot()
+    contested = scores.rows.groupBy(*assessment).agg(differ.alias("differ")).where("differ")
+    ratings = scores.with_rows(join_side(scores.rows, contested, assessment, "semi", salt_by=["row_ord"])).unpivot()
     grades = ratings.groupBy(*assessment, "metric_code").agg(
         F.count("*").alias("ratings"),
         F.min("score_numeric").alias("min_score"),

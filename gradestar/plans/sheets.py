@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gradestar.functions.expressions import bind, evaluate_once
 from gradestar.functions.grades import COMPLIANCE, EFFECTIVENESS, FAMILIES, Family, score_grade
 from gradestar.functions.headers import header_roles, layout_verdict
+from gradestar.operators.joins import join_side
 from gradestar.operators.spreading import spread
 from gradestar.plans.cleaning import keep_reports
 from gradestar.sinks.store import TableStore
@@ -97,7 +98,8 @@ def validate_layouts(grid: DataFrame) -> DataFrame:
 def grid_ratings(grid: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per validly graded cell of the grid's reports."""
     body = spread(grid.where(F.col("row_no") > HEADER_ROW), "sheet_id", "row_no")
-    ratings = unpivot_ratings(score_rows(body.join(layouts, "sheet_id"), "sheet_id"))
+    rows = join_side(body, layouts, ["sheet_id"], "inner", salt_by=["row_no"])
+    ratings = unpivot_ratings(score_rows(rows, "sheet_id"))
     return ratings.select(
         "sheet_id", "row_no", "col_no", "country", "report_date", "metric_code", "type", "score_numeric"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradestar.operators.components import connected_components
 from gradestar.operators.edit_distance import one_edit_links, within_two_edits
+from gradestar.operators.joins import join_side
 from gradestar.plans.cleaning import clean_sheet
 from gradestar.plans.continents import read_lookup
 from gradestar.scratch import checkpoint
@@ -18,7 +19,7 @@ def reports_per_country(reports: DataFrame) -> DataFrame:
 def suggest_lookup_names(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each country that the lookup lacks, its nearest lookup name within two edits, if there is one."""
     keys = lookup.select("country").dropna().distinct()
-    unmatched = checkpoint(reports_per_country(reports).join(keys, "country", "left_anti"))
+    unmatched = checkpoint(reports_per_country(reports).join(keys, "country", "anti"))
     nearest = (
         within_two_edits(unmatched.select("country"), keys)
         .groupBy(F.col("probe").alias("country"))
@@ -37,7 +38,8 @@ def group_aliases(reports: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("reports"), "country"))["country"].alias("canonical"),
         F.count("*").alias("group_size"),
     )
-    return members.join(checkpoint(groups), "component", "left").select("country", "reports", "canonical", "group_size")
+    grouped = join_side(members, groups, ["component"], "inner", salt_by=["node"])
+    return grouped.select("country", "reports", "canonical", "group_size")
 
 
 def unmatched_country_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradestar.functions.grades import COMPLIANCE, EFFECTIVENESS, PASSING_SCORE, SCORES
+from gradestar.operators.joins import join_side
 from gradestar.operators.packed import PackedScores
 from gradestar.operators.ranking import top_k_per_group
 from gradestar.plans.cleaning import read_scores
@@ -63,7 +64,7 @@ def rank_in_continent(standings: PackedScores, lookup: DataFrame) -> DataFrame:
         (F.sum(F.col("avg_score") * F.col("count")).over(group) / F.sum("count").over(group)).alias("continent_avg"),
     )
     # Structs compare null fields as equal, so the countries without a continent find their level too.
-    ranked = countries.select("*", level).join(levels, "level", "left")
+    ranked = join_side(countries.select("*", level), levels, ["level"], "left", salt_by=["country"])
     return ranked.select("continent", "type", "country", "avg_score", "place", "peers", "continent_avg")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradestar.functions.expressions import constant
 from gradestar.functions.grades import FAMILIES
 from gradestar.functions.text import normalize_key
+from gradestar.operators.joins import broadcast_if_small
 from gradestar.operators.ordering import sequence_rows, with_previous
 from gradestar.plans.continents import LOOKUP_HEADERS
 from gradestar.plans.sheets import score_rows, unpivot_ratings, with_layout
@@ -103,9 +104,10 @@ def build_workbook_star(workbooks: RatingWorkbooks, lookup: DataFrame) -> Star:
     columns = unpivot_ratings(reports).select("metric_code", "type", "file_id", "col_no").distinct()
     metrics = columns.groupBy("metric_code", "type").agg(F.min(F.struct("file_id", "col_no")).alias("first_seen"))
     family_no = F.array_position(constant([family.type for family in FAMILIES], "array<string>"), F.col("type"))
-    # Any header can introduce a metric, so this dimension has no bound and its size decides the join.
-    dim_metric = stage(sequence_rows(metrics, [family_no, "first_seen"], "metric_id").select(*DIM_METRIC.columns))
-    fact = project_fact(link_metric(unpivot_ratings(link_country(reports, country_ids, lookup)), dim_metric))
+    dim_metric = sequence_rows(metrics, [family_no, "first_seen"], "metric_id").select(*DIM_METRIC.columns)
+    ratings = unpivot_ratings(link_country(reports, country_ids, lookup, report_key=["file_id", "row_no"]))
+    # Any header can introduce a metric, so this dimension has no bound.
+    fact = project_fact(link_metric(ratings, broadcast_if_small(dim_metric)))
     return Star(distinct_countries(country_ids, lookup), dim_metric, fact)
 
 
@@ -115,13 +117,13 @@ def edition_changes(files: DataFrame) -> DataFrame:
     Within a file, the last row that grades a country, date and metric decides its score.
     """
     workbooks = RatingWorkbooks(files)
-    accepted = files.select("file_id", "url", "fetched_at").join(workbooks.rejected(), "file_id", "left_anti")
+    accepted = files.select("file_id", "url", "fetched_at").join(workbooks.rejected(), "file_id", "anti")
     editions = with_previous(accepted, "url", ["fetched_at", "file_id"], "file_id", "previous_file_id")
     # A file is the new side of its own comparison and the old side of its successor's.
     sides = editions.where(F.col("previous_file_id").isNotNull()).select(
         "file_id", "previous_file_id", F.explode(F.array("previous_file_id", "file_id")).alias("source_id")
     )
-    reports = workbooks.reports().withColumnRenamed("file_id", "source_id").join(stage(sides), "source_id")
+    reports = workbooks.reports().withColumnRenamed("file_id", "source_id").join(broadcast_if_small(sides), "source_id")
     assessment = ["file_id", "country", "report_date"]
 
     def score_in(file: str) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gradestar.operators.ranking import top_k_per_group
 from gradestar.questions.clients import HostedModel, Model
-from gradestar.questions.completion import CONCURRENT_CALLS, PROMPTS_PER_WAVE, send_prompts
+from gradestar.questions.completion import CallLimits, send_prompts
 from gradestar.questions.intake import read_requests, valid_questions
 from gradestar.questions.outcomes import status_of
 from gradestar.questions.prompts import MODEL_NAME, chat_prompts
+from gradestar.questions.quota import Quota
 from gradestar.questions.replies import interpret
 from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
@@ -55,7 +56,7 @@ def generate_sql(
 
 def replay_calls(prompts: DataFrame, calls: DataFrame) -> DataFrame:
     """Answer prompts from a log of earlier calls instead of from a model."""
-    return first_calls(calls).join(prompts, "request_id", "left_semi")
+    return first_calls(calls).join(prompts, "request_id", "semi")
 
 
 def generate_sql_batch(
@@ -64,8 +65,7 @@ def generate_sql_batch(
     output_dir: str | None = None,
     model: Model | None = None,
     model_name: str = MODEL_NAME,
-    concurrent_calls: int = CONCURRENT_CALLS,
-    prompts_per_wave: int = PROMPTS_PER_WAVE,
+    limits: CallLimits = CallLimits(),
 ) -> DataFrame:
     """Answer the question requests into ``sql_answers``, from a model or else from the logged replies.
 
@@ -75,11 +75,9 @@ def generate_sql_batch(
     if model is None:
         respond = partial(replay_calls, calls=MODEL_REPLIES.read(spark, data_dir))
     else:
-        respond = partial(
-            send_prompts, model=model, store=store, concurrent_calls=concurrent_calls, prompts_per_wave=prompts_per_wave
-        )
+        respond = partial(send_prompts, model=model, store=store, limits=limits)
     answered = store.current().read_or_empty(_TABLE, "request_id bigint")
-    remaining = read_requests(spark, data_dir).drop("received_at").join(answered, "request_id", "left_anti")
+    remaining = read_requests(spark, data_dir).drop("received_at").join(answered, "request_id", "anti")
     answers = generate_sql(remaining, respond, model_name)
     with store.release() as release:
         release.append(_TABLE, answers)
@@ -94,8 +92,9 @@ def generate_sql_live(
     api_key: str,
     model_name: str = MODEL_NAME,
     concurrent_calls: int = 1,
-    prompts_per_wave: int = 200,
+    calls_per_minute: int = Quota.calls_per_minute,
+    prompts_per_wave: int = 100,
 ) -> DataFrame:
-    """Answer the question requests by calling a hosted chat-completions endpoint, in small waves."""
-    model = HostedModel(endpoint, api_key)
-    return generate_sql_batch(spark, data_dir, output_dir, model, model_name, concurrent_calls, prompts_per_wave)
+    """Answer the question requests by calling a hosted chat-completions endpoint, within its rate limit."""
+    limits = CallLimits(concurrent_calls, calls_per_minute, prompts_per_wave)
+    return generate_sql_batch(spark, data_dir, output_dir, HostedModel(endpoint, api_key), model_name, limits)

@@ -9,8 +9,10 @@ calls of one wave at most, and a lost executor those of its tasks in that wave.
 import math
 import signal
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +25,38 @@ from gradestar.scratch import checkpoint, stage
 from gradestar.sinks.store import TableStore
 
 TIMEOUT_SECONDS = 30
-CONCURRENT_CALLS = 8
-PROMPTS_PER_WAVE = 250_000
 
 _TABLE = "completions"
 _REPLY = pa.schema({"request_id": pa.int64(), "http_status": pa.int32(), "body": pa.string(), "failure": pa.string()})
 
 
-def send_prompts(
-    prompts: DataFrame,
-    model: Model,
-    store: TableStore,
-    concurrent_calls: int = CONCURRENT_CALLS,
-    prompts_per_wave: int = PROMPTS_PER_WAVE,
-) -> DataFrame:
+@dataclass(frozen=True)
+class CallLimits:
+    """How many calls run at once, how many may start per minute, and how often replies are stored."""
+
+    concurrent_calls: int = 8
+    calls_per_minute: float = math.inf
+    prompts_per_wave: int = 250_000
+
+
+def send_prompts(prompts: DataFrame, model: Model, store: TableStore, limits: CallLimits = CallLimits()) -> DataFrame:
     """Call the model once for every prompt without a reply in ``completions``, and return that table."""
     schema = from_arrow_schema(_REPLY)
+    seconds_per_call = 60 * limits.concurrent_calls / limits.calls_per_minute
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            replies = [{"request_id": row["request_id"], **_call(model, row["payload"])} for row in batch.to_pylist()]
+            due = _paced(batch.to_pylist(), seconds_per_call)
+            replies = [{"request_id": prompt["request_id"], **_call(model, prompt["payload"])} for prompt in due]
             yield pa.RecordBatch.from_pylist(replies, _REPLY)
 
     answered = store.current().read_or_empty(_TABLE, schema)
-    pending = prompts.select("request_id", "payload").join(answered, "request_id", "left_anti")
-    for wave in _waves(pending, prompts_per_wave):
+    pending = prompts.select("request_id", "payload").join(answered, "request_id", "anti")
+    for wave in _waves(pending, limits.prompts_per_wave):
+        # A task makes one call at a time, so the number of tasks limits the concurrent calls.
+        callers = wave.repartition(limits.concurrent_calls, "request_id")
         with store.release() as release:
-            # A task makes one call at a time, so the number of tasks limits the concurrent calls.
-            release.append(_TABLE, wave.repartition(concurrent_calls, "request_id").mapInArrow(call_all, schema))
+            release.append(_TABLE, callers.mapInArrow(call_all, schema))
     return store.current().read_or_empty(_TABLE, schema)
 
 
@@ -59,12 +65,18 @@ def complete_prompts(
     data_dir: str,
     output_dir: str | None = None,
     model: Model = echo_model,
-    concurrent_calls: int = CONCURRENT_CALLS,
-    prompts_per_wave: int = PROMPTS_PER_WAVE,
+    limits: CallLimits = CallLimits(),
 ) -> DataFrame:
     """Send every prompt to a model once, by default the offline stand-in, keeping failures as rows."""
-    store = TableStore(spark, output_dir)
-    return send_prompts(build_prompts(spark, data_dir), model, store, concurrent_calls, prompts_per_wave)
+    return send_prompts(build_prompts(spark, data_dir), model, TableStore(spark, output_dir), limits)
+
+
+def _paced(prompts: list[dict], seconds_each: float) -> Iterator[dict]:
+    for prompt in prompts:
+        done_by = time.monotonic() + seconds_each
+        yield prompt
+        if (spare := done_by - time.monotonic()) > 0:
+            time.sleep(spare)
 
 
 def _call(model: Model, payload: str) -> dict:

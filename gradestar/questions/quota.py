@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradestar.operators.joins import join_side
 from gradestar.operators.ordering import sequence_rows
 from gradestar.questions.intake import read_requests, valid_questions
 from gradestar.scratch import checkpoint
@@ -41,7 +42,7 @@ def send_minutes(questions: DataFrame, quota: Quota = Quota()) -> DataFrame:
     )
     minutes = _minute_bursts(queue, per_minute)
     days = _daily_progress(minutes, slots_per_day, per_day)
-    planned = queue.join(minutes.join(days, "day"), ["day", "minute"], "left")
+    planned = join_side(queue, minutes.join(days, "day"), ["day", "minute"], "inner", salt_by=["place"])
 
     place, day = F.col("place"), F.col("day")
     slot_today = F.greatest(place - F.col("sent_before"), place + F.col("lead"))

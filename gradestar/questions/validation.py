@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradestar.operators.joins import join_side
 from gradestar.operators.spreading import task_count
 from gradestar.plans.star import DASHBOARD_VIEW
 from gradestar.questions.replies import read_interpreted_calls, successful
@@ -55,7 +56,8 @@ def check_statements(rows: DataFrame, view: Table = DASHBOARD_VIEW) -> DataFrame
     statements = rows.select("sql").dropna().distinct().repartition(task_count(rows))
     verdicts = statements.mapInArrow(judge_all, "sql string, verdict string, detail string")
     is_valid = (F.col("verdict") == "ok").alias("is_valid")
-    return rows.join(verdicts, "sql", "left").select(*rows.columns, is_valid, "verdict", "detail")
+    judged = join_side(rows, verdicts, ["sql"], "left", salt_by=rows.columns)
+    return judged.select(*rows.columns, is_valid, "verdict", "detail")
 
 
 def generated_sql_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table, whose true size Spark knows when it plans a join.
-
-    A staged side is broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold``, which spares the
-    other side its shuffle. A larger one is joined by shuffle, and adaptive execution then splits the
-    partitions of frequent keys. It can't do so if a side comes straight out of another join or aggregation
-    on the same key, which is the second reason to stage a side.
-    """
+    """Like :func:`checkpoint`, but as a Parquet table, whose readers can skip columns and partitions."""
     folder = new_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,7 +1,12 @@
 """The Spark session that the command line uses. Library functions work with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark release a checkpoint once no DataFrame reads it any more.
@@ -18,3 +23,18 @@ DEFAULT_SETTINGS = {
 def build_session(name: str = "gradestar", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a SQL setting for the duration of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -129,6 +129,8 @@ class Release:
         """
         touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
         folders = self._folders_of(table, changes.schema)
+        if self.tables[table].setdefault(_PART, str(part)) != str(part):
+            raise ValueError(f"{table} is divided by {self.tables[table][_PART]}, not by {part}")
         outdated = self._absolute(folders[value] for value in touched if value in folders)
         merged = merge(self._read(outdated, changes.schema), changes) if outdated else changes
         folder = f"{table}/{uuid.uuid4().hex}"
@@ -151,4 +153,4 @@ class Release:
 
 def overwrite_by(*key: str) -> Merge:
     """The usual merge for an upsert: a change replaces the stored row with the same key."""
-    return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
+    return lambda stored, changes: stored.join(changes, list(key), "anti").unionByName(changes)

@@ -86,7 +86,9 @@ def read_workbooks(
         for group in batched(chunks, _CHUNKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(group), arrow_schema)
 
-    return spread(files.select("file_id", "file_bytes"), "file_id").mapInArrow(decode, schema)
+    # Decoding a byte costs a hundred times more than moving it, so even a large file is worth spreading.
+    contents = spread(files.select("file_id", "file_bytes"), "file_id", megabytes_per_core=512)
+    return contents.mapInArrow(decode, schema)
 
 
 def _chunks(content: bytes | None, header_row: int, null_texts: Collection[str]) -> list[dict]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradestar.functions.dates import milliseconds_between, start_of_day, start_of_minute
 from gradestar.functions.strict_json import as_integer, member, with_json
+from gradestar.operators.joins import join_side
 from gradestar.questions.completion import TIMEOUT_SECONDS
 from gradestar.questions.intake import check_requests, valid_questions
 from gradestar.questions.outcomes import ERROR_STATUS
@@ -24,6 +25,9 @@ RESULTS = Table("question_results", {**_QUESTION, **_REPLY, "wait_ms": "bigint"}
 WAITING = Table("waiting_questions", _QUESTION)
 UNCLAIMED = Table("unclaimed_calls", {"request_id": "bigint", "finished_at": "timestamp_ntz", **_REPLY})
 
+# Every state partition costs files in every batch, and the usage of a year is only half a million rows.
+_USAGE_PARTITIONS = 4
+
 
 def question_events(requests: DataFrame, calls: DataFrame) -> DataFrame:
     """Valid questions and interpreted calls as one stream; only calls have a ``call_id``."""
@@ -50,10 +54,14 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
     waiting = release.read_or_empty(WAITING.name, WAITING.schema)
     known = stored_nearby(RESULTS, "received_at").select(*WAITING.columns).distinct().union(waiting)
     asked = events.where(F.col("call_id").isNull()).select(*WAITING.columns).distinct()
-    new_questions = checkpoint(asked.join(known, "request_id", "left_anti"))
+    new_questions = checkpoint(asked.join(known, "request_id", "anti"))
     new_calls = events.where(F.col("call_id").isNotNull()).select(*UNCLAIMED.columns)
-    earlier_calls = stored_nearby(UNCLAIMED, "finished_at").join(new_questions, "request_id")
-    calls = checkpoint(new_calls.join(known.union(new_questions), "request_id", "left").unionByName(earlier_calls))
+    questions = known.withColumn("is_new", F.lit(False)).union(new_questions.withColumn("is_new", F.lit(True)))
+    earlier_calls = stored_nearby(UNCLAIMED, "finished_at").withColumn("was_stored", F.lit(True))
+    candidates = new_calls.withColumn("was_stored", F.lit(False)).union(earlier_calls)
+    pairs = join_side(candidates, questions, ["request_id"], "left", salt_by=["call_id"])
+    # A pair is reported by the batch that brings the later of its two halves.
+    calls = checkpoint(pairs.where("is_new OR NOT was_stored").drop("is_new", "was_stored"))
 
     wait = milliseconds_between(F.col("received_at"), F.col("finished_at"))
     answers = calls.where(wait.between(0, TIMEOUT_SECONDS * 1000)).withColumn("wait_ms", F.floor(wait).cast("long"))
@@ -134,7 +142,7 @@ def stream_quota_monitor(
 
     store = TableStore(spark, output_dir)
     usage = quota_usage(MODEL_REPLIES.stream(spark, data_dir, files_per_batch))
-    run_stream(usage, store, "quota_usage", upsert_usage, poll_seconds, output_mode="update")
+    run_stream(usage, store, "quota_usage", upsert_usage, poll_seconds, state_partitions=_USAGE_PARTITIONS)
     return store.read("quota_usage")
 
 
@@ -145,7 +153,7 @@ def _time_span(events: DataFrame) -> list[Column]:
 
 
 def _without_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    return questions.join(answers.select("request_id").distinct(), "request_id", "left_anti")
+    return questions.join(answers.select("request_id").distinct(), "request_id", "anti")
 
 
 def _timeouts(questions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.operators.downgrades import find_downgrades
+from gradestar.operators.joins import broadcast_if_small
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.continents import read_lookup
 from gradestar.plans.dashboard import continent_totals, mean_score, summed_totals
@@ -22,9 +23,6 @@ from gradestar.sources.tables import RATING_SHEET, RATING_WORKBOOKS
 from gradestar.sources.workbooks import watch_workbook_folder
 from gradestar.streaming.runner import run_stream
 
-# The standing grades are stored in this many parts by country. Changing it calls for a new output folder.
-STANDING_PARTS = 16
-
 
 def ingest_workbooks(release: Release, files: DataFrame) -> None:
     """Append the files' ratings to ``workbook_ratings`` and a line for each file to ``workbook_ledger``."""
@@ -52,7 +50,7 @@ def update_monthly_averages(release: Release, sheet: DataFrame, lookup: DataFram
     release.replace("monthly_averages", months.agg(*summed_totals(), mean_score().alias("avg_score")))
 
 
-def upsert_standing_grades(release: Release, sheet: DataFrame) -> None:
+def upsert_standing_grades(release: Release, sheet: DataFrame, parts: int) -> None:
     """Merge sheet rows into ``standing_grades``, where a grade gives way only to a more recent one."""
     scores = score_sheet(sheet).checkpoint()
     counts = ", ".join(f"count_if({score} > 0)" for score in scores.score_expressions())
@@ -66,7 +64,7 @@ def upsert_standing_grades(release: Release, sheet: DataFrame) -> None:
         "row_ord",
         F.col("times_rated")[F.col("metric_no")].alias("times_rated"),
     )
-    part = F.pmod(F.xxhash64("country"), F.lit(STANDING_PARTS))
+    part = F.pmod(F.xxhash64("country"), F.lit(parts))
     release.upsert("standing_grades", changes, part, _most_recent_grades)
 
 
@@ -126,11 +124,16 @@ def stream_current_ratings_upsert(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    parts: int = 16,
 ) -> DataFrame:
-    """Keep a table of standing grades current, although old reports can arrive after newer ones."""
+    """Keep a table of standing grades current, although old reports can arrive after newer ones.
+
+    The table is divided by country into ``parts``, fixed by the first run, and a batch rewrites those that it
+    touches. For a large table, choose more parts than a batch has countries.
+    """
     store = TableStore(spark, output_dir)
     sheet = _sheet_stream(spark, data_dir, files_per_batch)
-    run_stream(sheet, store, "standing_grades", upsert_standing_grades, poll_seconds)
+    run_stream(sheet, store, "standing_grades", partial(upsert_standing_grades, parts=parts), poll_seconds)
     return store.read("standing_grades")
 
 
@@ -158,8 +161,11 @@ def _sheet_stream(spark: SparkSession, data_dir: str, files_per_batch: int | Non
 
 
 def _most_recent_grades(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    merged = stored.unionByName(changes).groupBy("country", "metric_code").agg(
+    """Regroup only the countries that have changes; the other stored rows pass straight through."""
+    countries = broadcast_if_small(changes.select("country").distinct())
+    contenders = stored.join(countries, "country", "semi").unionByName(changes)
+    winners = contenders.groupBy("country", "metric_code").agg(
         F.max(F.struct("report_date", "row_ord", "score_numeric")).alias("grade"),
         F.sum("times_rated").alias("times_rated"),
     )
-    return merged.select("*", "grade.*").select(*stored.columns)
+    return stored.join(countries, "country", "anti").unionByName(winners.select("*", "grade.*").drop("grade"))

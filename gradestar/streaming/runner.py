@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from gradestar.session import SHUFFLE_PARTITIONS, session_setting, shuffle_partitions
 from gradestar.sinks.store import Release, TableStore
 
 _BEFORE_FIRST_BATCH = -1
@@ -15,12 +16,13 @@ def run_stream(
     job: str,
     apply_batch: Callable[[Release, DataFrame], None],
     poll_seconds: int | None = None,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Process the input that is there now and return, or with ``poll_seconds`` keep watching for more.
 
     Spark saves its progress under the store's root and after a stop repeats the unfinished batch. The
     batch's number is published together with its writes, so a repeat that has already landed is skipped.
+    A stream that aggregates passes on its updated rows and keeps its state in ``state_partitions`` parts.
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
@@ -29,8 +31,9 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit)
-    query = writer.option("checkpointLocation", f"{store.root}/_progress/{job}").start()
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit)
+    with session_setting(store.spark, SHUFFLE_PARTITIONS, state_partitions or shuffle_partitions(store.spark)):
+        query = writer.option("checkpointLocation", f"{store.root}/_progress/{job}").start()
     try:
         query.awaitTermination()
     finally:

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from gradestar.session import build_session
+from gradestar.session import build_session, session_setting
 from tests.odd_tables import write_odd_tables
-from tests.support import INPUT_TABLES, session_setting, write_table
+from tests.support import INPUT_TABLES, write_table
 
 
 @pytest.fixture(scope="session")

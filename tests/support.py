@@ -1,16 +1,17 @@
 """Helpers that write small input tables and compare results."""
 
 import datetime
+import inspect
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from gradestar.cli import JOBS
 from gradestar.crosscheck import crosscheck_sql
 from gradestar.sources import tables
 
@@ -37,13 +38,14 @@ _ARROW_TYPES = {
 at = datetime.datetime.fromisoformat
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def jobs_on_input_tables() -> list[Callable[..., DataFrame]]:
+    """The jobs that need nothing but a folder of input tables."""
+
+    def required(job: Callable) -> list[str]:
+        parameters = inspect.signature(job).parameters.values()
+        return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+    return [job for job in JOBS if required(job) == ["spark", "data_dir"]]
 
 
 def write_table(data_dir: Path | str, table: tables.Table, rows: Iterable[dict | tuple], without=()) -> None:

@@ -5,7 +5,8 @@ from gradestar.functions.dates import parse_mixed_date
 from gradestar.functions.grades import COMPLIANCE, EFFECTIVENESS, score_grade
 from gradestar.functions.headers import LayoutError, detect_layout, normalize_header, normalize_headers
 from gradestar.functions.text import WHITESPACE, fold_wording, normalize_key, normalize_label
-from tests.support import at, session_setting, tuples
+from gradestar.session import session_setting
+from tests.support import at, tuples
 
 
 @pytest.fixture

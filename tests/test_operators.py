@@ -11,12 +11,14 @@ from gradestar.operators import edit_distance
 from gradestar.operators.components import connected_components
 from gradestar.operators.downgrades import find_downgrades
 from gradestar.operators.edit_distance import one_edit_links, within_two_edits
+from gradestar.operators.joins import join_side
 from gradestar.operators.neighbours import nearest_neighbours
 from gradestar.operators.ordering import factorize_key, sequence_rows, with_previous
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.history import deficiency_recovery_time, grade_transitions, rating_history
+from gradestar.session import session_setting
 from gradestar.sources.tables import read_rating_sheet
-from tests.support import assert_matches_sql, assert_same_rows, session_setting, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -47,6 +49,13 @@ def test_keys_are_numbered_by_first_appearance(events, event_rows):
     assert_same_rows(factorize_key(event_rows, "key", "step", "id"), zip(keys, itertools.count(1)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, event_rows, how):
+    rows = event_rows.replace("z", None)
+    side = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)], "key string, note int")
+    assert_same_rows(join_side(rows, side, ["key"], how, salt_by=["step"]), tuples(rows.join(side, "key", how)))
+
+
 def test_previous_values_cross_slices(events, event_rows):
     expected, last = [], {}
     for row in sorted(events, key=lambda row: row[1]):

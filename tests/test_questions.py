@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from gradestar.plans.star import DASHBOARD_VIEW
 from gradestar.questions.answers import generate_sql_batch, generate_sql_live
 from gradestar.questions.clients import HostedModel
-from gradestar.questions.completion import complete_prompts
+from gradestar.questions.completion import CallLimits, complete_prompts
 from gradestar.questions.prompts import build_prompts, system_message
 from gradestar.questions.quota import Quota, quota_dispatch_schedule
 from gradestar.questions.usage import approx_reply_latency
@@ -76,8 +76,8 @@ def test_each_prompt_is_sent_once_even_across_a_stop(spark, data_dir, output_dir
         return append(release, *arguments)
 
     def run():
-        model = logging_model(log)
-        return complete_prompts(spark, data_dir, output_dir, model, concurrent_calls=2, prompts_per_wave=12)
+        limits = CallLimits(concurrent_calls=2, prompts_per_wave=12)
+        return complete_prompts(spark, data_dir, output_dir, logging_model(log), limits)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Release, "append", stop_before_second_wave)
@@ -98,6 +98,14 @@ def test_a_model_that_hangs_is_timed_out(spark, data_dir, monkeypatch):
     assert tuples(replies) == [(1, None, None, "timeout")]
 
 
+def test_calls_are_paced_to_the_rate_limit(spark, data_dir):
+    ask(data_dir, dict.fromkeys(range(4), "what time is it?"))
+    limits = CallLimits(concurrent_calls=1, calls_per_minute=600)
+    replies = complete_prompts(spark, data_dir, model=lambda *_: (200, str(time.monotonic())), limits=limits)
+    moments = sorted(float(reply.body) for reply in replies.collect())
+    assert moments[-1] - moments[0] > 0.25
+
+
 def test_a_restart_answers_only_the_remaining_requests(spark, data_dir, output_dir, tmp_path):
     ask(data_dir, {1: "logged", 2: ""})
     write_table(data_dir, MODEL_REPLIES, [(1, 1, NOON, NOON, 200, None, completion("SELECT 1"))])

@@ -4,8 +4,9 @@ import pytest
 
 from gradestar.functions.grades import Family
 from gradestar.functions.headers import LayoutError
-from gradestar.jobs.export import export_star, summarize_export
+from gradestar.jobs.export import export_star, published_star_export, summarize_export
 from gradestar.jobs.merge import incremental_star_merge, named_facts
+from gradestar.jobs.published import dashboard_query
 from gradestar.jobs.reload import star_schema_reload
 from gradestar.operators.ranking import order_by_score, top_k
 from gradestar.plans.dashboard import avg_score, avg_score_for_type, max_score, view_totals
@@ -127,6 +128,17 @@ def test_an_export_arrives_unchanged_and_never_doubled(spark, star, monkeypatch)
         assert [row.row_count for row in summarize_export(spark, database).collect()] == [4, 4, 9, 9]
 
 
+def test_a_published_star_can_be_queried_and_exported_later(spark, star, output_dir):
+    TableStore(spark, output_dir).write_tables(star._asdict())
+    means = "SELECT country, AVG(score_numeric) AS mean FROM vw_ratings_dashboard GROUP BY country ORDER BY mean DESC;"
+    best = "SELECT country, MAX(score_numeric) AS best FROM vw_ratings_dashboard GROUP BY 1 ORDER BY 2 DESC LIMIT 1;"
+    assert tuples(dashboard_query(spark, output_dir, means)) == [("zéta", 3.2), ("", 2.0), ("alpha", 1.5)]
+    assert tuples(dashboard_query(spark, output_dir, best)) == [("zéta", 4.0)]
+    with embedded_database(spark) as database:
+        summary = published_star_export(spark, output_dir, database.url)
+    assert tuples(summary)[-1] == ("vw_ratings_dashboard", 9, 2, 23.0, at("2022-04-13"))
+
+
 def test_a_merge_survives_a_stop_and_a_replay(spark, odd_dir, data_dir, output_dir, monkeypatch):
     upsert = Release.upsert
 

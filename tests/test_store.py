@@ -55,6 +55,8 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
     after = upsert((3, "new"), (5, "new"))
     assert len(before & after) == 1 and upsert() == after
     assert_same_rows(store.read("a"), [(1, "old"), (2, "old"), (3, "new"), (5, "new")])
+    with pytest.raises(ValueError, match="is divided by"), store.release() as release:
+        release.upsert("a", store.read("a"), F.col("id") % 3, overwrite_by("id"))
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, monkeypatch):
