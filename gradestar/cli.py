@@ -76,6 +76,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     quality.ungraded_label_audit,
     quality.ambiguous_report_dates,
     quality.conflicting_ratings,
+    quality.report_date_shapes,
+    quality.repeated_reports,
     spellings.unmatched_country_suggestions,
     spellings.country_alias_groups,
     correlations.metric_correlations,

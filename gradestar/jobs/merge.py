@@ -1,11 +1,11 @@
 """Merging new and corrected reports into a stored star schema, without a full reload.
 
 A reload renumbers countries and metrics; a merge never changes an id that was given. Its facts are keyed by
-country, metric and report date, so a correction replaces the earlier score and repeats count once.
+country, metric and report date, so a correction replaces the earlier score and repeats count once. A merge
+can build on the output of a full load. It doesn't touch the catalog; read its result through the table store.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from gradestar.plans.star import (
     number_metrics,
     scored_metrics,
 )
+from gradestar.scratch import stage
 from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import read_rating_sheet
 
@@ -33,15 +34,14 @@ FACT_KEY = ("country_id", "metric_id", "report_date")
 _JOB = "star_merge"
 
 
-def merge_batch(store: TableStore, sheet: DataFrame, lookup: DataFrame, batch_no: int) -> None:
-    """Merge one batch of sheet rows; numbers must rise, and a batch that was already merged is skipped.
+def merge_batch(store: TableStore, scores: PackedScores, lookup: DataFrame, batch_no: int) -> None:
+    """Merge one stored batch of reports; numbers must rise, and a batch that was already merged is skipped.
 
     The three tables change in one release, so after a stop the last complete state is still readable.
     Only the report years that the batch mentions are rewritten.
     """
 
     def merge(release: Release) -> None:
-        scores = score_sheet(sheet).checkpoint()
         country_ids = _add_new_countries(release, scores, lookup)
         metric_ids = constant(_add_new_metrics(release, scores), "array<bigint>")
         linked = join_side(assessments(scores).rows, country_ids, ["country"], "inner", salt_by=["report_date"])
@@ -79,20 +79,17 @@ def incremental_star_merge(
     """
     store = TableStore(spark, output_dir)
     sheet, lookup = read_rating_sheet(spark, data_dir), read_lookup(spark, data_dir)
-    for batch_no, (start, end) in enumerate(pairwise([None, *batch_starts, None]), first_batch_no):
-        merge_batch(store, sheet.where(_received_between(start, end)), lookup, batch_no)
+    starts_passed = [(F.col("received_at") >= F.lit(start).cast("timestamp_ntz")).cast("int") for start in batch_starts]
+    scores = score_sheet(sheet, sum(starts_passed, F.lit(first_batch_no)).alias("batch_no"))
+    numbers = range(first_batch_no, first_batch_no + len(batch_starts) + 1)
+    pending = [number for number in numbers if not store.has_applied(_JOB, number)]
+    # The input is read once and filed by batch, so that each merge reads nothing but its own reports.
+    batches = stage(scores.rows.where(F.col("batch_no").isin(pending)), partition_by=["batch_no"])
+    for number in pending:
+        merge_batch(store, scores.with_rows(batches.where(F.col("batch_no") == number)), lookup, number)
     return named_facts(store)
 
 
-def _received_between(start: str | None, end: str | None) -> Column:
-    condition = F.lit(True)
-    if start:
-        condition &= F.col("received_at") >= F.lit(start).cast("timestamp_ntz")
-    if end:
-        condition &= F.col("received_at") < F.lit(end).cast("timestamp_ntz")
-    return condition
-
-
 def _add_new_countries(release: Release, scores: PackedScores, lookup: DataFrame) -> DataFrame:
     """Extend the country dimension, and return all countries with their ids."""
     known = release.read_or_empty(DIM_COUNTRY.name, DIM_COUNTRY.schema)

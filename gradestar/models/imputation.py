@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.functions.digits import HIGHEST_DIGIT
 from gradestar.functions.expressions import constant, small_table
 from gradestar.functions.grades import SCORES, Metric
 from gradestar.models.profiles import NEUTRAL_SCORE, Profiles
 from gradestar.operators.matrices import sum_over_rows, to_matrix
-from gradestar.operators.packed import DIGIT_MASK, PackedScores, Word
+from gradestar.operators.packed import PackedScores, Word
 from gradestar.plans.cleaning import read_scores
 from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
@@ -152,7 +153,7 @@ def _held_out_digits(word: Word) -> Column:
     """A mask of the word's digits that are held out in the current row."""
     masks = [0] * HOLD_OUT_ONE_IN
     for metric, shift in zip(word.metrics, word.shifts):
-        masks[-_number_of(metric) % HOLD_OUT_ONE_IN] |= DIGIT_MASK << shift
+        masks[-_number_of(metric) % HOLD_OUT_ONE_IN] |= HIGHEST_DIGIT << shift
     return constant(masks, "array<bigint>")[F.pmod("row_ord", F.lit(HOLD_OUT_ONE_IN))]
 
 

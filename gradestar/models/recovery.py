@@ -10,11 +10,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.functions.digits import digits_at_least
 from gradestar.functions.expressions import small_table
 from gradestar.functions.grades import COMPLIANCE, PASSING_SCORE
 from gradestar.models.linear import INTERCEPT, Weights, weights_table
 from gradestar.models.profiles import rated_mean
-from gradestar.operators.packed import PackedScores, digits_at_least
+from gradestar.operators.packed import PackedScores
 from gradestar.plans.cleaning import read_scores
 from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore

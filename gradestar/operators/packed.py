@@ -16,16 +16,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradestar.functions.digits import (
+    DIGIT_BITS,
+    DIGITS_PER_WORD,
+    HIGHEST_DIGIT,
+    count_digit,
+    digit_at,
+    nonzero_digits,
+    not_covered,
+)
 from gradestar.functions.expressions import EARLIER_ROWS, constant, constant_rows, evaluate_once, quoted
 from gradestar.functions.grades import Family, Metric, score_grade
 from gradestar.scratch import checkpoint
 from gradestar.session import shuffle_partitions
 
-DIGIT_BITS = 3
-DIGIT_MASK = 0o7
-_DIGITS_PER_WORD = 21
-_ALL_ONES = int("1" * _DIGITS_PER_WORD, 8)
-
 # ``latest`` first splits every group into this many pieces per shuffle partition.
 _SALTS_PER_PARTITION = 8
 
@@ -61,23 +65,13 @@ def assign_words(metrics: Sequence[Metric]) -> tuple[Word, ...]:
     """Divide metrics, which are listed family by family, among as few words as possible."""
     words = []
     for family, members in groupby(metrics, key=lambda metric: metric.family):
-        if len(family.scale) > DIGIT_MASK:
-            raise ValueError(f"the scale of {family.type} has more than {DIGIT_MASK} grades")
-        for chunk in batched(members, _DIGITS_PER_WORD):
+        if len(family.scale) > HIGHEST_DIGIT:
+            raise ValueError(f"the scale of {family.type} has more than {HIGHEST_DIGIT} grades")
+        for chunk in batched(members, DIGITS_PER_WORD):
             words.append(Word(f"scores_{len(words)}", family, chunk))
     return tuple(words)
 
 
-def nonzero_digits(word: str) -> str:
-    """SQL for a word that has a 1 wherever ``word`` has a digit other than 0."""
-    return f"((({word}) | shiftright({word}, 1) | shiftright({word}, 2)) & {_ALL_ONES})"
-
-
-def digits_at_least(word: str, lowest: int) -> str:
-    """SQL for a word that has a 1 wherever ``word`` has a digit of ``lowest`` or more."""
-    return "(" + " & ".join(_digits_other_than(word, digit) for digit in range(lowest)) + ")"
-
-
 def count_scores(word_names: Sequence[str]) -> Column:
     """How many metrics are rated in these words."""
     return F.expr(" + ".join(f"bit_count({nonzero_digits(name)})" for name in word_names)).cast("long")
@@ -118,14 +112,14 @@ class PackedScores:
     def score_array(self) -> Column:
         """The scores of all :attr:`metrics` as an array, with 0 for unrated ones."""
         unpacked = (
-            f"transform(sequence({word.shifts[0]}, 0, -{DIGIT_BITS}), shift -> {_digit(word.name, 'shift')})"
+            f"transform(sequence({word.shifts[0]}, 0, -{DIGIT_BITS}), shift -> {digit_at(word.name, 'shift')})"
             for word in self.words
         )
         return F.expr(f"concat({', '.join(unpacked)})")
 
     def score_expressions(self) -> list[str]:
         """SQL for the score of each of :attr:`metrics`, 0 if it is unrated."""
-        return [_digit(word.name, shift) for word in self.words for shift in word.shifts]
+        return [digit_at(word.name, shift) for word in self.words for shift in word.shifts]
 
     def rated(self) -> "PackedScores":
         """Without the rows that hold no score."""
@@ -146,7 +140,7 @@ class PackedScores:
         ]
         layout = constant_rows(digits, "metric_no int, metric_code string, type string, word_no int, shift int")
         choices = "".join(f"if(word_no = {word_no}, {word.name}, NULL), " for word_no, word in enumerate(words))
-        score = F.expr(_digit(f"coalesce({choices}0)", "shift")).cast("double")
+        score = F.expr(digit_at(f"coalesce({choices}0)", "shift")).cast("double")
         cells = self.rows.select("*", F.inline(layout)).withColumn("score_numeric", score)
         return drop_unrated(cells).drop("word_no", "shift", *(word.name for word in words))
 
@@ -159,7 +153,7 @@ class PackedScores:
         for family, members in groupby(self.words, key=lambda word: word.family):
             names = [word.name for word in members]
             counts = {
-                score: " + ".join(_count_digit(name, score) for name in names)
+                score: " + ".join(count_digit(name, score) for name in names)
                 for score in range(len(family.scale), 0, -1)
             }
             score_sum = " + ".join(f"{score} * ({count})" for score, count in counts.items())
@@ -183,10 +177,7 @@ class PackedScores:
         keys, newest_first = ", ".join(group), ", ".join(f"{column} DESC" for column in order)
         salts = shuffle_partitions(self.rows.sparkSession) * _SALTS_PER_PARTITION
         salt = f"pmod(xxhash64({', '.join(order)}), {salts})"
-        kept = {
-            name: F.expr(f"{name} & ~({nonzero_digits(f'coalesce(later.{name}, 0)')} * {DIGIT_MASK})")
-            for name in self.word_names
-        }
+        kept = {name: F.expr(not_covered(name, f"coalesce(later.{name}, 0)")) for name in self.word_names}
         survivors = self
         for partition in (f"{keys}, {salt}", keys):
             window = f"PARTITION BY {partition} ORDER BY {newest_first} {EARLIER_ROWS}"
@@ -209,23 +200,10 @@ def pack_scores(rows: DataFrame, words: tuple[Word, ...]) -> PackedScores:
 
 def score_matrix(batch: pa.RecordBatch, words: Sequence[Word]) -> np.ndarray:
     """Unpack an Arrow batch inside a task: one column per metric, with 0 for unrated."""
-    digits = [batch[word.name].to_numpy()[:, None] >> np.array(word.shifts) & DIGIT_MASK for word in words]
+    digits = [batch[word.name].to_numpy()[:, None] >> np.array(word.shifts) & HIGHEST_DIGIT for word in words]
     return np.hstack(digits).astype(np.int32)
 
 
 @cache
 def _packed(words: tuple[Word, ...]) -> Column:
     return evaluate_once(F.struct(*(word.score().alias(word.name) for word in words)))
-
-
-def _digit(word: str, shift: int | str) -> str:
-    return f"(shiftright({word}, {shift}) & {DIGIT_MASK})"
-
-
-def _count_digit(word: str, digit: int) -> str:
-    """SQL for the number of digits in ``word`` that equal ``digit``."""
-    return f"({_DIGITS_PER_WORD} - bit_count({_digits_other_than(word, digit)}))"
-
-
-def _digits_other_than(word: str, digit: int) -> str:
-    return nonzero_digits(f"{word} ^ {digit * _ALL_ONES}")

@@ -7,8 +7,9 @@ grades a metric wins.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradestar.functions.digits import digits_at_least, nonzero_digits, not_covered
 from gradestar.functions.grades import PASSING_SCORE
-from gradestar.operators.packed import DIGIT_MASK, PackedScores, digits_at_least, nonzero_digits
+from gradestar.operators.packed import PackedScores
 from gradestar.operators.runs import score_runs
 from gradestar.plans.cleaning import read_scores
 from gradestar.plans.standings import type_averages
@@ -71,7 +72,7 @@ def standings_by_year(scores: PackedScores) -> DataFrame:
     # By now a country has one row per calendar year at most, so its window is small.
     so_far = Window.partitionBy("country").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     next_year = F.lead("year").over(Window.partitionBy("country").orderBy("year"))
-    overlay = f"(older, newer) -> newer | (older & ~({nonzero_digits('newer')} * {DIGIT_MASK}))"
+    overlay = f"(older, newer) -> newer | {not_covered('older', 'newer')}"
     standings = (
         yearly.rows.withColumns({name: F.collect_list(name).over(so_far) for name in yearly.word_names})
         .withColumn("next_year", next_year)

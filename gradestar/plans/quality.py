@@ -164,6 +164,27 @@ def same_day_conflicts(scores: PackedScores) -> DataFrame:
     return grades.where(F.col("min_score") < F.col("max_score"))
 
 
+def date_shapes(sheet: DataFrame) -> DataFrame:
+    """Count date cells by their shape, in which a digit is ``9`` and a word is ``a``."""
+    texts = sheet.groupBy(cell(layout_of(sheet).report_date).alias("text")).count().dropna()
+    shape = F.regexp_replace(F.regexp_replace(strip_text(F.col("text")), "[0-9]", "9"), r"\pL+", "a")
+    invalid = F.col("invalid")
+    return texts.withColumn("invalid", date_in("text").isNull()).groupBy(shape.alias("shape")).agg(
+        F.sum("count").alias("cells"),
+        F.sum(F.when(invalid, F.col("count")).otherwise(0)).alias("invalid_cells"),
+        F.min(F.when(invalid, F.col("text"))).alias("invalid_example"),
+    )
+
+
+def identical_reports(scores: PackedScores) -> DataFrame:
+    """The graded reports that occur more than once with the same country, date and scores."""
+    versions = scores.rated().rows.groupBy("country", "report_date", *scores.word_names).agg(
+        F.min("row_ord").alias("first_row_ord"), F.count("*").alias("copies")
+    )
+    surplus = (F.col("copies") - 1) * count_scores(scores.word_names)
+    return versions.where(F.col("copies") > 1).withColumn("surplus_ratings", surplus).drop(*scores.word_names)
+
+
 def rejected_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the rows that the load drops as ``quarantine``, and list each with its reason."""
     sheet = read_rating_sheet(spark, data_dir)
@@ -197,3 +218,13 @@ def ambiguous_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics on which a country was given different grades for the same report date."""
     return same_day_conflicts(read_scores(spark, data_dir))
+
+
+def report_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings in the date column and how many of each fail, which shows the formats worth adding."""
+    return date_shapes(read_rating_sheet(spark, data_dir))
+
+
+def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that were entered several times, and how many extra ratings they give the dashboard's means."""
+    return identical_reports(read_scores(spark, data_dir))

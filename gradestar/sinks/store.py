@@ -65,10 +65,13 @@ class TableStore:
             list(threads.map(inheritable_thread_target(self.spark)(release.replace), tables, tables.values()))
         return release
 
+    def has_applied(self, job: str, batch_no: int) -> bool:
+        done = self.current().batches
+        return job in done and batch_no <= done[job]
+
     def apply_once(self, job: str, batch_no: int, write: Callable[["Release"], None]) -> bool:
         """Publish a numbered batch's writes, unless the job has got that far before. Says whether it did."""
-        done = self.current().batches
-        if job in done and batch_no <= done[job]:
+        if self.has_applied(job, batch_no):
             return False
         with self.release() as release:
             write(release)
@@ -89,15 +92,13 @@ class Release:
         return table in self.tables
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self.tables[table]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def folders(self, table: str) -> list[str]:
-        if table not in self:
-            raise LookupError(f"no table {table!r} has been published under {self._store.root}")
-        return self._absolute(self.tables[table]["folders"].values())
+        return self._absolute(self._entry(table)["folders"].values())
 
     def read(self, table: str) -> DataFrame:
-        return self._read(self.folders(table), self.schema(table))
+        return self._read(list(self._entry(table)["folders"].values()), self.schema(table))
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The table's rows, or no rows if a job's first run has yet to create it."""
@@ -114,7 +115,7 @@ class Release:
         folder = f"{table}/{write_id}"
         rows.write.parquet(f"{self._store.root}/{folder}")
         self._folders_of(table, rows.schema)[write_id] = folder
-        return self._read(self._absolute([folder]), rows.schema)
+        return self._read([folder], rows.schema)
 
     def clear(self, table: str) -> None:
         """Leave the table without rows."""
@@ -125,17 +126,25 @@ class Release:
 
         ``part`` is an integer with a bounded number of values that follows from a row's key, such as a
         year or a hash bucket. ``merge(stored, changes)`` returns the new rows of the touched parts.
-        The changes are read more than once.
+        The changes are read more than once. A table that isn't yet divided by ``part`` is rewritten in full.
         """
-        touched = [str(row[0]) for row in changes.select(part).distinct().collect()]
         folders = self._folders_of(table, changes.schema)
-        if self.tables[table].setdefault(_PART, str(part)) != str(part):
-            raise ValueError(f"{table} is divided by {self.tables[table][_PART]}, not by {part}")
-        outdated = self._absolute(folders[value] for value in touched if value in folders)
+        if self.tables[table].get(_PART) == str(part):
+            touched = _parts_in(changes, part)
+            outdated = [folders.pop(value) for value in touched if value in folders]
+        else:
+            outdated = [folders.pop(name) for name in list(folders)]
+            touched = _parts_in(changes.union(self._read(outdated, changes.schema)), part)
         merged = merge(self._read(outdated, changes.schema), changes) if outdated else changes
         folder = f"{table}/{uuid.uuid4().hex}"
         merged.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self._store.root}/{folder}")
         folders.update({value: f"{folder}/{_PART}={value}" for value in touched})
+        self.tables[table].update({"schema": changes.schema.jsonValue(), _PART: str(part)})
+
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise LookupError(f"no table {table!r} has been published under {self._store.root}")
+        return self.tables[table]
 
     def _folders_of(self, table: str, schema: StructType) -> dict[str, str]:
         return self.tables.setdefault(table, {"schema": schema.jsonValue(), "folders": {}})["folders"]
@@ -148,9 +157,13 @@ class Release:
         if not folders:
             # The false filter tells the optimizer that the side is empty, so joins with it cost nothing.
             return spark.createDataFrame([], schema).where("false")
-        return spark.read.schema(schema).parquet(*folders)
+        return spark.read.schema(schema).parquet(*self._absolute(folders))
 
 
 def overwrite_by(*key: str) -> Merge:
     """The usual merge for an upsert: a change replaces the stored row with the same key."""
     return lambda stored, changes: stored.join(changes, list(key), "anti").unionByName(changes)
+
+
+def _parts_in(rows: DataFrame, part: Column) -> list[str]:
+    return [str(row[0]) for row in rows.select(part).distinct().collect()]

@@ -45,23 +45,14 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
     events = checkpoint(events)
     earliest, latest = _time_span(events)
     timeout = F.make_dt_interval(secs=F.lit(TIMEOUT_SECONDS))
-
-    def stored_nearby(table: Table, column: str) -> DataFrame:
-        # The filter reaches the Parquet statistics, so older files of the growing table aren't read.
-        stored = release.read_or_empty(table.name, table.schema)
-        return stored.where(F.col(column).between(earliest - timeout, latest + timeout))
+    nearby = F.col("day").between((earliest - timeout).cast("date"), (latest + timeout).cast("date"))
 
     waiting = release.read_or_empty(WAITING.name, WAITING.schema)
-    known = stored_nearby(RESULTS, "received_at").select(*WAITING.columns).distinct().union(waiting)
+    known = _read_log(release, RESULTS, nearby).select(*WAITING.columns).distinct().union(waiting)
     asked = events.where(F.col("call_id").isNull()).select(*WAITING.columns).distinct()
     new_questions = checkpoint(asked.join(known, "request_id", "anti"))
     new_calls = events.where(F.col("call_id").isNotNull()).select(*UNCLAIMED.columns)
-    questions = known.withColumn("is_new", F.lit(False)).union(new_questions.withColumn("is_new", F.lit(True)))
-    earlier_calls = stored_nearby(UNCLAIMED, "finished_at").withColumn("was_stored", F.lit(True))
-    candidates = new_calls.withColumn("was_stored", F.lit(False)).union(earlier_calls)
-    pairs = join_side(candidates, questions, ["request_id"], "left", salt_by=["call_id"])
-    # A pair is reported by the batch that brings the later of its two halves.
-    calls = checkpoint(pairs.where("is_new OR NOT was_stored").drop("is_new", "was_stored"))
+    calls = checkpoint(_new_pairs(new_calls, _read_log(release, UNCLAIMED, nearby), new_questions, known))
 
     wait = milliseconds_between(F.col("received_at"), F.col("finished_at"))
     answers = calls.where(wait.between(0, TIMEOUT_SECONDS * 1000)).withColumn("wait_ms", F.floor(wait).cast("long"))
@@ -69,21 +60,22 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
     deadline = F.col("received_at") + timeout + F.make_dt_interval(secs=F.lit(lateness_hours * 3600))
     overdue = F.coalesce(deadline < latest, F.lit(False))
 
-    release.append(RESULTS.name, answers.select(*RESULTS.columns).union(_timeouts(unanswered.where(overdue))))
+    results = answers.select(*RESULTS.columns).union(_timeouts(unanswered.where(overdue)))
+    _append_log(release, RESULTS, results, "received_at")
+    _append_log(release, UNCLAIMED, calls.where(F.col("received_at").isNull()), "finished_at")
     release.replace(WAITING.name, unanswered.where(~overdue))
-    release.append(UNCLAIMED.name, calls.where(F.col("received_at").isNull()).drop("received_at"))
 
 
 def time_out_waiting(store: TableStore) -> None:
     """Give every waiting question its timeout, because the input has ended."""
     with store.release() as release:
-        release.append(RESULTS.name, _timeouts(release.read(WAITING.name)))
+        _append_log(release, RESULTS, _timeouts(release.read(WAITING.name)), "received_at")
         release.clear(WAITING.name)
 
 
 def final_results(store: TableStore) -> DataFrame:
     """The stored results, without timeouts that a reply logged still later has proved wrong."""
-    results = store.read(RESULTS.name).drop("received_at")
+    results = store.read(RESULTS.name).drop("received_at", "day")
     answers, timeouts = results.where(F.col("call_id").isNotNull()), results.where(F.col("call_id").isNull())
     return answers.union(_without_answer(timeouts, answers))
 
@@ -152,6 +144,27 @@ def _time_span(events: DataFrame) -> list[Column]:
     return [F.lit(bound).cast("timestamp_ntz") for bound in bounds]
 
 
+def _append_log(release: Release, log: Table, rows: DataFrame, time_column: str) -> None:
+    """Add rows to an ever-growing table. Spark can skip old files by their ``day``, but not by a clock time."""
+    release.append(log.name, rows.select(*log.columns, F.col(time_column).cast("date").alias("day")))
+
+
+def _read_log(release: Release, log: Table, days: Column) -> DataFrame:
+    return release.read_or_empty(log.name, f"{log.schema}, day date").where(days).drop("day")
+
+
+def _new_pairs(
+    new_calls: DataFrame, old_calls: DataFrame, new_questions: DataFrame, old_questions: DataFrame
+) -> DataFrame:
+    """Calls with their question's ``received_at``: all new calls, and old ones whose question is new."""
+
+    def both(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
+        return new.withColumn(flag, F.lit(True)).union(old.withColumn(flag, F.lit(False)))
+
+    calls, questions = both(new_calls, old_calls, "new_call"), both(new_questions, old_questions, "new_question")
+    return join_side(calls, questions, ["request_id"], "left", salt_by=["call_id"]).where("new_call OR new_question")
+
+
 def _without_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return questions.join(answers.select("request_id").distinct(), "request_id", "anti")
 

@@ -128,8 +128,8 @@ def stream_current_ratings_upsert(
 ) -> DataFrame:
     """Keep a table of standing grades current, although old reports can arrive after newer ones.
 
-    The table is divided by country into ``parts``, fixed by the first run, and a batch rewrites those that it
-    touches. For a large table, choose more parts than a batch has countries.
+    The table is divided by country into ``parts``, and a batch rewrites those that it touches.
+    For a large table, choose more parts than a batch has countries.
     """
     store = TableStore(spark, output_dir)
     sheet = _sheet_stream(spark, data_dir, files_per_batch)

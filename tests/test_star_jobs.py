@@ -139,6 +139,18 @@ def test_a_published_star_can_be_queried_and_exported_later(spark, star, output_
     assert tuples(summary)[-1] == ("vw_ratings_dashboard", 9, 2, 23.0, at("2022-04-13"))
 
 
+def test_a_merge_builds_on_a_full_load(spark, star, data_dir, output_dir):
+    TableStore(spark, output_dir).write_tables(star._asdict())
+    write_table(data_dir, RATING_SHEET, [report(1, "Alpha", "2020-03-04", r_10="C", r_2="PC")])
+    write_table(data_dir, CONTINENT_LOOKUP, [])
+    facts = incremental_star_merge(spark, data_dir, output_dir, batch_starts=[])
+    assert facts.count() == 10
+    assert_same_rows(
+        facts.where("country_id = 2").select("metric_id", "metric_code", "score_numeric", "batch_no"),
+        [(2, "R.10", 4.0, 1), (3, "IO1", 2.0, None), (5, "R.2", 2.0, 1)],
+    )
+
+
 def test_a_merge_survives_a_stop_and_a_replay(spark, odd_dir, data_dir, output_dir, monkeypatch):
     upsert = Release.upsert
 

@@ -55,8 +55,15 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
     after = upsert((3, "new"), (5, "new"))
     assert len(before & after) == 1 and upsert() == after
     assert_same_rows(store.read("a"), [(1, "old"), (2, "old"), (3, "new"), (5, "new")])
-    with pytest.raises(ValueError, match="is divided by"), store.release() as release:
-        release.upsert("a", store.read("a"), F.col("id") % 3, overwrite_by("id"))
+
+
+def test_an_upsert_divides_a_table_anew_if_it_has_to(spark, store):
+    store.publish("a", spark.range(6))
+    for parts in (2, 3):
+        with store.release() as release:
+            release.upsert("a", spark.range(5, 7), F.col("id") % parts, overwrite_by("id"))
+        assert len(release.folders("a")) == parts
+        assert_same_rows(store.read("a"), [(number,) for number in range(7)])
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, monkeypatch):
