@@ -10,7 +10,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant_rows
+from gradestar.functions.expressions import constant_rows, evaluate_once
+from gradestar.operators.joins import join_side
 from gradestar.operators.spreading import spread
 from gradestar.scratch import checkpoint
 
@@ -29,51 +30,88 @@ _BLOCK = 512
 def one_edit_links(names: DataFrame, node: str, name: str) -> DataFrame:
     """Edges ``(high, low)`` between node ids that connect exactly the names one edit apart, by chains.
 
-    A name is filed under every way to write it as prefix, at most one character, and suffix. Names with
-    the same prefix and suffix are all one edit from each other, so linking each to the lowest id among
-    them is enough. Such a group is no larger than the alphabet.
+    Names that share a pattern are all one edit from each other, so linking each to the lowest id among them
+    is enough. Such a group is no larger than the alphabet.
     """
+    patterns = _one_edit_patterns(names, name, label=node)
+    lowest = F.min("label").over(Window.partitionBy("upper", "lower"))
+    return patterns.select("label", lowest).toDF("high", "low").where("high > low").distinct()
+
+
+def nearest_keys(probes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each ``probe`` that has a ``key`` within two edits, with the nearest one and its ``distance``.
+
+    Ties go to the first key. The inputs are one column of distinct names each, have no name in common and
+    are read several times.
+
+    Names that agree outside two segments share a bucket, and small buckets are paired up. In a crowded one,
+    as a long common prefix makes, probes with a key one edit away are settled without forming pairs. For the
+    others the search starts over, with the segments cut where the bucket's keys differ.
+    """
+    probes, keys = _cut_evenly(probes, MAX_EDITS), _cut_evenly(keys, 0)
+    candidates = []
+    while True:
+        sides = _buckets(probes, MAX_EDITS), _buckets(keys, 0)
+        crowded = checkpoint(_crowded(*sides))
+        if crowded.isEmpty():
+            candidates.append(_pair_up(*sides))
+            break
+        candidates.append(_pair_up(*(join_side(side, crowded, ["bucket"], "anti", salt_by=["name"]) for side in sides)))
+        probes, keys = (_members(side, crowded) for side in sides)
+        settled = checkpoint(_first_key_one_edit_away(probes, keys))
+        candidates.append(settled)
+        probes, keys = _cut_where_keys_differ(probes.join(settled, F.col("name") == F.col("probe"), "anti"), keys)
+
+    pairs = reduce(DataFrame.union, candidates).distinct()
+    near = pairs.withColumn("distance", evaluate_once(F.levenshtein("probe", "key", MAX_EDITS))).where("distance >= 0")
+    return near.groupBy("probe").agg(F.min(F.struct("distance", "key")).alias("best")).select("probe", "best.*")
+
+
+def _one_edit_patterns(names: DataFrame, name: str, label: str) -> DataFrame:
+    """A name's ``label`` with a 128-bit hash of each way to write it as prefix, at most one character, suffix."""
+
+    def hash128(arguments: str) -> str:
+        return f"struct(xxhash64(1, {arguments}) AS upper, xxhash64(2, {arguments}) AS lower)"
+
     blocks = (
-        spread(names, node)
-        .select(F.col(node).alias("high"), F.col(name).alias("name"), F.expr("explode(array(0, 1)) AS gap"))
+        spread(names, name)
+        .select(F.col(label).alias("label"), F.col(name).alias("name"), F.expr("explode(array(0, 1)) AS gap"))
         .where("length(name) >= gap")
         .selectExpr("*", f"explode(sequence(0, length(name) - gap, {_BLOCK})) AS start")
     )
-    outside = f"start, substr(name, 1, start), substr(name, start + {_BLOCK} + gap + 1)"
+    outside = hash128(f"start, substr(name, 1, start), substr(name, start + {_BLOCK} + gap + 1)")
     positions = blocks.selectExpr(
-        "high", "gap", f"substr(name, start + 1, {_BLOCK} + gap) AS block", f"{_hash128(outside)} AS outside"
+        "label", "gap", f"substr(name, start + 1, {_BLOCK} + gap) AS block", f"{outside} AS outside"
     ).selectExpr("*", f"explode(sequence(0, least(length(block) - gap, {_BLOCK - 1}))) AS cut")
-    pattern = _hash128("outside, cut, substr(block, 1, cut), substr(block, cut + gap + 1)")
-    patterns = positions.selectExpr("high", f"{pattern} AS pattern").select("high", "pattern.*")
-    linked = patterns.select("high", F.min("high").over(Window.partitionBy("upper", "lower")).alias("low"))
-    return linked.where("high > low").distinct()
+    pattern = hash128("outside, cut, substr(block, 1, cut), substr(block, cut + gap + 1)")
+    return positions.selectExpr("label", f"{pattern} AS pattern").select("label", "pattern.*")
 
 
-def within_two_edits(probes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every ``probe`` with every ``key`` at most two edits away, and their ``distance``.
+def _first_key_one_edit_away(probes: DataFrame, keys: DataFrame) -> DataFrame:
+    asked, offered = (_one_edit_patterns(side.select("name").distinct(), "name", "name") for side in (probes, keys))
+    first_keys = offered.groupBy("upper", "lower").agg(F.min("label").alias("key"))
+    matches = asked.join(first_keys.hint("merge"), ["upper", "lower"])
+    return matches.groupBy(F.col("label").alias("probe")).agg(F.min("key").alias("key"))
 
-    Both inputs have one column of distinct names and are read several times. A pair may appear more than
-    once. Names that agree outside two segments share a bucket. Where many do, as with a long common
-    prefix, the search starts over on just those two segments, so no large bucket is ever paired up.
-    """
-    sides = [
-        spread(side.toDF("name"), "name").selectExpr("name", "name AS rest", "0L AS bucket") for side in (probes, keys)
-    ]
-    candidates = []
-    while True:
-        probe_buckets, key_buckets = _buckets(sides[0], MAX_EDITS), _buckets(sides[1], 0)
-        crowded = checkpoint(_crowded(probe_buckets, key_buckets))
-        if crowded.isEmpty():
-            candidates.append(_pair_up(probe_buckets, key_buckets))
-            break
-        candidates.append(_pair_up(probe_buckets.join(crowded, "bucket", "anti"), key_buckets))
-        sides = [checkpoint(side.join(crowded, "bucket", "semi")) for side in (probe_buckets, key_buckets)]
-    measured = reduce(DataFrame.union, candidates).withColumn("distance", F.levenshtein("probe", "key", MAX_EDITS))
-    return measured.where(F.col("distance") >= 0)
+
+def _cut_evenly(names: DataFrame, edits: int) -> DataFrame:
+    """Each name with the ``cuts``, or segment borders, of every key length that it could match."""
+    lengths = f"explode(sequence(greatest(length(name) - {edits}, 0), length(name) + {edits})) AS key_length"
+    cuts = ", ".join(f"int({border} * key_length DIV {_SEGMENTS})" for border in range(_SEGMENTS + 1))
+    named = spread(names.toDF("name"), "name").selectExpr("name", lengths)
+    return named.selectExpr("name", "0L AS crowd", f"array({cuts}) AS cuts")
 
 
-def _hash128(arguments: str) -> str:
-    return f"struct(xxhash64(1, {arguments}) AS upper, xxhash64(2, {arguments}) AS lower)"
+def _cut_where_keys_differ(probes: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """Give each crowd ``cuts`` that spread its keys' departures from their most common letters evenly."""
+    letters = keys.select("crowd", F.posexplode(F.split("name", ""))).groupBy("crowd", "pos", "col").count()
+    positions = letters.groupBy("crowd", "pos").agg((F.sum("count") - F.max("count")).alias("weight"))
+    crowd = Window.partitionBy("crowd")
+    share = (F.sum("weight").over(crowd.orderBy("pos")) - F.col("weight") / 2) / F.sum("weight").over(crowd)
+    borders = [*(F.count_if(F.col("share") < border / _SEGMENTS) for border in range(_SEGMENTS)), F.count("*")]
+    cuts = positions.withColumn("share", share).groupBy("crowd").agg(F.array(*borders).cast("array<int>").alias("cuts"))
+    cuts = checkpoint(cuts)
+    return [join_side(side, cuts, ["crowd"], "inner", salt_by=["name"]) for side in (probes, keys)]
 
 
 def _maskings(edits: int) -> list[tuple[int, ...]]:
@@ -96,29 +134,36 @@ def _maskings(edits: int) -> list[tuple[int, ...]]:
 
 
 def _buckets(names: DataFrame, edits: int) -> DataFrame:
-    """One row per masking of ``rest``: the ``bucket`` of what is kept and the new ``rest``, what is blanked."""
+    """One row per masking that fits a name, with the ``bucket`` of the text that it leaves."""
     maskings = constant_rows(_maskings(edits), "a int, b int, c int, d int, shift int, growth int")
-    masked = names.select("*", F.inline(maskings))
-    key_length = "(length(rest) - growth)"
-    cuts = {"a": "0", "b": "shift", "c": "shift", "d": "growth"}
-    cut = masked.withColumns(
-        {border: F.expr(f"int({border} * {key_length} DIV {_SEGMENTS}) + {move}") for border, move in cuts.items()}
+    fits = (
+        f"growth = length(name) - cuts[{_SEGMENTS}]"
+        " AND cuts[a] <= cuts[b] + shift AND cuts[c] + shift <= cuts[d] + growth"
     )
-    kept = "substr(rest, 1, a), substr(rest, b + 1, c - b), substr(rest, d + 1)"
-    return cut.where(f"{key_length} >= 0 AND a <= b AND c <= d").selectExpr(
-        "name",
-        "concat(substr(rest, a + 1, b - a), substr(rest, c + 1, d - c)) AS rest",
-        f"xxhash64(bucket, {key_length}, a, b - shift, c - shift, {kept}) AS bucket",
+    kept = (
+        "substr(name, 1, cuts[a]), substr(name, cuts[b] + shift + 1, cuts[c] - cuts[b]),"
+        " substr(name, cuts[d] + growth + 1)"
     )
+    masked = names.select("*", F.inline(maskings)).where(fits)
+    return masked.selectExpr("name", "crowd", f"xxhash64(crowd, cuts[{_SEGMENTS}], a, d, {kept}) AS bucket")
 
 
 def _crowded(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:
-    def large(buckets: DataFrame) -> DataFrame:
-        return buckets.groupBy("bucket").count().where(F.col("count") > _CROWDED).drop("count")
+    """The buckets to split, each with a ``new_crowd`` id that is the same for buckets with the same keys.
+
+    A bucket that still holds its whole crowd can't be split: those keys differ in hardly more than two letters.
+    """
+    is_large = F.col("count") > _CROWDED
+    key_sets = key_buckets.groupBy("bucket", "crowd").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("name")).alias("new_crowd")
+    )
+    divisible = key_sets.where(is_large & (F.col("new_crowd") != F.col("crowd"))).select("bucket", "new_crowd")
+    return divisible.join(probe_buckets.groupBy("bucket").count().where(is_large), "bucket", "semi")
+
 
-    # Keys that differ in two characters at most can't be told apart further; the alphabet bounds them.
-    divisible = key_buckets.where(F.length("rest") > MAX_EDITS)
-    return large(divisible).join(large(probe_buckets), "bucket", "semi")
+def _members(buckets: DataFrame, crowded: DataFrame) -> DataFrame:
+    members = join_side(buckets, crowded, ["bucket"], "inner", salt_by=["name"])
+    return spread(checkpoint(members.select("name", F.col("new_crowd").alias("crowd")).distinct()), "name")
 
 
 def _pair_up(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:

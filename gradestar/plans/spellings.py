@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.operators.components import connected_components
-from gradestar.operators.edit_distance import one_edit_links, within_two_edits
+from gradestar.operators.edit_distance import nearest_keys, one_edit_links
 from gradestar.operators.joins import join_side
 from gradestar.plans.cleaning import clean_sheet
 from gradestar.plans.continents import read_lookup
@@ -20,13 +20,9 @@ def suggest_lookup_names(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each country that the lookup lacks, its nearest lookup name within two edits, if there is one."""
     keys = lookup.select("country").dropna().distinct()
     unmatched = checkpoint(reports_per_country(reports).join(keys, "country", "anti"))
-    nearest = (
-        within_two_edits(unmatched.select("country"), keys)
-        .groupBy(F.col("probe").alias("country"))
-        .agg(F.min(F.struct("distance", F.col("key").alias("suggestion"))).alias("nearest"))
-    )
-    suggested = unmatched.join(nearest, "country", "left")
-    return suggested.select("country", "reports", "nearest.suggestion", "nearest.distance")
+    nearest = nearest_keys(unmatched.select("country"), keys)
+    suggestions = nearest.withColumnsRenamed({"probe": "country", "key": "suggestion"})
+    return unmatched.join(suggestions, "country", "left").select("country", "reports", "suggestion", "distance")
 
 
 def group_aliases(reports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradestar.operators import edit_distance
 from gradestar.operators.components import connected_components
 from gradestar.operators.downgrades import find_downgrades
-from gradestar.operators.edit_distance import one_edit_links, within_two_edits
+from gradestar.operators.edit_distance import nearest_keys, one_edit_links
 from gradestar.operators.joins import join_side
 from gradestar.operators.neighbours import nearest_neighbours
 from gradestar.operators.ordering import factorize_key, sequence_rows, with_previous
@@ -101,13 +101,28 @@ def random_names(seed: int, count: int, longest: int, alphabet: str = "aé𝔘")
     return sorted({"".join(chance.choices(alphabet, k=chance.randint(0, longest))) for _ in range(count)})
 
 
-@pytest.mark.parametrize("prefix", ["", "the most serene and independent republic of "])
-def test_no_pair_within_two_edits_is_missed(spark, prefix):
-    probes, keys = random_names(3, 200, 11), random_names(4, 300, 11)
+@pytest.mark.parametrize(
+    "prefix, crowded", [("", 16), ("the most serene and independent republic of ", 16), ("isle of ", 1)]
+)
+def test_no_key_within_two_edits_is_missed(spark, monkeypatch, prefix, crowded):
+    monkeypatch.setattr(edit_distance, "_CROWDED", crowded)
+    keys = random_names(4, 300, 11)
+    probes = sorted(set(random_names(3, 800, 12)) - set(keys))
     sides = [spark.createDataFrame([(prefix + name,) for name in side], "name string") for side in (probes, keys)]
-    distances = ((probe, key, levenshtein(probe, key)) for probe in probes for key in keys)
-    expected = {(prefix + probe, prefix + key, distance) for probe, key, distance in distances if distance <= 2}
-    assert set(tuples(within_two_edits(*sides))) == expected
+    nearest = {probe: min((levenshtein(probe, key), key) for key in keys) for probe in probes}
+    expected = [(prefix + probe, edits, prefix + key) for probe, (edits, key) in nearest.items() if edits <= 2]
+    assert_same_rows(nearest_keys(*sides), expected)
+
+
+def test_every_way_to_make_two_edits_is_found(spark):
+    def edited(name: str) -> set[str]:
+        edits = itertools.product(range(len(name) + 1), ("", "#"), (0, 1))
+        return {name[:at] + inserted + name[at + removed :] for at, inserted, removed in edits}
+
+    keys = ["ab", "cdefghi", "jklmnopqrstuv"]
+    variants = {twice: key for key in keys for once in edited(key) for twice in edited(once) if twice != key}
+    sides = [spark.createDataFrame([(name,) for name in side], "name string") for side in (variants, keys)]
+    assert_same_rows(nearest_keys(*sides), [(probe, levenshtein(probe, key), key) for probe, key in variants.items()])
 
 
 def test_one_edit_links_connect_exactly_the_near_names(spark, monkeypatch):
