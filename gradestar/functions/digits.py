@@ -25,9 +25,20 @@ def digits_at_least(word: str, lowest: int) -> str:
     return "(" + " & ".join(_digits_other_than(word, digit) for digit in range(lowest)) + ")"
 
 
-def count_digit(word: str, digit: int) -> str:
-    """How many digits equal ``digit``."""
-    return f"({DIGITS_PER_WORD} - bit_count({_digits_other_than(word, digit)}))"
+def count_nonzero(word: str) -> str:
+    """How many digits aren't 0."""
+    return f"bit_count({nonzero_digits(word)})"
+
+
+def digit_sum(word: str) -> str:
+    """The sum of all digits, from how many have their ones, twos and fours bit set."""
+    return "(" + " + ".join(f"{bit} * bit_count({word} & {bit * _ALL_ONES})" for bit in (1, 2, 4)) + ")"
+
+
+def max_digit(word: str, at_most: int = HIGHEST_DIGIT) -> str:
+    """The highest digit, for a word that has none above ``at_most``."""
+    cases = (f"WHEN {_digits_other_than(word, digit)} != {_ALL_ONES} THEN {digit}" for digit in range(at_most, 0, -1))
+    return f"CASE {' '.join(cases)} ELSE 0 END"
 
 
 def not_covered(word: str, cover: str) -> str:

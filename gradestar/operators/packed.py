@@ -6,7 +6,7 @@ handle dozens of rows that each repeat the country and the date. Instead a score
 ``0o402``. Reports are shuffled in this form and unpivoted last, if at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import batched, groupby
@@ -20,9 +20,10 @@ from gradestar.functions.digits import (
     DIGIT_BITS,
     DIGITS_PER_WORD,
     HIGHEST_DIGIT,
-    count_digit,
+    count_nonzero,
     digit_at,
-    nonzero_digits,
+    digit_sum,
+    max_digit,
     not_covered,
 )
 from gradestar.functions.expressions import EARLIER_ROWS, constant, constant_rows, evaluate_once, quoted
@@ -74,7 +75,7 @@ def assign_words(metrics: Sequence[Metric]) -> tuple[Word, ...]:
 
 def count_scores(word_names: Sequence[str]) -> Column:
     """How many metrics are rated in these words."""
-    return F.expr(" + ".join(f"bit_count({nonzero_digits(name)})" for name in word_names)).cast("long")
+    return F.expr(" + ".join(map(count_nonzero, word_names))).cast("long")
 
 
 def drop_unrated(ratings: DataFrame) -> DataFrame:
@@ -149,24 +150,20 @@ class PackedScores:
 
         Replaces the words with ``type``, ``ratings``, ``score_sum`` and ``max_score``.
         """
-        per_family = []
-        for family, members in groupby(self.words, key=lambda word: word.family):
-            names = [word.name for word in members]
-            counts = {
-                score: " + ".join(count_digit(name, score) for name in names)
-                for score in range(len(family.scale), 0, -1)
-            }
-            score_sum = " + ".join(f"{score} * ({count})" for score, count in counts.items())
-            max_score = " ".join(f"WHEN {count} > 0 THEN {score}D" for score, count in counts.items())
-            per_family.append(
-                F.struct(
-                    F.lit(family.type).alias("type"),
-                    count_scores(names).alias("ratings"),
-                    F.expr(f"bigint({score_sum})").alias("score_sum"),
-                    F.expr(f"CASE {max_score} END").alias("max_score"),
-                )
-            )
-        return self.rows.select("*", F.inline(F.array(*per_family))).where("ratings > 0").drop(*self.word_names)
+        families = list(dict.fromkeys(word.family for word in self.words))
+        types = constant([family.type for family in families], "array<string>")
+
+        def per_word(figure: Callable[[Word], str]) -> list[str]:
+            return [f"if(family_no = {families.index(word.family)}, {figure(word)}, 0)" for word in self.words]
+
+        highest = per_word(lambda word: max_digit(word.name, len(word.family.scale)))
+        totals = self.rows.select("*", F.posexplode(types).alias("family_no", "type")).selectExpr(
+            "*",
+            f"bigint({' + '.join(per_word(lambda word: count_nonzero(word.name)))}) AS ratings",
+            f"bigint({' + '.join(per_word(lambda word: digit_sum(word.name)))}) AS score_sum",
+            f"double(greatest(0, {', '.join(highest)})) AS max_score",
+        )
+        return totals.where("ratings > 0").drop("family_no", *self.word_names)
 
     def latest(self, *group: str, order: Sequence[str] = ("report_date", "row_ord")) -> "PackedScores":
         """Blank every score that a later row of the same group gives anew, and drop rows left empty.

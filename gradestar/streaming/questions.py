@@ -112,7 +112,8 @@ def stream_question_answers(
     requests = QUESTION_REQUESTS.stream(spark, data_dir, files_per_batch)
     events = question_events(requests, MODEL_REPLIES.stream(spark, data_dir, files_per_batch))
     run_stream(events, store, "question_results", partial(pair_events, lateness_hours=lateness_hours), poll_seconds)
-    time_out_waiting(store)
+    if not poll_seconds:
+        time_out_waiting(store)
     return final_results(store)
 
 

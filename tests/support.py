@@ -54,7 +54,10 @@ def write_table(data_dir: Path | str, table: tables.Table, rows: Iterable[dict |
     records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    # A running stream must never see half a file, and Spark ignores hidden ones.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def read_table(data_dir: Path | str, table: tables.Table) -> list[dict]:
