@@ -4,9 +4,9 @@ The side is measured, not estimated, and broadcast only if it is small. Beyond t
 Adaptive execution alone isn't enough there: it finds skew by compressed bytes, and copies of a row take none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.scratch import checkpoint
@@ -43,6 +43,25 @@ def join_side(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, sal
     return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def salt(spark: SparkSession, *columns: Column | str) -> Column:
+    """A number that spreads rows which differ in ``columns`` over all shuffle partitions."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark))).cast("int")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], salt_by: Sequence[str]
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window over non-null ``keys``, but never with a group in one task.
+
+    Each group's totals are sent to just the salts that its rows have. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("group_salt", salt(rows.sparkSession, *salt_by))
+    named = [total.alias(name) for name, total in totals.items()]
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set("group_salt").alias("group_salt"))
+    per_salt = groups.withColumn("group_salt", F.explode("group_salt"))
+    return salted.join(per_salt.hint("merge"), [*keys, "group_salt"]).drop("group_salt")
+
+
 def _is_small(side: DataFrame) -> bool:
     if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
