@@ -18,7 +18,7 @@ from gradestar.scratch import stage
 _SLOT = "length bigint, first_rank bigint, end_rank bigint, copies int, first_sequence bigint, first_offset bigint"
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 128, small_share: float = 1 / 8) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share: float = 0.3) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset``; a sequence's pieces lie gapless from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; further columns are carried along, and any named like the

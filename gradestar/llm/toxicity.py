@@ -2,7 +2,7 @@
 
 The lexicon holds the words that labelled toxic documents use far more often than chance explains, in any language.
 Every match in a text is evidence, which its context divides into abuse and quotation. A logistic regression turns
-the two sums into a probability.
+the two sums, and the density of abuse, into a probability.
 """
 
 from collections import Counter
@@ -25,8 +25,8 @@ from gradestar.llm.training import labelled_sample
 from gradestar.llm.words import plain_words, spaced_words
 from gradestar.scratch import stage
 
-# The intercept and the weights of abuse and quotation that labels start from: one plain insult is about even odds.
-PRIOR_COEFFICIENTS = (-4.0, 6.0, 1.0)
+# The intercept and the weights of abuse, quotation and density before any labels: one plain insult is even odds.
+PRIOR_COEFFICIENTS = (-4.0, 6.0, 1.0, 0.0)
 
 _MIN_PRECISION = 0.5
 _MIN_TOXIC_TEXTS = 3
@@ -58,14 +58,14 @@ class ToxicityModel:
         return self.assessment()["score"]
 
     def assessment(self) -> Column:
-        """A struct of ``score`` and the evidence behind it, ``abuse`` and ``quotation``. Nothing is shuffled."""
+        """A struct of ``score`` and its evidence: ``abuse``, ``quotation`` and ``density`` (abuse per 100 words)."""
         lexicon = FuzzyLexicon(self.terms, self.max_edits)
 
         def assess(chunk: pa.RecordBatch) -> list:
-            abuse, quotation = self._evidence(lexicon, chunk["text"])
-            return [sigmoid((_regressors(abuse, quotation) * self.coefficients).sum(axis=1)), abuse, quotation]
+            evidence = self._evidence(lexicon, chunk["text"])
+            return [sigmoid((_regressors(evidence) * self.coefficients).sum(axis=1)), *evidence]
 
-        return per_text(assess, "score double, abuse double, quotation double")
+        return per_text(assess, "score double, abuse double, quotation double, density double")
 
     def _evidence(self, lexicon: FuzzyLexicon, texts: pa.Array) -> list[np.ndarray]:
         spaced = spaced_words(texts)
@@ -78,7 +78,8 @@ class ToxicityModel:
 
         owners = np.searchsorted(words.bounds, hits, side="right") - 1
         shares = abuse_shares(spaced, words, origins, hits, owners)
-        return [np.bincount(owners, weights * share, len(texts)) for share in (shares, 1 - shares)]
+        abuse, quotation = (np.bincount(owners, weights * share, len(texts)) for share in (shares, 1 - shares))
+        return [abuse, quotation, 100 * abuse / np.maximum(words.counts, 100)]
 
 
 def fit_toxicity_model(
@@ -92,7 +93,7 @@ def fit_toxicity_model(
     """Learn from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 for toxic or 0.
 
     The lexicon gets the ``max_terms`` most significant words, and the single words in ``seed_terms``. Without
-    labels it has only these. Words are counted by Spark; only the lexicon and two numbers per row are collected.
+    labels it has only these. Words are counted by Spark; only the lexicon and a few numbers per row are collected.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, max_rows)
     counts = stage(_word_counts(sample))
@@ -105,7 +106,7 @@ def fit_toxicity_model(
     model = ToxicityModel(list(weights), np.array(list(weights.values())), crowding, list(lookalikes), max_edits)
 
     seen = sample.select("doc_id", "label", model.assessment().alias("found")).toArrow().flatten().sort_by("doc_id")
-    regressors = _regressors(seen["found.abuse"].to_numpy(), seen["found.quotation"].to_numpy())
+    regressors = _regressors([seen[f"found.{name}"].to_numpy() for name in ("abuse", "quotation", "density")])
     return replace(model, coefficients=_calibrate(regressors, seen["label"].to_numpy()), labelled_rows=len(seen))
 
 
@@ -166,8 +167,8 @@ def _lookalikes(counts: DataFrame, terms: list[str], max_edits: int) -> dict[str
     return dict(commonest.select("word", "nearest.term").collect())
 
 
-def _regressors(abuse: np.ndarray, quotation: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(abuse)), np.log1p(abuse), np.log1p(quotation)])
+def _regressors(evidence: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence[0])), *np.log1p(evidence)])
 
 
 def _calibrate(regressors: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
