@@ -29,7 +29,11 @@ from gradestar.session import build_session
 from gradestar.streaming import questions as question_streams
 from gradestar.streaming import ratings as rating_streams
 
-JOBS: tuple[Callable[..., DataFrame], ...] = (
+Job = Callable[..., DataFrame]
+
+_SUMMARY = "Spark jobs for assessment ratings."
+
+JOBS: tuple[Job, ...] = (
     reload.star_schema_reload,
     reload.workbook_folder_to_star,
     reload.published_ratings_refresh,
@@ -113,10 +117,10 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 SECRET_VARIABLES = {"password": "GRADESTAR_DATABASE_PASSWORD", "api_key": "GRADESTAR_API_KEY"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gradestar", description="Spark jobs for assessment ratings.")
+def build_parser(jobs: Sequence[Job] = JOBS, summary: str = _SUMMARY) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gradestar", description=summary)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -129,8 +133,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS, summary: str = _SUMMARY) -> None:
+    parser = build_parser(jobs, summary)
     options = vars(parser.parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     for name, parameter in inspect.signature(job).parameters.items():

@@ -18,7 +18,7 @@ from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.history import deficiency_recovery_time, grade_transitions, rating_history
 from gradestar.session import session_setting
 from gradestar.sources.tables import read_rating_sheet
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, levenshtein, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -87,15 +87,6 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     assert_same_rows(connected_components(edges), [(node, group[0]) for group in groups for node in group[1:]])
 
 
-def levenshtein(left: str, right: str) -> int:
-    costs = list(range(len(right) + 1))
-    for row, a in enumerate(left, 1):
-        above, costs = costs, [row]
-        for column, b in enumerate(right):
-            costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[column] + 1))
-    return costs[-1]
-
-
 def random_names(seed: int, count: int, longest: int, alphabet: str = "aé𝔘") -> list[str]:
     chance = random.Random(seed)
     return sorted({"".join(chance.choices(alphabet, k=chance.randint(0, longest))) for _ in range(count)})
