@@ -19,6 +19,8 @@ from gradestar.llm.training import sample_by_key
 
 # How many sure words make up for one tag that is surely no content.
 TAG_COST = 6.5
+# A headline counts as at least so many words, or the tags that wrap it would cut a short one off.
+_HEADLINE_WORDS = 12
 # How many labelled tokens weigh as much as a feature's prior.
 _PRIOR_TOKENS = 20
 # Pages may invent any tag name; only so many features, the commonest, get a weight of their own.
@@ -34,7 +36,9 @@ class TokenWeights:
     def score(self, token: Token) -> float:
         """Positive for words, negative for tags, and 0 for mere white space."""
         content = self.learnt.get((token.zone, token.feature)) or _prior(token.zone, token.feature)
-        return TAG_COST * (content - 1) if token.feature[0] == "<" else token.words * content
+        if token.feature[0] == "<":
+            return TAG_COST * (content - 1)
+        return content * (max(token.words, _HEADLINE_WORDS) if token.feature == "h1" and token.words else token.words)
 
     def main_text(self, html: str) -> str:
         tokens = page_tokens(html)

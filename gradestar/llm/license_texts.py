@@ -74,7 +74,8 @@ any later version."""
 # The parts of a one-sentence notice: "<subject> <verb> under <article> <name>".
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is", "Content is")
 _VERBS = ("licensed", "released", "distributed", "available")
-_ARTICLES = ("", "the", "a", "the terms of the")
+# Not "a": without its space, "a GPL" would be the AGPL.
+_ARTICLES = ("", "the", "the terms of the")
 
 # Licence families: the identifier's stem, the written names and the versions.
 _VERSIONED = (
@@ -129,6 +130,6 @@ def license_names() -> list[tuple[str, str]]:
         names += [(f"{stem}-{version}", f"{stem} {version} License") for version in versions]
     for terms, version in product(_CREATIVE_COMMONS, ("3.0", "4.0")):
         spelt = "Creative Commons " + "-".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
-        for name, suffix in product((f"CC {terms}", spelt), ("", "License", "International License")):
-            names.append((f"CC-{terms}-{version}", f"{name} {version} {suffix}"))
+        for written in product(("", "a"), (f"CC {terms}", spelt), [version], ("", "License", "International License")):
+            names.append((f"CC-{terms}-{version}", " ".join(written)))
     return names

@@ -26,6 +26,33 @@ DECISION_SCORE = 0.3
 QUALITY_FOLD = Fold(folds=5, remainder=0)
 TOXICITY_FOLD = Fold(folds=4, remainder=2)
 
+# What :func:`near_duplicate_groups` returns, as plain DuckDB SQL for checking it on small data.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[first:first + 2], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS first FROM split WHERE len(words) > 0)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other_id, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, other_id
+    FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = other_id
+    WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)
+), reachable AS (
+    SELECT doc_id, doc_id AS other_id FROM documents
+    UNION
+    SELECT reachable.doc_id, links.other_id FROM reachable JOIN links ON links.doc_id = reachable.other_id
+)
+SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+"""
+
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed training sequences."""
@@ -100,7 +127,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The classifier for the folder's labels. Its only metadata is the size class, so no language or source is judged."""
+    """The classifier for the folder's labels. Its only metadata is the size class, not the language or source."""
     labels = QUALITY_FOLD.training_labels(read(spark, data_dir, "labels"), "quality")
     size_class = F.floor(F.log2(document_size()))
     return fit_quality_model(read(spark, data_dir, "documents"), labels, metadata=[size_class])

@@ -29,7 +29,7 @@ class Fold:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` documents with their ``label``. Labels other than 0 and 1, such as null, don't count."""
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    return sample_by_key(docs, known, "doc_id", max_rows)
+    return sample_by_key(docs.drop("label"), known, "doc_id", max_rows)
 
 
 def sample_by_key(rows: DataFrame, keys: DataFrame, key: str, max_rows: int) -> DataFrame:
