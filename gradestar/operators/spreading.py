@@ -18,7 +18,8 @@ def spread(rows: DataFrame, *unique_key: str, megabytes_per_core: int = 32) -> D
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    # The list stays in the JVM, so a table of millions of files costs nothing here.
+    files = rows._jdf.inputFiles()
     if len(files) > _FEW_FILES:
         return rows
     if files:

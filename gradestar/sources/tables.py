@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gradestar.files import SharedPath
 from gradestar.functions.expressions import quoted
-from gradestar.functions.headers import LayoutError
+from gradestar.functions.headers import LayoutError, detect_layout
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -44,11 +44,12 @@ class Table:
         return self.read(spark, data_dir)
 
     def stored_columns(self, spark: SparkSession, data_dir: str, required: Iterable[str]) -> dict[str, str]:
-        """The columns and types that the files really have, which must include the required ones."""
-        stored = dict(spark.read.parquet(self.path(data_dir)).dtypes)
+        """The columns and types that any of the files has, which must include the required ones."""
+        path = self.path(data_dir)
+        stored = dict(spark.read.parquet(path, mergeSchema=True).dtypes)
         missing = [name for name in required if name not in stored]
         if missing:
-            raise LayoutError(f"{self.path(data_dir)} lacks the columns {missing}")
+            raise LayoutError(f"{path} lacks the columns {missing}")
         return stored
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -103,12 +104,13 @@ MODEL_REPLIES = Table(
 
 
 def read_rating_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the wide sheet with its declared types, but with the columns that it really has.
+    """Read the wide sheet with all its declared columns, and further text columns such as a new metric.
 
-    A declared column that the files lack would read as all null, and a load would then publish empty
-    tables without complaint. Further text columns, such as a newly introduced metric, are kept.
+    A column that a file lacks is null in that file's rows. Only if no file has a date column, or none has a
+    metric column, is that an error, because a load would then publish empty tables without complaint.
     """
     stored = RATING_SHEET.stored_columns(spark, data_dir, required=("row_ord", "jurisdiction"))
-    declared = {name: data_type for name, data_type in RATING_SHEET.columns.items() if name in stored}
-    further = {name: "string" for name in stored if name not in declared and stored[name] == "string"}
-    return Table(RATING_SHEET.name, declared | further).read(spark, data_dir)
+    further = {name: "string" for name in stored if name not in RATING_SHEET.columns and stored[name] == "string"}
+    columns = RATING_SHEET.columns | further
+    detect_layout([name for name, data_type in columns.items() if name in stored and data_type == "string"])
+    return Table(RATING_SHEET.name, columns).read(spark, data_dir)
