@@ -93,7 +93,7 @@ def read_workbooks(
 
 def _chunks(content: bytes | None, header_row: int, null_texts: Collection[str]) -> list[dict]:
     try:
-        sheet = read_first_sheet(content, null_texts)
+        sheet = read_first_sheet(content, null_texts, header_row)
     except UnreadableWorkbook as problem:
         return [{"chunk_no": 0, "problem": str(problem), "rows": []}]
     body = [{"row_no": row_no, "cells": cells} for row_no, cells in sheet.items() if row_no > header_row]

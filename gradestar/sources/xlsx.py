@@ -4,7 +4,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -23,18 +22,6 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _MAX_COLUMNS = 16384
 _MAX_ROWS = 2**31
 
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
 Cells = list[str | None]
 
 
@@ -42,15 +29,19 @@ class UnreadableWorkbook(Exception):
     """The bytes are missing, damaged or no XLSX workbook at all."""
 
 
-def read_first_sheet(content: bytes | None, null_texts: Collection[str]) -> dict[int, Cells]:
-    """Map the number of every row that has a value, from 1, to its cells up to the last value."""
+def read_first_sheet(content: bytes | None, null_texts: Collection[str], header_row: int = 0) -> dict[int, Cells]:
+    """Map the number of every row that has a value, from 1, to its cells up to the last value.
+
+    The ``null_texts`` are no values, except in the ``header_row``, where they stay as written.
+    """
     if content is None:
         raise UnreadableWorkbook("the file has no content")
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, values = _open_workbook(archive)
-            return dict(_rows(archive, sheet_part, values, null_texts))
-    except _DAMAGE as error:
+            return dict(_rows(archive, sheet_part, values, null_texts, header_row))
+    except Exception as error:
+        # Every decompressor and parser has errors of its own, and none of them may stop the other files.
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
 
@@ -131,7 +122,7 @@ def _date_styles(styles_xml: bytes) -> set[str]:
 
 
 def _rows(
-    archive: zipfile.ZipFile, part: str, values: _CellValues, null_texts: Collection[str]
+    archive: zipfile.ZipFile, part: str, values: _CellValues, null_texts: Collection[str], header_row: int
 ) -> Iterator[tuple[int, Cells]]:
     row_no = 0
     for row, namespace in _elements(archive, part, "row"):
@@ -141,7 +132,7 @@ def _rows(
             address = cell.get("r")
             col_no = _column_number(address) if address else col_no + 1
             text = values.text(cell, namespace)
-            if text and text not in null_texts:
+            if text and (row_no == header_row or text not in null_texts):
                 texts[col_no] = text
         if texts:
             if not (0 < row_no < _MAX_ROWS and max(texts) < _MAX_COLUMNS):

@@ -38,6 +38,18 @@ def workbook(rows: dict[int, list | None], shared: bool = True) -> bytes:
     return raw_workbook(sheet, "".join(strings))
 
 
+def with_damaged_lzma(content: bytes) -> bytes:
+    """A workbook packed with LZMA and deliberately corrupted for the test, so that decompressing it fails."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(buffer, "w", zipfile.ZIP_LZMA) as archive:
+        for name in source.namelist():
+            archive.writestr(name, source.read(name))
+    packed = bytearray(buffer.getvalue())
+    inside = packed.index(b"xl/workbook.xml") + 30
+    packed[inside : inside + 20] = b"\xff" * 20
+    return bytes(packed)
+
+
 def raw_workbook(sheet_data: str, shared_strings: str = "", date1904: bool = False) -> bytes:
     """A workbook from XML fragments. Its second sheet is stored first, under the usual name of the first."""
     targets = [
