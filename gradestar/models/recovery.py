@@ -56,10 +56,10 @@ def deficiency_cases(scores: PackedScores, cutoff_years: list[int], horizon_year
     return described.where(F.col("cutoff_score") < PASSING_SCORE).select(*_CASE, "metric_code", *FEATURES, "recovered")
 
 
-def fit_recovery(cases: DataFrame) -> Weights:
-    """A logistic regression of ``recovered`` on the features, if the cases hold both outcomes."""
+def fit_recovery(cases: DataFrame) -> Weights | None:
+    """A logistic regression of ``recovered`` on the features; None unless the cases hold both outcomes."""
     if cases.select("recovered").distinct().count() < 2:
-        return RULE_OF_THUMB
+        return None
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
     regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3)
     model = regression.fit(examples.withColumn("label", F.col("recovered").cast("double")))
@@ -90,18 +90,20 @@ def deficiency_recovery_forecast(
     """The chance that each grade deficient at the start of ``cutoff_year`` passes within the horizon.
 
     Publishes ``recovery_model``, and as ``recovery_evaluation`` the area under the ROC curve of both the
-    forecast and the bare score.
+    forecast and the bare score. Where the past has nothing to learn from, the model is :data:`RULE_OF_THUMB`,
+    and its column ``fitted`` is false.
     """
     training_year = cutoff_year - horizon_years
     cases = checkpoint(deficiency_cases(read_scores(spark, data_dir), [training_year, cutoff_year], horizon_years))
-    model = fit_recovery(cases.where(F.col("cutoff_year") == training_year))
+    fitted = fit_recovery(cases.where(F.col("cutoff_year") == training_year))
+    model = fitted or RULE_OF_THUMB
     forecasts = cases.where(F.col("cutoff_year") == cutoff_year).select(
         "country", "metric_code", "cutoff_score", "recovered", recovery_probability(model).alias("probability")
     )
     areas = roc_areas(forecasts, ["probability", "cutoff_score"])
     evaluation = small_table(spark, areas.items(), "predictor string, roc_area double")
-    tables = {"recovery_model": weights_table(spark, model), "recovery_evaluation": evaluation}
-    TableStore(spark, output_dir).write_tables(tables)
+    weights = weights_table(spark, model).withColumn("fitted", F.lit(fitted is not None))
+    TableStore(spark, output_dir).write_tables({"recovery_model": weights, "recovery_evaluation": evaluation})
     return forecasts
 
 

@@ -4,8 +4,9 @@ An edit inserts, deletes or substitutes one code point. Both operators blank out
 join on a hash of what is left.
 """
 
+from collections.abc import Callable
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def nearest_keys(probes: DataFrame, keys: DataFrame) -> DataFrame:
 
     Names that agree outside two segments share a bucket, and small buckets are paired up. In a crowded one,
     as a long common prefix makes, probes with a key one edit away are settled without forming pairs. For the
-    others the search starts over, with the segments cut where the bucket's keys differ.
+    others the search starts over, with the segments cut where the bucket's keys differ. A bucket that even this
+    can't split is joined on wildcard patterns, each of which keeps only its first key.
     """
     probes, keys = _cut_evenly(probes, MAX_EDITS), _cut_evenly(keys, 0)
     candidates = []
@@ -58,9 +60,11 @@ def nearest_keys(probes: DataFrame, keys: DataFrame) -> DataFrame:
             break
         candidates.append(_pair_up(*(join_side(side, crowded, ["bucket"], "anti", salt_by=["name"]) for side in sides)))
         probes, keys = (_members(side, crowded) for side in sides)
-        settled = checkpoint(_first_key_one_edit_away(probes, keys))
-        candidates.append(settled)
-        probes, keys = _cut_where_keys_differ(probes.join(settled, F.col("name") == F.col("probe"), "anti"), keys)
+        settled = checkpoint(_first_keys(probes, keys, _one_edit_patterns))
+        probes = probes.join(settled, F.col("name") == F.col("probe"), "anti")
+        indivisible = (side.where("NOT divisible") for side in (probes, keys))
+        candidates += [settled, _first_keys(*indivisible, _two_edit_patterns)]
+        probes, keys = _cut_where_keys_differ(probes.where("divisible"), keys.where("divisible"))
 
     pairs = reduce(DataFrame.union, candidates).distinct()
     near = pairs.withColumn("distance", evaluate_once(F.levenshtein("probe", "key", MAX_EDITS))).where("distance >= 0")
@@ -69,26 +73,43 @@ def nearest_keys(probes: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _one_edit_patterns(names: DataFrame, name: str, label: str) -> DataFrame:
     """A name's ``label`` with a 128-bit hash of each way to write it as prefix, at most one character, suffix."""
-
-    def hash128(arguments: str) -> str:
-        return f"struct(xxhash64(1, {arguments}) AS upper, xxhash64(2, {arguments}) AS lower)"
-
     blocks = (
         spread(names, name)
         .select(F.col(label).alias("label"), F.col(name).alias("name"), F.expr("explode(array(0, 1)) AS gap"))
         .where("length(name) >= gap")
         .selectExpr("*", f"explode(sequence(0, length(name) - gap, {_BLOCK})) AS start")
     )
-    outside = hash128(f"start, substr(name, 1, start), substr(name, start + {_BLOCK} + gap + 1)")
+    outside = _hash128(f"start, substr(name, 1, start), substr(name, start + {_BLOCK} + gap + 1)")
     positions = blocks.selectExpr(
         "label", "gap", f"substr(name, start + 1, {_BLOCK} + gap) AS block", f"{outside} AS outside"
     ).selectExpr("*", f"explode(sequence(0, least(length(block) - gap, {_BLOCK - 1}))) AS cut")
-    pattern = hash128("outside, cut, substr(block, 1, cut), substr(block, cut + gap + 1)")
+    pattern = _hash128("outside, cut, substr(block, 1, cut), substr(block, cut + gap + 1)")
     return positions.selectExpr("label", f"{pattern} AS pattern").select("label", "pattern.*")
 
 
-def _first_key_one_edit_away(probes: DataFrame, keys: DataFrame) -> DataFrame:
-    asked, offered = (_one_edit_patterns(side.select("name").distinct(), "name", "name") for side in (probes, keys))
+def _two_edit_patterns(names: DataFrame, name: str, label: str) -> DataFrame:
+    """Like :func:`_one_edit_patterns` with two gaps. Names share such a pattern if they are within two edits."""
+    gaps = F.inline(constant_rows(product((0, 1), repeat=2), "first_gap int, second_gap int"))
+    cuts = (
+        names.select(F.col(label).alias("label"), F.col(name).alias("name"), gaps)
+        .where("length(name) >= first_gap + second_gap")
+        .selectExpr("*", "explode(sequence(0, length(name) - first_gap - second_gap)) AS first")
+        .selectExpr("*", "explode(sequence(0, length(name) - first_gap - second_gap - first)) AS middle")
+    )
+    pattern = _hash128(
+        "first, middle, substr(name, 1, first), substr(name, first + first_gap + 1, middle),"
+        " substr(name, first + first_gap + middle + second_gap + 1)"
+    )
+    return cuts.selectExpr("label", f"{pattern} AS pattern").select("label", "pattern.*")
+
+
+def _hash128(arguments: str) -> str:
+    return f"struct(xxhash64(1, {arguments}) AS upper, xxhash64(2, {arguments}) AS lower)"
+
+
+def _first_keys(probes: DataFrame, keys: DataFrame, patterns: Callable[..., DataFrame]) -> DataFrame:
+    """Each probe with the first key that shares one of its patterns."""
+    asked, offered = (patterns(side.select("name").distinct(), "name", "name") for side in (probes, keys))
     first_keys = offered.groupBy("upper", "lower").agg(F.min("label").alias("key"))
     matches = asked.join(first_keys.hint("merge"), ["upper", "lower"])
     return matches.groupBy(F.col("label").alias("probe")).agg(F.min("key").alias("key"))
@@ -149,21 +170,25 @@ def _buckets(names: DataFrame, edits: int) -> DataFrame:
 
 
 def _crowded(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:
-    """The buckets to split, each with a ``new_crowd`` id that is the same for buckets with the same keys.
+    """The buckets not to pair up, each with a ``new_crowd`` id that is the same for buckets with the same keys.
 
-    A bucket that still holds its whole crowd can't be split: those keys differ in hardly more than two letters.
+    A bucket that still holds its whole crowd isn't ``divisible``: those keys differ in hardly more than two
+    letters. It counts as crowded once a name would have more partners than it has two-edit patterns.
     """
-    is_large = F.col("count") > _CROWDED
     key_sets = key_buckets.groupBy("bucket", "crowd").agg(
-        F.count("*").alias("count"), F.bit_xor(F.xxhash64("name")).alias("new_crowd")
+        F.count("*").alias("keys"),
+        F.bit_xor(F.xxhash64("name")).alias("new_crowd"),
+        (2 * F.pow(F.max(F.length("name")) + 1, 2)).alias("patterns"),
     )
-    divisible = key_sets.where(is_large & (F.col("new_crowd") != F.col("crowd"))).select("bucket", "new_crowd")
-    return divisible.join(probe_buckets.groupBy("bucket").count().where(is_large), "bucket", "semi")
+    large = key_sets.where(F.col("keys") > _CROWDED).withColumn("divisible", F.col("new_crowd") != F.col("crowd"))
+    probe_counts = probe_buckets.groupBy("bucket").agg(F.count("*").alias("probes")).where(F.col("probes") > _CROWDED)
+    crowded = large.join(probe_counts, "bucket").where("divisible OR least(probes, keys) > patterns")
+    return crowded.select("bucket", "new_crowd", "divisible")
 
 
 def _members(buckets: DataFrame, crowded: DataFrame) -> DataFrame:
     members = join_side(buckets, crowded, ["bucket"], "inner", salt_by=["name"])
-    return spread(checkpoint(members.select("name", F.col("new_crowd").alias("crowd")).distinct()), "name")
+    return spread(checkpoint(members.select("name", F.col("new_crowd").alias("crowd"), "divisible").distinct()), "name")
 
 
 def _pair_up(probe_buckets: DataFrame, key_buckets: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 Points are sorted along Z-order curves through their main directions of variation, which keeps most near
 points near in the order. Each order is cut into blocks of equal size, so no crowd of similar points can
-overload a task, and a point's candidates are the nearest in each of its blocks. Curves are shifted against
-each other, so that neighbours whom one curve separates meet on another.
+overload a task, and a point's candidates are the nearest in each of its blocks. Curves are shifted and turned
+against each other, so that neighbours whom one curve separates meet on another. More curves are added until the
+result passes an audit against an exact search; a result that doesn't is never returned.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -16,23 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradestar.operators.matrices import to_matrix
+from gradestar.operators.matrices import Moments, moments, to_matrix
 from gradestar.operators.ordering import sequence_rows
 from gradestar.operators.ranking import top_k_per_group
 from gradestar.operators.spreading import task_count
 from gradestar.scratch import checkpoint
 
-_log = logging.getLogger(__name__)
-
-_CURVES = 3
 _CURVE_AXES = 5
-_BITS_PER_AXIS = 12
+_BITS_PER_AXIS = 11
+_BLOCK_SIZE = 1024
 
-# The search is repeated with larger blocks until it passes the audit.
-_BLOCK_SIZES = (1024, 4096, 16384, 65536)
+# How many curves each round adds.
+_CURVES_PER_ROUND = (3, 3, 6, 12, 24, 48, 96, 192)
 
 # The audit: of a sample's neighbours, this share must be within this factor of the true k-th distance.
-_SAMPLE_SIZE = 256
+_SAMPLE_SIZE = 512
 _AUDIT_SHARE = 0.95
 _AUDIT_SLACK = 1.1
 
@@ -42,6 +40,10 @@ _STRIP = 256
 _PAIRS = "name string, neighbour string, distance double"
 
 
+class SearchFailedError(RuntimeError):
+    """The points have too little structure for the curves to find their neighbours."""
+
+
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     """Give each ``name`` up to ``k`` rows of ``place``, ``neighbour`` and their exact Euclidean ``distance``.
 
@@ -51,16 +53,15 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     count = points.count()
     if count < 2:
         return points.sparkSession.createDataFrame([], "name string, place bigint, neighbour string, distance double")
-    sample = points.orderBy(F.xxhash64("name"), "name").limit(_SAMPLE_SIZE).toArrow()
-    found = None
-    for block_size in _BLOCK_SIZES:
-        candidates = _candidates(points, count, to_matrix(sample["vector"]), block_size, k)
+    spread, found = moments(points, F.col("vector")), None
+    for round_no, curves in enumerate(_CURVES_PER_ROUND):
+        candidates = _candidates(points, count, _curves(spread, round_no, curves), k)
         found = checkpoint(_nearest(candidates if found is None else candidates.union(found.drop("place")), k))
-        if count <= block_size or _audited_share(found, points, sample, k) >= _AUDIT_SHARE:
-            break
-    else:
-        _log.warning("the points have so little structure that the neighbours found may not be the nearest")
-    return found.select("name", "place", "neighbour", "distance")
+        # Every round is audited on other points, so that no sample's luck is used twice.
+        sample = points.orderBy(F.xxhash64("name", F.lit(round_no)), "name").limit(_SAMPLE_SIZE).toArrow()
+        if (share := _audited_share(found, points, sample, k)) >= _AUDIT_SHARE:
+            return found.select("name", "place", "neighbour", "distance")
+    raise SearchFailedError(f"after {sum(_CURVES_PER_ROUND)} curves, only {share:.0%} of the neighbours are near enough")
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
@@ -68,25 +69,30 @@ def _nearest(candidates: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(distinct, ["name"], [F.asc("distance"), F.asc("neighbour")], k)
 
 
-def _candidates(points: DataFrame, count: int, sample: np.ndarray, block_size: int, k: int) -> DataFrame:
-    centred = sample - sample.mean(axis=0)
-    axes = np.linalg.svd(centred, full_matrices=False).Vh[:_CURVE_AXES].T
-    # Scaled so that the points fill about half of the unit cube, around which the curves wrap.
-    axes /= 4 * max(np.abs(centred @ axes).max(), 1)
-    shifts = np.random.default_rng(block_size).random((_CURVES, axes.shape[1]))
+def _curves(spread: Moments, round_no: int, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each curve's axes and shift: first along the main directions of variation, then along mixtures of all."""
+    random = np.random.default_rng(round_no)
+    variances, directions = np.linalg.eigh(spread.covariance)
+    # At this scale the points fill about half of the unit cube, around which the curves wrap.
+    scale = 12 * math.sqrt(max(variances[-1], 1))
+    main = directions[:, ::-1][:, :_CURVE_AXES]
+    mixtures = (np.linalg.qr(spread.covariance @ random.normal(size=main.shape)).Q for _ in range(count))
+    return [(axes / scale, random.random(main.shape[1])) for axes in (mixtures if round_no else [main] * count)]
+
 
+def _candidates(points: DataFrame, count: int, curves: list[tuple[np.ndarray, np.ndarray]], k: int) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coordinates = to_matrix(batch["vector"]) @ axes
-            for curve, shift in enumerate(shifts):
-                yield batch.append_column("spot", pa.array(_z_order((coordinates + shift) % 1, curve)))
+            vectors = to_matrix(batch["vector"])
+            for curve, (axes, shift) in enumerate(curves):
+                yield batch.append_column("spot", pa.array(_z_order((vectors @ axes + shift) % 1, curve)))
 
     def search(block: pa.Table) -> pa.Table:
         return _closest(block, block, k)
 
     located = points.mapInArrow(locate, f"{points.schema.toDDL()}, spot bigint")
     # Each curve holds every point once, so blocks of this exact size never straddle two curves.
-    block = F.expr(f"CAST(number AS DECIMAL(20)) * {math.ceil(count / block_size)} DIV {count}")
+    block = F.expr(f"CAST(number AS DECIMAL(20)) * {math.ceil(count / _BLOCK_SIZE)} DIV {count}")
     blocks = sequence_rows(located, ["spot", "name"], "number", start=0).withColumn("block", block)
     return blocks.repartition(task_count(blocks), "block").groupBy("block").applyInArrow(search, _PAIRS)
 

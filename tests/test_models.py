@@ -113,12 +113,29 @@ def test_clusters_when_most_countries_share_one_profile(spark, data_dir, distinc
     assert clusters.cluster_no.iloc[:40].nunique() == 1
 
 
-def test_models_without_variation_or_training_data(spark, data_dir):
+def test_peers_of_more_countries_than_a_block_holds(spark, data_dir):
+    chance = np.random.default_rng(1)
+    levels = chance.normal(size=(3_000, 1)) + chance.normal(size=(3_000, 40))
+    scores = np.clip(np.rint(2.5 + levels), 1, 4).astype(int)
+    grades = [{f"r_{number}": "NC PC LC C".split()[score - 1] for number, score in enumerate(row, 1)} for row in scores]
+    write_table(data_dir, RATING_SHEET, [report(n, str(n), "2020", **cells) for n, cells in enumerate(grades)])
+    countries, _, peers, distances = np.array(tuples(peer_countries(spark, data_dir)), dtype=float).T
+    countries, peers = countries.astype(int), peers.astype(int)
+
+    norms = (scores**2).sum(axis=1)
+    fifth = np.sqrt(np.partition(norms[:, None] + norms - 2.0 * scores @ scores.T, 5)[:, 5])
+    assert (np.bincount(countries) == 5).all() and (countries != peers).all()
+    assert np.allclose(distances, np.linalg.norm(scores[countries] - scores[peers], axis=1))
+    assert (distances <= 1.1 * fifth[countries]).mean() >= 0.9
+
+
+def test_models_without_variation_or_training_data(spark, data_dir, output_dir):
     write_table(data_dir, RATING_SHEET, [report(n, name, "2023", r_1="PC") for n, name in enumerate("abc")])
     assert_same_rows(composite_rating_index(spark, data_dir), [(name, None, None) for name in "abc"])
     assert_same_rows(effectiveness_from_compliance(spark, data_dir), [(name, None, None) for name in "abc"])
     assert_same_rows(peer_countries(spark, data_dir).where("country = 'b'"), [("b", 1, "a", 0.0), ("b", 2, "c", 0.0)])
-    assert deficiency_recovery_forecast(spark, data_dir).where("probability BETWEEN 0 AND 1").count() == 3
+    assert deficiency_recovery_forecast(spark, data_dir, output_dir).where("probability BETWEEN 0 AND 1").count() == 3
+    assert TableStore(spark, output_dir).read("recovery_model").where("fitted").isEmpty()
 
 
 def is_held_out(ratings: pd.DataFrame) -> pd.Series:

@@ -12,7 +12,7 @@ from gradestar.operators.components import connected_components
 from gradestar.operators.downgrades import find_downgrades
 from gradestar.operators.edit_distance import nearest_keys, one_edit_links
 from gradestar.operators.joins import join_side
-from gradestar.operators.neighbours import nearest_neighbours
+from gradestar.operators.neighbours import SearchFailedError, nearest_neighbours
 from gradestar.operators.ordering import factorize_key, sequence_rows, with_previous
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.history import deficiency_recovery_time, grade_transitions, rating_history
@@ -105,6 +105,23 @@ def test_no_key_within_two_edits_is_missed(spark, monkeypatch, prefix, crowded):
     assert_same_rows(nearest_keys(*sides), expected)
 
 
+def test_names_of_two_characters_give_a_linear_number_of_candidates(spark, monkeypatch):
+    pair_up, pairs = edit_distance._pair_up, []
+
+    def counted_pairs(*sides):
+        pairs.append(pair_up(*sides).count())
+        return pair_up(*sides)
+
+    monkeypatch.setattr(edit_distance, "_pair_up", counted_pairs)
+    codes = random.Random(7).sample(range(2_000**2), 2_000)
+    names = ["".join(chr(0x4E00 + letter) for letter in divmod(code, 2_000)) for code in codes]
+    probes, keys = [*names[:1_000], "", names[1_000][0], "abc", f"a{names[1_001]}b"], names[1_000:]
+    sides = [spark.createDataFrame([(name,) for name in side], "name string") for side in (probes, keys)]
+    nearest = [(probe, *min((levenshtein(probe, key), key) for key in keys)) for probe in probes]
+    assert_same_rows(nearest_keys(*sides), [found for found in nearest if found[1] <= 2])
+    assert sum(pairs) < 20 * len(names)
+
+
 def test_every_way_to_make_two_edits_is_found(spark):
     def edited(name: str) -> set[str]:
         edits = itertools.product(range(len(name) + 1), ("", "#"), (0, 1))
@@ -143,3 +160,12 @@ def test_neighbours_are_nearly_the_nearest_although_a_third_of_the_points_coinci
     assert len(set(zip(names, neighbours))) == len(found)
     assert np.allclose(distances, np.linalg.norm(vectors[names] - vectors[neighbours], axis=1))
     assert (distances <= 1.1 * fifth[names]).mean() >= 0.9
+
+
+def test_a_search_that_fails_its_audit_returns_nothing(spark, monkeypatch):
+    monkeypatch.setattr("gradestar.operators.neighbours._BLOCK_SIZE", 8)
+    monkeypatch.setattr("gradestar.operators.neighbours._CURVES_PER_ROUND", (1, 1))
+    noise = np.random.default_rng(8).integers(-9, 9, (1_000, 20)).tolist()
+    points = spark.createDataFrame([(str(n), vector) for n, vector in enumerate(noise)], "name string, vector array<int>")
+    with pytest.raises(SearchFailedError, match="after 2 curves"):
+        nearest_neighbours(points, 5)
