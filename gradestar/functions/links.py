@@ -1,11 +1,11 @@
-"""Links in HTML pages. Pages are scanned in the JVM; only a link that was found is passed to Python."""
+"""Finding, decoding and resolving links in HTML pages, with built-in functions only."""
 
 import html.entities
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gradestar.functions.expressions import bind, constant, either
 from gradestar.functions.text import WHITESPACE
 
 _NAME = r"[^\s/>][^\s/>=]*+"
@@ -23,10 +23,15 @@ _MARKUP = (
     rf"|/?[a-z][^\s/>]*+{_ATTRIBUTES})"
 )
 
-_CHARACTER_CODE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]++(?:;|(?!=))))")
+# A character reference at the start of a text, with its decimal number, hexadecimal number or name.
+_REFERENCE = r"\A&(?:#0*([0-9]+);?|#[xX]0*([0-9a-fA-F]+);?|([A-Za-z0-9]++(?:;|(?!=))))"
+
+# The numbers that HTML doesn't read as code points: 0, and those it takes for Windows-1252.
+_SPECIAL_NUMBERS = {str(number): html.unescape(f"&#{number};") for number in (0, *range(0x80, 0xA0))}
 
 # The five components of a URI, from RFC 3986.
-_URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
+_URI = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+_COMPONENTS = ("scheme", "host", "path", "query", "fragment")
 
 
 def first_anchor_href(page: Column, css_class: str) -> Column:
@@ -41,54 +46,60 @@ def first_anchor_href(page: Column, css_class: str) -> Column:
     return F.get(F.transform(first, lambda anchor: _attribute(anchor, "href")), 0)
 
 
-def follow_link(page_url: Column, raw_href: Column) -> Column:
-    """A struct of the decoded ``href`` and the absolute ``download_url`` that it leads to."""
-
-    @F.udf("href string, download_url string", useArrow=True)
-    def follow(base: str | None, raw: str | None) -> tuple[str | None, str | None]:
-        if raw is None:
-            return None, None
-        href = decode_attribute(raw).strip()
-        return href, resolve_url(base or "", href)
-
-    return follow(page_url, raw_href)
-
-
-def decode_attribute(value: str) -> str:
+def decode_attribute(value: Column) -> Column:
     """Decode ``&amp;`` and the like as a browser does in an attribute, where ``&copy=1`` stays as it is."""
 
-    def decode(code: re.Match) -> str:
-        return html.entities.html5.get(code[1], code[0]) if code[1] else html.unescape(code[0])
-
-    return _CHARACTER_CODE.sub(decode, value)
-
-
-def resolve_url(base: str, href: str) -> str:
-    """Resolve a link by RFC 3986. ``urljoin`` would drop empty segments and fail on malformed hosts."""
-    base_scheme, base_host, base_path, base_query, _ = _URI.fullmatch(base).groups("")
-    scheme, host, path, query, fragment = _URI.fullmatch(href).groups("")
-    if not scheme and not host:
-        if not path:
-            return base_scheme + base_host + base_path + (query or base_query) + fragment
-        if not path.startswith("/"):
-            folder = base_path[: base_path.rfind("/") + 1]
-            path = ("/" if base_host and not folder else folder) + path
-        host = base_host
-    return (scheme or base_scheme) + host + _without_dot_segments(path) + query + fragment
-
-
-def _without_dot_segments(path: str) -> str:
-    root = "/" if path.startswith("/") else ""
-    segments = path.removeprefix(root).split("/")
-    kept = []
-    for segment in segments:
-        if segment == "..":
-            del kept[-1:]
-        elif segment != ".":
-            kept.append(segment)
-    if segments[-1] in (".", ".."):
-        kept.append("")
-    return root + "/".join(kept)
+    def decode_start(piece: Column) -> Column:
+        reference, decimal, hexadecimal, name = (F.regexp_extract(piece, _REFERENCE, group) for group in range(4))
+        # Eight digits are already beyond Unicode, so longer numbers needn't be read in full.
+        digits = either(decimal != "", F.left(decimal, F.lit(8)), F.conv(F.left(hexadecimal, F.lit(8)), 16, 10))
+        character = F.when(name != "", F.try_element_at(constant(html.entities.html5, "map<string, string>"), name))
+        character = character.when(reference != "", bind(digits.try_cast("bigint"), _numbered_character))
+        return F.coalesce(F.concat(character, F.substr(piece, F.length(reference) + 1)), piece)
+
+    return F.array_join(F.transform(F.split(value, "(?=&)"), decode_start), "")
+
+
+def resolve_url(base: Column, href: Column) -> Column:
+    """Resolve a link by RFC 3986; empty segments, percent-escapes and malformed hosts stay as they are."""
+
+    def resolve(both: Column) -> Column:
+        page, link = both[0], both[1]
+        has_own_host = (link["scheme"] != "") | (link["host"] != "")
+        folder = F.regexp_extract(page["path"], r"(?s)\A.*/", 0)
+        merged = F.concat(either((page["host"] != "") & (folder == ""), F.lit("/"), folder), link["path"])
+        path = either(has_own_host | link["path"].startswith("/"), link["path"], merged)
+        path_and_query = either(
+            has_own_host | (link["path"] != ""),
+            F.concat(bind(path, _without_dot_segments), link["query"]),
+            F.concat(page["path"], either(link["query"] != "", link["query"], page["query"])),
+        )
+        scheme = either(link["scheme"] != "", link["scheme"], page["scheme"])
+        return F.concat(scheme, either(has_own_host, link["host"], page["host"]), path_and_query, link["fragment"])
+
+    def components(uri: Column) -> Column:
+        return F.struct(*(F.regexp_extract(uri, _URI, group).alias(name) for group, name in enumerate(_COMPONENTS, 1)))
+
+    return bind(F.transform(F.array(F.coalesce(base, F.lit("")), href), components), resolve)
+
+
+def _numbered_character(number: Column) -> Column:
+    is_character = (number < 0xD800) | number.between(0xE000, 0x10FFFF)
+    # The byte-order mark in front keeps U+FEFF itself from being taken for one.
+    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(number), 8, "0"))), "UTF-32")
+    special = F.try_element_at(constant(_SPECIAL_NUMBERS, "map<string, string>"), number.cast("string"))
+    return F.coalesce(special, either(is_character, character, F.lit("\ufffd")))
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def walk(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    # A final "." or ".." names a folder, so it is given the slash that the result must end with.
+    relative = F.regexp_replace(F.regexp_replace(path, r"(?<![^/])\.\.?\z", "$0/"), r"\A/", "")
+    segments = F.aggregate(F.split(relative, "/"), F.array().cast("array<string>"), walk)
+    return F.concat(F.regexp_extract(path, r"\A/", 0), F.array_join(segments, "/"))
 
 
 def _attribute(attributes: Column, name: str) -> Column:

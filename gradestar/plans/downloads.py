@@ -1,10 +1,13 @@
 """Following publishers' landing pages to the workbooks that they offer. No network is used."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import evaluate_once
-from gradestar.functions.links import first_anchor_href, follow_link
+from gradestar.functions.expressions import bind, evaluate_once
+from gradestar.functions.links import decode_attribute, first_anchor_href, resolve_url
+from gradestar.functions.text import strip_text
 from gradestar.operators.joins import broadcast_if_small, join_side
 from gradestar.operators.ordering import with_previous
 from gradestar.operators.spreading import spread
@@ -17,9 +20,8 @@ LINK_CLASS = "cmp-download__action"
 
 def download_links(pages: DataFrame, link_class: str = LINK_CLASS) -> DataFrame:
     """Replace each page's ``html`` with the ``href`` and ``download_url`` of its first download link."""
-    raw_href = evaluate_once(first_anchor_href(F.col("html"), link_class))
-    found = spread(pages, "page_id").withColumn("link", raw_href).drop("html")
-    return found.withColumn("link", follow_link(F.col("url"), F.col("link"))).select("*", "link.*").drop("link")
+    href, download_url = _link_columns(link_class)
+    return spread(pages, "page_id").withColumn("href", href).withColumn("download_url", download_url).drop("html")
 
 
 def link_changes(pages: DataFrame, link_class: str = LINK_CLASS) -> DataFrame:
@@ -53,5 +55,12 @@ def download_link_changes(spark: SparkSession, data_dir: str, link_class: str =
     return link_changes(PUBLISHER_PAGES.read(spark, data_dir), link_class)
 
 
+@cache
+def _link_columns(link_class: str) -> tuple[Column, Column]:
+    """The expressions for ``href`` and ``download_url``. They are long, so they are built only once."""
+    href = bind(decode_attribute(first_anchor_href(F.col("html"), link_class)), strip_text)
+    return evaluate_once(href), evaluate_once(resolve_url(F.col("url"), F.col("href")))
+
+
 def _latest_fetches(fetches: DataFrame, id_column: str) -> DataFrame:
     return fetches.groupBy("url").agg(F.max(F.struct("fetched_at", id_column))[id_column].alias(id_column))

@@ -1,7 +1,7 @@
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-import pytest
+from pyspark.sql import functions as F
 
 from gradestar.functions.links import resolve_url
 from gradestar.plans.downloads import LINK_CLASS, download_link_changes, first_download_link
@@ -33,6 +33,9 @@ PAGES = {
     '<a class=get href="">': "",
     '<a class=get href=" \n?a=1&amp;b=&#x41;&eacute;&nbsp;">': "?a=1&b=Aé",
     '<a class=get href="?a=1&region=2&copy=3&amp;amp;">': "?a=1&region=2&copy=3&amp;",
+    '<a class=get href="&#0;&#150;&#x1F600&#0065x&#xD800;&#xFEFF;&#99999999999999999999;&#;&nope;&">': (
+        "\ufffd–\U0001f600Ax\ufffd\ufeff\ufffd&#;&nope;&"
+    ),
 }
 
 
@@ -43,9 +46,8 @@ def test_only_the_first_real_anchor_counts(spark, data_dir):
     assert_same_rows(first_download_link(spark, data_dir, "get"), expected)
 
 
-@pytest.mark.parametrize(
-    "href, expected",
-    {
+def test_urls_resolve_as_in_rfc_3986(spark):
+    expected = {
         "g:h": "g:h",
         "./g": "http://a/b/c/g",
         "g/": "http://a/b/c/g/",
@@ -63,10 +65,11 @@ def test_only_the_first_real_anchor_counts(spark, data_dir):
         "g?y/../x": "http://a/b/c/g?y/../x",
         "g//h%20i?": "http://a/b/c/g//h%20i?",
         "http://[x/a/../b": "http://[x/b",
-    }.items(),
-)
-def test_urls_resolve_as_in_rfc_3986(href, expected):
-    assert resolve_url("http://a/b/c/d;p?q#f", href) == expected
+    }
+    cases = [("http://a/b/c/d;p?q#f", *case) for case in expected.items()]
+    cases += [("http://a", "g", "http://a/g"), (None, "g/./h", "g/h"), ("http://a", None, None)]
+    links = spark.createDataFrame([case[:2] for case in cases], "base string, href string")
+    assert_same_rows(links.select("*", resolve_url(F.col("base"), F.col("href"))), cases)
 
 
 class LinkFinder(HTMLParser):
