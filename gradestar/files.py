@@ -34,6 +34,10 @@ class SharedPath:
         matches = self._files.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def children(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus((self / pattern)._path) or ()]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

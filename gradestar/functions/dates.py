@@ -1,12 +1,12 @@
 """Dates typed in mixed formats. Nothing here depends on the session's time zone or ANSI mode."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import bind
+from gradestar.functions.expressions import bind, constant
 from gradestar.functions.text import strip_text
 
 # Accepted spellings in order of precedence: month first wins, and day first is the fallback.
@@ -41,6 +41,10 @@ LATEST_DATE = "2262-04-11"
 # Two-digit years below the pivot belong to the 2000s, the others to the 1900s.
 YEAR_PIVOT = 69
 
+# The format of a spreadsheet's day number, and the day from which such numbers count.
+SERIAL_FORMAT = "serial"
+_SERIAL_EPOCH = "1899-12-30"
+
 _PLAIN_ISO = r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 
 _MONTHS = "january february march april may june july august september october november december".split()
@@ -55,6 +59,7 @@ _TOKENS = {
     "M": ("month", r"(0?[1-9]|1[0-2])"),
     "dd": ("day", r"(\d{2})"),
     "d": ("day", r"(\d{1,2})"),
+    "HH:mm": ("time", r"(\d\d:\d\d)"),
     "[time]": ("time", r"(?:[ T](\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)(?:Z|[+-]\d\d:\d\d)?)?"),
 }
 _TOKEN = re.compile("(" + "|".join(map(re.escape, _TOKENS)) + ")")
@@ -73,12 +78,25 @@ def read_date(text: Column, formats: Sequence[str], pivot: int = YEAR_PIVOT) ->
     """Read the stripped text by the first format that fits all of it; null if that is no real date.
 
     Formats are written with ``yyyy``, ``yy``, ``M``, ``MM``, ``MMM`` (an English month name, short or
-    full), ``d``, ``dd`` and ``[time]`` (an optional time of day, whose UTC offset is discarded).
-    A missing month or day is 1.
+    full), ``d``, ``dd``, ``HH:mm`` and ``[time]`` (an optional time of day, whose UTC offset is discarded).
+    A missing month or day is 1. The format ``serial`` is a spreadsheet's day number of five digits, and an
+    entry such as ``août=8`` adds a month name, in any case, to those of ``MMM``.
     """
-    pattern, replacement = _field_rewrite(formats)
-    fields = F.split(F.regexp_replace(strip_text(text), pattern, replacement), ";")
-    return bind(fields, lambda field: _timestamp(field[0], field[1], field[2], field[3], pivot))
+    named = (entry.split("=") for entry in formats if "=" in entry)
+    month_names = {name.lower(): str(int(number)) for name, number in named}
+    patterns = [entry for entry in formats if "=" not in entry and entry != SERIAL_FORMAT]
+    stripped = strip_text(text)
+    fields = F.split(F.regexp_replace(stripped, *_field_rewrite(patterns, month_names)), ";")
+
+    def month_of(written: Column) -> Column:
+        further = F.try_element_at(constant(month_names, "map<string, string>"), F.lower(written))
+        return F.coalesce(further, written) if month_names else written
+
+    moment = bind(fields, lambda field: _timestamp(field[0], month_of(field[1]), field[2], field[3], pivot))
+    if SERIAL_FORMAT not in formats:
+        return moment
+    days = F.regexp_extract(stripped, r"\A\d{5}\z", 0).try_cast("int")
+    return F.coalesce(moment, F.date_add(F.lit(_SERIAL_EPOCH).cast("date"), days).cast("timestamp_ntz"))
 
 
 def milliseconds_between(start: Column, end: Column) -> Column:
@@ -96,7 +114,7 @@ def start_of_day(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz")
 
 
-def _field_rewrite(formats: Sequence[str]) -> tuple[str, str]:
+def _field_rewrite(formats: Sequence[str], month_names: Mapping[str, str]) -> tuple[str, str]:
     """One regular expression, with its replacement, that turns any text into ``year;month;day;time``.
 
     Every format is one alternative, so a value is scanned once instead of once per format. The groups
@@ -109,6 +127,8 @@ def _field_rewrite(formats: Sequence[str]) -> tuple[str, str]:
         for piece in _TOKEN.split(date_format):
             if piece in _TOKENS:
                 field, pattern = _TOKENS[piece]
+                if piece == "MMM" and month_names:
+                    pattern = f"{pattern.removesuffix(')')}|(?iu:{'|'.join(map(re.escape, month_names))}))"
                 group_count += 1
                 groups[field] += f"${group_count}"
                 alternative += pattern

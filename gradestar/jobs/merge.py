@@ -2,7 +2,7 @@
 
 A reload renumbers countries and metrics; a merge never changes an id that was given. Its facts are keyed by
 country, metric and report date, so a correction replaces the earlier score and repeats count once. A merge
-can build on the output of a full load. It doesn't touch the catalog; read its result through the table store.
+can build on the output of a full load.
 """
 
 from collections.abc import Sequence
@@ -10,58 +10,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.functions.expressions import constant
+from gradestar.jobs.stored_star import add_new_countries, add_new_metrics, register_star, star_notes, stored_country_ids
 from gradestar.operators.joins import broadcast_if_small, join_side
 from gradestar.operators.packed import PackedScores
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.continents import read_lookup
 from gradestar.plans.history import assessments
-from gradestar.plans.star import (
-    DIM_COUNTRY,
-    DIM_METRIC,
-    FACT_RATINGS,
-    distinct_countries,
-    number_countries,
-    number_metrics,
-    scored_metrics,
-)
+from gradestar.plans.star import DIM_METRIC, FACT_KEY, FACT_RATINGS
 from gradestar.scratch import stage
-from gradestar.sinks.store import Release, TableStore
+from gradestar.sinks.store import PART_ROWS, Release, TableStore
 from gradestar.sources.tables import read_rating_sheet
 
-FACT_KEY = ("country_id", "metric_id", "report_date")
+_EMPTY_BATCH = "0 reports"
 
-_JOB = "star_merge"
 
+class ChangedBatchError(ValueError):
+    """A batch has other reports than when it was merged, and later batches have been merged on top of it."""
 
-def merge_batch(store: TableStore, scores: PackedScores, lookup: DataFrame, batch_no: int) -> None:
-    """Merge one stored batch of reports; numbers must rise, and a batch that was already merged is skipped.
 
-    The three tables change in one release, so after a stop the last complete state is still readable.
-    Only the report years that the batch mentions are rewritten.
-    """
-
-    def merge(release: Release) -> None:
-        country_ids = _add_new_countries(release, scores, lookup)
-        metric_ids = constant(_add_new_metrics(release, scores), "array<bigint>")
-        linked = join_side(assessments(scores).rows, country_ids, ["country"], "inner", salt_by=["report_date"])
-        batch = scores.with_rows(linked.drop("country")).checkpoint()
-        facts = batch.unpivot().withColumn("metric_id", metric_ids[F.col("metric_no")])
-        release.upsert(
-            FACT_RATINGS.name,
-            facts.select(*FACT_RATINGS.columns, F.lit(batch_no).alias("batch_no")),
-            F.year("report_date"),
-            lambda stored, changes: _not_regraded(stored, batch, metric_ids).unionByName(changes),
-        )
-
-    store.apply_once(_JOB, batch_no, merge)
+def merge_batch(release: Release, scores: PackedScores, lookup: DataFrame, batch_no: int, part_rows: int) -> None:
+    """Merge one stored batch of reports. Only the parts of the fact table that its reports fall in are rewritten."""
+    country_ids = add_new_countries(release, scores.rows, lookup)
+    metric_ids = add_new_metrics(release, scores)
+    linked = join_side(assessments(scores).rows, country_ids, ["country"], "inner", salt_by=["report_date"])
+    batch = scores.with_rows(linked.drop("country")).checkpoint()
+    facts = batch.unpivot().withColumn("metric_id", metric_ids[F.col("metric_no")])
+    release.upsert(
+        FACT_RATINGS.name,
+        facts.select(*FACT_RATINGS.columns, F.lit(batch_no).alias("batch_no")),
+        F.struct("country_id", "report_date"),
+        lambda stored, changes: _not_regraded(stored, batch, metric_ids).unionByName(changes),
+        part_rows,
+    )
 
 
 def named_facts(store: TableStore) -> DataFrame:
     """The stored facts, one row per key, with the names behind their ids."""
     release = store.current()
-    facts = release.read(FACT_RATINGS.name).join(F.broadcast(release.read(DIM_METRIC.name)), "metric_id")
-    named = join_side(facts, _country_ids(release), ["country_id"], "inner", salt_by=FACT_KEY)
+    named = release.read(FACT_RATINGS.name)
+    for names, key in ((release.read(DIM_METRIC.name), "metric_id"), (stored_country_ids(release), "country_id")):
+        named = join_side(named, names, [key], "inner", salt_by=FACT_KEY)
     return named.select(*FACT_KEY, "country", "metric_code", "score_numeric", "batch_no")
 
 
@@ -71,43 +59,52 @@ def incremental_star_merge(
     output_dir: str | None = None,
     batch_starts: Sequence[str] = ("2024-01-01", "2025-01-01"),
     first_batch_no: int = 1,
+    database: str | None = None,
+    date_formats: Sequence[str] = (),
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Merge the sheet into the stored star schema in batches of arrival time, and return the final facts.
 
     A new batch begins at each of ``batch_starts``. To merge a later delivery as one batch, pass no starts
-    and the next free ``first_batch_no``.
+    and the next free ``first_batch_no``. Each batch is one release, with a checksum of its reports: an unchanged
+    batch is skipped, the latest one is merged again if it has changed, and a change to an earlier one is refused.
+    The catalog's tables and view then show the result.
     """
     store = TableStore(spark, output_dir)
     sheet, lookup = read_rating_sheet(spark, data_dir), read_lookup(spark, data_dir)
     starts_passed = [(F.col("received_at") >= F.lit(start).cast("timestamp_ntz")).cast("int") for start in batch_starts]
-    scores = score_sheet(sheet, sum(starts_passed, F.lit(first_batch_no)).alias("batch_no"))
-    numbers = range(first_batch_no, first_batch_no + len(batch_starts) + 1)
-    pending = [number for number in numbers if not store.has_applied(_JOB, number)]
+    batch_no = sum(starts_passed, F.lit(first_batch_no)).alias("batch_no")
+    scores = score_sheet(sheet, batch_no, date_formats=date_formats)
     # The input is read once and filed by batch, so that each merge reads nothing but its own reports.
-    batches = stage(scores.rows.where(F.col("batch_no").isin(pending)), partition_by=["batch_no"])
-    for number in pending:
-        merge_batch(store, scores.with_rows(batches.where(F.col("batch_no") == number)), lookup, number)
+    batches = stage(scores.rows, partition_by=["batch_no"])
+    digests = dict.fromkeys(range(first_batch_no, first_batch_no + len(batch_starts) + 1), _EMPTY_BATCH)
+    digests |= _digests(scores.with_rows(batches))
+
+    for number in _pending(digests, star_notes(store.current()).get("merged", {})):
+        with store.release() as release:
+            merge_batch(release, scores.with_rows(batches.where(F.col("batch_no") == number)), lookup, number, part_rows)
+            star_notes(release).setdefault("merged", {})[str(number)] = digests[number]
+    register_star(store, database)
     return named_facts(store)
 
 
-def _add_new_countries(release: Release, scores: PackedScores, lookup: DataFrame) -> DataFrame:
-    """Extend the country dimension, and return all countries with their ids."""
-    known = release.read_or_empty(DIM_COUNTRY.name, DIM_COUNTRY.schema)
-    highest_id = known.agg(F.max("country_id")).first()[0] or 0
-    first_rows = scores.rows.groupBy("country").agg(F.min("row_ord").alias("row_ord"))
-    new_ids = number_countries(first_rows.join(known, "country", "anti"), start=highest_id + 1)
-    release.append(DIM_COUNTRY.name, distinct_countries(new_ids, lookup))
-    return _country_ids(release)
+def _digests(scores: PackedScores) -> dict[int, str]:
+    """Each batch's number of reports and a checksum of them, which no order of rows changes."""
+    checksum = F.bit_xor(F.xxhash64("row_ord", "country", "report_date", *scores.word_names))
+    totals = scores.rows.groupBy("batch_no").agg(F.count("*"), checksum).collect()
+    if any(number is None for number, *_ in totals):
+        raise ValueError("reports without received_at belong to no batch")
+    return {number: f"{reports} reports with checksum {value}" for number, reports, value in totals}
 
 
-def _add_new_metrics(release: Release, scores: PackedScores) -> list[int | None]:
-    """Extend the metric dimension, which has a row per sheet column at most, and return each column's id."""
-    known = release.read_or_empty(DIM_METRIC.name, DIM_METRIC.schema)
-    ids = {row.metric_code: row.metric_id for row in known.collect()}
-    new_metrics = scored_metrics(scores).where(~F.col("metric_code").isin(list(ids)))
-    added = release.append(DIM_METRIC.name, number_metrics(new_metrics, start=len(ids) + 1))
-    ids |= {row.metric_code: row.metric_id for row in added.collect()}
-    return [ids.get(metric.code) for metric in scores.metrics]
+def _pending(digests: dict[int, str], merged: dict[str, str]) -> list[int]:
+    pending = sorted(number for number, digest in digests.items() if merged.get(str(number)) != digest)
+    if merged and pending and (first := pending[0]) < (latest := max(map(int, merged))):
+        raise ChangedBatchError(
+            f"batch {first} has {digests[first]} instead of {merged.get(str(first), _EMPTY_BATCH)}, and batch"
+            f" {latest} is already merged; deliver the changes as batch {latest + 1}, or reload"
+        )
+    return pending
 
 
 def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) -> DataFrame:
@@ -119,11 +116,7 @@ def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) ->
     regraded = batch.rows.select(
         F.col("country_id").alias("new_country_id"),
         F.col("report_date").alias("new_date"),
-        rated_ids.cast("array<smallint>").alias("rated_ids"),
+        F.array_compact(rated_ids).alias("rated_ids"),
     )
     same_key = "country_id = new_country_id AND report_date = new_date AND array_contains(rated_ids, metric_id)"
     return stored.join(broadcast_if_small(regraded), F.expr(same_key), "anti")
-
-
-def _country_ids(release: Release) -> DataFrame:
-    return release.read(DIM_COUNTRY.name).select("country", "country_id").distinct()

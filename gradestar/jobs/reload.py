@@ -1,55 +1,63 @@
 """Full loads: build the star schema from scratch, replace the old one and publish the dashboard view.
 
 Each job stores its tables under ``output_dir`` and registers them in the catalog's ``database``, by default
-the current one. Running a job again, also after it was stopped, gives the same tables.
+the current one. Running a job again, also after it was stopped, gives the same tables. ``date_formats``
+are further date spellings, written as ``functions.dates.read_date`` describes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradestar.jobs.stored_star import register_star, store_star
 from gradestar.operators.joins import broadcast_if_small
 from gradestar.plans.downloads import LINK_CLASS, current_downloads
-from gradestar.plans.star import DASHBOARD_VIEW, Star, read_star, view_query
+from gradestar.plans.star import Star, read_star
 from gradestar.plans.workbooks import RatingWorkbooks, build_workbook_star, open_lookup_workbooks
 from gradestar.scratch import checkpoint
-from gradestar.sinks.catalog import Catalog
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import PUBLISHER_PAGES, RATING_WORKBOOKS
 from gradestar.sources.workbooks import rating_workbook_files
 
 
-def publish_star(star: Star, store: TableStore, database: str | None = None, **ledgers: DataFrame) -> DataFrame:
+def publish_star(
+    star: Star, store: TableStore, database: str | None, date_formats: Sequence[str], **ledgers: DataFrame
+) -> DataFrame:
     """Store the star, and any ledgers with it, then point the catalog at it. Returns the view's rows.
 
     Everything is computed and written before the catalog is touched, so a load that fails leaves the
     previous tables and view as they were.
     """
-    release = store.write_tables(star._asdict() | ledgers)
-    catalog = Catalog(store.spark, database)
-    catalog.reset_schema(views=[DASHBOARD_VIEW.name], tables=reversed(Star._fields))
-    for table in Star._fields:
-        catalog.register_table(release, table)
-    return catalog.create_view(DASHBOARD_VIEW.name, view_query(catalog.qualify))
+    store_star(star, store, date_formats, **ledgers)
+    return register_star(store, database)
 
 
-def choose_workbooks(pages: DataFrame, files: DataFrame, link_class: str) -> tuple[RatingWorkbooks, DataFrame]:
+def choose_workbooks(
+    pages: DataFrame, files: DataFrame, link_class: str, date_formats: Sequence[str] = ()
+) -> tuple[RatingWorkbooks, DataFrame]:
     """The workbooks that publishers currently link to, each once, and a ledger with a row per publisher.
 
     The ledger's ``status`` is ``ok``, or why the publisher adds nothing: ``no_link``, ``not_downloaded``,
     ``unreadable`` or a layout fault.
     """
     chosen = checkpoint(current_downloads(pages, files, link_class))
-    workbooks = RatingWorkbooks(files.join(broadcast_if_small(chosen.select("file_id").distinct()), "file_id", "semi"))
+    chosen_files = files.join(broadcast_if_small(chosen.select("file_id").distinct()), "file_id", "semi")
+    workbooks = RatingWorkbooks(chosen_files, date_formats)
     status = F.when(F.col("download_url").isNull(), "no_link").otherwise(F.coalesce("verdict", F.lit("not_downloaded")))
     ledger = chosen.join(workbooks.verdicts(), "file_id", "left").select(*chosen.columns, status.alias("status"))
     return workbooks, ledger
 
 
 def star_schema_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load the wide sheet and the continent list into the star schema, and return the dashboard view."""
-    return publish_star(read_star(spark, data_dir), TableStore(spark, output_dir), database)
+    return publish_star(read_star(spark, data_dir, date_formats), TableStore(spark, output_dir), database, date_formats)
 
 
 def workbook_folder_to_star(
@@ -59,18 +67,20 @@ def workbook_folder_to_star(
     database: str | None = None,
     workbook_dir: str | None = None,
     lookup_dir: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load all rating workbooks and lookup workbooks into the star schema, and return the dashboard view.
 
     ``workbook_dir`` and ``lookup_dir`` name folders of XLSX files to use in place of the tables of bytes.
     Files that can't be used are listed in ``rejected_workbooks`` and ``rejected_lookup_workbooks``.
     """
-    workbooks = RatingWorkbooks(rating_workbook_files(spark, data_dir, workbook_dir))
+    workbooks = RatingWorkbooks(rating_workbook_files(spark, data_dir, workbook_dir), date_formats)
     lookups = open_lookup_workbooks(spark, data_dir, lookup_dir)
     return publish_star(
         build_workbook_star(workbooks, lookups.rows()),
         TableStore(spark, output_dir),
         database,
+        date_formats,
         rejected_workbooks=workbooks.rejected(),
         rejected_lookup_workbooks=lookups.rejected(),
     )
@@ -82,18 +92,20 @@ def published_ratings_refresh(
     output_dir: str | None = None,
     database: str | None = None,
     link_class: str = LINK_CLASS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load the workbook that each publisher currently links to, and return the dashboard view.
 
     ``publisher_ledger`` records each publisher's chosen page and file, or why there is none.
     """
     pages, files = PUBLISHER_PAGES.read_checked(spark, data_dir), RATING_WORKBOOKS.read_checked(spark, data_dir)
-    workbooks, ledger = choose_workbooks(pages, files, link_class)
+    workbooks, ledger = choose_workbooks(pages, files, link_class, date_formats)
     lookups = open_lookup_workbooks(spark, data_dir)
     return publish_star(
         build_workbook_star(workbooks, lookups.rows()),
         TableStore(spark, output_dir),
         database,
+        date_formats,
         publisher_ledger=ledger,
         rejected_lookup_workbooks=lookups.rejected(),
     )

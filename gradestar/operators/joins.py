@@ -6,7 +6,7 @@ Adaptive execution alone isn't enough there: it finds skew by compressed bytes,
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradestar.scratch import checkpoint
@@ -18,8 +18,8 @@ BROADCAST_BYTES = 48 * 2**20
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Compute a join's side and mark it for broadcast if it is small, or else for a join by shuffle."""
-    side = checkpoint(side)
-    return side.hint("broadcast" if _is_small(side) else "merge")
+    side, is_small = _measured(side)
+    return side.hint("broadcast" if is_small else "merge")
 
 
 def join_side(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, salt_by: Sequence[str]) -> DataFrame:
@@ -28,8 +28,8 @@ def join_side(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, sal
     The columns ``salt_by`` must tell a key's rows apart. If the side is too large to broadcast, the keys of
     the rows are read one extra time to find the frequent ones.
     """
-    side = checkpoint(side)
-    if _is_small(side):
+    side, is_small = _measured(side)
+    if is_small:
         return rows.join(F.broadcast(side), list(on), how)
 
     frequent = F.broadcast(_frequent_keys(rows, on))
@@ -62,10 +62,13 @@ def with_group_totals(
     return salted.join(per_salt.hint("merge"), [*keys, "group_salt"]).drop("group_salt")
 
 
-def _is_small(side: DataFrame) -> bool:
+def _measured(side: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a side, and say whether it is small. Its size is summed up while it is written."""
     if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return (side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+        return checkpoint(side), False
+    size = Observation()
+    side = checkpoint(side.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
+    return side, (size.get.get("bytes") or 0) <= BROADCAST_BYTES
 
 
 def _frequent_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

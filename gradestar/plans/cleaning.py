@@ -1,7 +1,8 @@
 """From the wide sheet, as it was typed, to clean and scored reports.
 
 A wide sheet has one row per report: a unique ``row_ord`` that gives its position, the country in the first
-other column, a date column and one column per metric.
+other column, a date column and one column per metric. Wherever ``date_formats`` can be given, they are further
+spellings, tried after the usual ones and written as ``functions.dates.read_date`` describes.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.functions.dates import parse_mixed_date
+from gradestar.functions.dates import DATE_FORMATS, parse_mixed_date
 from gradestar.functions.expressions import evaluate_once, quoted
 from gradestar.functions.grades import FAMILIES, Family
 from gradestar.functions.headers import WideLayout, detect_layout
@@ -40,9 +41,9 @@ def cell(column: str) -> Column:
 
 
 @cache
-def date_in(column: str) -> Column:
+def date_in(column: str, *date_formats: str) -> Column:
     """The date that a sheet column holds, or null. The expression is long, so it is built only once."""
-    return parse_mixed_date(cell(column))
+    return parse_mixed_date(cell(column), (*DATE_FORMATS, *date_formats))
 
 
 def drop_missing_key(rows: DataFrame) -> DataFrame:
@@ -50,15 +51,15 @@ def drop_missing_key(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("country").isNotNull()).withColumn("country", normalize_key(F.col("country")))
 
 
-def drop_invalid_dates(rows: DataFrame) -> DataFrame:
+def drop_invalid_dates(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Parse the text in ``report_date`` and drop the rows where it is no date."""
-    parsed = rows.withColumn("report_date", evaluate_once(date_in("report_date")))
+    parsed = rows.withColumn("report_date", evaluate_once(date_in("report_date", *date_formats)))
     return parsed.where(F.col("report_date").isNotNull())
 
 
-def keep_reports(rows: DataFrame) -> DataFrame:
+def keep_reports(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that are reports: those with a country and a valid date. Repeats all stay."""
-    return drop_invalid_dates(drop_missing_key(rows))
+    return drop_invalid_dates(drop_missing_key(rows), date_formats)
 
 
 def select_cells(sheet: DataFrame, layout: WideLayout, *carry: Column | str) -> DataFrame:
@@ -74,13 +75,15 @@ def clean_sheet(sheet: DataFrame, *carry: Column | str) -> DataFrame:
     return keep_reports(select_cells(sheet, layout_of(sheet), *carry))
 
 
-def score_sheet(sheet: DataFrame, *carry: Column | str, families: Sequence[Family] = FAMILIES) -> PackedScores:
+def score_sheet(
+    sheet: DataFrame, *carry: Column | str, families: Sequence[Family] = FAMILIES, date_formats: Sequence[str] = ()
+) -> PackedScores:
     """The rows of :func:`clean_sheet` with their grades turned into packed scores."""
     layout = layout_of(sheet, families)
     words = assign_words(layout.metrics)
     cells = select_cells(sheet, layout, *carry, *(word.cells() for word in words))
     scores = pack_scores(cells, words)
-    return scores.with_rows(keep_reports(scores.rows))
+    return scores.with_rows(keep_reports(scores.rows, date_formats))
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> PackedScores:
@@ -88,11 +91,11 @@ def read_scores(spark: SparkSession, data_dir: str) -> PackedScores:
     return score_sheet(read_rating_sheet(spark, data_dir))
 
 
-def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_report_dates(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The parsed date of every sheet row, null where the cell holds no valid date."""
     sheet = read_rating_sheet(spark, data_dir)
     texts = spread(sheet.select("row_ord", cell(layout_of(sheet).report_date).alias("text")), "row_ord")
-    return texts.select("row_ord", date_in("text").alias("report_date"))
+    return texts.select("row_ord", date_in("text", *date_formats).alias("report_date"))
 
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,12 @@ def listings_per_country(lookup: DataFrame) -> DataFrame:
     return listings.groupBy("country").agg(F.sum("count").alias("lookup_rows"), F.count("*").alias("continents"))
 
 
+def with_copies(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``copies``: how often a load stores each fact of the row's ``country``."""
+    listed = lookup.groupBy("country").agg(F.count("*").alias("copies"))
+    return rows.join(listed, "country", "left").fillna(1, "copies")
+
+
 def reports_with_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean report with each matching lookup row; countries that the lookup lacks are kept."""
     lookup = read_lookup(spark, data_dir, "row_ord").withColumnRenamed("row_ord", "lookup_row_ord")

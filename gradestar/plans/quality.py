@@ -1,5 +1,7 @@
 """What the load drops, multiplies or might misread without saying so."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from gradestar.plans.continents import continent_copies, enrich_lookup, listings
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import read_rating_sheet
 
+QUARANTINE = "quarantine"
+
 
 class RepeatedLookupKeyError(ValueError):
     """The continent list names a country more than once, which would multiply its ratings."""
@@ -33,13 +37,13 @@ def is_blank_row(sheet: DataFrame) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in cell_columns(sheet)))
 
 
-def rejected_rows(sheet: DataFrame) -> DataFrame:
+def rejected_rows(sheet: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The sheet rows that are no reports, with all their cells and the first ``reason`` that applies."""
     layout = layout_of(sheet)
     country, date_text = cell(layout.country), cell(layout.report_date)
     # Date texts repeat a lot. Parsing each once leaves the pass over the wide rows nothing but a lookup.
     texts = sheet.select(date_text.alias("date_text")).distinct()
-    invalid = texts.withColumn("invalid", evaluate_once(date_in("date_text").isNull())).where("invalid")
+    invalid = texts.withColumn("invalid", evaluate_once(date_in("date_text", *date_formats).isNull())).where("invalid")
     marked = join_side(sheet.withColumn("date_text", date_text), invalid, ["date_text"], "left", salt_by=["row_ord"])
     reason = (
         F.when(is_blank_row(sheet), "blank_row")
@@ -185,10 +189,12 @@ def identical_reports(scores: PackedScores) -> DataFrame:
     return versions.where(F.col("copies") > 1).withColumn("surplus_ratings", surplus).drop(*scores.word_names)
 
 
-def rejected_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Publish the rows that the load drops as ``quarantine``, and list each with its reason."""
     sheet = read_rating_sheet(spark, data_dir)
-    quarantine = TableStore(spark, output_dir).publish("quarantine", rejected_rows(sheet))
+    quarantine = TableStore(spark, output_dir).publish(QUARANTINE, rejected_rows(sheet, date_formats))
     return quarantine.select("row_ord", "reason", "jurisdiction", cell(layout_of(sheet).report_date).alias("raw_date"))
 
 

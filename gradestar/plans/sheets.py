@@ -38,7 +38,9 @@ def with_layout(sheets: DataFrame, families: Sequence[Family] = FAMILIES) -> Dat
     return sheets.withColumn("layout", layout).select("*", "layout.*").drop("header_cells", "layout")
 
 
-def score_rows(rows: DataFrame, sheet_key: str, families: Sequence[Family] = FAMILIES) -> DataFrame:
+def score_rows(
+    rows: DataFrame, sheet_key: str, families: Sequence[Family] = FAMILIES, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Turn rows of ``cells`` that carry their sheet's layout into clean reports.
 
     Returns the sheet's key, ``row_no``, ``country``, ``report_date`` and ``ratings``, an array of
@@ -56,7 +58,7 @@ def score_rows(rows: DataFrame, sheet_key: str, families: Sequence[Family] = FAM
         )
 
     texts = {"country": F.get("cells", 0), "report_date": F.get("cells", "date_col_no")}
-    reports = keep_reports(rows.where(F.col("verdict") == "ok").withColumns(texts))
+    reports = keep_reports(rows.where(F.col("verdict") == "ok").withColumns(texts), date_formats)
     ratings = F.filter(F.transform("metrics", rate), lambda rating: rating["score_numeric"] > 0)
     return reports.select(sheet_key, "row_no", "country", "report_date", evaluate_once(ratings).alias("ratings"))
 
@@ -95,11 +97,11 @@ def validate_layouts(grid: DataFrame) -> DataFrame:
     )
 
 
-def grid_ratings(grid: DataFrame, layouts: DataFrame) -> DataFrame:
+def grid_ratings(grid: DataFrame, layouts: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """One row per validly graded cell of the grid's reports."""
     body = spread(grid.where(F.col("row_no") > HEADER_ROW), "sheet_id", "row_no")
     rows = join_side(body, layouts, ["sheet_id"], "inner", salt_by=["row_no"])
-    ratings = unpivot_ratings(score_rows(rows, "sheet_id"))
+    ratings = unpivot_ratings(score_rows(rows, "sheet_id", date_formats=date_formats))
     return ratings.select(
         "sheet_id", "row_no", "col_no", "country", "report_date", "metric_code", "type", "score_numeric"
     )
@@ -116,7 +118,9 @@ def sheet_layout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_layouts(SHEET_ROWS.read(spark, data_dir))
 
 
-def mixed_layout_sheets_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mixed_layout_sheets_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Load differently laid out sheets into one long table of scores, ``sheet_ratings``.
 
     ``sheet_layouts`` is published with it. It holds each sheet's verdict, which for a sheet that was set
@@ -125,4 +129,4 @@ def mixed_layout_sheets_load(spark: SparkSession, data_dir: str, output_dir: str
     grid = SHEET_ROWS.read_checked(spark, data_dir)
     with TableStore(spark, output_dir).release() as release:
         layouts = release.replace("sheet_layouts", grid_layouts(grid, grid.select("sheet_id").distinct()))
-        return release.replace("sheet_ratings", grid_ratings(grid, layouts))
+        return release.replace("sheet_ratings", grid_ratings(grid, layouts, date_formats))

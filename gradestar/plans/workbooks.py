@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradestar.functions.expressions import constant
 from gradestar.functions.grades import FAMILIES
 from gradestar.functions.text import normalize_key
-from gradestar.operators.joins import broadcast_if_small
+from gradestar.operators.joins import broadcast_if_small, join_side
 from gradestar.operators.ordering import sequence_rows, with_previous
 from gradestar.plans.continents import LOOKUP_HEADERS
 from gradestar.plans.sheets import score_rows, unpivot_ratings, with_layout
@@ -17,7 +17,6 @@ from gradestar.plans.star import (
     Star,
     distinct_countries,
     link_country,
-    link_metric,
     number_countries,
     project_fact,
 )
@@ -36,8 +35,9 @@ from gradestar.sources.workbooks import (
 class RatingWorkbooks:
     """A set of rating workbooks, decoded once, each with the layout that its own header row gives."""
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, date_formats: Sequence[str] = ()):
         self._chunks = checkpoint(with_layout(read_workbooks(files)))
+        self._date_formats = date_formats
 
     def verdicts(self) -> DataFrame:
         """Per ``file_id``, a ``verdict``: ``ok``, a layout fault, or ``unreadable`` with the ``problem``."""
@@ -50,7 +50,7 @@ class RatingWorkbooks:
 
     def reports(self) -> DataFrame:
         """The clean reports of the accepted files, each with its array of ``ratings``."""
-        return score_rows(self._chunks.select("*", F.inline("rows")), "file_id")
+        return score_rows(self._chunks.select("*", F.inline("rows")), "file_id", date_formats=self._date_formats)
 
 
 class LookupWorkbooks:
@@ -107,7 +107,7 @@ def build_workbook_star(workbooks: RatingWorkbooks, lookup: DataFrame) -> Star:
     dim_metric = sequence_rows(metrics, [family_no, "first_seen"], "metric_id").select(*DIM_METRIC.columns)
     ratings = unpivot_ratings(link_country(reports, country_ids, lookup, report_key=["file_id", "row_no"]))
     # Any header can introduce a metric, so this dimension has no bound.
-    fact = project_fact(link_metric(ratings, broadcast_if_small(dim_metric)))
+    fact = project_fact(join_side(ratings, dim_metric, ["metric_code", "type"], "left", salt_by=["file_id", "row_no"]))
     return Star(distinct_countries(country_ids, lookup), dim_metric, fact)
 
 

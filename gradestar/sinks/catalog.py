@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradestar.functions.expressions import quoted
 from gradestar.sinks.store import Release
+from gradestar.sources.tables import Table
 
 
 class Catalog:
@@ -27,10 +28,16 @@ class Catalog:
         for table in tables:
             self._spark.sql(f"DROP TABLE IF EXISTS {self.qualify(table)}")
 
-    def register_table(self, release: Release, table: str) -> None:
-        """Name a table that was written in one piece. It is external, so dropping it later spares its files."""
-        (folder,) = release.folders(table)
-        self._spark.catalog.createTable(self.qualify(table), folder, source="parquet", schema=release.schema(table))
+    def register_table(self, release: Release, table: Table) -> None:
+        """Name a stored table's declared columns. It is external, so dropping it later spares its files."""
+        root = f"{release.store.root}/{table.name}/"
+        folders = [folder.removeprefix(root) for folder in release.folders(table.name)]
+        # A table has one location, so several folders are named by a glob pattern.
+        location = root + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
+        self._spark.sql(
+            f"CREATE TABLE {self.qualify(table.name)} ({table.schema}) USING parquet LOCATION :location",
+            {"location": location},
+        )
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Define a view and return its rows."""

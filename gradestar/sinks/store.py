@@ -13,12 +13,14 @@ One job writes to a root at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradestar.files import SharedPath
@@ -26,6 +28,10 @@ from gradestar.scratch import new_folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Upserted tables are kept in parts of about this many rows, but in no more parts than a release file lists easily.
+PART_ROWS = 500_000
+_MAX_PARTS = 2**15
+
 _PART = "part"
 
 
@@ -36,11 +42,16 @@ class TableStore:
         self.spark = spark
         self.root = str(SharedPath(spark, root or new_folder(spark, "tables")))
         self._releases = SharedPath(spark, f"{self.root}/_releases")
+        self._last_seen = 0
 
     def current(self) -> "Release":
         """The latest complete release; an empty one if nothing was published yet."""
-        latest = self._releases.last_child("*.json")
-        return Release(self, **json.loads((self._releases / latest).read_text())) if latest else Release(self)
+        # The folder is listed only once, as it grows with every batch of a stream.
+        number = self._last_seen or int((self._releases.last_child("*.json") or "0").removesuffix(".json"))
+        while self._release_file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return Release(self, **json.loads(self._release_file(number).read_text())) if number else Release(self)
 
     def read(self, table: str) -> DataFrame:
         """The published rows of a table. Later releases don't affect the returned DataFrame."""
@@ -51,19 +62,18 @@ class TableStore:
         """Collect writes, and publish them all at once if the block ends without an error."""
         draft = self.current()
         yield draft
-        content = {"number": draft.number + 1, "tables": draft.tables, "batches": draft.batches}
-        (self._releases / f"{content['number']:010}.json").create_text(json.dumps(content))
+        content = {"number": draft.number + 1, "tables": draft.tables, "batches": draft.batches, "notes": draft.notes}
+        self._release_file(content["number"]).create_text(json.dumps(content))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its stored rows."""
         with self.release() as release:
             return release.replace(table, rows)
 
-    def write_tables(self, tables: dict[str, DataFrame]) -> "Release":
-        """Replace several tables in one release. They are written side by side, as most are small."""
-        with self.release() as release, ThreadPoolExecutor(len(tables)) as threads:
-            list(threads.map(inheritable_thread_target(self.spark)(release.replace), tables, tables.values()))
-        return release
+    def write_tables(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables in one release."""
+        with self.release() as release:
+            release.replace_all(tables)
 
     def has_applied(self, job: str, batch_no: int) -> bool:
         done = self.current().batches
@@ -78,15 +88,19 @@ class TableStore:
             release.batches[job] = batch_no
         return True
 
+    def _release_file(self, number: int) -> SharedPath:
+        return self._releases / f"{number:010}.json"
 
+
+@dataclass
 class Release:
-    """One state of a store: each table's schema and folders, and the last batch that each job applied."""
+    """One state of a store: each table's schema and folders, each job's last batch, and what else jobs note."""
 
-    def __init__(self, store: TableStore, number: int = 0, tables: dict | None = None, batches: dict | None = None):
-        self._store = store
-        self.number = number
-        self.tables = tables or {}
-        self.batches = batches or {}
+    store: TableStore
+    number: int = 0
+    tables: dict = field(default_factory=dict)
+    batches: dict = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -97,63 +111,92 @@ class Release:
     def folders(self, table: str) -> list[str]:
         return self._absolute(self._entry(table)["folders"].values())
 
-    def read(self, table: str) -> DataFrame:
-        return self._read(list(self._entry(table)["folders"].values()), self.schema(table))
+    def read(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those filed under some ``parts``, without listing the other folders."""
+        return self._read(self._filed_under(table, parts).values(), self.schema(table))
 
-    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
-        """The table's rows, or no rows if a job's first run has yet to create it."""
-        return self.read(table) if table in self else self._read([], schema)
+    def read_or_empty(self, table: str, schema: StructType | str, parts: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, but with no rows if a job's first run has yet to create the table."""
+        return self.read(table, parts) if table in self else self._read([], schema)
+
+    def read_parts_of(self, table: str, rows: DataFrame, key: Column) -> DataFrame:
+        """Those parts of an upserted table that can hold the keys of ``rows``."""
+        division = self._division(table, key)
+        return self.read(table, _rows_per_part(rows, key, division["parts"]) if division else None)
+
+    def take(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """Remove some parts from the table, by default all, and return their rows."""
+        rows = self.read(table, parts)
+        for name in self._filed_under(table, parts):
+            del self.tables[table]["folders"][name]
+        return rows
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the table anew and return the stored rows."""
         self.tables.pop(table, None)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table and return just those rows, as stored."""
-        write_id = uuid.uuid4().hex
-        folder = f"{table}/{write_id}"
-        rows.write.parquet(f"{self._store.root}/{folder}")
-        self._folders_of(table, rows.schema)[write_id] = folder
-        return self._read([folder], rows.schema)
-
-    def clear(self, table: str) -> None:
-        """Leave the table without rows."""
-        self.tables[table]["folders"] = {}
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables. They are written side by side, as most are small."""
+        with ThreadPoolExecutor(len(tables)) as threads:
+            list(threads.map(inheritable_thread_target(self.store.spark)(self.replace), tables, tables.values()))
 
-    def upsert(self, table: str, changes: DataFrame, part: Column, merge: Merge) -> None:
-        """Merge changes into a table, rewriting only the parts that they touch.
-
-        ``part`` is an integer with a bounded number of values that follows from a row's key, such as a
-        year or a hash bucket. ``merge(stored, changes)`` returns the new rows of the touched parts.
-        The changes are read more than once. A table that isn't yet divided by ``part`` is rewritten in full.
-        """
-        folders = self._folders_of(table, changes.schema)
-        if self.tables[table].get(_PART) == str(part):
-            touched = _parts_in(changes, part)
-            outdated = [folders.pop(value) for value in touched if value in folders]
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add rows to the table, filed by an integer ``part`` if one is given, and return just those, as stored."""
+        write_id = uuid.uuid4().hex
+        path = f"{self.store.root}/{table}/{write_id}"
+        if part is None:
+            rows.write.parquet(path)
+            names = [write_id]
         else:
-            outdated = [folders.pop(name) for name in list(folders)]
-            touched = _parts_in(changes.union(self._read(outdated, changes.schema)), part)
-        merged = merge(self._read(outdated, changes.schema), changes) if outdated else changes
-        folder = f"{table}/{uuid.uuid4().hex}"
-        merged.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self._store.root}/{folder}")
-        folders.update({value: f"{folder}/{_PART}={value}" for value in touched})
-        self.tables[table].update({"schema": changes.schema.jsonValue(), _PART: str(part)})
+            rows.withColumn(_PART, part).write.parquet(path, partitionBy=_PART)
+            names = [f"{write_id}/{name}" for name in SharedPath(self.store.spark, path).children(f"{_PART}=*")]
+        added = {name: f"{table}/{name}" for name in names}
+        entry = self.tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
+        entry["folders"] |= added
+        entry.pop("division", None)
+        return self._read(added.values(), rows.schema)
+
+    def upsert(self, table: str, changes: DataFrame, key: Column, merge: Merge, part_rows: int = PART_ROWS) -> None:
+        """Merge changes into a table, at a cost that follows the changes and not the table.
+
+        The table is divided by the hash of ``key`` into parts of about ``part_rows``, and ``merge(stored, changes)``
+        returns the new rows of the parts that the changes touch. Whenever the table has doubled, and if it isn't
+        yet divided by this key, all of it is divided anew. The changes are read more than once.
+        """
+        entry = self.tables.setdefault(table, {"folders": {}})
+        entry["schema"] = changes.schema.jsonValue()
+        division = self._division(table, key)
+        parts, rows = (division["parts"], division["rows"]) if division else (1, self.read(table).count())
+
+        touched = _rows_per_part(changes, key, parts)
+        wanted_parts = min((rows + sum(touched.values())) // part_rows + 1, _MAX_PARTS)
+        if not division or wanted_parts >= 2 * parts:
+            parts, touched = wanted_parts, None
+        stored = self.take(table, touched)
+        replaced = rows if touched is None else stored.count()
+        merged, part = merge(stored, changes) if replaced else changes, _part_of(key, parts)
+        written = self.append(table, merged.repartition(part) if parts > 1 else merged, part)
+        entry["division"] = {"key": str(key), "parts": parts, "rows": rows - replaced + written.count()}
 
     def _entry(self, table: str) -> dict:
         if table not in self:
-            raise LookupError(f"no table {table!r} has been published under {self._store.root}")
+            raise LookupError(f"no table {table!r} has been published under {self.store.root}")
         return self.tables[table]
 
-    def _folders_of(self, table: str, schema: StructType) -> dict[str, str]:
-        return self.tables.setdefault(table, {"schema": schema.jsonValue(), "folders": {}})["folders"]
+    def _division(self, table: str, key: Column) -> dict | None:
+        division = self._entry(table).get("division")
+        return division if division and division["key"] == str(key) else None
+
+    def _filed_under(self, table: str, parts: Collection[int] | None) -> dict[str, str]:
+        folders, wanted = self._entry(table)["folders"], {f"{_PART}={part}" for part in parts or ()}
+        return {name: folder for name, folder in folders.items() if parts is None or folder.split("/")[-1] in wanted}
 
     def _absolute(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self._store.root}/{folder}" for folder in folders]
+        return [f"{self.store.root}/{folder}" for folder in folders]
 
-    def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        spark = self._store.spark
+    def _read(self, folders: Collection[str], schema: StructType | str) -> DataFrame:
+        spark = self.store.spark
         if not folders:
             # The false filter tells the optimizer that the side is empty, so joins with it cost nothing.
             return spark.createDataFrame([], schema).where("false")
@@ -165,5 +208,9 @@ def overwrite_by(*key: str) -> Merge:
     return lambda stored, changes: stored.join(changes, list(key), "anti").unionByName(changes)
 
 
-def _parts_in(rows: DataFrame, part: Column) -> list[str]:
-    return [str(row[0]) for row in rows.select(part).distinct().collect()]
+def _part_of(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+def _rows_per_part(rows: DataFrame, key: Column, parts: int) -> dict[int, int]:
+    return dict(rows.groupBy(_part_of(key, parts)).count().collect())

@@ -40,12 +40,13 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
 
     Spark's own stream-to-stream join would drop rows that are logged behind its watermark, and would keep
     all calls of one request in one task. Here either side waits in a table for as long as it takes. A
-    question is timed out once the log has moved ``lateness_hours`` past it.
+    question is timed out once the log has moved ``lateness_hours`` past it. If its reply is logged even later,
+    the release that adds the answer also retracts the timeout. Both logs are filed by day, and a batch reads
+    only the days of its own events.
     """
     events = checkpoint(events)
-    earliest, latest = _time_span(events)
     timeout = F.make_dt_interval(secs=F.lit(TIMEOUT_SECONDS))
-    nearby = F.col("day").between((earliest - timeout).cast("date"), (latest + timeout).cast("date"))
+    nearby, latest = _days_and_latest_moment(events, timeout)
 
     waiting = release.read_or_empty(WAITING.name, WAITING.schema)
     known = _read_log(release, RESULTS, nearby).select(*WAITING.columns).distinct().union(waiting)
@@ -60,6 +61,7 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
     deadline = F.col("received_at") + timeout + F.make_dt_interval(secs=F.lit(lateness_hours * 3600))
     overdue = F.coalesce(deadline < latest, F.lit(False))
 
+    _retract_timeouts(release, answers, nearby)
     results = answers.select(*RESULTS.columns).union(_timeouts(unanswered.where(overdue)))
     _append_log(release, RESULTS, results, "received_at")
     _append_log(release, UNCLAIMED, calls.where(F.col("received_at").isNull()), "finished_at")
@@ -69,15 +71,7 @@ def pair_events(release: Release, events: DataFrame, lateness_hours: float) -> N
 def time_out_waiting(store: TableStore) -> None:
     """Give every waiting question its timeout, because the input has ended."""
     with store.release() as release:
-        _append_log(release, RESULTS, _timeouts(release.read(WAITING.name)), "received_at")
-        release.clear(WAITING.name)
-
-
-def final_results(store: TableStore) -> DataFrame:
-    """The stored results, without timeouts that a reply logged still later has proved wrong."""
-    results = store.read(RESULTS.name).drop("received_at", "day")
-    answers, timeouts = results.where(F.col("call_id").isNotNull()), results.where(F.col("call_id").isNull())
-    return answers.union(_without_answer(timeouts, answers))
+        _append_log(release, RESULTS, _timeouts(release.take(WAITING.name)), "received_at")
 
 
 def quota_usage(calls: DataFrame, quota: Quota = Quota()) -> DataFrame:
@@ -114,7 +108,7 @@ def stream_question_answers(
     run_stream(events, store, "question_results", partial(pair_events, lateness_hours=lateness_hours), poll_seconds)
     if not poll_seconds:
         time_out_waiting(store)
-    return final_results(store)
+    return store.read(RESULTS.name).drop("received_at")
 
 
 def stream_quota_monitor(
@@ -139,19 +133,34 @@ def stream_quota_monitor(
     return store.read("quota_usage")
 
 
-def _time_span(events: DataFrame) -> list[Column]:
+def _day_of(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
+
+
+def _days_and_latest_moment(events: DataFrame, timeout: Column) -> tuple[set[int], Column]:
+    """The days on which the events can have partners, and the time of the last event."""
     moment = F.coalesce("received_at", "finished_at")
-    bounds = events.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
-    return [F.lit(bound).cast("timestamp_ntz") for bound in bounds]
+    reach = events.groupBy(_day_of(moment - timeout), _day_of(moment + timeout)).agg(F.max(moment)).collect()
+    latest = max((row[2].isoformat() for row in reach), default=None)
+    return {day for row in reach for day in row[:2]}, F.lit(latest).cast("timestamp_ntz")
 
 
 def _append_log(release: Release, log: Table, rows: DataFrame, time_column: str) -> None:
-    """Add rows to an ever-growing table. Spark can skip old files by their ``day``, but not by a clock time."""
-    release.append(log.name, rows.select(*log.columns, F.col(time_column).cast("date").alias("day")))
+    release.append(log.name, rows.select(*log.columns), part=_day_of(F.col(time_column)))
 
 
-def _read_log(release: Release, log: Table, days: Column) -> DataFrame:
-    return release.read_or_empty(log.name, f"{log.schema}, day date").where(days).drop("day")
+def _read_log(release: Release, log: Table, days: set[int]) -> DataFrame:
+    return release.read_or_empty(log.name, log.schema, days)
+
+
+def _retract_timeouts(release: Release, answers: DataFrame, days: set[int]) -> None:
+    """Rewrite the days, usually none, that hold a timeout of a question which is answered after all."""
+    is_timeout = F.col("call_id").isNull()
+    disproved = _read_log(release, RESULTS, days).where(is_timeout).join(_answered(answers), "request_id", "semi")
+    if wrong_days := [day for (day,) in disproved.select(_day_of(F.col("received_at"))).distinct().collect()]:
+        results = release.take(RESULTS.name, wrong_days)
+        kept = results.where(~is_timeout).unionByName(_without_answer(results.where(is_timeout), answers))
+        _append_log(release, RESULTS, kept, "received_at")
 
 
 def _new_pairs(
@@ -166,8 +175,12 @@ def _new_pairs(
     return join_side(calls, questions, ["request_id"], "left", salt_by=["call_id"]).where("new_call OR new_question")
 
 
+def _answered(answers: DataFrame) -> DataFrame:
+    return answers.select("request_id").distinct()
+
+
 def _without_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    return questions.join(answers.select("request_id").distinct(), "request_id", "anti")
+    return questions.join(_answered(answers), "request_id", "anti")
 
 
 def _timeouts(questions: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Reports can arrive years after their date and must still count, so no watermark could ever let state go.
 The state therefore lives in the published tables, and each batch is merged into them by ordinary joins and
-aggregations, which also spread a very frequent country over many tasks.
+aggregations, which also spread a very frequent country over many tasks. The state is kept in small parts by
+country, and a batch reads and rewrites only those of its own countries.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +20,21 @@ from gradestar.plans.dashboard import continent_totals, mean_score, summed_total
 from gradestar.plans.sheets import unpivot_ratings
 from gradestar.plans.workbooks import RatingWorkbooks
 from gradestar.scratch import checkpoint
-from gradestar.sinks.store import Release, TableStore
+from gradestar.sinks.store import PART_ROWS, Release, TableStore
 from gradestar.sources.tables import RATING_SHEET, RATING_WORKBOOKS
 from gradestar.sources.workbooks import watch_workbook_folder
 from gradestar.streaming.runner import run_stream
 
+_ARRIVAL = ("received_at", "row_ord")
 
-def ingest_workbooks(release: Release, files: DataFrame) -> None:
+
+class OutOfOrderError(ValueError):
+    """A report was received before one of its country that an earlier batch has already applied."""
+
+
+def ingest_workbooks(release: Release, files: DataFrame, date_formats: Sequence[str] = ()) -> None:
     """Append the files' ratings to ``workbook_ratings`` and a line for each file to ``workbook_ledger``."""
-    workbooks = RatingWorkbooks(files)
+    workbooks = RatingWorkbooks(files, date_formats)
     reports = checkpoint(workbooks.reports())
     release.append("workbook_ratings", unpivot_ratings(reports))
     row_sum = F.aggregate("ratings.score_numeric", F.lit(0.0), lambda total, score: total + score)
@@ -50,7 +58,7 @@ def update_monthly_averages(release: Release, sheet: DataFrame, lookup: DataFram
     release.replace("monthly_averages", months.agg(*summed_totals(), mean_score().alias("avg_score")))
 
 
-def upsert_standing_grades(release: Release, sheet: DataFrame, parts: int) -> None:
+def upsert_standing_grades(release: Release, sheet: DataFrame, part_rows: int) -> None:
     """Merge sheet rows into ``standing_grades``, where a grade gives way only to a more recent one."""
     scores = score_sheet(sheet).checkpoint()
     counts = ", ".join(f"count_if({score} > 0)" for score in scores.score_expressions())
@@ -64,23 +72,32 @@ def upsert_standing_grades(release: Release, sheet: DataFrame, parts: int) -> No
         "row_ord",
         F.col("times_rated")[F.col("metric_no")].alias("times_rated"),
     )
-    part = F.pmod(F.xxhash64("country"), F.lit(parts))
-    release.upsert("standing_grades", changes, part, _most_recent_grades)
+    release.upsert("standing_grades", changes, F.col("country"), _most_recent_grades, part_rows)
 
 
-def raise_downgrade_alerts(release: Release, sheet: DataFrame) -> None:
+def raise_downgrade_alerts(release: Release, sheet: DataFrame, part_rows: int) -> None:
     """Append to ``downgrade_alerts`` every arriving grade that replaces a higher standing one.
 
-    ``standing_reports`` carries the standing grades from batch to batch as packed rows. Having no time of
-    arrival, they are replayed ahead of the batch's own rows.
+    ``standing_reports`` carries the standing grades from batch to batch as packed rows. Those of the batch's
+    countries are replayed ahead of its own rows.
     """
-    arrived = score_sheet(sheet, "received_at").checkpoint()
-    kept = ["country", "report_date", *arrived.word_names]
-    standing = release.read_or_empty("standing_reports", arrived.rows.select(*kept).schema)
-    reports = arrived.with_rows(arrived.rows.unionByName(standing, allowMissingColumns=True))
-    arrival = ["received_at", "row_ord"]
-    release.append("downgrade_alerts", find_downgrades(reports, arrival))
-    release.replace("standing_reports", reports.latest("country", order=["report_date", *arrival]).rows.select(*kept))
+    arrived = score_sheet(sheet, "received_at").rated().checkpoint()
+    country = F.col("country")
+    countries = broadcast_if_small(arrived.rows.select(country).distinct())
+    reports = arrived
+    if "standing_reports" in release:
+        nearby = release.read_parts_of("standing_reports", countries, country)
+        standing = checkpoint(nearby.join(countries, "country", "semi"))
+        _require_later(arrived.rows, standing)
+        reports = arrived.with_rows(arrived.rows.unionByName(standing))
+    release.append("downgrade_alerts", find_downgrades(reports, _ARRIVAL))
+    release.upsert(
+        "standing_reports",
+        checkpoint(reports.latest("country", order=["report_date", *_ARRIVAL]).rows),
+        country,
+        lambda stored, changes: changes.unionByName(stored.join(countries, "country", "anti")),
+        part_rows,
+    )
 
 
 def stream_workbook_ingest(
@@ -90,6 +107,7 @@ def stream_workbook_ingest(
     workbook_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Append the ratings of workbooks as they arrive, and return the ledger of every file seen.
 
@@ -100,7 +118,7 @@ def stream_workbook_ingest(
     else:
         files = RATING_WORKBOOKS.stream(spark, data_dir, files_per_batch).select("file_id", "file_bytes")
     store = TableStore(spark, output_dir)
-    run_stream(files, store, "workbook_ingest", ingest_workbooks, poll_seconds)
+    run_stream(files, store, "workbook_ingest", partial(ingest_workbooks, date_formats=date_formats), poll_seconds)
     return store.read("workbook_ledger").select("file_id", "status", "reports", "ratings", "score_sum")
 
 
@@ -124,16 +142,15 @@ def stream_current_ratings_upsert(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    parts: int = 16,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Keep a table of standing grades current, although old reports can arrive after newer ones.
 
-    The table is divided by country into ``parts``, and a batch rewrites those that it touches.
-    For a large table, choose more parts than a batch has countries.
+    A batch rewrites about ``part_rows`` stored rows for each of its countries at most, however large the table.
     """
     store = TableStore(spark, output_dir)
     sheet = _sheet_stream(spark, data_dir, files_per_batch)
-    run_stream(sheet, store, "standing_grades", partial(upsert_standing_grades, parts=parts), poll_seconds)
+    run_stream(sheet, store, "standing_grades", partial(upsert_standing_grades, part_rows=part_rows), poll_seconds)
     return store.read("standing_grades")
 
 
@@ -143,15 +160,16 @@ def stream_downgrade_alerts(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Raise an alert whenever an arriving report lowers a country's standing grade on a metric.
 
-    Each batch is put in order of ``received_at``. Alerts are final, so files of later batches should not
-    hold rows received earlier.
+    Each batch is put in order of ``received_at``. Alerts are final, so a batch fails with
+    :class:`OutOfOrderError` if it holds a report that was received before one of its country's standing grades.
     """
     store = TableStore(spark, output_dir)
     sheet = _sheet_stream(spark, data_dir, files_per_batch)
-    run_stream(sheet, store, "downgrade_alerts", raise_downgrade_alerts, poll_seconds)
+    run_stream(sheet, store, "downgrade_alerts", partial(raise_downgrade_alerts, part_rows=part_rows), poll_seconds)
     return store.read("downgrade_alerts")
 
 
@@ -160,6 +178,16 @@ def _sheet_stream(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     return RATING_SHEET.stream(spark, data_dir, files_per_batch).drop("report_type", "assessor", "remarks")
 
 
+def _require_later(arrived: DataFrame, standing: DataFrame) -> None:
+    first = arrived.groupBy("country").agg(F.min(F.struct(*_ARRIVAL)).alias("first"))
+    last = standing.groupBy("country").agg(F.max(F.struct(*_ARRIVAL)).alias("last"))
+    if late := first.join(last, "country").where("first < last").first():
+        raise OutOfOrderError(
+            f"row {late.first.row_ord} of {late.country!r} was received before row {late.last.row_ord}, whose alerts"
+            " are final; deliver files in order of received_at, or start afresh with all files in one batch"
+        )
+
+
 def _most_recent_grades(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Regroup only the countries that have changes; the other stored rows pass straight through."""
     countries = broadcast_if_small(changes.select("country").distinct())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from gradestar.cli import JOBS
 from gradestar.crosscheck import crosscheck_sql
+from gradestar.sinks.store import Release
 from gradestar.sources import tables
 
 INPUT_TABLES = (
@@ -121,3 +122,9 @@ def levenshtein(left: str, right: str) -> int:
         for column, b in enumerate(right):
             costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[column] + 1))
     return costs[-1]
+
+
+def rewritten_share(before: Release, after: Release, table: str) -> float:
+    """The share of a table's folders that a later release has replaced."""
+    folders = set(before.folders(table))
+    return len(folders - set(after.folders(table))) / len(folders)

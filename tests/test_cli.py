@@ -13,6 +13,8 @@ def test_options_follow_the_jobs_parameters():
     merge = parser.parse_args(["incremental_star_merge", "--data-dir", "in", "--batch-starts", "--first-batch-no", "4"])
     assert (merge.batch_starts, merge.first_batch_no, merge.output_dir) == ([], 4, None)
     assert parser.parse_args(["lookup_key_conflicts", "--data-dir", "in", "--strict"]).strict
+    reload = parser.parse_args(["star_schema_reload", "--data-dir", "in", "--date-formats", "d/M/yyyy HH:mm", "mai=5"])
+    assert reload.date_formats == ["d/M/yyyy HH:mm", "mai=5"]
     assert all(job.__name__ in parser.format_help() for job in JOBS)
 
 

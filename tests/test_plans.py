@@ -7,16 +7,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradestar.operators.joins import BROADCAST_BYTES, broadcast_if_small
+from gradestar.jobs.reload import publish_star
+from gradestar.operators.joins import BROADCAST_BYTES, broadcast_if_small, with_group_totals
 from gradestar.operators.spreading import spread
 from gradestar.plans.cleaning import long_ratings, parse_report_dates
 from gradestar.plans.continents import reports_with_continent
 from gradestar.plans.dashboard import avg_compliance_score, continent_yearly_trend, top_countries_by_max_score
+from gradestar.plans.downloads import first_download_link
 from gradestar.plans.quality import load_reconciliation
 from gradestar.plans.sheets import sheet_header_roles
 from gradestar.plans.standings import current_ratings, top_countries_per_type
-from gradestar.plans.star import link_country, number_countries
+from gradestar.plans.star import DASHBOARD_VIEW, Star, link_country, number_countries
 from gradestar.session import session_setting
+from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import RATING_SHEET
 from tests.support import report, write_table
 
@@ -69,6 +72,38 @@ def test_a_country_with_a_third_of_the_reports_is_linked_by_many_tasks(spark, as
     assert sum(task_sizes) == 60_000 and max(task_sizes) < 6_000
 
 
+def test_the_published_view_spreads_frequent_ids_over_many_tasks(spark, as_if_large, output_dir, plan_of):
+    country_id, metric_id = "IF(id % 3 = 0, 0, id % 1000) AS country_id", "id % 2 AS metric_id"
+    date = "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR AS report_date"
+    star = Star(
+        spark.range(1_000).selectExpr("string(id) AS country", "'North' AS continent", "id AS country_id"),
+        spark.range(2).selectExpr("string(id) AS metric_code", "'TC' AS type", "id AS metric_id"),
+        spark.range(60_000).selectExpr(country_id, metric_id, date, "4.0D AS score_numeric"),
+    )
+    plain = star.fact_ratings.join(star.dim_country, "country_id").join(star.dim_metric, "metric_id")
+    with session_setting(spark, "spark.sql.shuffle.partitions", 32):
+        view = publish_star(star, TableStore(spark, output_dir), "skewed", ())
+        assert view.exceptAll(plain.select(*DASHBOARD_VIEW.columns)).isEmpty()
+        # With the tiny metric dimension broadcast, the last tasks are those of the join with the countries.
+        for broadcast_bytes, shuffled_joins in ((-1, 2), (4_000, 1)):
+            with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+                tasks = view.groupBy(F.spark_partition_id()).agg(F.count("country"))
+                assert len(re.findall(r"\) SortMergeJoin", plan_of(tasks))) == shuffled_joins
+                sizes = [size for _, size in tasks.collect()]
+            assert sum(sizes) == 60_000 and max(sizes) < 6_000
+
+
+def test_group_totals_leave_a_large_group_spread_out(spark, as_if_large):
+    rows = spark.range(9_000).withColumn("key", F.least(F.col("id"), F.lit(6_000)))
+    totals = with_group_totals(rows, ["key"], {"size": F.count("*")}, salt_by=["id"])
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("size") == 3_000)).collect()
+    assert sum(large for *_, large in tasks) == 3_000 and max(size for _, size, _ in tasks) < 2_500
+
+
+def test_links_are_found_without_python(spark, small_dir, plan_of):
+    assert not re.search("Python|InArrow|InPandas", plan_of(first_download_link(spark, small_dir)))
+
+
 def test_a_side_is_broadcast_by_its_uncompressed_size(spark, plan_of):
     def plan_with(copies: int) -> str:
         side = spark.range(copies).select(F.lit(0).alias("id"), F.repeat(F.lit("x"), 2**20).alias("text"))

@@ -1,20 +1,22 @@
 """Building, publishing, exporting and merging the star schema."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradestar.functions.grades import Family
 from gradestar.functions.headers import LayoutError
 from gradestar.jobs.export import export_star, published_star_export, summarize_export
-from gradestar.jobs.merge import incremental_star_merge, named_facts
+from gradestar.jobs.merge import ChangedBatchError, incremental_star_merge, named_facts
 from gradestar.jobs.published import dashboard_query
 from gradestar.jobs.reload import star_schema_reload
 from gradestar.operators.ranking import order_by_score, top_k
 from gradestar.plans.dashboard import avg_score, avg_score_for_type, max_score, view_totals
+from gradestar.plans.standings import current_ratings
 from gradestar.plans.star import DASHBOARD_VIEW, Star, build_star, star_join
 from gradestar.sinks.database import Database, embedded_database
 from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import CONTINENT_LOOKUP, RATING_SHEET
-from tests.support import assert_matches_sql, assert_same_rows, at, report, tuples, write_table
+from tests.support import assert_matches_sql, assert_same_rows, at, report, rewritten_share, tuples, write_table
 
 HEADERS = ["row_ord", " Jurisdiction ", "Report Type", "Report\nDate", "IO1", "IO2", "R.1", "R.2", "R.10"]
 SHEET = [
@@ -179,3 +181,47 @@ def test_a_merge_survives_a_stop_and_a_replay(spark, odd_dir, data_dir, output_d
     assert_same_rows(store.read("dim_country"), [*countries, ("brand new", "West", next_id)])
     changed = facts.where("country IN ('brand new', 'late comer')").select("country", "score_numeric", "batch_no")
     assert_same_rows(changed, [("brand new", 4.0, 4), ("late comer", 1.0, 4)])
+
+
+def test_a_metric_counts_although_the_first_file_lacks_it(spark, data_dir):
+    write_table(data_dir, RATING_SHEET, [report(1, "A", "2020", r_1="C")], without=["r_40"])
+    write_table(data_dir, RATING_SHEET, [report(2, "A", "2021", r_40="PC")], without=["r_1"])
+    grades = current_ratings(spark, data_dir).select("metric_code", "score_numeric")
+    assert_same_rows(grades, [("R.1", 4.0), ("R.40", 2.0)])
+
+
+def test_a_merge_handles_large_metric_ids_and_updates_the_view(spark, star, data_dir, output_dir):
+    shifted = (table.withColumn("metric_id", F.col("metric_id") + 39_998) for table in star[1:])
+    TableStore(spark, output_dir).write_tables(Star(star.dim_country, *shifted)._asdict())
+    write_table(data_dir, RATING_SHEET, [report(1, "Alpha", "2020-03-04", r_10="C", r_2="PC")])
+    write_table(data_dir, CONTINENT_LOOKUP, [])
+    facts = incremental_star_merge(spark, data_dir, output_dir, batch_starts=[], database="merged", part_rows=3)
+    assert_same_rows(facts.where("batch_no = 1").select("metric_id", "score_numeric"), [(40_000, 4.0), (40_003, 2.0)])
+    view = spark.sql("SELECT metric_code, score_numeric FROM merged.vw_ratings_dashboard WHERE country = 'alpha'")
+    assert_same_rows(view, [("R.10", 4.0), ("IO1", 2.0), ("R.2", 2.0)])
+
+
+def test_a_changed_batch_is_merged_if_it_is_the_latest_and_else_refused(spark, data_dir, output_dir):
+    write_table(data_dir, CONTINENT_LOOKUP, [])
+    write_table(data_dir, RATING_SHEET, [report(1, "A", "2020", r_1="C")])
+    incremental_star_merge(spark, data_dir, output_dir)
+    write_table(data_dir, RATING_SHEET, [report(2, "B", "2025", received="2025-03-01", r_1="C")])
+    facts = incremental_star_merge(spark, data_dir, output_dir)
+    assert_same_rows(facts.select("country", "batch_no"), [("a", 1), ("b", 3)])
+    write_table(data_dir, RATING_SHEET, [report(3, "C", "2020", r_1="C")])
+    with pytest.raises(ChangedBatchError, match="batch 1 has 2 reports .* as batch 4"):
+        incremental_star_merge(spark, data_dir, output_dir)
+
+
+def test_a_small_merge_rewrites_a_small_share_of_the_facts(spark, tmp_path, output_dir):
+    history = [report(number, "Hot Land", f"{1700 + number // 12}-{number % 12 + 1}", r_1="C") for number in range(5_000)]
+    corrections = [report(number, "Hot Land", f"2020-{number % 5 + 1}", r_1="NC") for number in range(100)]
+    releases = []
+    for batch_no, delivery in enumerate([history, corrections]):
+        folder = str(tmp_path / str(batch_no))
+        write_table(folder, CONTINENT_LOOKUP, [])
+        write_table(folder, RATING_SHEET, delivery)
+        facts = incremental_star_merge(spark, folder, output_dir, [], batch_no, part_rows=100)
+        releases.append(TableStore(spark, output_dir).current())
+    assert_same_rows(facts.groupBy("score_numeric").count(), [(4.0, 4_995), (1.0, 5)])
+    assert 0 < rewritten_share(*releases, "fact_ratings") <= 0.1

@@ -45,25 +45,34 @@ def test_a_batch_is_applied_once(spark, store):
 
 
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
-    def upsert(*rows):
+    def upsert(ids, value):
         with store.release() as release:
-            changes = spark.createDataFrame(rows, "id int, value string")
-            release.upsert("a", changes, F.col("id") % 2, overwrite_by("id"))
+            changes = spark.createDataFrame([(number, value) for number in ids], "id int, value string")
+            release.upsert("a", changes, F.col("id"), overwrite_by("id"), part_rows=10)
         return set(store.current().folders("a"))
 
-    before = upsert((1, "old"), (2, "old"), (3, "old"))
-    after = upsert((3, "new"), (5, "new"))
-    assert len(before & after) == 1 and upsert() == after
-    assert_same_rows(store.read("a"), [(1, "old"), (2, "old"), (3, "new"), (5, "new")])
+    before = upsert(range(99), "old")
+    after = upsert([98, 99], "new")
+    assert len(before) == 10 and len(before - after) <= 2 and upsert([], "none") == after
+    assert_same_rows(store.read("a"), [(number, "old" if number < 98 else "new") for number in range(100)])
 
 
-def test_an_upsert_divides_a_table_anew_if_it_has_to(spark, store):
-    store.publish("a", spark.range(6))
-    for parts in (2, 3):
+def test_an_upsert_divides_a_table_anew_whenever_it_has_doubled(spark, store):
+    store.publish("a", spark.range(50))
+    for first, end, parts in ((49, 70, 2), (69, 140, 2), (139, 210, 5)):
         with store.release() as release:
-            release.upsert("a", spark.range(5, 7), F.col("id") % parts, overwrite_by("id"))
+            release.upsert("a", spark.range(first, end), F.col("id"), overwrite_by("id"), part_rows=50)
         assert len(release.folders("a")) == parts
-        assert_same_rows(store.read("a"), [(number,) for number in range(7)])
+        assert_same_rows(store.read("a"), [(number,) for number in range(end)])
+
+
+def test_parts_are_read_and_taken_without_the_others(spark, store):
+    with store.release() as release:
+        for _ in range(2):
+            release.append("a", spark.range(6), part=F.col("id") % 3)
+        assert all("part=1" in file for file in release.read("a", [1]).inputFiles())
+        assert_same_rows(release.take("a", [0, 1, 7]), [(0,), (1,), (3,), (4,)] * 2)
+    assert_same_rows(store.read("a"), [(2,), (5,)] * 2)
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, monkeypatch):

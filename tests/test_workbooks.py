@@ -18,7 +18,7 @@ from gradestar.sources.tables import LOOKUP_WORKBOOKS, PUBLISHER_PAGES, RATING_W
 from gradestar.sources.workbooks import NULL_TEXTS
 from gradestar.streaming.ratings import stream_workbook_ingest
 from tests.support import assert_same_rows, at, read_table, sql_result, tuples, write_table
-from tests.xlsx_files import workbook
+from tests.xlsx_files import with_damaged_lzma, workbook
 
 HEADER = ["Country", "Report date", "IO1", "R.1"]
 FIRST_EDITION = {5: HEADER, 6: ["A", "2020", "HE", "C"], 7: ["a", "2020", None, "PC"], 8: ["B", "2020", "LE"]}
@@ -253,3 +253,30 @@ def test_a_folder_is_watched(spark, data_dir, output_dir, files):
     Path(data_dir, "new.xlsx").write_bytes(files[101])
     ledger = stream_workbook_ingest(spark, "", output_dir, workbook_dir=data_dir)
     assert tuples(ledger.drop("file_id")) == [("loaded", 3, 4, 11.0)]
+
+
+def test_no_kind_of_damage_stops_the_other_files(spark, data_dir, output_dir):
+    ratings, lookup = workbook(FIRST_EDITION), workbook({1: ["pays", "continent"], 2: ["A", "North"]})
+    fetched = "https://a.example/ratings.xlsx", at("2024-01-01")
+    write_table(data_dir, RATING_WORKBOOKS, [(1, *fetched, with_damaged_lzma(ratings)), (2, *fetched, ratings)])
+    write_table(data_dir, LOOKUP_WORKBOOKS, [(1, "damaged", with_damaged_lzma(lookup)), (2, "intact", lookup)])
+    for job, ledger in ((read_rating_workbooks, "unreadable"), (read_lookup_workbooks, "rejected_lookup")):
+        assert tuples(job(spark, data_dir, output_dir).select("file_id").distinct()) == [(2,)]
+        (listed,) = TableStore(spark, output_dir).read(f"{ledger}_workbooks").collect()
+        assert listed.file_id == 1 and listed.problem.startswith("LZMAError")
+    ingested = stream_workbook_ingest(spark, data_dir).select("file_id", "status")
+    assert_same_rows(ingested, [(1, "unreadable"), (2, "loaded")])
+
+
+def test_null_texts_stay_as_written_in_headers_only(spark, data_dir):
+    content = workbook({5: ["NA", "", "null"], 6: ["a", "b", "NA"]})
+    write_table(data_dir, RATING_WORKBOOKS, [(1, "https://a.example/ratings.xlsx", at("2024-01-01"), content)])
+    assert_same_rows(read_rating_workbooks(spark, data_dir), [(1, 6, 0, "NA", "a"), (1, 6, 1, None, "b")])
+
+
+def test_workbook_loads_take_further_date_formats(spark, data_dir):
+    content = workbook({5: HEADER, 6: ["A", "Sept 2021", "HE"]})
+    write_table(data_dir, RATING_WORKBOOKS, [(1, "https://a.example/ratings.xlsx", at("2024-01-01"), content)])
+    write_table(data_dir, LOOKUP_WORKBOOKS, [])
+    assert workbook_folder_to_star(spark, data_dir).isEmpty()
+    assert workbook_folder_to_star(spark, data_dir, date_formats=["sept=9"]).first().report_date == at("2021-09-01")
