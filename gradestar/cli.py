@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from gradestar.jobs import export, merge, published, reload
+from gradestar.jobs import corrections, export, merge, published, reload, replay
 from gradestar.models import clusters, correlations, imputation, linear, peers, recovery
 from gradestar.plans import (
     cleaning,
@@ -24,7 +24,7 @@ from gradestar.plans import (
     star,
     workbooks,
 )
-from gradestar.questions import answers, completion, intake, prompts, quota, replies, usage, validation
+from gradestar.questions import answers, completion, intake, prompts, quota, replies, resends, usage
 from gradestar.session import build_session
 from gradestar.streaming import questions as question_streams
 from gradestar.streaming import ratings as rating_streams
@@ -39,6 +39,8 @@ JOBS: tuple[Job, ...] = (
     reload.published_ratings_refresh,
     reload.publisher_download_status,
     merge.incremental_star_merge,
+    replay.quarantined_reports_replay,
+    corrections.apply_country_corrections,
     export.star_database_export,
     export.published_star_export,
     published.dashboard_query,
@@ -99,7 +101,7 @@ JOBS: tuple[Job, ...] = (
     replies.reply_rule_audit,
     answers.generate_sql_batch,
     answers.generate_sql_live,
-    validation.generated_sql_validation,
+    resends.failed_question_recovery,
     quota.quota_dispatch_schedule,
     usage.daily_question_outcomes,
     usage.question_answer_cache,

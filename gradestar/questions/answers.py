@@ -10,7 +10,7 @@ from gradestar.operators.ranking import top_k_per_group
 from gradestar.questions.clients import HostedModel, Model
 from gradestar.questions.completion import CallLimits, send_prompts
 from gradestar.questions.intake import read_requests, valid_questions
-from gradestar.questions.outcomes import status_of
+from gradestar.questions.outcomes import OK, error_message, status_of
 from gradestar.questions.prompts import MODEL_NAME, chat_prompts
 from gradestar.questions.quota import Quota
 from gradestar.questions.replies import interpret
@@ -18,31 +18,41 @@ from gradestar.scratch import checkpoint
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import MODEL_REPLIES
 
-_TABLE = "sql_answers"
+ANSWERS = "sql_answers"
 
+# The parts of that table, so that a second attempt rewrites only the failures that it hasn't seen before.
+ANSWERED, FAILED, REVIEWED = range(3)
 
-def first_calls(calls: DataFrame) -> DataFrame:
-    """The first logged call for each request. Nothing is retried, so later ones never reach the asker."""
-    return top_k_per_group(calls, ["request_id"], [F.asc("call_id")], 1).drop("place")
+
+def numbered_calls(calls: DataFrame, number: int) -> DataFrame:
+    """Each request's logged call with this number, from 1. The log keeps no ``error_text``."""
+    chosen = top_k_per_group(calls, ["request_id"], [F.asc("call_id")], number).where(F.col("place") == number)
+    return chosen.drop("place").withColumn("error_text", F.lit(None).cast("string"))
+
+
+def reply_outcomes(calls: DataFrame, *carry: str) -> DataFrame:
+    """Each call's ``request_id``, ``finished_at`` and ``reply``: its status, kind of error, SQL and message."""
+    cause = F.coalesce("failure", F.concat(F.lit("HTTP "), F.col("http_status").cast("string")))
+    message = error_message(F.col("error_kind"), cause, F.col("error_text")).alias("message")
+    reply = F.struct("status", "error_kind", "sql", message).alias("reply")
+    return interpret(calls).select("request_id", "finished_at", reply, *carry)
 
 
 def with_answers(checked: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give checked requests their ``sql`` or final error, from at most one reply each.
+    """Give checked requests their ``sql`` or their error and its ``message``, from at most one reply each.
 
     A rejected request stays rejected, and a valid one without a reply has timed out.
     """
-    outcomes = interpret(replies).select("request_id", F.struct("sql", "error_kind").alias("reply"))
-    rejected = F.col("error_kind").isNotNull()
-    error_kind = (
-        F.when(rejected, F.col("error_kind"))
-        .when(F.col("reply").isNull(), "timeout")
-        .otherwise(F.col("reply.error_kind"))
-    )
-    return checked.join(outcomes, "request_id", "left").select(
+    answered = F.col("error_kind").isNull() & F.col("reply").isNotNull()
+    own_error = F.coalesce("error_kind", F.lit("timeout"))
+    error_kind = F.when(answered, F.col("reply.error_kind")).otherwise(own_error)
+    return checked.join(reply_outcomes(replies), "request_id", "left").select(
         *(name for name in checked.columns if name not in ("status", "error_kind")),
-        F.when(~rejected, F.col("reply.sql")).alias("sql"),
+        F.when(answered, F.col("reply.sql")).alias("sql"),
         status_of(error_kind).alias("status"),
         error_kind.alias("error_kind"),
+        F.when(answered, F.col("reply.message")).otherwise(error_message(own_error)).alias("message"),
+        "finished_at",
     )
 
 
@@ -56,7 +66,7 @@ def generate_sql(
 
 def replay_calls(prompts: DataFrame, calls: DataFrame) -> DataFrame:
     """Answer prompts from a log of earlier calls instead of from a model."""
-    return first_calls(calls).join(prompts, "request_id", "semi")
+    return numbered_calls(calls, 1).join(prompts, "request_id", "semi")
 
 
 def generate_sql_batch(
@@ -69,19 +79,21 @@ def generate_sql_batch(
 ) -> DataFrame:
     """Answer the question requests into ``sql_answers``, from a model or else from the logged replies.
 
-    Requests that already have a stored answer keep it, so a restart works only on the remaining ones.
+    Requests that already have a stored answer keep it, so a restart works only on the remaining ones. The stored
+    table also has each failure's ``message``.
     """
     store = TableStore(spark, output_dir)
     if model is None:
         respond = partial(replay_calls, calls=MODEL_REPLIES.read(spark, data_dir))
     else:
         respond = partial(send_prompts, model=model, store=store, limits=limits)
-    answered = store.current().read_or_empty(_TABLE, "request_id bigint")
+    answered = store.current().read_or_empty(ANSWERS, "request_id bigint")
     remaining = read_requests(spark, data_dir).drop("received_at").join(answered, "request_id", "anti")
-    answers = generate_sql(remaining, respond, model_name)
+    no_resend = {"tokens": F.lit(None).cast("bigint"), "send_minute": F.lit(None).cast("timestamp_ntz")}
+    answers = generate_sql(remaining, respond, model_name).withColumns(no_resend)
     with store.release() as release:
-        release.append(_TABLE, answers)
-    return store.read(_TABLE)
+        release.append(ANSWERS, answers, part=F.when(F.col("status") == OK, ANSWERED).otherwise(FAILED))
+    return store.read(ANSWERS).select("request_id", "question", "sql", "status", "error_kind")
 
 
 def generate_sql_live(
@@ -94,7 +106,9 @@ def generate_sql_live(
     concurrent_calls: int = 1,
     calls_per_minute: int = Quota.calls_per_minute,
     prompts_per_wave: int = 100,
+    calls_per_day: int = Quota.calls_per_day,
+    tokens_per_minute: int = Quota.tokens_per_minute,
 ) -> DataFrame:
-    """Answer the question requests by calling a hosted chat-completions endpoint, within its rate limit."""
-    limits = CallLimits(concurrent_calls, calls_per_minute, prompts_per_wave)
+    """Answer the question requests by calling a hosted chat-completions endpoint, within its quotas."""
+    limits = CallLimits(concurrent_calls, calls_per_minute, prompts_per_wave, calls_per_day, tokens_per_minute)
     return generate_sql_batch(spark, data_dir, output_dir, HostedModel(endpoint, api_key), model_name, limits)

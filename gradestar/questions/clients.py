@@ -1,6 +1,7 @@
 """Ways to reach a language model. Any picklable callable of the :data:`Model` shape will do."""
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -13,6 +14,12 @@ Model = Callable[[str, float], tuple[int, str]]
 
 _LONGEST_ECHO = 500
 
+# What introduces a credential in an error text: an authorization scheme, a parameter's name, or an address's "//".
+_CREDENTIAL = re.compile(
+    r"""(\b(?:bearer|basic)\s+|(?:key|token|secret|password)["']?\s*[=:]\s*["']?|//(?=[^/\s]*@))[^\s"'&,;@]+""",
+    re.IGNORECASE,
+)
+
 
 @dataclass
 class HostedModel:
@@ -26,9 +33,9 @@ class HostedModel:
         try:
             response = self._http.post(self.endpoint, data=payload.encode(), headers=headers, timeout=timeout)
         except requests.Timeout as error:
-            raise TimeoutError from error
+            raise TimeoutError(str(error)) from error
         except requests.ConnectionError as error:
-            raise ConnectionError from error
+            raise ConnectionError(str(error)) from error
         return response.status_code, response.content.decode(errors="replace")
 
     @cached_property
@@ -36,6 +43,12 @@ class HostedModel:
         return requests.Session()
 
 
+def error_text(error: Exception, model: Model) -> str:
+    """What a call's error says, without the model's ``api_key`` and anything else that looks like a credential."""
+    api_key = getattr(model, "api_key", None)
+    return _CREDENTIAL.sub(r"\1***", str(error).replace(api_key, "***") if api_key else str(error))
+
+
 def echo_model(payload: str, timeout: float) -> tuple[int, str]:
     """An offline stand-in for dry runs, which answers with the question itself.
 

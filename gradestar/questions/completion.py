@@ -10,54 +10,89 @@ import math
 import signal
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gradestar.questions.clients import Model, echo_model
+from gradestar.questions.clients import Model, echo_model, error_text
+from gradestar.questions.dispatch import Spent, reserved_tokens
 from gradestar.questions.prompts import build_prompts
+from gradestar.questions.quota import Quota
 from gradestar.scratch import checkpoint, stage
 from gradestar.sinks.store import TableStore
 
 TIMEOUT_SECONDS = 30
 
-_TABLE = "completions"
-_REPLY = pa.schema({"request_id": pa.int64(), "http_status": pa.int32(), "body": pa.string(), "failure": pa.string()})
+COMPLETIONS = "completions"
+RESENT_COMPLETIONS = "resent_completions"
+
+_REPLY = pa.schema(
+    {
+        "request_id": pa.int64(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "failure": pa.string(),
+        "error_text": pa.string(),
+        "tokens": pa.int64(),
+        "send_minute": pa.timestamp("us"),
+        "finished_at": pa.timestamp("us"),
+    }
+)
+_MICROSECONDS = 10**6
+_UNLIMITED = 2**50
 
 
 @dataclass(frozen=True)
 class CallLimits:
-    """How many calls run at once, how many may start per minute, and how often replies are stored."""
+    """How many calls run at once, how many a stop may repeat, and the provider's quotas, by default none."""
 
     concurrent_calls: int = 8
-    calls_per_minute: float = math.inf
-    prompts_per_wave: int = 250_000
+    calls_per_minute: int = _UNLIMITED
+    prompts_per_wave: int = 1_000
+    calls_per_day: int = _UNLIMITED
+    tokens_per_minute: int = _UNLIMITED
 
+    @property
+    def quota(self) -> Quota:
+        return Quota(self.calls_per_minute, self.calls_per_day, self.tokens_per_minute)
 
-def send_prompts(prompts: DataFrame, model: Model, store: TableStore, limits: CallLimits = CallLimits()) -> DataFrame:
-    """Call the model once for every prompt without a reply in ``completions``, and return that table."""
-    schema = from_arrow_schema(_REPLY)
-    seconds_per_call = 60 * limits.concurrent_calls / limits.calls_per_minute
 
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            due = _paced(batch.to_pylist(), seconds_per_call)
-            replies = [{"request_id": prompt["request_id"], **_call(model, prompt["payload"])} for prompt in due]
-            yield pa.RecordBatch.from_pylist(replies, _REPLY)
+# Calls to the offline stand-in cost nothing, so they needn't be stored as often.
+_OFFLINE_LIMITS = CallLimits(prompts_per_wave=250_000)
+
 
-    answered = store.current().read_or_empty(_TABLE, schema)
-    pending = prompts.select("request_id", "payload").join(answered, "request_id", "anti")
+def send_prompts(
+    prompts: DataFrame,
+    model: Model,
+    store: TableStore,
+    limits: CallLimits = CallLimits(),
+    table: str = COMPLETIONS,
+    first_minute: int = 0,
+) -> DataFrame:
+    """Call the model once for every prompt without a reply in ``table``, and return that table.
+
+    Calls wait for the quotas, by the UTC clock, and for ``first_minute``. The whole prompt counts against the token
+    quota, and so do all calls that the store already holds.
+    """
+    schema = from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)
+    tokens = reserved_tokens("system_message", "user_message").alias("tokens")
+    answered = store.current().read_or_empty(table, schema)
+    pending = prompts.select("request_id", "payload", tokens).join(answered, "request_id", "anti")
     for wave in _waves(pending, limits.prompts_per_wave):
-        # A task makes one call at a time, so the number of tasks limits the concurrent calls.
-        callers = wave.repartition(limits.concurrent_calls, "request_id")
         with store.release() as release:
-            release.append(_TABLE, callers.mapInArrow(call_all, schema))
-    return store.current().read_or_empty(_TABLE, schema)
+            callers, spent = limits.concurrent_calls, Spent()
+            if min(astuple(limits.quota)) < _UNLIMITED:
+                first, resent = (release.read_or_empty(name, schema) for name in (COMPLETIONS, RESENT_COMPLETIONS))
+                callers, spent = _affordable_callers(wave, limits), Spent.by(first.union(resent))
+            # A task makes one call at a time, so the number of tasks limits the concurrent calls.
+            call_all = _caller(model, limits.quota, spent.at(first_minute), callers)
+            release.append(table, wave.repartition(callers, "request_id").mapInArrow(call_all, schema))
+    return store.current().read_or_empty(table, schema)
 
 
 def complete_prompts(
@@ -65,18 +100,48 @@ def complete_prompts(
     data_dir: str,
     output_dir: str | None = None,
     model: Model = echo_model,
-    limits: CallLimits = CallLimits(),
+    limits: CallLimits | None = None,
 ) -> DataFrame:
     """Send every prompt to a model once, by default the offline stand-in, keeping failures as rows."""
-    return send_prompts(build_prompts(spark, data_dir), model, TableStore(spark, output_dir), limits)
+    limits = limits or (_OFFLINE_LIMITS if model is echo_model else CallLimits())
+    replies = send_prompts(build_prompts(spark, data_dir), model, TableStore(spark, output_dir), limits)
+    return replies.select("request_id", "http_status", "body", "failure")
+
+
+def _affordable_callers(wave: DataFrame, limits: CallLimits) -> int:
+    """As many callers as can each have an equal share of the quotas that still fits the largest prompt."""
+    largest_calls = limits.tokens_per_minute // (wave.agg(F.max("tokens")).first()[0] or 1)
+    return max(min(limits.concurrent_calls, limits.calls_per_minute, limits.calls_per_day, largest_calls), 1)
+
+
+def _caller(model: Model, quota: Quota, spent: Spent, callers: int) -> Callable:
+    """The function of one task, which keeps to its share of the quotas and of what is left of them."""
+    share = Quota(*(limit // callers for limit in astuple(quota)))
+    spent_share = Spent(spent.minute, *(math.ceil(used / callers) for used in astuple(spent)[1:]))
+
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        account, next_start = spent_share, 0.0
+        for batch in batches:
+            replies = []
+            for prompt in batch.to_pylist():
+                account = _wait_for_turn(account, share, prompt["tokens"], next_start)
+                next_start = time.time() + 60 / share.calls_per_minute
+                reply = prompt | _call(model, prompt["payload"])
+                moments = {"send_minute": account.minute * 60, "finished_at": time.time()}
+                replies.append(reply | {name: int(seconds * _MICROSECONDS) for name, seconds in moments.items()})
+            yield pa.RecordBatch.from_pylist(replies, _REPLY)
+
+    return call_all
 
 
-def _paced(prompts: list[dict], seconds_each: float) -> Iterator[dict]:
-    for prompt in prompts:
-        done_by = time.monotonic() + seconds_each
-        yield prompt
-        if (spare := done_by - time.monotonic()) > 0:
-            time.sleep(spare)
+def _wait_for_turn(account: Spent, quota: Quota, tokens: int, earliest: float) -> Spent:
+    """Sleep until a call of this size may start, and return the account with that call."""
+    while True:
+        now = time.time()
+        charged = account.at(int(now // 60)).after(quota, tokens)
+        if (wait := max(charged.minute * 60, earliest) - now) <= 0:
+            return charged
+        time.sleep(wait)
 
 
 def _call(model: Model, payload: str) -> dict:
@@ -84,12 +149,10 @@ def _call(model: Model, payload: str) -> dict:
     try:
         with _deadline(TIMEOUT_SECONDS):
             http_status, body = model(payload, TIMEOUT_SECONDS)
-    except TimeoutError:
-        return {"failure": "timeout"}
-    except ConnectionError:
-        return {"failure": "connection"}
     except Exception as error:
-        return {"failure": type(error).__name__}
+        kinds = {TimeoutError: "timeout", ConnectionError: "connection"}
+        failure = next((name for kind, name in kinds.items() if isinstance(error, kind)), type(error).__name__)
+        return {"failure": failure, "error_text": error_text(error, model) or None}
     return {"http_status": http_status, "body": body}
 
 

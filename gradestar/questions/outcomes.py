@@ -19,6 +19,26 @@ ERROR_STATUS = {
     "timeout": 504,
 }
 
+# The errors after which the same question may well succeed.
+TEMPORARY_ERRORS = ("rate_limited", "unreachable", "timeout")
+
+_ERROR_WORDING = {
+    "empty_question": "The request holds no question",
+    "bad_credentials": "The provider refused the API key",
+    "rate_limited": "The provider's rate limit was reached",
+    "upstream_http": "The provider reported an error",
+    "bad_response": "The reply had an unexpected format",
+    "other": "The request or its reply could not be processed",
+    "unreachable": "The provider could not be reached",
+    "timeout": "No reply came in time",
+}
+
+
+def error_message(error_kind: Column, *details: Column) -> Column:
+    """A sentence for the asker, followed by those ``details`` that aren't null; null where there is no error."""
+    wording = F.try_element_at(constant(_ERROR_WORDING, "map<string, string>"), error_kind)
+    return F.when(error_kind.isNotNull(), F.concat_ws(": ", wording, *details))
+
 
 def status_of(error_kind: Column) -> Column:
     """The status for a kind of error, or 200 where there is none."""

@@ -1,6 +1,6 @@
 """When each question may be sent without exceeding the model provider's quotas."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from gradestar.operators.ordering import sequence_rows
 from gradestar.questions.intake import read_requests, valid_questions
 from gradestar.scratch import checkpoint
 
-_MINUTES_PER_DAY = 1440
+MINUTES_PER_DAY = 1440
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,10 @@ class Quota:
     calls_per_day: int = 14_400
     tokens_per_minute: int = 6_000
 
+    def __post_init__(self):
+        if min(astuple(self)) < 1:
+            raise ValueError("every quota must be at least 1")
+
 
 def send_minutes(questions: DataFrame, quota: Quota = Quota()) -> DataFrame:
     """Assign each question the earliest minute that a first-come, first-served queue under the quota allows.
@@ -30,7 +34,7 @@ def send_minutes(questions: DataFrame, quota: Quota = Quota()) -> DataFrame:
     running minima and maxima over one row per day and per minute.
     """
     per_minute = quota.calls_per_minute
-    slots_per_day = per_minute * _MINUTES_PER_DAY
+    slots_per_day = per_minute * MINUTES_PER_DAY
     per_day = min(quota.calls_per_day, slots_per_day)
 
     arrivals = checkpoint(questions.select("request_id", "received_at"))
@@ -49,13 +53,13 @@ def send_minutes(questions: DataFrame, quota: Quota = Quota()) -> DataFrame:
     # What its own day can't send waits at the head of the queue, which then moves a full quota per day.
     overflow = place - F.col("sent_through")
     later_day = day + 1 + _whole_part(overflow, per_day)
-    send = F.when(overflow < 0, day * _MINUTES_PER_DAY + _whole_part(slot_today, per_minute)).otherwise(
-        later_day * _MINUTES_PER_DAY + _whole_part(overflow % per_day, per_minute)
+    send = F.when(overflow < 0, day * MINUTES_PER_DAY + _whole_part(slot_today, per_minute)).otherwise(
+        later_day * MINUTES_PER_DAY + _whole_part(overflow % per_day, per_minute)
     )
     return planned.withColumn("send", send).select(
         "request_id",
         F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + send * INTERVAL 1 MINUTE").alias("send_minute"),
-        (F.col("send") - day * _MINUTES_PER_DAY - F.col("minute")).alias("wait_minutes"),
+        (F.col("send") - day * MINUTES_PER_DAY - F.col("minute")).alias("wait_minutes"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradestar.functions.dates import milliseconds_between
 from gradestar.functions.text import fold_wording
-from gradestar.questions.answers import first_calls, with_answers
+from gradestar.questions.answers import numbered_calls, with_answers
 from gradestar.questions.intake import read_requests, valid_questions
 from gradestar.questions.outcomes import OK
 from gradestar.scratch import checkpoint
@@ -86,4 +86,4 @@ def approx_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_answers(read_requests(spark, data_dir), first_calls(MODEL_REPLIES.read(spark, data_dir)))
+    return with_answers(read_requests(spark, data_dir), numbered_calls(MODEL_REPLIES.read(spark, data_dir), 1))

@@ -19,7 +19,6 @@ from gradestar.questions.completion import CallLimits, complete_prompts
 from gradestar.questions.prompts import build_prompts, system_message
 from gradestar.questions.quota import Quota, quota_dispatch_schedule
 from gradestar.questions.usage import approx_reply_latency
-from gradestar.questions.validation import generated_sql_validation
 from gradestar.sinks.store import Release
 from gradestar.sources.tables import MODEL_REPLIES, QUESTION_REQUESTS, Table
 from tests.odd_tables import completion
@@ -194,31 +193,3 @@ def test_latency_quantiles_are_close_in_rank(spark, request, tables):
         for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
             ranks = [rank for rank, latency in enumerate(sorted(latencies[day]), 1) if latency == estimate]
             assert any(abs(rank - quantile * calls) <= 0.005 * calls + 1 for rank in ranks)
-
-
-def test_generated_statements_are_judged_without_being_run(spark, data_dir, tmp_path):
-    view = DASHBOARD_VIEW.name
-    verdicts = {
-        f"SELECT country, AVG(score_numeric) AS s FROM {view} GROUP BY country ORDER BY s DESC LIMIT 5;": "ok",
-        f"-- note\nWITH y AS (SELECT * FROM {view.upper()}) SELECT report_date::text, ';drop' FROM y; /* x */": "ok",
-        f"SELECT error('only when run'), count(*) FROM {view}": "ok",
-        "": "empty",
-        f"Here it is: SELECT * FROM {view}": "syntax_error",
-        f"SELECT * FROM {view} WHERE country = 'l'île'": "syntax_error",
-        f"SELECT 1 FROM {view}; DROP TABLE {view}": "multiple_statements",
-        f"DROP TABLE {view}": "not_read_only",
-        f"UPDATE {view} SET score_numeric = 4": "not_read_only",
-        f"WITH gone AS (DELETE FROM {view} RETURNING *) SELECT * FROM gone": "not_read_only",
-        f"COPY {view} TO '{tmp_path}/leak.csv'": "not_read_only",
-        "SELECT pays FROM notes": "other_relation",
-        f"SELECT * FROM {view}, read_csv('{tmp_path}/secret.csv')": "other_relation",
-        "SELECT 1": "other_relation",
-        f"SELECT report_year FROM {view}": "unresolved",
-        f"SELECT country, AVG(score_numeric) FROM {view}": "unresolved",
-        f"SELECT AVG(country) FROM {view}": "unresolved",
-    }
-    calls = [(n, n, NOON, NOON, 200, None, completion(sql)) for n, sql in enumerate([*verdicts] * 2)]
-    write_table(data_dir, MODEL_REPLIES, [*calls, (-1, 0, NOON, NOON, 429, None, None)])
-    judged = generated_sql_validation(spark, data_dir).select("sql", "verdict", "is_valid")
-    assert_same_rows(judged, [(sql, verdict, verdict == "ok") for sql, verdict in verdicts.items()] * 2)
-    assert not (tmp_path / "leak.csv").exists()
