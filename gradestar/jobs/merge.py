@@ -81,8 +81,9 @@ def incremental_star_merge(
     digests |= _digests(scores.with_rows(batches))
 
     for number in _pending(digests, star_notes(store.current()).get("merged", {})):
+        batch = scores.with_rows(batches.where(F.col("batch_no") == number))
         with store.release() as release:
-            merge_batch(release, scores.with_rows(batches.where(F.col("batch_no") == number)), lookup, number, part_rows)
+            merge_batch(release, batch, lookup, number, part_rows)
             star_notes(release).setdefault("merged", {})[str(number)] = digests[number]
     register_star(store, database)
     return named_facts(store)

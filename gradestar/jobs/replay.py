@@ -47,7 +47,7 @@ FURTHER_DATE_FORMATS = (
 
 
 def replay_quarantine(release: Release, lookup: DataFrame, date_formats: Sequence[str]) -> None:
-    """Move the reports that ``date_formats`` can date from the quarantine into the star, and note them in the ledger."""
+    """Move the reports that ``date_formats`` can date from the quarantine into the star and the ledger."""
     scores = score_sheet(_undated(release), date_formats=date_formats).checkpoint()
     ledger = release.read_or_empty(LEDGER.name, LEDGER.schema)
     if not scores.rows.isEmpty():

@@ -61,7 +61,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
         sample = points.orderBy(F.xxhash64("name", F.lit(round_no)), "name").limit(_SAMPLE_SIZE).toArrow()
         if (share := _audited_share(found, points, sample, k)) >= _AUDIT_SHARE:
             return found.select("name", "place", "neighbour", "distance")
-    raise SearchFailedError(f"after {sum(_CURVES_PER_ROUND)} curves, only {share:.0%} of the neighbours are near enough")
+    raise SearchFailedError(f"after {sum(_CURVES_PER_ROUND)} curves, only {share:.0%} of neighbours are near enough")
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:

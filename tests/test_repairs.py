@@ -122,7 +122,8 @@ def test_hand_worked_corrections(spark, as_if_large, data_dir, output_dir, monke
 
 
 def test_a_retired_id_is_never_given_again(spark, data_dir, output_dir):
-    write_table(data_dir, RATING_SHEET, [report(1, "Peru", "2020"), report(2, "Perú", "2020"), report(3, "Chad", "44197")])
+    sheet = [report(1, "Peru", "2020"), report(2, "Perú", "2020"), report(3, "Chad", "44197")]
+    write_table(data_dir, RATING_SHEET, sheet)
     write_table(data_dir, CONTINENT_LOOKUP, [(1, "peru", "South")])
     assert tuples(apply_country_corrections(spark, data_dir, output_dir)) == [("peru", "South", 1, 1, 0, None)]
     assert quarantined_reports_replay(spark, data_dir, output_dir).first().country_id == 3

@@ -43,7 +43,7 @@ def stepped_through(calls: list[tuple[int, int, int]], quota: Quota) -> list[tup
     return sent
 
 
-@pytest.mark.parametrize("quota", [Quota(), Quota(3, 700, 6_000), Quota(30, 10_000, 1_100), Quota(5, 3, 2_000)], ids=str)
+@pytest.mark.parametrize("quota", [Quota(), Quota(3, 700, 6_000), Quota(30, 9_000, 1_100), Quota(5, 3, 2_000)], ids=str)
 def test_the_plan_equals_stepping_through_the_queue_also_after_a_restart(spark, as_if_large, quota):
     chance = random.Random(quota.calls_per_day)
     starts = {540: 40, 1_430: 900, 1_460: 30, 2_879: 3_000, 9_000: 200}
@@ -123,7 +123,8 @@ def test_real_calls_keep_all_quotas_and_their_error_texts(spark, data_dir, outpu
         message = "The provider could not be reached: connection: reset by https://model.example/?key=***"
         assert_same_rows(rows.select("request_id", "status", "message"), [(n, 503, message) for n in range(3)])
 
-    first, resent = (TableStore(spark, output_dir).read(name).collect() for name in ("completions", "resent_completions"))
+    store = TableStore(spark, output_dir)
+    first, resent = (store.read(name).collect() for name in ("completions", "resent_completions"))
     assert (len(first), len(resent)) == (8, 3)
     assert min(call.tokens for call in first) > 500 + len(system_message()) / 4
     assert min(call.send_minute for call in resent) >= max(call.finished_at for call in first if call.failure) + MINUTE

@@ -214,7 +214,7 @@ def test_a_changed_batch_is_merged_if_it_is_the_latest_and_else_refused(spark, d
 
 
 def test_a_small_merge_rewrites_a_small_share_of_the_facts(spark, tmp_path, output_dir):
-    history = [report(number, "Hot Land", f"{1700 + number // 12}-{number % 12 + 1}", r_1="C") for number in range(5_000)]
+    history = [report(n, "Hot Land", f"{1700 + n // 12}-{n % 12 + 1}", r_1="C") for n in range(5_000)]
     corrections = [report(number, "Hot Land", f"2020-{number % 5 + 1}", r_1="NC") for number in range(100)]
     releases = []
     for batch_no, delivery in enumerate([history, corrections]):
