@@ -6,7 +6,6 @@ A chunk never splits a text, so a task's memory follows the chunk size or the lo
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

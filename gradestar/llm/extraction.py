@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradestar.llm.batches import map_texts, per_text
 from gradestar.llm.corpus import whole_text
-from gradestar.llm.html_tokens import BLOCKS, INSIDE, OUTSIDE, TEXT_BLOCKS, UNMARKED, Token, page_tokens
+from gradestar.llm.html_tokens import ARTICLE, BLOCKS, MAIN, OUTSIDE, TEXT_BLOCKS, UNMARKED, Token, page_tokens
 from gradestar.llm.training import sample_by_key
 
 # How many sure words make up for one tag that is surely no content.
@@ -41,9 +41,10 @@ class TokenWeights:
         return content * (max(token.words, _HEADLINE_WORDS) if token.feature == "h1" and token.words else token.words)
 
     def main_text(self, html: str) -> str:
+        """The blocks that the best region touches, whole, so that a link at its edge doesn't cut a sentence."""
         tokens = page_tokens(html)
         start, stop = best_region([self.score(token) for token in tokens])
-        return "\n\n".join(text for text, _ in _blocks(tokens[start:stop]))
+        return "\n\n".join(text for text, span in _blocks(tokens) if span.start < stop and start < span.stop)
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -108,12 +109,14 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
 
 def _prior(zone: str, feature: str) -> float:
     """The share of content to expect before any page is seen."""
-    if zone == INSIDE:
-        return 0.9999
-    if zone == OUTSIDE:
-        return 0.0001
+    if zone in (ARTICLE, OUTSIDE):
+        return 0.9999 if zone == ARTICLE else 0.0001
+    if feature in ("a", "<a>"):
+        return 0.1 if feature == "a" else 0.9
+    if zone == MAIN:
+        return 0.97
     if feature[0] != "<":
-        return 0.1 if feature == "a" else 0.9 if feature in TEXT_BLOCKS else 0.5
+        return 0.9 if feature in TEXT_BLOCKS else 0.5
     name = feature[1:-1]
     return 0.95 if name in TEXT_BLOCKS else 0.4 if name in BLOCKS or name == "furniture" else 0.9
 
@@ -130,7 +133,8 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, range]]:
 def _labelled_tokens(tokens: list[Token], main_text: str | None) -> list[tuple[Token, bool]]:
     """Each token with whether it is content: a word of the main text's blocks, or a tag between such words."""
     if main_text is None:
-        return [(token, token.zone == INSIDE) for token in tokens if token.zone != UNMARKED]
+        in_article = [token.zone == ARTICLE for token in tokens]
+        return list(zip(tokens, in_article)) if any(in_article) else []
     wanted = {" ".join(block.split()) for block in main_text.split("\n\n")}
     places = {place for text, span in _blocks(tokens) if text in wanted for place in span}
     between = range(min(places, default=0), max(places, default=0))

@@ -1,7 +1,7 @@
 """A web page as a flat sequence of tags and runs of words, in time linear in its length.
 
 Elements that declare themselves to be page furniture, such as menus, adverts and comments, shrink to a single tag.
-Each token's feature says what kind of token it is, and its zone whether the page marks it as part of the article.
+Each token's feature says what kind of token it is, and its zone whether the page marks it as content.
 """
 
 import re
@@ -9,9 +9,10 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
-from typing import NamedTuple
 
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# The zones: in the page's article element, in its main element if it has no article, outside these, or on a page
+# that marks neither.
+ARTICLE, MAIN, OUTSIDE, UNMARKED = "article", "main", "outside", "unmarked"
 
 # HTML elements by what they mean for the text.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption caption address summary".split())
@@ -54,14 +55,15 @@ _OVERLONG_NUMBER = re.compile(r"&#0*+\d{8,}+;?")
 _LEADING_ZEROS = re.compile(r"&#0+(?=\d)")
 
 
-class Token(NamedTuple):
+@dataclass(slots=True)
+class Token:
     """A tag, with the feature ``<name>``, or a text, with the name of the block or link around it."""
 
     feature: str
-    zone: str
     text: str
-    words: int
-    ends_block: bool
+    words: int = 0
+    ends_block: bool = False
+    zone: str = UNMARKED
 
 
 @dataclass(slots=True)
@@ -77,36 +79,30 @@ class _Element:
     has_headline: bool = False
 
 
-class _Text(NamedTuple):
-    text: str
-    words: int
-    holder: str
-
-
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page. Scripts, styles and comments give none, and broken markup is never an error."""
     outline = _Outline(html)
     tokens, opened, marked, position = [], [], [], 0
     while position < len(outline.events):
         event = outline.events[position]
-        if isinstance(event, _Text):
-            tokens.append((event.holder, event.text, event.words, False))
+        if isinstance(event, Token):
+            tokens.append(event)
         elif position == event.start and _is_furniture(event, outline.words, in_article=bool(opened)):
-            tokens.append(("<furniture>", " ", 0, event.name in BLOCKS))
+            tokens.append(Token("<furniture>", " ", ends_block=event.name in BLOCKS))
             position = event.end
+        elif event.name == "br":
+            # One line break is white space, and two in a row part paragraphs.
+            previous = next((token for token in reversed(tokens[-2:]) if token.words or token.feature == "<br>"), None)
+            tokens.append(Token("<br>", " ", ends_block=previous is not None and previous.feature == "<br>"))
         else:
-            if event.kind in ("article", "main") and position == event.start:
+            if event.kind in (ARTICLE, MAIN) and position == event.start:
                 opened.append(len(tokens))
-            tokens.append((f"<{event.name}>", " " if event.name == "br" else "", 0, event.name in BLOCKS))
-            if event.kind in ("article", "main") and position == event.end:
+            tokens.append(Token(f"<{event.name}>", "", ends_block=event.name in BLOCKS))
+            if event.kind in (ARTICLE, MAIN) and position == event.end:
                 marked.append((event, range(opened.pop(), len(tokens))))
         position += 1
-
-    article = _marked_article(marked, list(accumulate((token[2] for token in tokens), initial=0)))
-    return [
-        Token(feature, UNMARKED if not article else INSIDE if place in article else OUTSIDE, text, words, ends_block)
-        for place, (feature, text, words, ends_block) in enumerate(tokens)
-    ]
+    _assign_zones(tokens, marked)
+    return tokens
 
 
 def _is_furniture(element: _Element, page_words: int, in_article: bool) -> bool:
@@ -119,21 +115,24 @@ def _is_furniture(element: _Element, page_words: int, in_article: bool) -> bool:
     return element.kind == "likely furniture" and not wraps_page
 
 
-def _marked_article(marked: list[tuple[_Element, range]], words_before: list[int]) -> range | None:
-    """The tokens of the longest article, or else main, element that has the headline or a third of the words."""
-    credible = []
+def _assign_zones(tokens: list[Token], marked: list[tuple[_Element, range]]) -> None:
+    """Believe the longest article, or else main, element that has the headline or a third of the words."""
+    words_before, credible = list(accumulate((token.words for token in tokens), initial=0)), {}
     for element, span in marked:
         words = words_before[span.stop] - words_before[span.start]
         if words and (element.has_headline or 3 * words >= words_before[-1]):
-            credible.append(((element.kind == "article", words), span))
-    return max(credible, key=lambda candidate: candidate[0])[1] if credible else None
+            credible.setdefault((element.kind == ARTICLE, words), (element.kind, span))
+    if credible:
+        zone, span = credible[max(credible)]
+        for place, token in enumerate(tokens):
+            token.zone = zone if place in span else OUTSIDE
 
 
 class _Outline:
     """A page's ``events``: its texts, and every element once at its start and once at its end."""
 
     def __init__(self, html: str):
-        self.events: list[_Element | _Text] = []
+        self.events: list[_Element | Token] = []
         self._open = [_Element("", "plain", "body", -1)]
         self._depths = Counter()
         position = 0
@@ -155,7 +154,7 @@ class _Outline:
             text = _decoded(raw) if "&" in raw else raw
             words = len(text.split())
             self._open[-1].words += words
-            self.events.append(_Text(text, words, "a" if self._depths["a"] else self._open[-1].block))
+            self.events.append(Token("a" if self._depths["a"] else self._open[-1].block, text, words))
 
     def _start(self, name: str, attributes: str) -> None:
         if name in BLOCKS:
@@ -194,7 +193,7 @@ def _kind(name: str, attribute_text: str) -> str:
         if name not in ("html", "body") and ("hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))):
             return "furniture"
         if attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
-            return "main"
+            return MAIN
         naming = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
         if naming and name not in _NEVER_FURNITURE:
             names = {part.lower() for part in _NAME_PART.findall(_STATE_CLASS.sub("", naming))}
@@ -202,7 +201,7 @@ def _kind(name: str, attribute_text: str) -> str:
         return "likely furniture"
     if (name == "header" or names & _HEADER_NAMES) and not names & _ARTICLE_NAMES:
         return "header"
-    return name if name in ("article", "main") else "plain"
+    return name if name in (ARTICLE, MAIN) else "plain"
 
 
 def _decoded(raw: str) -> str:

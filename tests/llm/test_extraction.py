@@ -28,6 +28,8 @@ LAYOUTS = {
     f'<p>{STORY}</p><p>End.</p></div><div class="comment-list"><p>{CHATTER}</p></div>',
     "unnamed": f"<div><ul>{MENU}</ul></div><div>Buy two, get one</div><div><h1>Title</h1><p>{STORY}</p><p>End.</p>"
     "</div><div><div><a href=/a>Another story that is worth reading</a></div><div>Imprint and privacy</div></div>",
+    "links within main": f"<p>{CHATTER}</p><main><ul>{MENU}</ul><div><h1>Title</h1></div><div>{STORY}<br> <br>End."
+    f"</div><ul>{MENU}</ul></main>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><h1>Title</h1><p>{STORY}</p><p>End.</p></form>",
     "teasers and unnamed comments": f"<article><p>A teaser</p></article><article><h1>Title</h1><div class=ad>Buy</div>"
     f"<p>{STORY}</p><form><label>Email</label></form><p hidden>x</p><p>End.</p></article><div><p>{CHATTER}</p></div>",
@@ -71,7 +73,7 @@ def test_text_is_decoded_and_spaced(markup, text):
 
 def test_words_score_positive_and_tags_negative(learnt):
     for token in (token for page in LAYOUTS.values() for token in page_tokens(page)):
-        assert learnt.score(token) < 0 if token.feature.startswith("<") else learnt.score(token) > 0
+        assert (learnt.score(token) < 0, learnt.score(token) > 0) == (token.feature.startswith("<"), token.words > 0)
 
 
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>x", "</p>", "<b><p>", "<article>y"])
@@ -98,7 +100,8 @@ def test_odd_pages(spark):
         (None, "just text", "just text"),
         (3, "<p>" + long_text.replace("\n\n", "<p>"), long_text),
     ]
-    table = spark.createDataFrame([(*page[:2], 7, 8) for page in pages], "page_id int, html string, text int, label int")
+    schema = "page_id int, html string, text int, label int"
+    table = spark.createDataFrame([(*page[:2], 7, 8) for page in pages], schema)
     assert_same_rows(extract_main_text(table, fit_token_weights(table)), [(*page, 8) for page in pages])
     assert extract_main_text(table.limit(0), fit_token_weights(table.limit(0))).isEmpty()
 

@@ -75,8 +75,8 @@ def test_the_index_finds_exactly_the_similar_sets(sets, tenths):
     index, threshold = InvertedIndex(hashes, bounds_of(np.array(list(map(len, sets))))), Fraction(tenths, 10)
     for query, members in enumerate(sets):
         found = zip(*index.similar(query, query, threshold, np.ones(len(sets), bool)))
-        earlier = enumerate(sets[:query])
-        assert list(found) == [(n, len(members & other)) for n, other in earlier if similarity(members, other) >= threshold]
+        similar = [number for number in range(query) if similarity(members, sets[number]) >= threshold]
+        assert list(found) == [(number, len(members & sets[number])) for number in similar]
 
 
 @pytest.mark.parametrize("threshold", map(Fraction, ["0.3", "0.8", "0.9", "1"]))
@@ -85,7 +85,8 @@ def test_similar_sets_share_more_signatures_than_either_may_skip(threshold):
     sets, signatures = shingle_sets(pa.array(texts), 2), defaultdict(lambda: defaultdict(set))
     for signature, key, spare in signature_postings(sets, threshold).tolist():
         signatures[key][spare].add(signature)
-    for (left, left_key), (right, right_key) in combinations(zip([shingles(text, 2) for text in texts], sets.keys()), 2):
+    keyed_sets = zip([shingles(text, 2) for text in texts], sets.keys())
+    for (left, left_key), (right, right_key) in combinations(keyed_sets, 2):
         if similarity(left, right) >= threshold:
             assert any(
                 len(ours & theirs) > max(our_spare, their_spare)
@@ -109,7 +110,7 @@ def test_pairs_of_classes_equal_brute_force(spark, as_if_large):
     for doc_id, text in rows:
         classes.setdefault(shingles(text, 2), doc_id)
     assert_same_rows(join.membership(), [(doc_id, classes[shingles(text, 2)]) for doc_id, text in rows])
-    pairs = [(classes[left], classes[right], float(similarity(left, right))) for left, right in combinations(classes, 2)]
+    pairs = [(classes[a], classes[b], float(similarity(a, b))) for a, b in combinations(classes, 2)]
     assert_same_rows(join.pairs(), [pair for pair in pairs if pair[2] >= 0.75])
 
 

@@ -55,7 +55,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     scores = quality_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
-    assert np.mean([row.predicted == known[row.doc_id] for row in scores if row.held_out and row.doc_id in known]) > 0.95
+    right = [row.predicted == known[row.doc_id] for row in scores if row.held_out and row.doc_id in known]
+    assert np.mean(right) > 0.95
 
 
 def test_odd_rows_score_by_their_text_alone(spark):
