@@ -9,7 +9,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from heapq import heapify, heappop, heappush
-from math import ceil, log2
+from math import log2
 
 import numpy as np
 
@@ -43,15 +43,24 @@ class InvertedIndex:
         self._lists_by_set = lists[np.argsort(holders, kind="stable")]
         self._set_bounds = bounds_of(np.bincount(holders, minlength=len(self.sizes)))
 
-    def similar(self, query: int, below: int, threshold: Fraction, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``wanted`` sets numbered under ``below`` whose similarity reaches the threshold, with their overlaps."""
+    def similar(self, query: int, threshold: Fraction, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets whose similarity reaches the threshold, with their overlaps.
+
+        ``wanted`` marks the sets to consider. It may be shorter than the index, and must end before the query.
+        """
+        below, size, (low, high) = len(wanted), int(self.sizes[query]), threshold.as_integer_ratio()
+        sizes = self.sizes[:below]
+        wanted = wanted & (sizes * high >= size * low) & (size * high >= sizes * low)
+        if not wanted.any():
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        required = -(-(size + int(sizes[wanted].min())) * low // (low + high))
+
         lists = self._lists_by_set[self._set_bounds[query] : self._set_bounds[query + 1]]
         begins, ends = self._list_bounds[lists], np.searchsorted(self._postings, lists * len(self.sizes) + below)
         longest_first = np.argsort(begins - ends, kind="stable")
         lists, begins, ends = lists[longest_first], begins[longest_first], ends[longest_first]
         weights = self._weights[lists]
 
-        required = ceil(threshold * int(self.sizes[query]))
         long_weight = min(required - 1, required / (_PROBE_COST * log2(ends[0] - begins[0] + 1) + 1))
         divide = np.searchsorted(np.cumsum(weights), long_weight, side="right")
         short_lists = zip(begins[divide:].tolist(), ends[divide:].tolist(), weights[divide:].tolist())
@@ -62,8 +71,7 @@ class InvertedIndex:
         # The query itself follows every candidate in each of its lists, so no probe runs off the end.
         probes = lists[:divide, None] * len(self.sizes) + candidates
         overlaps = overlaps + weights[:divide] @ (self._postings[np.searchsorted(self._postings, probes)] == probes)
-        unions = self.sizes[query] + self.sizes[candidates] - overlaps
-        linked = overlaps * threshold.denominator >= unions * threshold.numerator
+        linked = overlaps * high >= (size + sizes[candidates] - overlaps) * low
         return candidates[linked], overlaps[linked]
 
 

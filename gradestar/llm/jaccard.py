@@ -5,10 +5,10 @@ Documents with equal shingle sets become one node. ``routing`` sends the nodes t
 holds more than two blocks, whatever the size of a group.
 
 Groups don't need every link. The members of a crowded cell are first searched within random blocks, which connects
-a dense group in linear time; only those left outside the cell's main component are then searched in all blocks.
+a dense group in linear time. Only those left outside the cell's main component are then searched in all blocks, and
+of ``twins`` only one. That step is quadratic in the number of unlike sets that all just miss being linked.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -16,30 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradestar.llm.arrays import binary_rows, utf8_bytes
-from gradestar.llm.batches import arrow_schema, map_texts
+from gradestar.llm.arrays import binary_rows
+from gradestar.llm.batches import map_texts
 from gradestar.llm.corpus import document_key, join_on_document
-from gradestar.llm.divide_skip import InvertedIndex
 from gradestar.llm.linking import link_components
 from gradestar.llm.routing import route_to_cells
 from gradestar.llm.shingles import shingle_sets
-from gradestar.operators.joins import broadcast_if_small, salt, with_group_totals
+from gradestar.llm.tiles import Blocks, all_blocks, own_blocks, search_tiles
+from gradestar.llm.twins import twin_kinds, twin_links
+from gradestar.operators.joins import broadcast_if_small, join_side, salt, with_group_totals
 from gradestar.scratch import stage
 
 _SET = ["set_key", "set_check", "n_shingles"]
-_LINK = "high bigint, low bigint, overlap bigint"
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """The mean size to which crowded cells are cut: so many sets, or so many shingles if that is fewer sets."""
-
-    sets: int = 256
-    shingles: int = 2**19
-
-    def load(self) -> Column:
-        """The share of a block that a set takes."""
-        return F.least(F.lit(1.0), F.greatest(F.lit(1 / self.sets), F.col("n_shingles") / self.shingles))
 
 
 class JaccardJoin:
@@ -79,8 +67,8 @@ class JaccardJoin:
         Unlike :meth:`groups`, this takes time and rows in line with the square of a group of near copies.
         """
         members = self._members.withColumns({"component": F.col("node"), "outside": F.lit(True)})
-        tiles = _own_blocks(members.where("blocks = 1")).unionByName(_all_blocks(members.where("blocks > 1")))
-        links = self._search(tiles, every_link=True).distinct()
+        tiles = own_blocks(members.where("blocks = 1")).unionByName(all_blocks(members.where("blocks > 1")))
+        links = search_tiles(tiles, self._shingles, self._threshold, every_link=True).distinct()
         for end in ("high", "low"):
             ends = self._nodes.select("node", "first.doc_id", "n_shingles").toDF(end, f"{end}_id", f"{end}_size")
             links = links.join(ends, end)
@@ -120,7 +108,7 @@ class JaccardJoin:
     def _cell_members(self, blocks: Blocks) -> DataFrame:
         total_shingles = self._nodes.agg(F.sum("n_shingles")).first()[0] or 0
         routed = route_to_cells(self._docs, self._width, self._threshold, total_shingles)
-        members = routed.join(self._nodes, "set_key").select("cell", "node", blocks.load().alias("load"))
+        members = routed.join(self._nodes, "set_key").select("cell", "node", "first", blocks.load().alias("load"))
         totals = {"members": F.count("*"), "blocks": F.ceil(F.sum("load"))}
         return with_group_totals(stage(members), ["cell"], totals, salt_by=["node"]).where("members > 1")
 
@@ -129,35 +117,36 @@ class JaccardJoin:
 
         def shingle(chunk: pa.RecordBatch) -> list:
             sets = shingle_sets(chunk["text"], width)
-            return [chunk["node"], binary_rows(sets.hashes, sets.bounds)]
+            digests = np.bitwise_xor.reduceat(sets.hashes.view(np.int64), sets.bounds[:-1])
+            return [chunk["node"], chunk["crowded"], sets.sizes, digests, binary_rows(sets.hashes, sets.bounds)]
 
-        wanted = self._nodes.join(self._members, "node", "semi").select(F.col("first").alias("document"), "node")
+        crowded = F.bool_or(F.col("blocks") > 1).alias("crowded")
+        wanted = self._members.groupBy("node", F.col("first").alias("document")).agg(crowded)
         texts = self._docs.select(document_key().alias("document"), "text").join(broadcast_if_small(wanted), "document")
-        return map_texts(texts.select("node", "text"), shingle, "node bigint, shingles binary").dropDuplicates(["node"])
+        schema = "node bigint, crowded boolean, size bigint, digest bigint, shingles binary"
+        return map_texts(texts.drop("document"), shingle, schema).dropDuplicates(["node"])
 
     def _components(self) -> DataFrame:
-        first_pass = _own_blocks(self._members.withColumn("component", F.col("node")))
-        components = link_components(stage(self._search(first_pass, every_link=False)))
-        crowded = self._members.where("blocks > 1")
+        tiles = own_blocks(self._members.withColumn("component", F.col("node")))
+        components = link_components(stage(search_tiles(tiles, self._shingles, self._threshold)))
+        crowded = self._members.where("blocks > 1").select("cell", "node", "load")
         if crowded.isEmpty():
             return components
-
-        labelled = stage(_with_component(crowded, components))
-        sized = stage(with_group_totals(labelled, ["cell", "component"], {"size": F.count("*")}, salt_by=["node"]))
-        main = {"main": F.max(F.struct("size", "component"))["component"]}
-        marked = with_group_totals(sized, ["cell"], main, salt_by=["node"])
-        second_pass = _all_blocks(stage(marked.withColumn("outside", F.col("component") != F.col("main"))))
-        further = self._search(second_pass, every_link=False).select("high", "low")
-        return link_components(stage(further.union(components)))
-
-    def _search(self, tiles: DataFrame, every_link: bool) -> DataFrame:
-        threshold, fields = self._threshold, arrow_schema(_LINK)
-
-        def search(tile: pa.Table) -> pa.Table:
-            return pa.table(list(_tile_links(tile, threshold, every_link).T), schema=fields)
-
-        filled = tiles.join(self._shingles.hint("merge"), "node")
-        return filled.groupBy("cell", "query_block", "block").applyInArrow(search, _LINK)
+        return link_components(stage(self._outsider_links(crowded, components).union(components)))
+
+    def _outsider_links(self, crowded: DataFrame, components: DataFrame) -> DataFrame:
+        """The links that random blocks have missed: those of sets outside their cell's main component."""
+        twins = stage(_with_component(twin_kinds(self._shingles.where("crowded")), components))
+        members = stage(crowded.join(twins, "node"))
+        sizes = members.groupBy("cell", "component").count()
+        mains = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+        kinds = join_side(members, mains, ["cell"], "inner", salt_by=["node"]).groupBy("cell", "main", "kind", "load")
+        outside = F.bool_or(F.col("component") != F.col("main")).alias("outside")
+        # A set stands for twins in any components, so it must look for a link of its own even where it has one.
+        component = F.when(F.col("outside"), F.col("kind")).otherwise(F.col("main"))
+        tiles = all_blocks(stage(kinds.agg(F.min("node").alias("node"), outside).withColumn("component", component)))
+        links = stage(search_tiles(tiles, self._shingles, self._threshold).drop("overlap"))
+        return links.union(twin_links(twins, links, self._threshold))
 
     def _rows_with_keeper(self) -> DataFrame:
         """Every row with the key of its group's first document."""
@@ -178,51 +167,3 @@ def _lowest(document: str) -> Column:
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _random_block(draw: int, blocks: str) -> Column:
-    return F.pmod(F.xxhash64("cell", "node", F.lit(draw)), F.col(blocks))
-
-
-def _tile_rows(members: DataFrame, query_block: Column, block: Column, asks: bool, listed: bool) -> DataFrame:
-    roles = F.lit(asks).alias("asks"), F.lit(listed).alias("listed")
-    return members.select("cell", query_block.alias("query_block"), block.alias("block"), "node", "component", *roles)
-
-
-def _own_blocks(members: DataFrame) -> DataFrame:
-    """Tiles whose sets search each other. Each set of a crowded cell is in two, which ties the blocks together."""
-    block = F.explode(F.array_distinct(F.array(_random_block(0, "blocks"), _random_block(1, "blocks"))))
-    return _tile_rows(members, F.lit(-1), block, asks=True, listed=True)
-
-
-def _all_blocks(members: DataFrame) -> DataFrame:
-    """Tiles in which the sets marked ``outside`` search every block of their cell."""
-    totals = {"query_blocks": F.ceil(F.sum(F.when(F.col("outside"), F.col("load"))))}
-    members = stage(with_group_totals(members, ["cell"], totals, salt_by=["node"]).where("query_blocks > 0"))
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    outsiders = members.where("outside")
-    queries = _tile_rows(outsiders, _random_block(2, "query_blocks"), every("blocks"), asks=True, listed=False)
-    listed = _tile_rows(members, every("query_blocks"), _random_block(0, "blocks"), asks=False, listed=True)
-    return queries.unionByName(listed)
-
-
-def _tile_links(tile: pa.Table, threshold: Fraction, every_link: bool) -> np.ndarray:
-    """Rows of ``_LINK``: all of the tile's links, or only those that join two components."""
-    tile = tile.sort_by([("listed", "descending"), ("node", "ascending")])
-    data, bounds = utf8_bytes(tile["shingles"].combine_chunks())
-    index = InvertedIndex(data.view(np.uint64), bounds // 8)
-    nodes, components = tile["node"].to_pylist(), tile["component"].to_numpy().copy()
-    listed = int(tile["listed"].to_numpy().sum())
-
-    links = []
-    for query in np.flatnonzero(tile["asks"].to_numpy()).tolist():
-        matches, overlaps = index.similar(query, min(query, listed), threshold, components != components[query])
-        for match, overlap in zip(matches.tolist(), overlaps.tolist()):
-            if components[match] != components[query]:
-                links.append((max(nodes[query], nodes[match]), min(nodes[query], nodes[match]), overlap))
-                if not every_link:
-                    components[components == components[query]] = components[match]
-    return np.array(links, np.int64).reshape(-1, 3)

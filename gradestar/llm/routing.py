@@ -44,7 +44,7 @@ def route_to_cells(docs: DataFrame, width: int, threshold: Fraction, total_shing
     totals = {"holders": F.count("*"), "cell": F.min("set_key")}
     counted = with_group_totals(shared, ["signature"], totals, salt_by=["set_key"])
     most_frequent_first = Window.partitionBy("set_key", "spare").orderBy(F.desc("holders"), "signature")
-    ranked = counted.withColumn("place", F.row_number().over(most_frequent_first))
+    ranked = counted.repartition("set_key").withColumn("place", F.row_number().over(most_frequent_first))
     return ranked.where("place > spare").select("set_key", "cell").distinct()
 
 

@@ -12,13 +12,14 @@ from hypothesis import strategies as st
 from gradestar.llm import batches, jaccard
 from gradestar.llm.arrays import bounds_of
 from gradestar.llm.divide_skip import InvertedIndex, merge_skip
-from gradestar.llm.jaccard import Blocks, JaccardJoin
+from gradestar.llm.jaccard import JaccardJoin
 from gradestar.llm.linking import link_components
 from gradestar.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from gradestar.llm.routing import route_to_cells, signature_postings
 from gradestar.llm.shingles import shingle_sets
+from gradestar.llm.tiles import Blocks, search_tiles
 from tests.llm.support import CLASHING, ODD_ROWS, documents, query_sample, random_words, substituted
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -74,7 +75,7 @@ def test_the_index_finds_exactly_the_similar_sets(sets, tenths):
     hashes = np.array([value for members in sets for value in sorted(members)], np.uint64)
     index, threshold = InvertedIndex(hashes, bounds_of(np.array(list(map(len, sets))))), Fraction(tenths, 10)
     for query, members in enumerate(sets):
-        found = zip(*index.similar(query, query, threshold, np.ones(len(sets), bool)))
+        found = zip(*index.similar(query, threshold, np.ones(query, bool)))
         similar = [number for number in range(query) if similarity(members, sets[number]) >= threshold]
         assert list(found) == [(number, len(members & sets[number])) for number in similar]
 
@@ -114,19 +115,30 @@ def test_pairs_of_classes_equal_brute_force(spark, as_if_large):
     assert_same_rows(join.pairs(), [pair for pair in pairs if pair[2] >= 0.75])
 
 
-def test_a_large_group_of_near_copies_takes_small_tiles_and_linear_work(spark, monkeypatch):
-    search, tile_sizes = JaccardJoin._search, []
+@pytest.mark.parametrize("slots", [1, 6], ids=["all linked", "linked only where the same slot was filled"])
+def test_a_much_used_template_takes_small_tiles_and_linear_work(spark, monkeypatch, slots):
+    tile_sizes = []
 
-    def measured(join, tiles, every_link):
+    def measured(tiles, *arguments):
         tile_sizes.extend(size for *_, size in tiles.groupBy("cell", "query_block", "block").count().collect())
-        return search(join, tiles, every_link)
+        return search_tiles(tiles, *arguments)
 
-    monkeypatch.setattr(jaccard.JaccardJoin, "_search", measured)
-    original = " ".join(random_words(random.Random(4), 100))
-    rows = [(number, f"{original} copy{number}") for number in range(3_000)]
+    monkeypatch.setattr(jaccard, "search_tiles", measured)
+    template = random_words(random.Random(4), 70)
+    rows = [(n, " ".join(substituted(template, [10 + n % slots * 10], f"name{n}_"))) for n in range(3_000)]
     groups = JaccardJoin(documents(spark, rows), blocks=Blocks(sets=32)).groups()
-    assert tuples(groups.groupBy("component_id").count()) == [(0, 3_000)]
-    assert max(tile_sizes) < 120 and sum(tile_sizes) < 10 * len(rows)
+    assert_same_rows(groups.groupBy("component_id").count(), [(first, 3_000 // slots) for first in range(slots)])
+    assert max(tile_sizes) < 60 and sum(tile_sizes) < 15 * len(rows)
+
+
+def test_twins_are_joined_exactly_where_brute_force_joins_them(spark):
+    chance = random.Random(8)
+    template = random_words(chance, 30)
+    slots = [chance.sample(range(0, 30, 3), chance.choice([2, 2, 3, 3, 3])) for _ in range(500)] + [[0], [15]]
+    rows = [(number, " ".join(substituted(template, filled, f"name{number}_"))) for number, filled in enumerate(slots)]
+    expected = brute_force_groups(rows, 2, "0.78")
+    assert 20 < len({component for *_, component in expected}) < 480
+    assert_same_rows(JaccardJoin(documents(spark, rows), 2, 0.78, Blocks(sets=40)).groups(), expected)
 
 
 def test_a_common_passage_sends_hardly_any_document_to_a_cell(spark):
