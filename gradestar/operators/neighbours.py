@@ -26,8 +26,8 @@ _CURVE_AXES = 5
 _BITS_PER_AXIS = 11
 _BLOCK_SIZE = 1024
 
-# How many curves each round adds.
-_CURVES_PER_ROUND = (3, 3, 6, 12, 24, 48, 96, 192)
+# How many curves each pass adds.
+_CURVES_PER_PASS = (3, 3, 6, 12, 24, 48, 96, 192)
 
 # The audit: of a sample's neighbours, this share must be within this factor of the true k-th distance.
 _SAMPLE_SIZE = 512
@@ -54,14 +54,14 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     if count < 2:
         return points.sparkSession.createDataFrame([], "name string, place bigint, neighbour string, distance double")
     spread, found = moments(points, F.col("vector")), None
-    for round_no, curves in enumerate(_CURVES_PER_ROUND):
-        candidates = _candidates(points, count, _curves(spread, round_no, curves), k)
+    for pass_no, curves in enumerate(_CURVES_PER_PASS):
+        candidates = _candidates(points, count, _curves(spread, pass_no, curves), k)
         found = checkpoint(_nearest(candidates if found is None else candidates.union(found.drop("place")), k))
-        # Every round is audited on other points, so that no sample's luck is used twice.
-        sample = points.orderBy(F.xxhash64("name", F.lit(round_no)), "name").limit(_SAMPLE_SIZE).toArrow()
+        # Every pass is audited on other points, so that no sample's luck is used twice.
+        sample = points.orderBy(F.xxhash64("name", F.lit(pass_no)), "name").limit(_SAMPLE_SIZE).toArrow()
         if (share := _audited_share(found, points, sample, k)) >= _AUDIT_SHARE:
             return found.select("name", "place", "neighbour", "distance")
-    raise SearchFailedError(f"after {sum(_CURVES_PER_ROUND)} curves, only {share:.0%} of neighbours are near enough")
+    raise SearchFailedError(f"after {sum(_CURVES_PER_PASS)} curves, only {share:.0%} of neighbours are near enough")
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
@@ -69,15 +69,15 @@ def _nearest(candidates: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(distinct, ["name"], [F.asc("distance"), F.asc("neighbour")], k)
 
 
-def _curves(spread: Moments, round_no: int, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _curves(spread: Moments, pass_no: int, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each curve's axes and shift: first along the main directions of variation, then along mixtures of all."""
-    random = np.random.default_rng(round_no)
+    random = np.random.default_rng(pass_no)
     variances, directions = np.linalg.eigh(spread.covariance)
     # At this scale the points fill about half of the unit cube, around which the curves wrap.
     scale = 12 * math.sqrt(max(variances[-1], 1))
     main = directions[:, ::-1][:, :_CURVE_AXES]
     mixtures = (np.linalg.qr(spread.covariance @ random.normal(size=main.shape)).Q for _ in range(count))
-    return [(axes / scale, random.random(main.shape[1])) for axes in (mixtures if round_no else [main] * count)]
+    return [(axes / scale, random.random(main.shape[1])) for axes in (mixtures if pass_no else [main] * count)]
 
 
 def _candidates(points: DataFrame, count: int, curves: list[tuple[np.ndarray, np.ndarray]], k: int) -> DataFrame:

@@ -151,8 +151,11 @@ class Release:
         else:
             rows.withColumn(_PART, part).write.parquet(path, partitionBy=_PART)
             names = [f"{write_id}/{name}" for name in SharedPath(self.store.spark, path).children(f"{_PART}=*")]
-        added = {name: f"{table}/{name}" for name in names}
         entry = self.tables.setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
+        if not names and not entry["folders"]:
+            # Even a table without rows needs a folder that the catalog can point to.
+            names = [write_id]
+        added = {name: f"{table}/{name}" for name in names}
         entry["folders"] |= added
         entry.pop("division", None)
         return self._read(added.values(), rows.schema)

@@ -164,7 +164,7 @@ def test_neighbours_are_nearly_the_nearest_although_a_third_of_the_points_coinci
 
 def test_a_search_that_fails_its_audit_returns_nothing(spark, monkeypatch):
     monkeypatch.setattr("gradestar.operators.neighbours._BLOCK_SIZE", 8)
-    monkeypatch.setattr("gradestar.operators.neighbours._CURVES_PER_ROUND", (1, 1))
+    monkeypatch.setattr("gradestar.operators.neighbours._CURVES_PER_PASS", (1, 1))
     noise = np.random.default_rng(8).integers(-9, 9, (1_000, 20)).tolist()
     points = spark.createDataFrame(zip(map(str, range(1_000)), noise), "name string, vector array<int>")
     with pytest.raises(SearchFailedError, match="after 2 curves"):
