@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
 
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None = None) -> DataFrame:
     """The seeds of every ``owner``'s text, each with the hashes of the words around it; 0 lies outside the text."""
-    around = np.arange(-seeds.lead, seeds.window)
+    width = seeds.lead + seeds.window
 
     def find(chunk: pa.RecordBatch) -> list:
         words, _ = plain_words(spaced_words(chunk["text"]))
@@ -132,7 +133,8 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None = N
         places, values = map(np.concatenate, zip(*found))
         owner = np.searchsorted(starts, places, side="right") - 1
         short_hashes = (padded >> 32).astype(np.int32) | (padded != 0)
-        context = pa.FixedSizeListArray.from_arrays(short_hashes[places[:, None] + around].ravel(), len(around))
+        around = sliding_window_view(short_hashes, width)[places - seeds.lead]
+        context = pa.FixedSizeListArray.from_arrays(around.ravel(), width)
         return [chunk["owner"].take(owner), values.view(np.int64), places - starts[owner], words.counts[owner], context]
 
     owner_type = texts.schema["owner"].dataType.simpleString()

@@ -68,7 +68,7 @@ class Token:
 
 @dataclass(slots=True)
 class _Element:
-    """An element, which spans the events from ``start`` to ``end``."""
+    """An element, which spans the events from ``start`` to ``end``. A main element counts as a headline."""
 
     name: str
     kind: str
@@ -116,12 +116,12 @@ def _is_furniture(element: _Element, page_words: int, in_article: bool) -> bool:
 
 
 def _assign_zones(tokens: list[Token], marked: list[tuple[_Element, range]]) -> None:
-    """Believe the longest article, or else main, element that has the headline or a third of the words."""
+    """Believe the longest article that has a headline, or else one with a third of the words, or else main."""
     words_before, credible = list(accumulate((token.words for token in tokens), initial=0)), {}
     for element, span in marked:
         words = words_before[span.stop] - words_before[span.start]
         if words and (element.has_headline or 3 * words >= words_before[-1]):
-            credible.setdefault((element.kind == ARTICLE, words), (element.kind, span))
+            credible.setdefault((element.kind == ARTICLE, element.has_headline, words), (element.kind, span))
     if credible:
         zone, span = credible[max(credible)]
         for place, token in enumerate(tokens):
@@ -163,7 +163,7 @@ class _Outline:
         in_code = self._depths["pre"] or self._depths["code"]
         block = name if name in BLOCKS else self._open[-1].block
         element = _Element(name, "plain" if in_code else _kind(name, attributes), block, len(self.events))
-        element.end, element.has_headline = element.start, name == "h1"
+        element.end, element.has_headline = element.start, name == "h1" or element.kind == MAIN
         self.events.append(element)
         if name not in _VOID and (name in BLOCKS or not attributes.endswith("/")):
             self._open.append(element)

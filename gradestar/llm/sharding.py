@@ -1,7 +1,7 @@
 """Cutting rows into shards of nearly equal bytes by histogram sort (Kale and Krishnan, 1993).
 
-Each round counts the exact bytes and rows between candidate boundaries, across all partitions. Only the intervals
-that hold a splitter which isn't yet within tolerance get 256 finer probes in the next round. The rows themselves
+Each pass counts the exact bytes and rows between candidate boundaries, across all partitions. Only the intervals
+that hold a splitter which isn't yet within tolerance get 256 finer probes in the next pass. The rows themselves
 are exchanged once, at the end. Shards are cut further into ranges, and the counts give every range its first slot,
 so a shard is numbered by many tasks.
 """
@@ -23,7 +23,7 @@ from gradestar.session import shuffle_partitions
 # What a stored document takes besides its text: the id.
 RECORD_OVERHEAD = 8
 
-# Shards aren't cut into more ranges than this, which bounds a round's histogram at about a million rows.
+# Shards aren't cut into more ranges than this, which bounds a pass's histogram at about a million rows.
 _MAX_RANGES = 4096
 # A splitter inside a shard only balances tasks, so it may be off by this share of a range.
 _RANGE_TOLERANCE = 0.25

@@ -32,7 +32,7 @@ LAYOUTS = {
     f"</div><ul>{MENU}</ul></main>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><h1>Title</h1><p>{STORY}</p><p>End.</p></form>",
     "teasers and unnamed comments": f"<article><p>A teaser</p></article><article><h1>Title</h1><div class=ad>Buy</div>"
-    f"<p>{STORY}</p><form><label>Email</label></form><p hidden>x</p><p>End.</p></article><div><p>{CHATTER}</p></div>",
+    f"<p>{STORY}</p><form><label>Email</label></form><p hidden>x</p><p>End.</p></article><article><p>{CHATTER}",
     "cut off": f"<HTML><HEAD><TITLE>a <b> c</TITLE><BODY><ARTICLE><H1>Title</H1><P><B>{STORY}<BR><P>End.<a href='x",
 }
 
