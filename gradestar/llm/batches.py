@@ -1,4 +1,4 @@
-"""Running numpy and Arrow code on whole texts, a few megabytes at a time.
+"""Running numpy and Arrow code on whole texts, about a megabyte at a time.
 
 A chunk never splits a text, so a task's memory follows the chunk size or the longest text, whichever is larger.
 """
@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from gradestar.llm.arrays import run_starts, utf8_bytes
 from gradestar.llm.corpus import whole_text
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 # Takes rows with a ``text`` column that is never null, and returns one array per output column.
 ChunkFunction = Callable[[pa.RecordBatch], Sequence]
@@ -56,33 +56,5 @@ def _processed(
             _, bounds = utf8_bytes(batch["text"])
             for start, stop in pairwise([*run_starts(bounds[:-1] // CHUNK_BYTES), batch.num_rows]):
                 yield pa.record_batch(list(process(batch.slice(start, stop - start))), schema=fields)
-
-
-class WorkerMemo:
-    """Results for short text segments, which each Python worker remembers from task to task.
-
-    A worker keeps a broadcast value for as long as its tasks use it, so an empty broadcast dictionary
-    gives every worker a private memo that ends with the job. Losing one only costs time.
-    """
-
-    MAX_ENTRIES = 2**20
-    MAX_SEGMENT_BYTES = 48
-
-    def __init__(self, spark: SparkSession):
-        self._known = spark.sparkContext.broadcast({})
-
-    def lookup(self, segments: pa.Array, compute: Callable[[list[str]], Iterable]) -> list:
-        """The result for each segment; ``compute`` is given those that aren't remembered."""
-        known = self._known.value
-        if len(known) > self.MAX_ENTRIES:
-            # Frequent segments are met early, so the newest entries are the ones to give up.
-            for _ in range(len(known) - self.MAX_ENTRIES * 3 // 4):
-                known.popitem()
-        keys = segments.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        results = list(map(known.get, keys))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, compute([keys[place].decode() for place in missing]), strict=True):
-            results[place] = result
-            if len(keys[place]) <= self.MAX_SEGMENT_BYTES:
-                known[keys[place]] = result
-        return results
+    # The worker outlives the task, and would otherwise sit idle on all the memory that it has ever used.
+    pa.default_memory_pool().release_unused()

@@ -26,12 +26,15 @@ _FEATURES = _FIRST_WORD + WORD_BUCKETS
 # Hashed features could memorise a small sample, so they are held back more than the statistics.
 _STATISTIC_PENALTY = 1e-4
 _HASHED_PENALTY = 1e-3
+
+# A statistic that hardly varies in the sample, or lies far outside it, mustn't outweigh all the others.
+_MIN_SCALE = 0.05
 _MAX_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier. ``centres`` and ``scales`` standardise the features."""
+    """A fitted classifier. ``centres`` and ``scales`` standardise the structure statistics."""
 
     machine: FactorizationMachine
     centres: np.ndarray
@@ -75,17 +78,17 @@ def fit_quality_model(
     schema = "doc_id bigint, label int, features array<int>, values array<float>"
     sample = map_texts(labelled_sample(inputs, labels, max_rows), extract, schema).toArrow().sort_by("doc_id")
     targets = sample["label"].to_numpy()
-    centres, scales = np.zeros(_FEATURES), np.ones(_FEATURES)
     good, bad = targets.sum(), len(targets) - targets.sum()
     if not good or not bad:
         parameters = np.zeros((1 + rank, _FEATURES))
         parameters[0, 0] = np.log((good + 1) / (bad + 1))
-        return QualityModel(FactorizationMachine(parameters), centres, scales, metadata)
+        return QualityModel(FactorizationMachine(parameters), np.zeros(STATISTICS), np.ones(STATISTICS), metadata)
 
     features, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    rows = SparseRows(len(sample), pc.list_parent_indices(sample["features"]).to_numpy(), features, values)
-    statistics = values[(features > 0) & (features < _FIRST_METADATA)].reshape(-1, STATISTICS)
-    centres[1:_FIRST_METADATA], scales[1:_FIRST_METADATA] = statistics.mean(axis=0), statistics.std(axis=0) + 0.05
+    owners = np.repeat(np.arange(len(sample), dtype=np.int32), pc.list_value_length(sample["features"]))
+    rows = SparseRows(len(sample), owners, features, values)
+    statistics = values[_is_statistic(features)].reshape(-1, STATISTICS).astype(float)
+    centres, scales = statistics.mean(axis=0), statistics.std(axis=0) + _MIN_SCALE
     penalties = np.where(np.arange(_FEATURES) < _FIRST_METADATA, _STATISTIC_PENALTY, _HASHED_PENALTY)
     machine = FactorizationMachine.fit(_standardized(rows, centres, scales), targets, penalties, rank, steps)
     return QualityModel(machine, centres, scales, metadata)
@@ -149,6 +152,12 @@ def _metadata_buckets(metadata: Sequence[Column | str]) -> Column:
     return F.array_distinct(F.array(*buckets).cast("array<int>"))
 
 
+def _is_statistic(features: np.ndarray) -> np.ndarray:
+    return (features > 0) & (features < _FIRST_METADATA)
+
+
 def _standardized(rows: SparseRows, centres: np.ndarray, scales: np.ndarray) -> SparseRows:
-    values = (rows.values - centres[rows.features]) / scales[rows.features]
-    return rows._replace(values=np.clip(values, -_MAX_DEVIATIONS, _MAX_DEVIATIONS))
+    values, chosen = rows.values.copy(), _is_statistic(rows.features)
+    statistic = rows.features[chosen] - 1
+    values[chosen] = ((values[chosen] - centres[statistic]) / scales[statistic]).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    return rows._replace(values=values)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gradestar.llm.arrays import row_sums, utf8_bytes
-from gradestar.llm.batches import WorkerMemo, per_text
+from gradestar.llm.batches import per_text
+from gradestar.llm.memo import WorkerMemo
 from gradestar.llm.words import cut_segments
 
 # How SentencePiece writes a space.
@@ -32,7 +33,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """
     model = SentencePieceProcessor(model_proto=Path(model_file).read_bytes())
     merges = Merges.of(model)
-    never_merged, memo = merges.never_merged(), WorkerMemo(docs.sparkSession)
+    never_merged, memo = merges.never_merged(), WorkerMemo(docs.sparkSession, result_bytes=4)
     shared = docs.sparkSession.sparkContext.broadcast((model, merges.ranks))
 
     def count(chunk: pa.RecordBatch) -> list:
@@ -40,10 +41,11 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
         texts = [_normalized(normalizer, text) for text in chunk["text"].to_pylist()]
         data, bounds = utf8_bytes(pa.array(texts, pa.string()))
         cut_before = np.zeros(len(data), bool)
-        cut_before[1:] = never_merged.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cut_before[1:] = never_merged[data[:-1].astype(np.uint16) << 8 | data[1:]]
         segments = cut_segments(data, bounds, cut_before)
-        counts = memo.lookup(segments.vocabulary, lambda missing: map(Merges(ranks).count, missing))
-        return [row_sums(np.array(counts, np.int64)[segments.ids], segments.bounds)]
+        tokens_in = Merges(ranks).count
+        counts = memo.lookup(segments.vocabulary, lambda new: [tokens_in(text).to_bytes(4, "little") for text in new])
+        return [row_sums(utf8_bytes(counts)[0].view("<u4")[segments.ids], segments.bounds)]
 
     return docs.withColumn("n_tokens", per_text(count, "n_tokens bigint", F.col("text"))["n_tokens"])
 

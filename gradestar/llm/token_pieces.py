@@ -1,6 +1,7 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import os
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gradestar.llm.arrays import binary_rows, bounds_of, owners_of, utf8_bytes
-from gradestar.llm.batches import WorkerMemo, map_texts
+from gradestar.llm.batches import map_texts
+from gradestar.llm.memo import WorkerMemo
 from gradestar.llm.words import cut_segments
 
 TOKEN = np.dtype("<u4")
@@ -18,6 +20,8 @@ TOKEN = np.dtype("<u4")
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _SEGMENTS_PER_CALL = 4096
+# Hardly any word has more tokens than this, so the memo has no room for more.
+_IDS_PER_WORD = 8
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, separator_id: int = 0) -> DataFrame:
@@ -57,7 +61,7 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._memo = WorkerMemo(spark)
+        self._memo = WorkerMemo(spark, _IDS_PER_WORD * TOKEN.itemsize)
         self._starts_word, self._ends_word = _safe_cuts(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,17 +69,19 @@ class _Encoder:
         data, bounds = utf8_bytes(texts)
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         cut_before = np.zeros(len(data), bool)
-        cut_before[:-1] = self._starts_word.take(pairs)
+        cut_before[:-1] = self._starts_word[pairs]
         # A space that ends a text starts no word, whatever the next text begins with.
         cut_before[bounds[bounds > 0] - 1] = False
-        cut_before[1:] |= self._ends_word.take(pairs)
+        cut_before[1:] |= self._ends_word[pairs]
 
         segments = cut_segments(data, bounds, cut_before)
-        encoded = pa.array(self._memo.lookup(segments.vocabulary, self._encode_segments), pa.binary())
+        encoded = self._memo.lookup(segments.vocabulary, self._encode_segments)
         id_bytes, segment_bounds = utf8_bytes(encoded.take(segments.ids))
         return id_bytes.view(TOKEN), segment_bounds[segments.bounds] // TOKEN.itemsize
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
+        # A task has one core, and each thread that the library would start has caches of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = self._tokenizer.value.encode_batch_fast
         return [
             np.array(encoding.ids, TOKEN).tobytes()

@@ -161,10 +161,14 @@ def _lookalikes(counts: DataFrame, terms: list[str], max_edits: int) -> dict[str
     Words seen only once stay matchable, so that calibration meets as many false matches as new texts will.
     """
     lexicon = FuzzyLexicon(terms, max_edits)
-    nearest = per_text(lambda chunk: lexicon.match(chunk["text"]), "term int, edits int", "word")
-    ordinary = counts.where("clean > 1 AND clean >= toxic").withColumn("nearest", nearest).where("nearest.edits > 0")
-    commonest = ordinary.orderBy(F.desc("clean"), "word").limit(_LOOKALIKES_PER_TERM * len(terms))
-    return dict(commonest.select("word", "nearest.term").collect())
+
+    def match(chunk: pa.RecordBatch) -> list:
+        return [chunk["text"], chunk["clean"], *lexicon.match(chunk["text"])]
+
+    ordinary = counts.where("clean > 1 AND clean >= toxic").select(F.col("word").alias("text"), "clean")
+    near = map_texts(ordinary, match, "word string, clean bigint, term int, edits int").where("edits > 0")
+    commonest = near.orderBy(F.desc("clean"), "word").limit(_LOOKALIKES_PER_TERM * len(terms))
+    return dict(commonest.select("word", "term").collect())
 
 
 def _regressors(evidence: list[np.ndarray]) -> np.ndarray:

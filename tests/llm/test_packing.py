@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gradestar.llm import batches
+from gradestar.llm import batches, memo
 from gradestar.llm.corpus import tokenizer_path
 from gradestar.llm.packing import assemble_sequences, pack_pieces
 from gradestar.llm.packing_plan import linear_groups, plan_sequences
@@ -77,7 +77,7 @@ def test_configurations_beat_plain_best_fit_on_its_worst_case():
 @pytest.mark.parametrize("file_name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_have_the_ids_of_the_tokenizers_library(spark, monkeypatch, file_name):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 2_000)
-    monkeypatch.setattr(batches.WorkerMemo, "MAX_ENTRIES", 100)
+    monkeypatch.setattr(memo, "SLOTS", 64)
     chance = random.Random(1)
     parts = [*"    \n\t\r.,;!?'-<|>aest1é漢  　\u0085\x1c\U0001f600", "'s", "the", "<|endoftext|>"]
     rows = [*ODD_ROWS, *((number, "".join(chance.choices(parts, k=number % 40))) for number in range(2_000))]
