@@ -66,9 +66,7 @@ class JaccardJoin:
 
         Unlike :meth:`groups`, this takes time and rows in line with the square of a group of near copies.
         """
-        members = self._members.withColumns({"component": F.col("node"), "outside": F.lit(True)})
-        tiles = own_blocks(members.where("blocks = 1")).unionByName(all_blocks(members.where("blocks > 1")))
-        links = search_tiles(tiles, self._shingles, self._threshold, every_link=True).distinct()
+        links = self._every_link()
         for end in ("high", "low"):
             ends = self._nodes.select("node", "first.doc_id", "n_shingles").toDF(end, f"{end}_id", f"{end}_size")
             links = links.join(ends, end)
@@ -78,6 +76,19 @@ class JaccardJoin:
             F.expr("overlap / (high_size + low_size - overlap)").alias("similarity"),
         )
 
+    def link_counts(self) -> DataFrame:
+        """One row per input row: ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+        Copies are counted without being paired, but near copies cost what they do in :meth:`pairs`. A text without
+        words has no links.
+        """
+        both_ways = stage(self._every_link()).selectExpr("stack(2, high, low, low, high) AS (node, partner)")
+        partners = self._nodes.select(F.col("node").alias("partner"), "copies")
+        links = join_side(both_ways, partners, ["partner"], "inner", salt_by=["node"])
+        linked = links.groupBy("node").agg(F.sum("copies").alias("linked"))
+        nodes = self._nodes.join(linked, "node", "left").withColumn("links", F.expr("copies - 1 + nvl(linked, 0)"))
+        return self._label_rows(nodes, "links").select("document.doc_id", F.zeroifnull("links").alias("n_links"))
+
     def deduplicated(self) -> DataFrame:
         """The input with one row left of each group, the one with the lowest id. Texts without words all stay."""
         rows = self._rows_with_keeper().where(F.col("keeper").isNotNull())
@@ -101,7 +112,7 @@ class JaccardJoin:
         return rows.withColumn("salt", salt(rows.sparkSession, F.monotonically_increasing_id()))
 
     def _distinct_sets(self) -> DataFrame:
-        totals = _lowest("document").alias("first"), F.collect_set("salt").alias("salts")
+        totals = _lowest("document").alias("first"), F.collect_set("salt").alias("salts"), F.count("*").alias("copies")
         sets = self._rows.where("n_shingles > 0").groupBy(*_SET).agg(*totals)
         return sets.withColumn("node", F.monotonically_increasing_id())
 
@@ -126,6 +137,11 @@ class JaccardJoin:
         schema = "node bigint, crowded boolean, size bigint, digest bigint, shingles binary"
         return map_texts(texts.drop("document"), shingle, schema).dropDuplicates(["node"])
 
+    def _every_link(self) -> DataFrame:
+        members = self._members.withColumns({"component": F.col("node"), "outside": F.lit(True)})
+        tiles = own_blocks(members.where("blocks = 1")).unionByName(all_blocks(members.where("blocks > 1")))
+        return search_tiles(tiles, self._shingles, self._threshold, every_link=True).distinct()
+
     def _components(self) -> DataFrame:
         tiles = own_blocks(self._members.withColumn("component", F.col("node")))
         components = link_components(stage(search_tiles(tiles, self._shingles, self._threshold)))

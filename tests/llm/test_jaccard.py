@@ -169,3 +169,14 @@ def test_components_that_span_tasks(spark):
 
 def test_the_sample_corpus_matches_its_sql(spark, medium_dir):
     assert_same_rows(near_duplicate_groups(spark, medium_dir), query_sample(medium_dir, NEAR_DUPLICATE_GROUPS_SQL))
+
+
+def test_link_counts_equal_brute_force_with_copies_and_crowded_cells(spark):
+    rows = families(7, [3, 60, 200], 20)
+    rows += [(1_000 + number, rows[number % 3][1]) for number in range(40)] + ODD_ROWS
+    sets, counts = [shingles(text, 3) for _, text in rows], Counter()
+    for left, right in combinations(range(len(rows)), 2):
+        if similarity(sets[left], sets[right]) >= Fraction("0.8"):
+            counts.update([left, right])
+    join = JaccardJoin(documents(spark, rows), 3, 0.8, Blocks(sets=6))
+    assert_same_rows(join.link_counts(), [(doc_id, counts[place]) for place, (doc_id, _) in enumerate(rows)])
