@@ -80,7 +80,7 @@ def test_the_index_finds_exactly_the_similar_sets(sets, tenths):
         assert list(found) == [(number, len(members & sets[number])) for number in similar]
 
 
-@pytest.mark.parametrize("threshold", map(Fraction, ["0.3", "0.8", "0.9", "1"]))
+@pytest.mark.parametrize("threshold", [Fraction(text) for text in ("0.3", "0.8", "0.9", "1")])
 def test_similar_sets_share_more_signatures_than_either_may_skip(threshold):
     texts = [text for _, text in families(1, [1, 3, 8, 10, 16, 17, 33, 64, 130], members=25)]
     sets, signatures = shingle_sets(pa.array(texts), 2), defaultdict(lambda: defaultdict(set))
