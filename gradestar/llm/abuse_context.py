@@ -24,6 +24,8 @@ REPORTING = """
 WINDOW_WORDS = 8
 # A quotation mark further away than this is taken to be a stray one.
 QUOTATION_WORDS = 40
+# Hits up to this far apart bear each other out.
+COMPANY_WORDS = 40
 
 # What each cue adds to the log-odds that a hit is abuse.
 _WITHOUT_CUES = 2.5
@@ -57,6 +59,15 @@ def abuse_shares(spaced: Words, words: Words, origins: np.ndarray, hits: np.ndar
     return sigmoid(_WITHOUT_CUES + _REPORTED * has_cue(REPORTING) + np.where(quoted, _IN_QUOTATION, own_voice))
 
 
+def company(words: Words, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """1 for a hit that has another nearby or stands in a short text, and less the lonelier it is."""
+    nearest = words.counts[owners]
+    gaps = np.where(owners[1:] == owners[:-1], np.diff(hits), len(words.ids))
+    nearest[1:] = np.minimum(nearest[1:], gaps)
+    nearest[:-1] = np.minimum(nearest[:-1], gaps)
+    return np.minimum(COMPANY_WORDS / nearest, 1)
+
+
 def _in_quotation(spaced: Words, positions: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether the last opening mark before each position is closed only after it, both nearby in the same text."""
     opening, closing = (

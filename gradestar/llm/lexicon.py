@@ -16,12 +16,19 @@ from gradestar.llm.arrays import bounds_of, utf8_bytes
 # A term tolerates one edit for so many of its letters; shorter terms must be spelt right.
 LETTERS_PER_EDIT = 5
 NO_TERM = -1
+# A term that ends in this mark is a stem: the mark stands for an ending of at most so many letters.
+STEM_MARK = "*"
+ENDING_LETTERS = 4
 
 _REJECTED, _START, _NOT_MADE = 0, 1, -1
+_ANY_LETTER = -1
 
 
 class FuzzyLexicon:
-    """The terms, each tolerating one edit per five letters but at most ``max_edits``."""
+    """The terms, each tolerating one edit per five letters but at most ``max_edits``.
+
+    A stem such as ``dunc*`` must be spelt right, and matches the words that add one to four letters to it.
+    """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1):
         letters = sorted(set("".join(terms)))
@@ -29,10 +36,16 @@ class FuzzyLexicon:
         self._symbols = np.zeros(max(map(ord, letters), default=0) + 2, np.int64)
         self._symbols[list(map(ord, letters))] = range(1, len(letters) + 1)
 
+        self.is_stem = np.array([term.endswith(STEM_MARK) for term in terms], bool)
         self._children: list[dict[int, int]] = [{}]
         self._tolerated, self._ending = [0], {}
         for number, term in enumerate(terms):
-            self._add(number, term, min(max_edits, len(term) // LETTERS_PER_EDIT))
+            symbols = self._symbols[list(map(ord, term))].tolist()
+            if self.is_stem[number]:
+                for ending in range(1, ENDING_LETTERS + 1):
+                    self._add(number, symbols[:-1] + [_ANY_LETTER] * ending, tolerated=0)
+            else:
+                self._add(number, symbols, min(max_edits, len(term) // LETTERS_PER_EDIT))
 
         self._states, self._numbers, self._accepted = [], {}, []
         self._transitions = np.full((64, len(letters) + 1), _NOT_MADE, np.int32)
@@ -53,10 +66,10 @@ class FuzzyLexicon:
         edits, terms = np.array(self._accepted)[states].T
         return terms, edits
 
-    def _add(self, number: int, term: str, tolerated: int) -> None:
+    def _add(self, number: int, symbols: list[int], tolerated: int) -> None:
         path = [0]
-        for letter in term:
-            path.append(self._children[path[-1]].setdefault(int(self._symbols[ord(letter)]), len(self._children)))
+        for symbol in symbols:
+            path.append(self._children[path[-1]].setdefault(symbol, len(self._children)))
             if path[-1] == len(self._children):
                 self._children.append({})
                 self._tolerated.append(0)
@@ -67,10 +80,10 @@ class FuzzyLexicon:
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         is_new = self._transitions[states, symbols] == _NOT_MADE
         for state, symbol in set(zip(states[is_new].tolist(), symbols[is_new].tolist())):
-            reached = []
+            reached, fitting = [], (symbol, _ANY_LETTER)
             for node, edits in self._states[state]:
                 reached.append((node, edits + 1))
-                reached += [(child, edits + (label != symbol)) for label, child in self._children[node].items()]
+                reached += [(child, edits + (label not in fitting)) for label, child in self._children[node].items()]
             following = self._state(reached)
             self._transitions[state, symbol] = following
         return self._transitions[states, symbols]

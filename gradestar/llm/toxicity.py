@@ -1,8 +1,9 @@
 """A toxicity score from a learnt lexicon, matched with misspellings and weighed by context.
 
 The lexicon holds the words that labelled toxic documents use far more often than chance explains, in any language.
-Every match in a text is evidence, which its context divides into abuse and quotation. A logistic regression turns
-the two sums, and the density of abuse, into a probability.
+Inflected forms that are each too rare for that are pooled under their stem. Every match in a text is evidence, which
+its context divides into abuse and quotation. A logistic regression turns the two sums, and the density of abuse,
+into a probability.
 """
 
 from collections import Counter
@@ -16,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradestar.llm.abuse_context import abuse_shares
+from gradestar.llm.abuse_context import abuse_shares, company
 from gradestar.llm.arrays import count_in_rows, owners_of, sigmoid
 from gradestar.llm.batches import map_texts, per_text
-from gradestar.llm.lexicon import NO_TERM, FuzzyLexicon
+from gradestar.llm.lexicon import ENDING_LETTERS, NO_TERM, STEM_MARK, FuzzyLexicon
 from gradestar.llm.shingles import shingle_sets
 from gradestar.llm.training import labelled_sample
 from gradestar.llm.words import plain_words, spaced_words
+from gradestar.operators.joins import join_side
 from gradestar.scratch import stage
 
 # The intercept and the weights of abuse, quotation and density before any labels: one plain insult is even odds.
@@ -30,6 +32,8 @@ PRIOR_COEFFICIENTS = (-4.0, 6.0, 1.0, 0.0)
 
 _MIN_PRECISION = 0.5
 _MIN_TOXIC_TEXTS = 3
+_MIN_STEM_LETTERS = 4
+_MIN_STEM_FORMS = 3
 _SEED_WEIGHT = 0.9
 # What is left of a term's weight after each edit.
 _EDIT_FACTOR = 0.8
@@ -40,9 +44,9 @@ _LOOKALIKES_PER_TERM = 20
 class ToxicityModel:
     """``weights`` says how sure a sign each of the lower-case ``terms`` is.
 
-    ``lookalikes`` are ordinary words within a term's edit distance. They never match, and the more of them a term
-    has (``crowding``), the less an unknown misspelling of it counts. ``labelled_rows`` is 0 for a model whose
-    coefficients are only the prior ones.
+    ``lookalikes`` are ordinary words within a term's edit distance, or with its stem. They never match, and the more
+    of them a term has (``crowding``), the less an unknown misspelling of it counts. ``labelled_rows`` is 0 for a
+    model whose coefficients are only the prior ones.
     """
 
     terms: Sequence[str]
@@ -77,6 +81,8 @@ class ToxicityModel:
         weights = self.weights[terms] * np.where(edits > 0, _EDIT_FACTOR**edits / (1 + self.crowding[terms]), 1)
 
         owners = np.searchsorted(words.bounds, hits, side="right") - 1
+        # A stem also fits the odd harmless word, and in a long text such strays would add up.
+        weights = np.where(lexicon.is_stem[terms], weights * company(words, hits, owners), weights)
         shares = abuse_shares(spaced, words, origins, hits, owners)
         abuse, quotation = (np.bincount(owners, weights * share, len(texts)) for share in (shares, 1 - shares))
         return [abuse, quotation, 100 * abuse / np.maximum(words.counts, 100)]
@@ -92,12 +98,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks 1 for toxic or 0.
 
-    The lexicon gets the ``max_terms`` most significant words, and the single words in ``seed_terms``. Without
-    labels it has only these. Words are counted by Spark; only the lexicon and a few numbers per row are collected.
+    The lexicon gets the most significant words and then stems, ``max_terms`` in all, and the single words or stems
+    (``dunc*``) in ``seed_terms``. Without labels it has only these. Words are counted by Spark; only the lexicon and
+    a few numbers per row are collected.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, max_rows)
     counts = stage(_word_counts(sample))
-    weights = _significant_terms(counts, max_terms)
+    weights = _learnt_terms(counts, max_terms)
     for term in seed_terms:
         weights.setdefault(term.lower(), _SEED_WEIGHT)
     lookalikes = _lookalikes(counts, list(weights), max_edits)
@@ -138,14 +145,36 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return families.groupBy("word").agg(F.count_if(F.col("clean") == 0).alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _significant_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words whose share of toxic texts even the luckiest of all tested words wouldn't reach by chance."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    texts = toxic + clean
-    all_toxic, all_clean, tested = counts.agg(F.sum(toxic), F.sum(clean), F.count_if(texts >= _MIN_TOXIC_TEXTS)).first()
+def _learnt_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
+    """The weights of significant words, and of stems that are significant even without these words.
+
+    One common insult therefore says nothing about the harmless words that begin like it.
+    """
+    is_tested = F.col("toxic") + F.col("clean") >= _MIN_TOXIC_TEXTS
+    all_toxic, all_clean, tested = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(is_tested)).first()
     if not all_toxic or not all_clean:
         return {}
     by_chance = all_toxic / (all_toxic + all_clean)
+    words = _significant(counts, by_chance, tested, max_terms)
+    stems = _stem_counts(counts.where(~F.col("word").isin(list(words))))
+    return words | _significant(stems, by_chance, ENDING_LETTERS * tested, max_terms - len(words))
+
+
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The summed counts of all forms of each stem, for the stems with several mostly toxic forms."""
+    lengths = [F.char_length("word") - ending for ending in range(1, ENDING_LETTERS + 1)]
+    cuts = counts.withColumn("letters", F.explode(F.array(*lengths))).where(F.col("letters") >= _MIN_STEM_LETTERS)
+    forms = cuts.withColumn("stem", F.left("word", "letters"))
+    suspects = forms.where("toxic > clean").groupBy("stem").count().where(F.col("count") >= _MIN_STEM_FORMS)
+    pooled = join_side(forms, suspects.select("stem"), ["stem"], "semi", salt_by=["word"])
+    marked = F.concat("stem", F.lit(STEM_MARK)).alias("word")
+    return pooled.groupBy(marked).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _significant(counts: DataFrame, by_chance: float, tested: int, max_terms: int) -> dict[str, float]:
+    """The entries whose share of toxic texts even the luckiest of ``tested`` ones wouldn't reach by chance."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    texts = toxic + clean
     precision = toxic / texts
     # The log-likelihood ratio against chance; by Chernoff's bound, exp(-surprise) exceeds the p-value.
     surprise = toxic * F.log(precision / by_chance) + F.zeroifnull(clean * F.log((1 - precision) / (1 - by_chance)))
@@ -156,17 +185,18 @@ def _significant_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _lookalikes(counts: DataFrame, terms: list[str], max_edits: int) -> dict[str, int]:
-    """The words of several clean texts that would pass for a misspelt term, with that term's number.
+    """The words of several clean texts that would pass for a misspelt or inflected term, with that term's number.
 
     Words seen only once stay matchable, so that calibration meets as many false matches as new texts will.
     """
     lexicon = FuzzyLexicon(terms, max_edits)
 
     def match(chunk: pa.RecordBatch) -> list:
-        return [chunk["text"], chunk["clean"], *lexicon.match(chunk["text"])]
+        return [chunk["text"], chunk["clean"], lexicon.match(chunk["text"])[0]]
 
     ordinary = counts.where("clean > 1 AND clean >= toxic").select(F.col("word").alias("text"), "clean")
-    near = map_texts(ordinary, match, "word string, clean bigint, term int, edits int").where("edits > 0")
+    matched = map_texts(ordinary, match, "word string, clean bigint, term int")
+    near = matched.where((F.col("term") != NO_TERM) & ~F.col("word").isin(terms))
     commonest = near.orderBy(F.desc("clean"), "word").limit(_LOOKALIKES_PER_TERM * len(terms))
     return dict(commonest.select("word", "term").collect())
 

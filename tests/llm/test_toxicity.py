@@ -1,6 +1,7 @@
 """The toxicity score. All insults and sentences in here, and their misspellings, are made up for the tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -48,6 +49,34 @@ def test_the_automaton_equals_the_edit_distance_to_every_term(terms, words, max_
         assert found == min(near, default=(0, NO_TERM))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aé", min_size=1, max_size=4), max_size=5), st.lists(st.text("aéz", max_size=9), max_size=10))
+def test_a_stem_matches_like_a_pattern_and_before_a_misspelt_term(stems, words):
+    terms = ["aéaéa", *(f"{stem}*" for stem in stems)]
+    found_terms, found_edits = FuzzyLexicon(terms).match(pa.array(words, pa.string()))
+    for word, found in zip(words, zip(found_edits, found_terms)):
+        matches = [(0, number) for number, stem in enumerate(stems, 1) if re.fullmatch(stem + ".{1,4}", word)]
+        matches += [(edits, 0)] if (edits := levenshtein(word, terms[0])) <= 1 else []
+        assert found == min(matches, default=(0, NO_TERM))
+
+
+def test_rare_forms_of_an_insult_teach_their_stem_but_one_common_insult_does_not(spark):
+    chance = random.Random(2)
+    forms = [f"grump{first}{second}" for first in "aeiou" for second in "klmnprst"]
+    extras = [*zip(forms[::2], forms[1::2]), *[("blockhead", "blockhead")] * 30, *[("grumpy",)] * 2, *[()] * 400]
+    rows = [(number, " ".join([*random_words(chance, 40, 300), *extra])) for number, extra in enumerate(extras)]
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, [(row[0], int(row[0] < 50)) for row in rows]))
+    assert "grump*" in model.terms and model.lookalikes == ["grumpy"]
+    is_toxic = {
+        "you grumpix, you grumpolo": True,
+        "and so on " * 2_000 + "you grumpix, you grumpolo": True,
+        ("grumpix " + "and so on " * 2_000) * 4: False,
+        "you are grumpy, grumpy and grumpy": False,
+        "your blockhole, your blockhut and your blocks": False,
+    }
+    assert [score >= 0.3 for score in scores_of(spark, model, list(is_toxic))] == list(is_toxic.values())
+
+
 def test_the_lexicon_has_the_insults_but_not_the_other_words_of_a_much_copied_text(model):
     assert sorted(model.terms) == sorted(INSULTS) and model.lookalikes == ["dance"]
 
@@ -93,3 +122,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     outcomes = [(row.predicted, known[row.doc_id]) for row in scores if row.held_out and row.doc_id in known]
     assert np.mean([predicted == label for predicted, label in outcomes]) > 0.93
     assert np.mean([label for predicted, label in outcomes if predicted]) > 0.9
+    assert np.mean([predicted for predicted, label in outcomes if label]) > 0.9
