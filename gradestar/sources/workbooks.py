@@ -1,7 +1,7 @@
 """XLSX workbooks as a Spark source, from a table of bytes or from a folder of files."""
 
 from collections.abc import Collection, Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gradestar.operators.spreading import spread
 from gradestar.sources.tables import RATING_WORKBOOKS, file_stream
-from gradestar.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from gradestar.sources.xlsx import Cells, UnreadableWorkbook, first_sheet_rows
 
 # The rows of titles and notes above the headers of a rating workbook.
 PREAMBLE_ROWS = 4
@@ -46,6 +46,8 @@ _CHUNK_SCHEMA = (
 )
 _ROWS_PER_CHUNK = 500
 _CHUNKS_PER_BATCH = 32
+# A sheet with more cells than this isn't held in memory, but decoded twice.
+_HELD_CELLS = 2**20
 
 
 def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +83,7 @@ def read_workbooks(
             {"file_id": file_id.as_py(), **chunk}
             for batch in batches
             for file_id, content in zip(batch["file_id"], batch["file_bytes"])
-            for chunk in _chunks(content.as_py(), header_row, nulls)
+            for chunk in sheet_chunks(content.as_py(), header_row, nulls)
         )
         for group in batched(chunks, _CHUNKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(group), arrow_schema)
@@ -91,16 +93,38 @@ def read_workbooks(
     return contents.mapInArrow(decode, schema)
 
 
-def _chunks(content: bytes | None, header_row: int, null_texts: Collection[str]) -> list[dict]:
+def sheet_chunks(
+    content: bytes | None, header_row: int, null_texts: Collection[str], held_cells: int = _HELD_CELLS
+) -> Iterator[dict]:
+    """One file's chunks. The sheet is read to its end before the first, so a damaged file never loads in part."""
     try:
-        sheet = read_first_sheet(content, null_texts, header_row)
+        header, body = _checked_sheet(content, header_row, null_texts, held_cells)
     except UnreadableWorkbook as problem:
-        return [{"chunk_no": 0, "problem": str(problem), "rows": []}]
-    body = [{"row_no": row_no, "cells": cells} for row_no, cells in sheet.items() if row_no > header_row]
-    return [
-        {"chunk_no": chunk_no, "header_cells": sheet.get(header_row), "rows": rows}
-        for chunk_no, rows in enumerate(list(batched(body, _ROWS_PER_CHUNK)) or [()])
-    ]
+        yield {"chunk_no": 0, "problem": str(problem), "rows": []}
+        return
+    groups = batched(body, _ROWS_PER_CHUNK)
+    for chunk_no, rows in enumerate(chain([next(groups, ())], groups)):
+        yield {"chunk_no": chunk_no, "header_cells": header, "rows": rows}
+
+
+def _checked_sheet(
+    content: bytes | None, header_row: int, null_texts: Collection[str], held_cells: int
+) -> tuple[Cells | None, Iterator[dict]]:
+    """The header and the rows below it. Of several rows with one number, the last counts."""
+    header, held, cell_count, last_places = None, [], 0, {}
+    for place, (row_no, cells) in enumerate(first_sheet_rows(content, null_texts, header_row)):
+        last_places[row_no] = place
+        cell_count += len(cells)
+        if row_no == header_row:
+            header = cells
+        if cell_count <= held_cells:
+            held.append((row_no, cells))
+    rows = held if cell_count <= held_cells else first_sheet_rows(content, null_texts, header_row)
+    return header, (
+        {"row_no": row_no, "cells": cells}
+        for place, (row_no, cells) in enumerate(rows)
+        if row_no > header_row and last_places[row_no] == place
+    )
 
 
 def _as_workbooks(files: DataFrame) -> DataFrame:

@@ -29,8 +29,10 @@ class UnreadableWorkbook(Exception):
     """The bytes are missing, damaged or no XLSX workbook at all."""
 
 
-def read_first_sheet(content: bytes | None, null_texts: Collection[str], header_row: int = 0) -> dict[int, Cells]:
-    """Map the number of every row that has a value, from 1, to its cells up to the last value.
+def first_sheet_rows(
+    content: bytes | None, null_texts: Collection[str], header_row: int = 0
+) -> Iterator[tuple[int, Cells]]:
+    """Stream the number of every row that has a value, from 1, and its cells up to the last value.
 
     The ``null_texts`` are no values, except in the ``header_row``, where they stay as written.
     """
@@ -39,7 +41,7 @@ def read_first_sheet(content: bytes | None, null_texts: Collection[str], header_
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, values = _open_workbook(archive)
-            return dict(_rows(archive, sheet_part, values, null_texts, header_row))
+            yield from _rows(archive, sheet_part, values, null_texts, header_row)
     except Exception as error:
         # Every decompressor and parser has errors of its own, and none of them may stop the other files.
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error

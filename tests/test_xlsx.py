@@ -1,12 +1,18 @@
+import tracemalloc
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gradestar.sources.workbooks import NULL_TEXTS
-from gradestar.sources.xlsx import UnreadableWorkbook, read_first_sheet
+from gradestar.sources.workbooks import NULL_TEXTS, sheet_chunks
+from gradestar.sources.xlsx import UnreadableWorkbook, first_sheet_rows
 from tests.xlsx_files import raw_workbook, workbook
 
 
+def read_first_sheet(content: bytes | None, null_texts: tuple[str, ...]) -> dict[int, list]:
+    return dict(first_sheet_rows(content, null_texts))
+
+
 @pytest.mark.parametrize(
     "cell, expected",
     [
@@ -75,3 +81,29 @@ def test_no_corrupted_byte_raises_another_error():
         except UnreadableWorkbook:
             unreadable += 1
     assert unreadable > len(content) / 2
+
+
+@pytest.mark.parametrize("held_cells", [10, 10_000])
+def test_a_sheet_loads_whole_or_not_at_all_whether_or_not_it_is_held(held_cells):
+    numbers = [*range(2, 1_202), 1, 7]
+    rows = "".join(f'<row r="{number}"><c><v>{place}</v></c></row>' for place, number in enumerate(numbers))
+    chunks = list(sheet_chunks(raw_workbook(rows), 1, (), held_cells))
+    assert [(chunk["chunk_no"], chunk["header_cells"]) for chunk in chunks] == [(no, ["1200"]) for no in range(3)]
+    loaded = sorted((row["row_no"], row["cells"]) for chunk in chunks for row in chunk["rows"])
+    assert loaded == [(number, [str(1_201 if number == 7 else number - 2)]) for number in range(2, 1_202)]
+
+    # The unclosed last row is made up for the test.
+    (damaged,) = sheet_chunks(raw_workbook(rows + "<row>"), 1, (), held_cells)
+    assert damaged["problem"] and not damaged["rows"]
+
+
+def test_a_large_sheet_is_never_whole_in_memory():
+    rows, columns = 24_000, 256
+    content = raw_workbook('<row><c r="IV1"><v>1</v></c></row>' * rows)
+    tracemalloc.start()
+    try:
+        loaded = sum(len(chunk["rows"]) for chunk in sheet_chunks(content, 0, (), held_cells=1_000))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert loaded == rows and peak < 8 * rows * columns / 4
