@@ -1,4 +1,8 @@
-"""From requests to SQL text, end to end. The SQL is returned as the model wrote it, and never run."""
+"""From requests to SQL text, end to end. The SQL is returned as the model wrote it, and never run.
+
+Both sides of a join on ``request_id`` grow with the requests, so these joins always shuffle. Questions and replies
+compress so well that Spark, going by their stored size, would broadcast millions of them.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -46,7 +50,7 @@ def with_answers(checked: DataFrame, replies: DataFrame) -> DataFrame:
     answered = F.col("error_kind").isNull() & F.col("reply").isNotNull()
     own_error = F.coalesce("error_kind", F.lit("timeout"))
     error_kind = F.when(answered, F.col("reply.error_kind")).otherwise(own_error)
-    return checked.join(reply_outcomes(replies), "request_id", "left").select(
+    return checked.join(reply_outcomes(replies).hint("merge"), "request_id", "left").select(
         *(name for name in checked.columns if name not in ("status", "error_kind")),
         F.when(answered, F.col("reply.sql")).alias("sql"),
         status_of(error_kind).alias("status"),
@@ -66,7 +70,7 @@ def generate_sql(
 
 def replay_calls(prompts: DataFrame, calls: DataFrame) -> DataFrame:
     """Answer prompts from a log of earlier calls instead of from a model."""
-    return numbered_calls(calls, 1).join(prompts, "request_id", "semi")
+    return numbered_calls(calls, 1).join(prompts.hint("merge"), "request_id", "semi")
 
 
 def generate_sql_batch(
@@ -88,7 +92,7 @@ def generate_sql_batch(
     else:
         respond = partial(send_prompts, model=model, store=store, limits=limits)
     answered = store.current().read_or_empty(ANSWERS, "request_id bigint")
-    remaining = read_requests(spark, data_dir).drop("received_at").join(answered, "request_id", "anti")
+    remaining = read_requests(spark, data_dir).drop("received_at").join(answered.hint("merge"), "request_id", "anti")
     no_resend = {"tokens": F.lit(None).cast("bigint"), "send_minute": F.lit(None).cast("timestamp_ntz")}
     answers = generate_sql(remaining, respond, model_name).withColumns(no_resend)
     with store.release() as release:

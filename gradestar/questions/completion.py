@@ -82,7 +82,7 @@ def send_prompts(
     schema = from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)
     tokens = reserved_tokens("system_message", "user_message").alias("tokens")
     answered = store.current().read_or_empty(table, schema)
-    pending = prompts.select("request_id", "payload", tokens).join(answered, "request_id", "anti")
+    pending = prompts.select("request_id", "payload", tokens).join(answered.hint("merge"), "request_id", "anti")
     for wave in _waves(pending, limits.prompts_per_wave):
         with store.release() as release:
             callers, spent = limits.concurrent_calls, Spent()

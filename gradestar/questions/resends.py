@@ -1,4 +1,7 @@
-"""A second attempt for questions that failed for a temporary reason."""
+"""A second attempt for questions that failed for a temporary reason.
+
+An outage can fail every request, so failures are joined by shuffle, like the requests themselves in ``answers``.
+"""
 
 from dataclasses import asdict
 
@@ -51,7 +54,8 @@ def failed_question_recovery(
         resends = _real_resends(temporary, model, model_name, store, limits)
 
     outcome = F.coalesce("reply", F.struct(*_OUTCOME))
-    reviewed = failed.join(resends, "request_id", "left").withColumns({name: outcome[name] for name in _OUTCOME})
+    with_resends = failed.join(resends.hint("merge"), "request_id", "left")
+    reviewed = with_resends.withColumns({name: outcome[name] for name in _OUTCOME})
     with store.release() as release:
         release.take(ANSWERS, [FAILED])
         release.append(ANSWERS, reviewed.select(*release.schema(ANSWERS).names), part=F.lit(REVIEWED))
@@ -69,9 +73,9 @@ def _replayed_resends(failed: DataFrame, data_dir: str, quota: Quota, spent: Spe
     arrivals = QUESTION_REQUESTS.read(spark, data_dir).select("request_id", "received_at").distinct()
     ready = _ready_minute(F.coalesce("finished_at", "received_at")).alias("ready")
     tokens = reserved_tokens("question").alias("tokens")
-    waiting = failed.join(arrivals, "request_id").select("request_id", tokens, ready)
-    replies = reply_outcomes(numbered_calls(MODEL_REPLIES.read(spark, data_dir), 2))
-    return plan_calls(checkpoint(waiting), quota, spent).join(replies.drop("finished_at"), "request_id", "left")
+    waiting = failed.join(arrivals.hint("merge"), "request_id").select("request_id", tokens, ready)
+    replies = reply_outcomes(numbered_calls(MODEL_REPLIES.read(spark, data_dir), 2)).drop("finished_at")
+    return plan_calls(checkpoint(waiting), quota, spent).join(replies.hint("merge"), "request_id", "left")
 
 
 def _real_resends(failed: DataFrame, model: Model, model_name: str, store: TableStore, limits: CallLimits) -> DataFrame:

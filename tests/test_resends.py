@@ -12,7 +12,7 @@ from gradestar.questions.dispatch import Spent, plan_calls
 from gradestar.questions.prompts import system_message
 from gradestar.questions.quota import Quota
 from gradestar.questions.resends import failed_question_recovery
-from gradestar.sinks.store import TableStore
+from gradestar.sinks.store import Release, TableStore
 from gradestar.sources.tables import MODEL_REPLIES, QUESTION_REQUESTS
 from tests.odd_tables import completion
 from tests.support import assert_same_rows, at, sql_result, tuples, write_table
@@ -87,6 +87,25 @@ def test_a_hand_worked_recovery_and_its_restart(spark, data_dir, output_dir):
     assert_same_rows(stored, [(1, 200), *(row[:2] for row in [*expected, tomorrow])])
 
 
+def test_requests_and_replies_are_never_broadcast(spark, data_dir, output_dir, monkeypatch, capsys):
+    def explained(step, position):
+        def run(*arguments, **options):
+            arguments[position].explain()
+            return step(*arguments, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    monkeypatch.setattr(frame, "checkpoint", explained(frame.checkpoint, 0))
+    monkeypatch.setattr(Release, "append", explained(Release.append, 2))
+    for request_id in (1, 2):
+        ask(data_dir, {request_id: "limited"})
+        write_table(data_dir, MODEL_REPLIES, [(request_id, request_id, NOON, NOON, 429, None, None)])
+        assert failed_question_recovery(spark, data_dir, output_dir).count() == request_id
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [request_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_every_failure_of_the_sample_is_reviewed_within_the_quotas(spark, medium_dir):
     first = {row[0]: row[3] for row in tuples(sql_result("sql_answers", medium_dir)) if row[3] != 200}
     rows = failed_question_recovery(spark, medium_dir).collect()
