@@ -46,6 +46,9 @@ _REPLY = pa.schema(
 _MICROSECONDS = 10**6
 _UNLIMITED = 2**50
 
+# A task that files prompts by wave sorts them in memory first, so it gets about this many at most.
+_FILED_PER_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class CallLimits:
@@ -181,7 +184,9 @@ def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     if waves == 1:
         yield pending
     elif waves > 1:
-        assigned = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
-        staged = stage(assigned.repartition(waves, "wave"), partition_by=["wave"])
+        tasks = waves * math.ceil(size / _FILED_PER_TASK)
+        task = F.pmod(F.xxhash64("request_id"), F.lit(tasks)).cast("int")
+        # Dealt by number, a task has part of just one wave. By hash, several waves would meet in some tasks.
+        staged = stage(pending.repartitionById(tasks, task).withColumn("wave", task % waves), partition_by=["wave"])
         for wave in range(waves):
             yield staged.where(F.col("wave") == wave).drop("wave")

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 import requests
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gradestar.plans.star import DASHBOARD_VIEW
 from gradestar.questions.answers import generate_sql_batch, generate_sql_live
@@ -19,6 +20,7 @@ from gradestar.questions.completion import CallLimits, complete_prompts
 from gradestar.questions.prompts import build_prompts, system_message
 from gradestar.questions.quota import Quota, quota_dispatch_schedule
 from gradestar.questions.usage import approx_reply_latency
+from gradestar.scratch import stage
 from gradestar.sinks.store import Release
 from gradestar.sources.tables import MODEL_REPLIES, QUESTION_REQUESTS, Table
 from tests.odd_tables import completion
@@ -90,6 +92,23 @@ def test_each_prompt_is_sent_once_even_across_a_stop(spark, data_dir, output_dir
     assert set(timeouts) == {"30"} and set(tasks) <= {"0", "1"}
 
 
+@pytest.mark.parametrize("prompts_per_wave", [100, 400])
+def test_a_task_files_a_bounded_part_of_one_wave(spark, data_dir, monkeypatch, prompts_per_wave):
+    shares = []
+
+    def noting_stage(rows, partition_by):
+        shares.extend(rows.select(F.spark_partition_id().alias("task"), "wave").collect())
+        return stage(rows, partition_by)
+
+    monkeypatch.setattr("gradestar.questions.completion.stage", noting_stage)
+    monkeypatch.setattr("gradestar.questions.completion._FILED_PER_TASK", 100, raising=False)
+    ask(data_dir, {number: f"q{number}" for number in range(800)})
+    replies = complete_prompts(spark, data_dir, limits=CallLimits(2, prompts_per_wave=prompts_per_wave))
+    assert_same_rows(replies, [(number, 200, f"q{number}", None) for number in range(800)])
+    per_task = Counter(task for task, _ in shares)
+    assert len(per_task) == len(set(shares)) and max(per_task.values()) < 150
+
+
 def test_a_model_that_hangs_is_timed_out(spark, data_dir, monkeypatch):
     monkeypatch.setattr("gradestar.questions.completion.TIMEOUT_SECONDS", 0.2)
     ask(data_dir, {1: "anyone there?"})
