@@ -34,13 +34,18 @@ def merge_batch(release: Release, scores: PackedScores, lookup: DataFrame, batch
     metric_ids = add_new_metrics(release, scores)
     linked = join_side(assessments(scores).rows, country_ids, ["country"], "inner", salt_by=["report_date"])
     batch = scores.with_rows(linked.drop("country")).checkpoint()
-    facts = batch.unpivot().withColumn("metric_id", metric_ids[F.col("metric_no")])
+
+    def as_facts(reports: DataFrame) -> DataFrame:
+        facts = batch.with_rows(reports).unpivot().withColumn("metric_id", metric_ids[F.col("metric_no")])
+        return facts.select(*FACT_RATINGS.columns, F.lit(batch_no).alias("batch_no"))
+
     release.upsert(
         FACT_RATINGS.name,
-        facts.select(*FACT_RATINGS.columns, F.lit(batch_no).alias("batch_no")),
+        batch.rows,
         F.struct("country_id", "report_date"),
         lambda stored, changes: _not_regraded(stored, batch, metric_ids).unionByName(changes),
         part_rows,
+        as_facts,
     )
 
 
@@ -113,11 +118,10 @@ def _not_regraded(stored: DataFrame, batch: PackedScores, metric_ids: Column) ->
 
     They are matched against the packed batch, which is usually small enough to broadcast.
     """
-    rated_ids = F.zip_with(batch.score_array(), metric_ids, lambda score, metric_id: F.when(score > 0, metric_id))
-    regraded = batch.rows.select(
-        F.col("country_id").alias("new_country_id"),
-        F.col("report_date").alias("new_date"),
-        F.array_compact(rated_ids).alias("rated_ids"),
+    reports = batch.rows.select(
+        F.col("country_id").alias("new_country_id"), F.col("report_date").alias("new_date"), *batch.word_names
     )
-    same_key = "country_id = new_country_id AND report_date = new_date AND array_contains(rated_ids, metric_id)"
-    return stored.join(broadcast_if_small(regraded), F.expr(same_key), "anti")
+    metric_no = F.array_position(metric_ids, F.col("metric_id")).cast("int") - 1
+    new_score = F.get(F.expr(f"array({', '.join(batch.score_expressions())})"), metric_no)
+    same_report = F.expr("country_id = new_country_id AND report_date = new_date")
+    return stored.join(broadcast_if_small(reports), same_report & (new_score > 0), "anti")

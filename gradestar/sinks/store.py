@@ -24,13 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradestar.files import SharedPath
+from gradestar.operators.joins import split_by_keys
 from gradestar.scratch import new_folder
+from gradestar.session import session_setting
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Upserted tables are kept in parts of about this many rows, but in no more parts than a release file lists easily.
 PART_ROWS = 500_000
 _MAX_PARTS = 2**15
+# An upsert can add a file to each part that it touches. At this many, it gathers them into one instead.
+_FILES_PER_PART = 8
+# A task keeps the files of this many parts open, and sorts its rows by part only if it has more.
+_OPEN_FILES = 40
+# Parts compress to very little, so with Spark's usual splits a few tasks would copy most of the rows.
+_COPIED_PER_TASK = "16m"
 
 _PART = "part"
 
@@ -160,26 +168,52 @@ class Release:
         entry.pop("division", None)
         return self._read(added.values(), rows.schema)
 
-    def upsert(self, table: str, changes: DataFrame, key: Column, merge: Merge, part_rows: int = PART_ROWS) -> None:
+    def upsert(
+        self,
+        table: str,
+        changes: DataFrame,
+        key: Column,
+        merge: Merge,
+        part_rows: int = PART_ROWS,
+        unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         """Merge changes into a table, at a cost that follows the changes and not the table.
 
-        The table is divided by the hash of ``key`` into parts of about ``part_rows``, and ``merge(stored, changes)``
-        returns the new rows of the parts that the changes touch. Whenever the table has doubled, and if it isn't
-        yet divided by this key, all of it is divided anew. The changes are read more than once.
+        The table is divided by the hash of ``key`` into parts of about ``part_rows``, and the parts that the changes
+        touch are rewritten. ``merge(stored, changes)`` is given at least the stored rows that share a key with a
+        change, and returns their new rows; the other stored rows are copied without a shuffle. Whenever the table has
+        doubled, and if it isn't yet divided by this key, all of it is divided anew.
+
+        The changes are read more than once. They may come in a compact form, which ``unpack`` turns into table rows
+        with the same keys.
         """
+        unpacked = unpack(changes)
         entry = self.tables.setdefault(table, {"folders": {}})
-        entry["schema"] = changes.schema.jsonValue()
+        entry["schema"] = unpacked.schema.jsonValue()
         division = self._division(table, key)
         parts, rows = (division["parts"], division["rows"]) if division else (1, self.read(table).count())
 
-        touched = _rows_per_part(changes, key, parts)
+        touched = _rows_per_part(unpacked, key, parts)
         wanted_parts = min((rows + sum(touched.values())) // part_rows + 1, _MAX_PARTS)
         if not division or wanted_parts >= 2 * parts:
             parts, touched = wanted_parts, None
         stored = self.take(table, touched)
         replaced = rows if touched is None else stored.count()
-        merged, part = merge(stored, changes) if replaced else changes, _part_of(key, parts)
-        written = self.append(table, merged.repartition(part) if parts > 1 else merged, part)
+        part = _part_of(key, parts)
+        if parts == 1:
+            merged = merge(stored, unpacked) if replaced else unpacked
+        elif not replaced:
+            merged = unpack(changes.repartitionById(parts, part.cast("int")))
+        elif touched and len(stored.inputFiles()) < _FILES_PER_PART * len(touched):
+            concerned, unconcerned = split_by_keys(stored, changes, key)
+            merged = unconcerned.unionByName(merge(concerned, unpacked).repartition(part))
+        else:
+            merged = merge(stored, unpacked).repartition(part)
+        with (
+            session_setting(self.store.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES),
+            session_setting(self.store.spark, "spark.sql.files.maxPartitionBytes", _COPIED_PER_TASK),
+        ):
+            written = self.append(table, merged, part)
         entry["division"] = {"key": str(key), "parts": parts, "rows": rows - replaced + written.count()}
 
     def _entry(self, table: str) -> dict:

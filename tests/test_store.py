@@ -57,6 +57,30 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, store):
     assert_same_rows(store.read("a"), [(number, "old" if number < 98 else "new") for number in range(100)])
 
 
+def test_an_upsert_merges_only_the_stored_rows_that_it_concerns(spark, store):
+    merged = []
+
+    def noting_merge(stored, changes):
+        merged.append(stored.count())
+        return overwrite_by("id")(stored, changes)
+
+    for step, value in ((1, "old"), (20, "new")):
+        with store.release() as release:
+            changes = spark.range(0, 2_000, step).withColumn("value", F.lit(value))
+            release.upsert("a", changes, F.col("id"), noting_merge, part_rows=500)
+    assert merged == [100]
+    assert_same_rows(store.read("a"), [(number, "old" if number % 20 else "new") for number in range(2_000)])
+
+
+def test_repeated_upserts_leave_few_files_in_a_part(spark, store, monkeypatch):
+    monkeypatch.setattr("gradestar.sinks.store._FILES_PER_PART", 2)
+    for first, end in ((0, 300), (0, 20), (20, 40), (40, 60)):
+        with store.release() as release:
+            release.upsert("a", spark.range(first, end), F.col("id"), overwrite_by("id"), part_rows=200)
+        assert len(store.read("a").inputFiles()) <= 2 * len(release.folders("a"))
+    assert_same_rows(store.read("a"), [(number,) for number in range(300)])
+
+
 def test_an_upsert_divides_a_table_anew_whenever_it_has_doubled(spark, store):
     store.publish("a", spark.range(50))
     for first, end, parts in ((49, 70, 2), (69, 140, 2), (139, 210, 5)):
