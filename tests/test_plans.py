@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradestar.jobs.reload import publish_star
-from gradestar.operators.joins import BROADCAST_BYTES, broadcast_if_small, with_group_totals
+from gradestar.operators.joins import BROADCAST_BYTES, broadcast_if_small, suits_hash_join, with_group_totals
 from gradestar.operators.spreading import spread
 from gradestar.plans.cleaning import long_ratings, parse_report_dates
 from gradestar.plans.continents import reports_with_continent
@@ -21,7 +21,7 @@ from gradestar.plans.star import DASHBOARD_VIEW, Star, link_country, number_coun
 from gradestar.session import session_setting
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import RATING_SHEET
-from tests.support import report, write_table
+from tests.support import assert_same_rows, report, tuples, write_table
 
 
 @pytest.fixture
@@ -93,6 +93,33 @@ def test_the_published_view_spreads_frequent_ids_over_many_tasks(spark, as_if_la
             assert sum(sizes) == 60_000 and max(sizes) < 6_000
 
 
+@pytest.mark.parametrize(
+    "broadcast_bytes, shuffled_joins", [("1m", []), ("8k", ["ShuffledHashJoin"]), ("2k", ["SortMergeJoin"])]
+)
+def test_the_view_sorts_its_facts_only_if_the_countries_are_too_many_to_hash(
+    spark, as_if_large, output_dir, plan_of, broadcast_bytes, shuffled_joins
+):
+    # Some ids are null, listed twice or not listed at all, and one has a third of the facts.
+    countries = "string(id) AS country", "IF(id < 2000, 'North', NULL) AS continent", "nullif(id % 2000, 7) country_id"
+    ids = "nullif(IF(id % 3 = 0, 500, id % 2003), 7) AS country_id", "nullif(id, 9) % 4 AS metric_id"
+    date = "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR AS report_date"
+    star = Star(
+        spark.range(2_010, numPartitions=1).selectExpr(*countries),
+        spark.range(2, numPartitions=1).selectExpr("string(id) AS metric_code", "'TC' AS type", "id AS metric_id"),
+        spark.range(30_000).selectExpr(*ids, date, "4.0D AS score_numeric"),
+    )
+    plain = star.fact_ratings.join(star.dim_country, "country_id").join(star.dim_metric, "metric_id")
+    store = TableStore(spark, output_dir)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        view = publish_star(star, store, "hashed", ())
+        assert re.findall(r"\) (ShuffledHashJoin|SortMergeJoin)", plan_of(view)) == shuffled_joins
+        assert_same_rows(view, tuples(plain.select(*DASHBOARD_VIEW.columns)))
+        tasks = view.groupBy(F.spark_partition_id()).agg(F.count("country"))
+        sizes = [size for _, size in tasks.collect()]
+        assert max(sizes) < sum(sizes) / 3
+        assert not suits_hash_join(store.read("dim_metric"), store.read("dim_country"))
+
+
 def test_group_totals_leave_a_large_group_spread_out(spark, as_if_large):
     rows = spark.range(9_000).withColumn("key", F.least(F.col("id"), F.lit(6_000)))
     totals = with_group_totals(rows, ["key"], {"size": F.count("*")}, salt_by=["id"])
