Shuffle reports once in deficiency_recovery_time

Symptom: deficiency_recovery_time wrote 114 MB and read 154 MB of shuffle for a 37 MB sheet.
Evidence: the reports were shuffled three times: for a salted window (48 MB), for the window by country and date (40 MB, read again to find range bounds) and for the sort that finds runs (22 MB). The salted pass removed under 2% of the rows.
Fix: one range shuffle by country and date now serves the window, the merging of a date's reports and the sort. The scored reports are checkpointed and counted in a few buckets first, so that only a crowded country and date is still salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 509 s, shuffle 1.19 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 302 -> 136 MB; at 6 GB of input CPU 2272 -> 1981 s, shuffle 7.24 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 605 -> 461 s, shuffle 1.10 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 268 -> 137 MB.

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 # The SQL window frame of all rows before the current one.
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# The frame of the whole partition.
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def quoted(name: str) -> str:

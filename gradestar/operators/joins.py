@@ -81,6 +81,19 @@ def salt(spark: SparkSession, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark))).cast("int")
 
 
+def may_be_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every key with more rows than a quarter of an average partition, and for few others.
+
+    Hashed buckets are counted in place of the keys, eight per shuffle partition, so that next to nothing is shuffled
+    even if most keys are unique. A bucket with such a key has over twice the average size.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(8 * partitions))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    piece_rows = sum(sizes.values()) // (4 * partitions) + 1
+    return bucket.isin([number for number, size in sizes.items() if size > piece_rows])
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], salt_by: Sequence[str]
 ) -> DataFrame:

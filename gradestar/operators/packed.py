@@ -26,14 +26,17 @@ from gradestar.functions.digits import (
     max_digit,
     not_covered,
 )
-from gradestar.functions.expressions import EARLIER_ROWS, constant, constant_rows, evaluate_once, quoted
+from gradestar.functions.expressions import ALL_ROWS, EARLIER_ROWS, constant, constant_rows, evaluate_once, quoted
 from gradestar.functions.grades import Family, Metric, score_grade
+from gradestar.operators.joins import may_be_frequent
 from gradestar.scratch import checkpoint
 from gradestar.session import shuffle_partitions
 
 # ``latest`` first splits every group into this many pieces per shuffle partition.
 _SALTS_PER_PARTITION = 8
 
+_RECENCY = ("report_date", "row_ord")
+
 
 @dataclass(frozen=True)
 class Word:
@@ -165,28 +168,44 @@ class PackedScores:
         )
         return totals.where("ratings > 0").drop("family_no", *self.word_names)
 
-    def latest(self, *group: str, order: Sequence[str] = ("report_date", "row_ord")) -> "PackedScores":
+    def latest(self, *group: str, order: Sequence[str] = _RECENCY, in_order: bool = False) -> "PackedScores":
         """Blank every score that a later row of the same group gives anew, and drop rows left empty.
 
         At most one row per metric survives in a group. That is first done in many salted pieces of each
         group, so the final window sees a bounded number of rows even for a very large group.
+
+        With ``in_order``, the result lies in sorted ranges of ``group``, so ordering it by that costs nothing.
+        The rows are then checkpointed and counted, and only those of crowded groups are shuffled twice.
         """
-        keys, newest_first = ", ".join(group), ", ".join(f"{column} DESC" for column in order)
         salts = shuffle_partitions(self.rows.sparkSession) * _SALTS_PER_PARTITION
-        salt = f"pmod(xxhash64({', '.join(order)}), {salts})"
+        piece = [*group, f"pmod(xxhash64({', '.join(order)}), {salts})"]
+        if not in_order:
+            return self._survivors(piece, order)._survivors(group, order)
+        rows = checkpoint(self.rated().rows)
+        crowded = may_be_frequent(rows, group)
+        thinned = self.with_rows(rows.where(crowded))._survivors(piece, order).rows
+        ranges = rows.where(~crowded).unionByName(thinned).repartitionByRange(*group)
+        return self.with_rows(ranges)._survivors(group, order)
+
+    def merged(self, *group: str, in_order: bool = False) -> "PackedScores":
+        """One row per group that has scores, holding the :meth:`latest` score of each metric."""
+        survivors = self.latest(*group, in_order=in_order).rows
+        if not in_order:
+            words = [F.bit_or(name).alias(name) for name in self.word_names]
+            return self.with_rows(survivors.groupBy(*group).agg(*words))
+        # An aggregation would lose the order. A window sorted like that of ``latest`` keeps it.
+        window = _newest_first(group, _RECENCY)
+        words = [f"bit_or({name}) OVER ({window} {ALL_ROWS}) AS {name}" for name in self.word_names]
+        overlaid = survivors.selectExpr(*group, *words, f"row_number() OVER ({window}) AS place")
+        return self.with_rows(overlaid.where("place = 1").drop("place"))
+
+    def _survivors(self, group: Sequence[str], order: Sequence[str]) -> "PackedScores":
+        """One pass of :meth:`latest`, with each group in one task."""
+        window = f"{_newest_first(group, order)} {EARLIER_ROWS}"
+        later = ", ".join(f"bit_or({name}) OVER ({window}) AS {name}" for name in self.word_names)
         kept = {name: F.expr(not_covered(name, f"coalesce(later.{name}, 0)")) for name in self.word_names}
-        survivors = self
-        for partition in (f"{keys}, {salt}", keys):
-            window = f"PARTITION BY {partition} ORDER BY {newest_first} {EARLIER_ROWS}"
-            later = ", ".join(f"bit_or({name}) OVER ({window}) AS {name}" for name in self.word_names)
-            rows = survivors.rows.withColumn("later", F.expr(f"struct({later})"))
-            survivors = self.with_rows(rows.withColumns(kept).drop("later")).rated()
-        return survivors
-
-    def merged(self, *group: str) -> "PackedScores":
-        """One row per group that has scores, holding the latest score of each metric."""
-        words = [F.bit_or(name).alias(name) for name in self.word_names]
-        return self.with_rows(self.latest(*group).rows.groupBy(*group).agg(*words))
+        rows = self.rows.withColumn("later", F.expr(f"struct({later})"))
+        return self.with_rows(rows.withColumns(kept).drop("later")).rated()
 
 
 def pack_scores(rows: DataFrame, words: tuple[Word, ...]) -> PackedScores:
@@ -201,6 +220,10 @@ def score_matrix(batch: pa.RecordBatch, words: Sequence[Word]) -> np.ndarray:
     return np.hstack(digits).astype(np.int32)
 
 
+def _newest_first(group: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(f'{column} DESC' for column in order)}"
+
+
 @cache
 def _packed(words: tuple[Word, ...]) -> Column:
     return evaluate_once(F.struct(*(word.score().alias(word.name) for word in words)))

@@ -15,9 +15,9 @@ from gradestar.plans.cleaning import read_scores
 from gradestar.plans.standings import type_averages
 
 
-def assessments(scores: PackedScores) -> PackedScores:
-    """One row per country and report date."""
-    return scores.merged("country", "report_date")
+def assessments(scores: PackedScores, in_order: bool = False) -> PackedScores:
+    """One row per country and report date; with ``in_order``, already sorted as :func:`score_runs` needs them."""
+    return scores.merged("country", "report_date", in_order=in_order)
 
 
 def validity_periods(scores: PackedScores) -> DataFrame:
@@ -49,7 +49,7 @@ def transition_counts(scores: PackedScores) -> DataFrame:
 
 def recovery_times(scores: PackedScores) -> DataFrame:
     """Per metric, the spells below the passing score, how many ended, and their exact median length."""
-    dated = assessments(scores)
+    dated = assessments(scores, in_order=True)
     # With 1 for any deficient score and 2 for any passing one, a spell is a run of ones.
     verdicts = {
         name: F.expr(f"{nonzero_digits(name)} + {digits_at_least(name, PASSING_SCORE)}") for name in dated.word_names

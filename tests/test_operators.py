@@ -15,10 +15,10 @@ from gradestar.operators.joins import join_side
 from gradestar.operators.neighbours import SearchFailedError, nearest_neighbours
 from gradestar.operators.ordering import factorize_key, sequence_rows, with_previous
 from gradestar.plans.cleaning import score_sheet
-from gradestar.plans.history import deficiency_recovery_time, grade_transitions, rating_history
+from gradestar.plans.history import assessments, deficiency_recovery_time, grade_transitions, rating_history
 from gradestar.session import session_setting
-from gradestar.sources.tables import read_rating_sheet
-from tests.support import assert_matches_sql, assert_same_rows, levenshtein, tuples
+from gradestar.sources.tables import RATING_SHEET, read_rating_sheet
+from tests.support import assert_matches_sql, assert_same_rows, levenshtein, report, tuples, write_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,6 +71,26 @@ def test_runs_are_joined_up_across_batches(spark, odd_dir, job, batch_rows):
         assert_matches_sql(job(spark, odd_dir), job.__name__, odd_dir)
 
 
+@pytest.fixture
+def crowded_dir(data_dir):
+    """A sheet with nulls, rows that come twice and a crowded country and date; its junk is made up for the test."""
+    pick = random.Random(9).choice
+    countries, dates = ["Hot"] * 9 + ["A", " a", "B", "", None], ["2020"] * 5 + ["2018", "2019", "2022", "soon", None]
+    grades, arrivals = ["C", "LC", "PC", "NC", "HE", "LE", "N/A", None], ["2023-01-01", "2024-01-01"]
+    rows = [
+        report(row_ord, pick(countries), pick(dates), pick(arrivals), r_1=pick(grades), io1=pick(grades))
+        for row_ord in range(600)
+    ]
+    write_table(data_dir, RATING_SHEET, rows + rows[::7])
+    return data_dir
+
+
+def test_assessments_in_order_are_the_same_rows(spark, crowded_dir):
+    scores = score_sheet(read_rating_sheet(spark, crowded_dir))
+    assert tuples(assessments(scores, in_order=True).rows) == sorted(tuples(assessments(scores).rows))
+    assert_matches_sql(deficiency_recovery_time(spark, crowded_dir), "deficiency_recovery_time", crowded_dir)
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7])
 def test_downgrades_are_found_across_batches(spark, odd_dir, batch_rows):
     reports = score_sheet(read_rating_sheet(spark, odd_dir), "received_at")

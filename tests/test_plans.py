@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradestar.jobs.reload import publish_star
+from gradestar.operators import runs
 from gradestar.operators.joins import BROADCAST_BYTES, broadcast_if_small, suits_hash_join, with_group_totals
 from gradestar.operators.spreading import spread
-from gradestar.plans.cleaning import long_ratings, parse_report_dates
+from gradestar.plans.cleaning import long_ratings, parse_report_dates, score_sheet
 from gradestar.plans.continents import reports_with_continent
 from gradestar.plans.dashboard import avg_compliance_score, continent_yearly_trend, top_countries_by_max_score
 from gradestar.plans.downloads import first_download_link
+from gradestar.plans.history import recovery_times
 from gradestar.plans.quality import load_reconciliation
 from gradestar.plans.sheets import sheet_header_roles
 from gradestar.plans.standings import current_ratings, top_countries_per_type
 from gradestar.plans.star import DASHBOARD_VIEW, Star, link_country, number_countries
+from gradestar.scratch import checkpoint
 from gradestar.session import session_setting
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import RATING_SHEET
@@ -120,6 +123,21 @@ def test_the_view_sorts_its_facts_only_if_the_countries_are_too_many_to_hash(
         assert not suits_hash_join(store.read("dim_metric"), store.read("dim_country"))
 
 
+@pytest.mark.parametrize(
+    "crowd, shuffles", [(0, ["rangepartitioning"]), (1_200, ["hashpartitioning", "rangepartitioning"])]
+)
+def test_recovery_times_shuffle_reports_once_and_salt_only_a_crowded_date(
+    spark, as_if_large, plan_of, monkeypatch, crowd, shuffles
+):
+    plans = []
+    monkeypatch.setattr(runs, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    country, date = f"string(IF(id < {crowd}, 0, id % 500)) AS name", f"IF(id < {crowd}, 2000, 2000 + id DIV 500)"
+    sheet = spark.range(6_000).selectExpr("id AS row_ord", country, f"string({date}) AS report_date", "'PC' AS r_1")
+    assert tuples(recovery_times(score_sheet(sheet))) == [("R.1", 500, 0, None)]
+    assert re.findall(r"Arguments: (\w+partitioning)", plans[0]) == shuffles
+    assert len(re.findall(r"\) Sort\b", plans[0])) == len(shuffles)
+
+
 def test_group_totals_leave_a_large_group_spread_out(spark, as_if_large):
     rows = spark.range(9_000).withColumn("key", F.least(F.col("id"), F.lit(6_000)))
     totals = with_group_totals(rows, ["key"], {"size": F.count("*")}, salt_by=["id"])
