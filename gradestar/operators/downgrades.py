Take standing grades from the replay in stream_downgrade_alerts

Symptom: stream_downgrade_alerts wrote and read 141 MB of shuffle for a 37 MB sheet.
Evidence: after the sort for the replay (46 MB), all 937,000 reports went through two more shuffles (53 and 35 MB) only to find the 83,000 that hold a standing grade.
Fix: the replay also hands back the reports that end up standing in each of its batches, and only those are shuffled again to settle the stored state.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 729 -> 680 s, shuffle 4.04 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2379 -> 2112 s, shuffle 8.96 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 717 -> 732 s, shuffle 3.92 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradestar.operators.packed import PackedScores, Word, score_matrix
 from gradestar.operators.runs import changes
@@ -22,18 +23,40 @@ _REPLACEMENTS = (
 )
 
 
-def find_downgrades(reports: PackedScores, arrival: Sequence[str]) -> DataFrame:
-    """The ratings that replace a higher standing grade, with ``old_score`` and ``new_score``.
+def replay_reports(reports: PackedScores, arrival: Sequence[str]) -> DataFrame:
+    """Sort and replay the reports once, for both :func:`find_downgrades` and :func:`closing_reports`.
 
-    A rating replaces the standing grade of its country and metric unless that has a later report date.
+    The rows that have a ``metric_no`` are replacements of a grade, and the others are whole reports.
     """
     words = reports.words
+    schema = StructType.fromDDL(_REPLACEMENTS)
+    for field in reports.rows.drop(*schema.names).schema:
+        schema.add(field.name, field.dataType)
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch_no, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-            yield _replacements_in_batch(batch, batch_no, words)
+            replacements, closing_rows = _replacements_in_batch(batch, batch_no, words)
+            closing = pa.table({name: batch[name].take(closing_rows) for name in batch.schema.names})
+            yield from pa.concat_tables([replacements, closing], promote_options="default").to_batches()
+
+    return checkpoint(reports.rows.orderBy("country", *arrival).mapInArrow(replay, schema))
+
+
+def closing_reports(reports: PackedScores, replayed: DataFrame) -> PackedScores:
+    """The reports that give a country's final grade on some metric within their batch of the replay.
+
+    Every standing grade comes from one of these, so the other reports need not be shuffled again to find them.
+    """
+    return reports.with_rows(replayed.where("metric_no IS NULL").select(*reports.rows.columns))
 
-    found = checkpoint(reports.rows.orderBy("country", *arrival).mapInArrow(replay, _REPLACEMENTS))
+
+def find_downgrades(reports: PackedScores, arrival: Sequence[str], replayed: DataFrame | None = None) -> DataFrame:
+    """The ratings that replace a higher standing grade, with ``old_score`` and ``new_score``.
+
+    A rating replaces the standing grade of its country and metric unless that has a later report date.
+    ``replayed`` is the result of :func:`replay_reports`, if the caller already has it.
+    """
+    found = replay_reports(reports, arrival) if replayed is None else replayed
     settled = found.where("NOT provisional").unionByName(_corrected(found))
     return settled.where("new_score < old_score").select(
         "row_ord",
@@ -45,8 +68,13 @@ def find_downgrades(reports: PackedScores, arrival: Sequence[str]) -> DataFrame:
     )
 
 
-def _replacements_in_batch(batch: pa.RecordBatch, batch_no: int, words: tuple[Word, ...]) -> pa.RecordBatch:
-    """The batch's downgrades, every replacement of its first country, and its last country's final grades."""
+def _replacements_in_batch(
+    batch: pa.RecordBatch, batch_no: int, words: tuple[Word, ...]
+) -> tuple[pa.Table, np.ndarray]:
+    """The batch's downgrades, every replacement of its first country, and its last country's final grades.
+
+    Also returns the positions of the rows that give any country a final grade.
+    """
     country_of_row = batch["country"].dictionary_encode().indices.to_numpy()
     # Ranks by date and then arrival. They keep rising from country to country, so maxima need no restart.
     recency = np.argsort(np.lexsort((batch["report_date"].to_numpy(), country_of_row)))
@@ -55,10 +83,11 @@ def _replacements_in_batch(batch: pa.RecordBatch, batch_no: int, words: tuple[Wo
     metric, row = np.nonzero(recency == most_recent)
     score, country = by_metric[metric, row], country_of_row[row]
     is_first = changes(metric) | changes(country)
+    is_last = np.roll(is_first, -1)
     provisional = country == country_of_row[0]
-    closes_batch = np.roll(is_first, -1) & (provisional | (country == country_of_row[-1]))
+    closes_batch = is_last & (provisional | (country == country_of_row[-1]))
     kept = np.flatnonzero(provisional | closes_batch | (~is_first & (score < np.roll(score, 1))))
-    return pa.record_batch(
+    replacements = pa.table(
         {
             "batch_no": np.full(len(kept), batch_no),
             "row_ord": batch["row_ord"].take(row[kept]),
@@ -72,6 +101,7 @@ def _replacements_in_batch(batch: pa.RecordBatch, batch_no: int, words: tuple[Wo
             "closes_batch": closes_batch[kept],
         }
     )
+    return replacements, np.unique(row[is_last])
 
 
 def _corrected(found: DataFrame) -> DataFrame:

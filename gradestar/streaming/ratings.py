@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradestar.operators.downgrades import find_downgrades
+from gradestar.operators.downgrades import closing_reports, find_downgrades, replay_reports
 from gradestar.operators.joins import broadcast_if_small
 from gradestar.plans.cleaning import score_sheet
 from gradestar.plans.continents import read_lookup
@@ -90,10 +90,11 @@ def raise_downgrade_alerts(release: Release, sheet: DataFrame, part_rows: int) -
         standing = checkpoint(nearby.join(countries, "country", "semi"))
         _require_later(arrived.rows, standing)
         reports = arrived.with_rows(arrived.rows.unionByName(standing))
-    release.append("downgrade_alerts", find_downgrades(reports, _ARRIVAL))
+    replayed = replay_reports(reports, _ARRIVAL)
+    release.append("downgrade_alerts", find_downgrades(reports, _ARRIVAL, replayed))
     release.upsert(
         "standing_reports",
-        checkpoint(reports.latest("country", order=["report_date", *_ARRIVAL]).rows),
+        checkpoint(closing_reports(reports, replayed).latest("country", order=["report_date", *_ARRIVAL]).rows),
         country,
         lambda stored, changes: changes.unionByName(stored.join(countries, "country", "anti")),
         part_rows,

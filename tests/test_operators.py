@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradestar.operators import edit_distance
 from gradestar.operators.components import connected_components
-from gradestar.operators.downgrades import find_downgrades
+from gradestar.operators.downgrades import closing_reports, find_downgrades, replay_reports
 from gradestar.operators.edit_distance import nearest_keys, one_edit_links
 from gradestar.operators.joins import join_side
 from gradestar.operators.neighbours import SearchFailedError, nearest_neighbours
@@ -98,6 +98,16 @@ def test_downgrades_are_found_across_batches(spark, odd_dir, batch_rows):
         assert_matches_sql(find_downgrades(reports, ["received_at", "row_ord"]), "downgrade_alerts", odd_dir)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_closing_reports_hold_every_standing_grade(spark, crowded_dir, batch_rows):
+    received_at = F.when(F.col("row_ord") % 5 > 0, F.col("received_at")).alias("received_at")
+    reports, arrival = score_sheet(read_rating_sheet(spark, crowded_dir), received_at), ["received_at", "row_ord"]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        closing = closing_reports(reports, replay_reports(reports, arrival))
+    order = ["report_date", *arrival]
+    assert_same_rows(closing.latest("country", order=order).rows, tuples(reports.latest("country", order=order).rows))
+
+
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     chain = random.Random(2).sample(range(200), 200)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(900, 950))]
