@@ -54,7 +54,7 @@ def load_if_absent(store: TableStore, data_dir: str) -> None:
 def register_star(store: TableStore, database: str | None) -> DataFrame:
     """Point the catalog's three tables and the dashboard view at the latest release, and return the view's rows."""
     release, catalog = store.current(), Catalog(store.spark, database)
-    query = salted_view_query(release.read(FACT_RATINGS.name), release.read(DIM_COUNTRY.name), catalog.qualify)
+    query = salted_view_query(Star(*map(release.read, Star._fields)), catalog.qualify)
     catalog.reset_schema(views=[DASHBOARD_VIEW.name], tables=reversed(Star._fields))
     for table in (DIM_COUNTRY, DIM_METRIC, FACT_RATINGS):
         catalog.register_table(release, table)

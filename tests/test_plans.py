@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradestar.jobs.reload import publish_star
+from gradestar.jobs.reload import publish_star, star_schema_reload
 from gradestar.operators import runs
 from gradestar.operators.joins import BROADCAST_BYTES, broadcast_if_small, suits_hash_join, with_group_totals
 from gradestar.operators.spreading import spread
@@ -24,7 +24,7 @@ from gradestar.scratch import checkpoint
 from gradestar.session import session_setting
 from gradestar.sinks.store import TableStore
 from gradestar.sources.tables import RATING_SHEET
-from tests.support import assert_same_rows, report, tuples, write_table
+from tests.support import assert_matches_sql, assert_same_rows, report, tuples, write_table
 
 
 @pytest.fixture
@@ -123,6 +123,14 @@ def test_the_view_sorts_its_facts_only_if_the_countries_are_too_many_to_hash(
         assert not suits_hash_join(store.read("dim_metric"), store.read("dim_country"))
 
 
+def test_the_view_broadcasts_its_few_metrics_instead_of_salting_them(spark, odd_dir, output_dir, plan_of):
+    view = star_schema_reload(spark, odd_dir, output_dir, "unsalted")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(view)
+        assert "metric_id_salt" not in plan and "hashpartitioning(metric_id" not in plan
+        assert_matches_sql(view, "dashboard_view", odd_dir)
+
+
 @pytest.mark.parametrize(
     "crowd, shuffles", [(0, ["rangepartitioning"]), (1_200, ["hashpartitioning", "rangepartitioning"])]
 )
